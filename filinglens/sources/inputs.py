@@ -1,0 +1,68 @@
+"""The input tables of a data folder."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filinglens import schemas
+from filinglens.sources.quotes import read_quotes
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A folder that holds each table of `schemas.INPUT_TABLES` as `<name>.parquet`, a file or a folder."""
+
+    spark: SparkSession
+    folder: str
+    quote_source: str = "parquet"
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(self.path(table))
+
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table's files as a stream, those that arrive later included."""
+        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[table])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A plain path would have to be a folder; a pattern may also match a single file.
+        return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.read("facts")
+
+    @property
+    def companies(self) -> DataFrame:
+        return self.read("companies")
+
+    @property
+    def documents(self) -> DataFrame:
+        return self.read("fact_documents")
+
+    @property
+    def directories(self) -> DataFrame:
+        return self.read("ticker_directories")
+
+    @property
+    def quotes(self) -> DataFrame:
+        """Typed quotes from `quote_snapshots.<quote_source>`, one per delivered row; none if that is off."""
+        return read_quotes(self.spark, self.quote_source, f"{self.folder}/quote_snapshots.{self.quote_source}")
+
+    @property
+    def pack_requests(self) -> DataFrame:
+        return self.read("pack_requests")
+
+    @property
+    def ingest_requests(self) -> DataFrame:
+        return self.read("ingest_requests")
+
+    @property
+    def mapping_files(self) -> DataFrame:
+        return self.read("mapping_files")
+
+    @property
+    def scenarios(self) -> DataFrame:
+        return self.read("lbo_scenarios")

@@ -1,0 +1,50 @@
+"""Working space in the shared folder that the session names in `spark.checkpoint.dir`.
+
+Intermediate results go there, not to executors' disks, so that they outlive a lost executor.
+"""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The session's folder for checkpoints. Only a single-machine session may do without the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="filinglens-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, and cut their lineage."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write the rows to a new Parquet folder and continue from what was written."""
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
+
+
+def quoted(column: str) -> str:
+    """A column name that Spark takes literally, even with dots or backticks in it."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

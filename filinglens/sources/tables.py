@@ -1,0 +1,132 @@
+"""Parquet tables that a job can change safely without a table format.
+
+Every change is a new Parquet folder, and it counts only once an empty marker file of the same name
+exists under `_commits`. A job that stops half-way therefore leaves nothing that readers can see,
+and a table can be rewritten from its own rows. Nothing is overwritten or deleted; `superseded`
+tells a retention policy which folders may go. Each table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from filinglens.operators.keyed import first_per_key, lookup
+from filinglens.sources.files import Location
+from filinglens.sources.scratch import no_rows
+
+SNAPSHOT, CHANGE = "snapshot", "change"
+
+# A keyed table folds its changes into a new snapshot when this many have piled up.
+MAX_PENDING_CHANGES = 16
+
+
+class Table:
+    """The latest snapshot and the rows appended since. Until a first snapshot, `seed` stands in for it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, seed: DataFrame | None = None):
+        self.spark, self.path, self.schema, self.seed = spark, path, schema, seed
+        self.columns = StructType.fromDDL(schema).names
+
+    def exists(self) -> bool:
+        return self.seed is not None or bool(self._commits())
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned frame."""
+        base, changes = self._current()
+        return base.unionByName(self._scan(changes, self.schema)) if changes else base
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written."""
+        return self._commit(rows.select(*self.columns), CHANGE)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table, and return them as written."""
+        return self._commit(rows.select(*self.columns), SNAPSHOT)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads, those of interrupted writes included."""
+        needed = {"_commits", *self._live_commits()}
+        return [f"{self.path}/{name}" for name in sorted(set(Location(self.spark, self.path).names()) - needed)]
+
+    def _commits(self) -> list[str]:
+        return sorted(Location(self.spark, f"{self.path}/_commits").names())
+
+    def _live_commits(self) -> list[str]:
+        commits = self._commits()
+        snapshots = [position for position, name in enumerate(commits) if name.endswith(SNAPSHOT)]
+        return commits[max(snapshots, default=0) :]
+
+    def _current(self) -> tuple[DataFrame, list[str]]:
+        """The rows that the table starts from, and the commits that change them."""
+        commits = self._live_commits()
+        if commits and commits[0].endswith(SNAPSHOT):
+            return self._scan(commits[:1], self.schema), commits[1:]
+        base = no_rows(self.spark, self.schema)
+        if self.seed is not None:
+            base = base.unionByName(self.seed, allowMissingColumns=True)
+        return base, commits
+
+    def _scan(self, commits: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        name = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}-{kind}"
+        rows.write.parquet(f"{self.path}/{name}")
+        Location(self.spark, f"{self.path}/_commits/{name}").touch()
+        return self._scan([name], self.schema)
+
+
+class KeyedTable(Table):
+    """A table in which the rows written for a key replace all earlier rows of that key.
+
+    A change writes only its own rows. Reading sets them against the snapshot with an anti-join,
+    which needs no shuffle of the snapshot while the changes are small.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], seed: DataFrame | None = None
+    ):
+        super().__init__(spark, path, schema, seed)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        base, commits = self._current()
+        if not commits:
+            return base
+        changes = self._scan(commits, f"{self.schema}, _version int, _removed boolean")
+        newest = changes.selectExpr(
+            "*", f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
+        ).filter("_age = 1 AND NOT _removed")
+        untouched = lookup(base, changes.select(*self.key).distinct(), self.key, "left_anti")
+        return untouched.unionByName(newest.select(*self.columns))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        raise TypeError("a keyed table is changed with upsert, merge or replace")
+
+    def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
+        """Replace the rows of every key in `rows`. A row that meets `remove_if` deletes its key instead."""
+        removed = F.lit(False) if remove_if is None else remove_if
+        if not self.exists():
+            self.replace(rows.filter(~removed))
+            return
+        version = F.lit(len(self._commits()))
+        self._commit(rows.select(*self.columns, version.alias("_version"), removed.alias("_removed")), CHANGE)
+        if len(self._live_commits()) > MAX_PENDING_CHANGES:
+            self.replace(self.read())
+
+    def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Keep, per key, the first of the standing and the new rows under `order`.
+
+        The outcome is the same in whatever order, and however often, rows are merged.
+        """
+        contest = rows.selectExpr(*self.columns, "true AS _is_new").unionByName(
+            self.matching(rows).selectExpr("*", "false AS _is_new")
+        )
+        self.upsert(first_per_key(contest, self.key, [*order, "_is_new"]).filter("_is_new"))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The standing rows whose key occurs in `rows`."""
+        return lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_semi")

@@ -1,0 +1,143 @@
+"""The tables that the jobs and streams maintain."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filinglens import schemas
+from filinglens.operators.comps import FIGURES
+from filinglens.operators.facts import NATURAL_KEY
+from filinglens.operators.kpis import KPI_COLUMNS
+from filinglens.operators.restatements import SERIES_KEY
+from filinglens.operators.statements import LINE_KEY
+from filinglens.sources.files import Location
+from filinglens.sources.inputs import Inputs
+from filinglens.sources.scratch import new_folder
+from filinglens.sources.tables import KeyedTable, Table
+
+_STORED_FACTS = f"{schemas.FACTS}, delivery_id bigint, fetched_at timestamp_ntz, obs_pos int"
+_KPIS = ", ".join(f"{kpi} double" for kpi in KPI_COLUMNS)
+_COMPS = "request_id bigint, peer_pos int, ticker string, " + ", ".join(f"{figure} double" for figure in FIGURES)
+_SERIES = "cik bigint, taxonomy string, tag string, unit string, period_start date, period_end date"
+_VERSION = "struct<filed: date, accn: string, fact_id: bigint, val: double>"
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A folder of tables. `facts` and `companies` start from those in `seed`, which is never copied or changed."""
+
+    spark: SparkSession
+    root: str
+    seed: Inputs | None = None
+
+    @classmethod
+    def over(cls, inputs: Inputs, root: str | None = None) -> "Warehouse":
+        """A warehouse seeded from the inputs: the one at `root`, or a new one in the shared scratch folder."""
+        return cls(inputs.spark, root or new_folder(inputs.spark, "warehouse"), inputs)
+
+    def all_facts(self) -> DataFrame:
+        """The whole fact store."""
+        return self.facts.read().unionByName(self.streamed_facts.read())
+
+    @cached_property
+    def facts(self) -> Table:
+        """Facts that never change. Those added here name the delivery that they came from."""
+        return Table(self.spark, f"{self.root}/facts", _STORED_FACTS, self._seed("facts"))
+
+    @cached_property
+    def streamed_facts(self) -> KeyedTable:
+        """Facts added by a stream, where an earlier delivery that arrives late may still replace one."""
+        return self._keyed("streamed_facts", _STORED_FACTS, NATURAL_KEY)
+
+    @cached_property
+    def quarantine(self) -> KeyedTable:
+        """Each delivery's rejected observations, with the reason and the fields as delivered."""
+        place = "delivery_id bigint, cik bigint, taxonomy string, tag string, unit string, obs_pos int"
+        return self._keyed("quarantine", f"{place}, reason string, raw {schemas.OBSERVATION_JSON}", ["delivery_id"])
+
+    @cached_property
+    def companies(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/companies", schemas.COMPANIES, ["cik"], self._seed("companies"))
+
+    @cached_property
+    def ticker_claims(self) -> KeyedTable:
+        """Each filer's last claim, kept so that it regains a ticker when a later claimant moves on."""
+        schema = f"{schemas.COMPANIES}, fetched_at timestamp_ntz, directory_id bigint, entry_pos int"
+        return self._keyed("ticker_claims", schema, ["cik"])
+
+    @cached_property
+    def statement_lines(self) -> KeyedTable:
+        schema = (
+            "cik bigint, period_type string, line_name string, period_end date, val double, tag string, "
+            "unit string, period_start date, filed date, accn string, fact_id bigint, tag_rank int, unit_rank bigint"
+        )
+        return self._keyed("statement_lines", schema, LINE_KEY)
+
+    @cached_property
+    def series_ends(self) -> KeyedTable:
+        """The first and last version of every reported number."""
+        return self._keyed("series_ends", f"{_SERIES}, first {_VERSION}, last {_VERSION}", SERIES_KEY)
+
+    @cached_property
+    def restatement_alerts(self) -> KeyedTable:
+        schema = (
+            f"first_fact_id bigint, {_SERIES}, first_filed date, first_val double, "
+            "last_fact_id bigint, last_filed date, last_val double"
+        )
+        return self._keyed("restatement_alerts", schema, SERIES_KEY)
+
+    @cached_property
+    def kpis(self) -> KeyedTable:
+        return self._keyed("kpis", f"cik bigint, {_KPIS}", ["cik"])
+
+    @cached_property
+    def latest_quotes(self) -> KeyedTable:
+        return self._keyed("latest_quotes", schemas.QUOTES, ["ticker"])
+
+    @cached_property
+    def priced_quotes(self) -> Table:
+        """Every distinct quote with a price, from which a day is summed up again when a late one arrives."""
+        schema = "ticker string, quote_date date, quote_id bigint, fetched_at timestamp_ntz, price double"
+        return Table(self.spark, f"{self.root}/priced_quotes", schema)
+
+    @cached_property
+    def daily_prices(self) -> KeyedTable:
+        schema = (
+            "ticker string, quote_date date, open_price double, high_price double, low_price double, "
+            "close_price double, n_quotes bigint, day_move double"
+        )
+        return self._keyed("daily_prices", schema, ["ticker", "quote_date"])
+
+    @cached_property
+    def comps(self) -> KeyedTable:
+        """The comps of every request."""
+        return self._keyed("comps", _COMPS, ["request_id", "peer_pos"])
+
+    @cached_property
+    def target_comps(self) -> KeyedTable:
+        """The comps of each target's latest request."""
+        return self._keyed("target_comps", f"target string, {_COMPS}", ["target"])
+
+    @cached_property
+    def unknown_targets(self) -> KeyedTable:
+        return self._keyed("unknown_targets", "target string, request_id bigint", ["target"])
+
+    @cached_property
+    def packs(self) -> KeyedTable:
+        """Each target's last outcome and, if its pack was built, the `folder` and the headline figures."""
+        schema = (
+            "target string, request_id bigint, status string, error string, folder string, cik bigint, "
+            f"n_added bigint, n_annual bigint, n_quarterly bigint, {_KPIS}, n_comps bigint, n_incomplete bigint, "
+            "ev double, ev_revenue double, ev_ebitda double, exit_equity double, irr double"
+        )
+        return self._keyed("packs", schema, ["target"])
+
+    def _keyed(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+
+    def _seed(self, table: str) -> DataFrame | None:
+        if self.seed is None or not Location(self.spark, self.seed.path(table)).exists():
+            return None
+        return self.seed.read(table)
