@@ -7,7 +7,6 @@ from filinglens.operators import companies, requests
 from filinglens.sources.directories import directory_entries
 from filinglens.sources.inputs import Inputs
 from filinglens.sources.scratch import new_folder, write_and_read
-from filinglens.sources.warehouse import Warehouse
 
 
 def read_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def read_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_tickers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the directory pages into the company table, saying what happened to each company."""
     inputs = Inputs(spark, data_dir)
-    return sync.sync_tickers(Warehouse.over(inputs, warehouse_dir), inputs.directories)
+    return sync.sync_tickers(inputs.warehouse(warehouse_dir), inputs.directories)
 
 
 def ticker_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

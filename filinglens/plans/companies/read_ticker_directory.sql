@@ -10,7 +10,7 @@ WITH pages AS (
 SELECT directory_id, entry_pos::INT AS entry_pos, fetched_at,
        CASE WHEN regexp_full_match(entry ->> 'cik_str', '[0-9]{1,18}')
             THEN try_cast(entry ->> 'cik_str' AS BIGINT) END AS cik,
-       upper(entry ->> 'ticker') AS ticker,
+       upper(replace(entry ->> 'ticker', 'ß', 'SS')) AS ticker,
        entry ->> 'title' AS company_name,
        coalesce(cik IS NOT NULL AND length(ticker) <= 16 AND length(company_name) <= 256, false) AS is_valid
 FROM entries

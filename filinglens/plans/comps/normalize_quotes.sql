@@ -1,6 +1,6 @@
 -- One typed quote per fetch.
 WITH aliases AS (
-    SELECT DISTINCT ON (quote_id) quote_id, upper(ticker) AS ticker, fetched_at,
+    SELECT DISTINCT ON (quote_id) quote_id, upper(replace(ticker, 'ß', 'SS')) AS ticker, fetched_at,
            [[fast_info['last_price'], fast_info['lastPrice'],
              fast_info['regularMarketPrice'], fast_info['regular_market_price']],
             [fast_info['market_cap'], fast_info['marketCap']],

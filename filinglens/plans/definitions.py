@@ -4,6 +4,8 @@ A definition reads the input tables by name. Two kinds of header line let it bui
 
     -- uses: statement_lines, company_kpis    it also reads these definitions
     -- with: sync_tickers as companies        for it and all it uses, that definition replaces that table
+
+DuckDB does not upper-case 'ß' to 'SS' as Unicode prescribes, so the definitions spell that out.
 """
 
 import re

@@ -7,7 +7,6 @@ from filinglens.operators import deliveries
 from filinglens.sources.documents import OBSERVATION_COLUMNS, flatten_documents, read_document_files, rejected
 from filinglens.sources.inputs import Inputs
 from filinglens.sources.scratch import new_folder
-from filinglens.sources.warehouse import Warehouse
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the observations that cannot be stored, and list the quarantine with its reasons."""
     inputs = Inputs(spark, data_dir)
-    quarantine = Warehouse.over(inputs, warehouse_dir).quarantine
+    quarantine = inputs.warehouse(warehouse_dir).quarantine
     quarantine.upsert(rejected(flatten_documents(inputs.documents)))
     return quarantine.read().drop("raw")
 
@@ -26,14 +25,14 @@ def rejected_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def ingest_company_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all delivered documents into the fact store, and return the facts that were new."""
     inputs = Inputs(spark, data_dir)
-    ingested = ingest.ingest_documents(Warehouse.over(inputs, warehouse_dir), inputs.documents)
+    ingested = ingest.ingest_documents(inputs.warehouse(warehouse_dir), inputs.documents)
     return ingested.added.select(*OBSERVATION_COLUMNS)
 
 
 def ingest_universe(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the documents of the tickers in the ingest requests, and report on each ticker."""
     inputs = Inputs(spark, data_dir)
-    return ingest.ingest_universe(Warehouse.over(inputs, warehouse_dir), inputs.ingest_requests, inputs.documents)
+    return ingest.ingest_universe(inputs.warehouse(warehouse_dir), inputs.ingest_requests, inputs.documents)
 
 
 def read_company_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

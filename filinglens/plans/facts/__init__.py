@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.jobs import ingest
 from filinglens.operators import benchmarks, facts, requests, statements
 from filinglens.sources.inputs import Inputs
-from filinglens.sources.warehouse import Warehouse
 
 
 def dedup_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compact the store to one row per natural key, counting the copies behind each."""
-    compacted = ingest.compact_facts(Warehouse.over(Inputs(spark, data_dir), warehouse_dir))
+    compacted = ingest.compact_facts(Inputs(spark, data_dir).warehouse(warehouse_dir))
     return compacted.select("fact_id", *facts.NATURAL_KEY, "form", "filed", "val", "n_copies")
 
 

@@ -13,7 +13,6 @@ from filinglens.sources.files import read_files
 from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.sources.scratch import materialize, new_folder
-from filinglens.sources.warehouse import Warehouse
 
 
 def build_pack(
@@ -21,7 +20,7 @@ def build_pack(
 ) -> DataFrame:
     """Refresh every requested target's facts, publish its pack, and return the packs' headline figures."""
     inputs = Inputs(spark, data_dir)
-    warehouse, settings = Warehouse.over(inputs, warehouse_dir), jobs.PackSettings(mapping)
+    warehouse, settings = inputs.warehouse(warehouse_dir), jobs.PackSettings(mapping)
     outcomes = jobs.build_packs(warehouse, inputs.pack_requests, inputs.documents, inputs.quotes, settings)
     counts = ("n_added", "n_annual", "n_quarterly")
     valuation = ("n_comps", "ev", "ev_revenue", "ev_ebitda", "exit_equity", "irr")
@@ -34,7 +33,7 @@ def batch_packs(
     """Sync the tickers, publish all packs, and say how each target fared."""
     inputs = Inputs(spark, data_dir)
     outcomes = jobs.batch_packs(
-        Warehouse.over(inputs, warehouse_dir),
+        inputs.warehouse(warehouse_dir),
         inputs.directories,
         inputs.pack_requests,
         inputs.documents,

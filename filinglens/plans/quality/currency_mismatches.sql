@@ -1,5 +1,5 @@
 -- uses: kpi_lineage, latest_quotes
-SELECT cik, ticker, nullif(upper(currency), '') AS quote_currency, units,
+SELECT cik, ticker, nullif(upper(replace(currency, 'ß', 'SS')), '') AS quote_currency, units,
        CASE WHEN len(units) > 1 THEN 'mixed_units' ELSE 'quote_differs' END AS problem
 FROM companies
 JOIN (SELECT cik, list(DISTINCT unit ORDER BY unit) AS units FROM kpi_lineage GROUP BY cik) USING (cik)

@@ -69,4 +69,4 @@ def stream_pack_requests(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def _open(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[Inputs, Warehouse]:
     inputs = Inputs(spark, data_dir)
-    return inputs, Warehouse.over(inputs, warehouse_dir)
+    return inputs, inputs.warehouse(warehouse_dir)

@@ -1,26 +1,38 @@
 """The input tables of a data folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens import schemas
+from filinglens.sources.files import Location
 from filinglens.sources.quotes import read_quotes
+from filinglens.sources.scratch import new_folder
+from filinglens.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table of `schemas.INPUT_TABLES` as `<name>.parquet`, a file or a folder."""
+    """A folder that holds each table of `schemas.INPUT_TABLES` as `<name>.parquet`, a file or a folder.
+
+    Once jobs maintain a warehouse at `own_warehouse`, `facts` and `companies` come from there.
+    """
 
     spark: SparkSession
     folder: str
     quote_source: str = "parquet"
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    @property
+    def own_warehouse(self) -> str:
+        return f"{self.folder}/warehouse"
+
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """A warehouse seeded from this folder: the one at `root`, or a new one in the shared scratch folder."""
+        return Warehouse(self.spark, root or new_folder(self.spark, "warehouse"), self.folder)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(self.path(table))
+        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, those that arrive later included."""
@@ -30,39 +42,43 @@ class Inputs:
         # A plain path would have to be a folder; a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
 
-    @property
+    @cached_property
     def facts(self) -> DataFrame:
-        return self.read("facts")
+        return self._maintained.all_facts() if self._maintained else self.read("facts")
 
-    @property
+    @cached_property
     def companies(self) -> DataFrame:
-        return self.read("companies")
+        return self._maintained.companies.read() if self._maintained else self.read("companies")
 
-    @property
+    @cached_property
     def documents(self) -> DataFrame:
         return self.read("fact_documents")
 
-    @property
+    @cached_property
     def directories(self) -> DataFrame:
         return self.read("ticker_directories")
 
-    @property
+    @cached_property
     def quotes(self) -> DataFrame:
         """Typed quotes from `quote_snapshots.<quote_source>`, one per delivered row; none if that is off."""
         return read_quotes(self.spark, self.quote_source, f"{self.folder}/quote_snapshots.{self.quote_source}")
 
-    @property
+    @cached_property
     def pack_requests(self) -> DataFrame:
         return self.read("pack_requests")
 
-    @property
+    @cached_property
     def ingest_requests(self) -> DataFrame:
         return self.read("ingest_requests")
 
-    @property
+    @cached_property
     def mapping_files(self) -> DataFrame:
         return self.read("mapping_files")
 
-    @property
+    @cached_property
     def scenarios(self) -> DataFrame:
         return self.read("lbo_scenarios")
+
+    @cached_property
+    def _maintained(self) -> Warehouse | None:
+        return self.warehouse(self.own_warehouse) if Location(self.spark, self.own_warehouse).exists() else None

@@ -13,8 +13,6 @@ from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.operators.restatements import SERIES_KEY
 from filinglens.operators.statements import LINE_KEY
 from filinglens.sources.files import Location
-from filinglens.sources.inputs import Inputs
-from filinglens.sources.scratch import new_folder
 from filinglens.sources.tables import KeyedTable, Table
 
 _STORED_FACTS = f"{schemas.FACTS}, delivery_id bigint, fetched_at timestamp_ntz, obs_pos int"
@@ -26,16 +24,14 @@ _VERSION = "struct<filed: date, accn: string, fact_id: bigint, val: double>"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables. `facts` and `companies` start from those in `seed`, which is never copied or changed."""
+    """A folder of tables.
+
+    `facts` and `companies` start from the input tables in `seed_dir`, which are never copied or changed.
+    """
 
     spark: SparkSession
     root: str
-    seed: Inputs | None = None
-
-    @classmethod
-    def over(cls, inputs: Inputs, root: str | None = None) -> "Warehouse":
-        """A warehouse seeded from the inputs: the one at `root`, or a new one in the shared scratch folder."""
-        return cls(inputs.spark, root or new_folder(inputs.spark, "warehouse"), inputs)
+    seed_dir: str | None = None
 
     def all_facts(self) -> DataFrame:
         """The whole fact store."""
@@ -138,6 +134,7 @@ class Warehouse:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
 
     def _seed(self, table: str) -> DataFrame | None:
-        if self.seed is None or not Location(self.spark, self.seed.path(table)).exists():
+        path = f"{self.seed_dir}/{table}.parquet"
+        if self.seed_dir is None or not Location(self.spark, path).exists():
             return None
-        return self.seed.read(table)
+        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(path)
