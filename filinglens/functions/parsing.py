@@ -1,20 +1,20 @@
 """Strict conversions from delivered text. Text that breaks the rule gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts are more forgiving than these: they take '2023' for a date and '1d' for a number.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+BLANK_OR_ZERO = r"\A(?: *[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)? *)?\z"
 FISCAL_YEAR = r"\A-?[0-9]{1,9}\z"
 CIK = r"\A[0-9]{1,18}\z"
 
 
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < math.inf, number)
+    # Infinity times zero is NaN. Unlike a CASE, this form lets Spark compute the number only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_date(text: Column) -> Column:
@@ -55,5 +55,4 @@ def parse_json_object(text: Column, schema: str) -> Column:
 def first_given(*texts: Column) -> Column:
     """The first text that is neither null, empty nor a zero; failing that, the last one."""
     *preferred, last = texts
-    given = [F.when((text != "") & ~parse_number(text).eqNullSafe(0.0), text) for text in preferred]
-    return F.coalesce(*given, last)
+    return F.coalesce(*(F.when(~text.rlike(BLANK_OR_ZERO), text) for text in preferred), last)

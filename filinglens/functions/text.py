@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filinglens.functions.parsing import finite, parse_cik
+from filinglens.functions.parsing import finite
 
 SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
@@ -25,7 +25,7 @@ def document_file_name(cik: Column) -> Column:
 
 def document_file_cik(file_name: Column) -> Column:
     """The filer number in a document's file name, or null if it is not such a name."""
-    return parse_cik(F.regexp_extract(file_name, r"\ACIK([0-9]+)\.json\z", 1))
+    return F.regexp_extract(file_name, r"\ACIK(-?[0-9]+)\.json\z", 1).try_cast("bigint")
 
 
 def path_safe(text: Column) -> Column:

@@ -32,9 +32,8 @@ def validate_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 def ingest_documents(warehouse: Warehouse, documents: DataFrame) -> Ingested:
     """Append the documents' valid facts that the store lacks. Stored facts never change."""
     observations = validate_documents(warehouse, documents)
-    stored = warehouse.all_facts()
-    unseen = unseen_facts(accepted(observations), prune_to_companies(stored, documents))
-    return Ingested(observations, warehouse.facts.append(with_fact_ids(unseen, stored)))
+    unseen = unseen_facts(accepted(observations), prune_to_companies(warehouse.all_facts(), documents))
+    return Ingested(observations, warehouse.facts.append(with_fact_ids(unseen, warehouse.newest_facts())))
 
 
 def ingest_universe(warehouse: Warehouse, ticker_lists: DataFrame, documents: DataFrame) -> DataFrame:

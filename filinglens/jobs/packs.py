@@ -25,7 +25,7 @@ from filinglens.operators.keyed import only_companies, prune_to_companies
 from filinglens.operators.kpis import company_kpis
 from filinglens.operators.requests import latest_requests, peer_sets, with_targets
 from filinglens.operators.statements import LINE_KEY, pivot_lines, statement_lines
-from filinglens.sources.files import read_files, write_files
+from filinglens.sources.files import read_files, spread, write_files
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.sources.scratch import materialize
 from filinglens.sources.warehouse import Warehouse
@@ -80,11 +80,14 @@ def build_packs(
     requests = targets.filter("is_known").select(*latest.columns)
 
     added = ingest_documents(warehouse, only_companies(documents, targets)).added
-    facts = prune_to_companies(warehouse.all_facts(), resolve_tickers(peer_sets(requests), companies))
+    members = resolve_tickers(peer_sets(requests).select("ticker").distinct(), companies)
+    facts = prune_to_companies(warehouse.all_facts(), members)
     contents = materialize(_pack_contents(requests, companies, facts, quotes, settings))
-    written = write_files(_pack_files(contents, settings), warehouse.root, keep_going=True)
 
-    outcomes = materialize(_outcomes(targets, contents, added, written).select(*warehouse.packs.columns))
+    run = f"pack_files/{uuid.uuid4().hex}"
+    written = write_files(_pack_files(spread(contents), settings), f"{warehouse.root}/{run}", keep_going=True)
+    headlines = _headlines(contents, added)
+    outcomes = materialize(_outcomes(targets, headlines, written, run).select(*warehouse.packs.columns))
     warehouse.packs.upsert(outcomes)
     for status, n_targets in outcomes.groupBy("status").count().collect():
         log.log(logging.INFO if status == "built" else logging.WARNING, "%s: %d targets", status, n_targets)
@@ -107,7 +110,7 @@ def batch_packs(
 def _pack_contents(
     requests: DataFrame, companies: DataFrame, facts: DataFrame, quotes: DataFrame, settings: PackSettings
 ) -> DataFrame:
-    """One row per target with its KPIs, comps, buyout and histories, and the `folder` that they go to."""
+    """One row per target with its KPIs, comps, buyout and histories."""
     lines = materialize(statement_lines(facts, settings.mapping).select(*LINE_KEY, "val"))
     figures = ticker_figures(companies, company_kpis(lines), quotes, settings.vendor_fallback)
     packs = render.assemble_packs(comps_table(requests, figures))
@@ -118,8 +121,7 @@ def _pack_contents(
         .groupBy("cik")
         .agg(F.expr("map_from_entries(collect_list(struct(period_type, periods))) AS history"))
     )
-    folder = F.concat(F.lit(f"pack_files/{uuid.uuid4().hex}/"), pack_name())
-    return lbo.lbo_model(deals).join(histories, "cik", "left").withColumn("folder", folder)
+    return lbo.lbo_model(deals).join(histories, "cik", "left")
 
 
 def _pack_files(contents: DataFrame, settings: PackSettings) -> DataFrame:
@@ -134,15 +136,14 @@ def _pack_files(contents: DataFrame, settings: PackSettings) -> DataFrame:
         DOCUMENT_FILE: render.pack_document(),
     }
     files = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
-    return contents.select("target", "folder", F.explode(files).alias("name", "text")).selectExpr(
+    return contents.select("target", pack_name().alias("folder"), F.explode(files).alias("name", "text")).selectExpr(
         "target", "folder || '/' || name AS file_name", "text"
     )
 
 
-def _outcomes(targets: DataFrame, contents: DataFrame, added: DataFrame, written: DataFrame) -> DataFrame:
-    headlines = contents.join(added.groupBy("cik").count(), "cik", "left").selectExpr(
+def _headlines(contents: DataFrame, added: DataFrame) -> DataFrame:
+    return contents.join(added.groupBy("cik").count(), "cik", "left").selectExpr(
         "target",
-        "folder",
         "coalesce(count, 0) AS n_added",
         "bigint(coalesce(array_size(history['FY']), 0)) AS n_annual",
         "bigint(coalesce(array_size(history['Q']), 0)) AS n_quarterly",
@@ -153,12 +154,16 @@ def _outcomes(targets: DataFrame, contents: DataFrame, added: DataFrame, written
         "exit_equity",
         "irr",
     )
+
+
+def _outcomes(targets: DataFrame, headlines: DataFrame, written: DataFrame, run: str) -> DataFrame:
     errors = written.filter("error IS NOT NULL").groupBy("target").agg(F.min("error").alias("error"))
     status = "CASE WHEN NOT is_known THEN 'unknown_ticker' WHEN error IS NULL THEN 'built' ELSE 'failed' END"
     return (
         targets.join(headlines, "target", "left")
         .join(errors, "target", "left")
-        .withColumns({"status": F.expr(status), "folder": F.expr("IF(error IS NULL, folder, NULL)")})
+        .withColumn("status", F.expr(status))
+        .withColumn("folder", F.when(F.col("status") == "built", F.concat(F.lit(f"{run}/"), pack_name())))
     )
 
 

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Directions with less than this share of the greatest variance are taken for collinearity.
-COLLINEARITY = 1e-12
+# Relative variation below this is floating-point noise: the feature is constant, or collinear with others.
+NOISE = 1e-12
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -25,8 +25,9 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> C
         return F.lit(0.0)
     covariance = np.reshape(moments.cov, (len(features), len(columns)))
     deviations = np.sqrt(covariance.diagonal())
-    scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    varies = deviations > NOISE * np.abs(moments.means[:-1])
+    scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=varies)
     correlation = covariance[:, :-1] * np.outer(scale, scale)
-    weights = scale * (np.linalg.pinv(correlation, COLLINEARITY) @ (scale * covariance[:, -1]))
+    weights = scale * (np.linalg.pinv(correlation, NOISE) @ (scale * covariance[:, -1]))
     terms = [f"{weight}D * ({name} - {mean}D)" for name, weight, mean in zip(features, weights, moments.means)]
     return F.expr(" + ".join([f"{moments.means[-1]}D", *terms]))

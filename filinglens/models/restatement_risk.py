@@ -84,10 +84,11 @@ def _filings_as_published(facts: DataFrame) -> DataFrame:
 def _company_records(filings: DataFrame) -> DataFrame:
     """Per company and day, `record`: the smoothed share of its earlier filings known by then to be restated."""
     by_day = "OVER (PARTITION BY cik ORDER BY filed)"
+    record = f"(sum(restated) {by_day} + 0.5D) / (sum(published) {by_day} - published + 2)"
     return (
         filings.selectExpr("cik", "stack(2, filed, false, restated_on, true) AS (filed, is_restatement)")
         .filter("filed IS NOT NULL")
         .groupBy("cik", "filed")
         .agg(F.expr("count_if(is_restatement) AS restated"), F.expr("count_if(NOT is_restatement) AS published"))
-        .selectExpr("cik", "filed", f"(sum(restated) {by_day} + 0.5D) / (sum(published) {by_day} - published + 2) AS record")
+        .selectExpr("cik", "filed", f"{record} AS record")
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from filinglens.functions.valuation import clamp
 from filinglens.models.regression import fit_least_squares
+from filinglens.operators.quarters import DAYS_PER_QUARTER
 from filinglens.sources.scratch import materialize
 
 MIN_QUARTERS = 6
 QUARTERS_REMEMBERED = 16
-DAYS_PER_QUARTER = 365.25 / 4
 
 # In logarithms: a value this far from the company's median is a filing error and no guide to
 # anything, and a step this large from one quarter to the next is neither learned nor predicted.
@@ -36,7 +36,8 @@ def revenue_forecast(quarters: DataFrame) -> DataFrame:
         f"int(round(datediff(period_end, min(period_end) OVER ({company})) / {DAYS_PER_QUARTER}D)) AS quarter",
     )
     examples = materialize(_with_features(_with_levels(revenues)).filter("has_history"))
-    step = fit_least_squares(examples.filter(f"abs(level - last_level) < {LARGEST_STEP}"), FEATURES, "level - last_level")
+    training = examples.filter(f"abs(level - last_level) < {LARGEST_STEP}")
+    step = fit_least_squares(training, FEATURES, "level - last_level")
     predicted = F.coalesce(F.exp(F.col("last_level") + clamp(step, LARGEST_STEP)), "previous_revenue")
     return examples.filter("is_held_out").select(
         "cik", "period_end", "actual_revenue", "previous_revenue", predicted.alias("predicted_revenue")
@@ -81,6 +82,8 @@ def _with_features(levels: DataFrame) -> DataFrame:
             "season_level - trend_level AS season",
             f"last(IF(level IS NULL, NULL, season_level - trend_level), true) {remembered} AS last_season",
         )
-        .selectExpr("*", "last_level + drift - year_level AS above_year", "last_level + drift - trend_level AS above_trend")
+        .selectExpr(
+            "*", "last_level + drift - year_level AS above_year", "last_level + drift - trend_level AS above_trend"
+        )
         .fillna(0.0, list(FEATURES))
     )

@@ -22,8 +22,12 @@ VALUE_WEIGHT = 2.0
 LINE_SHARE = 0.7
 # The odds that an unmapped tag belongs to one given line, before looking at it.
 PRIOR_ODDS = 0.01
+# Keeps overwhelming odds within the range of a double.
+LARGEST_EXPONENT = 600
 
-FILLER_WORDS = ("and", "at", "for", "from", "in", "of", "the", "to")
+# Words after a preposition only qualify a name: a cost of sales is a cost, not a sale.
+PREPOSITIONS = ("at", "for", "from", "in", "of", "to")
+QUALIFIER_WEIGHT = 0.5
 
 _TAG = ("taxonomy", "tag")
 
@@ -42,10 +46,12 @@ def suggest_lines(facts: DataFrame, rules: DataFrame, mapping: LineMapping = DEF
         .groupBy(*_TAG, "line_name")
         .agg(F.expr("sum(weight * evidence) AS evidence"))
         .join(clues.groupBy(*_TAG).agg(F.sum("weight").alias("total_weight")), list(_TAG))
-        .selectExpr("*", f"{PRIOR_ODDS}D * exp(least(evidence + total_weight * {math.log(1 - LINE_SHARE)}D, 700)) AS odds")
+        .selectExpr("*", f"evidence + total_weight * {math.log(1 - LINE_SHARE)}D AS log_likelihood_ratio")
+        .selectExpr("*", f"{PRIOR_ODDS}D * exp(least(log_likelihood_ratio, {LARGEST_EXPONENT})) AS odds")
     )
     best = odds.groupBy(*_TAG).agg(
-        F.expr("max(struct(odds, line_name)).line_name AS closest_line"), F.expr("max(odds) / (1 + sum(odds)) AS chance")
+        F.expr("max(struct(odds, line_name)).line_name AS closest_line"),
+        F.expr("max(odds) / (1 + sum(odds)) AS chance"),
     )
     return (
         tags.join(labels, list(_TAG), "left_anti")
@@ -72,8 +78,13 @@ def _name_clues(tags: DataFrame) -> DataFrame:
     """The distinct words of each camel-case name, in the singular."""
     words = F.regexp_extract_all("tag", F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"), 0)
     stems = F.transform(words, lambda word: F.regexp_replace(F.lower(word), r"(?<=[^s])s\z", ""))
-    clue = F.explode(F.array_except(stems, F.lit(list(FILLER_WORDS)))).alias("clue")
-    return tags.select(*_TAG, clue, F.lit(1.0).alias("weight"))
+    qualifies = f"arrays_overlap(slice(stems, 1, position), array{PREPOSITIONS})"
+    return (
+        tags.withColumn("stems", F.array_distinct(stems))
+        .selectExpr("*", "posexplode(stems) AS (position, clue)")
+        .filter(~F.col("clue").isin("and", *PREPOSITIONS))
+        .selectExpr(*_TAG, "clue", f"IF({qualifies}, {QUALIFIER_WEIGHT}D, 1) AS weight")
+    )
 
 
 def _value_clues(facts: DataFrame) -> DataFrame:

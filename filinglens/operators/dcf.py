@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.functions.valuation import equity_value
@@ -35,8 +35,12 @@ class DcfAssumptions:
         if self.years < 1 or min(self.growth, self.terminal_growth) <= -1:
             raise ValueError("at least one year is needed, and growth rates must exceed -1")
 
+    def value_multiple(self, wacc: str) -> str:
+        """SQL for the enterprise value per unit of cash flow, at a rate given as SQL."""
+        return f"({self.flows_multiple(wacc)} + {self.terminal_multiple(wacc, f'{self.terminal_growth}D')})"
+
     def flows_multiple(self, wacc: str) -> str:
-        """SQL for today's value of the forecast years per unit of cash flow, at a rate given as SQL."""
+        """SQL for today's value of the forecast years per unit of cash flow."""
         return " + ".join(self._discounted_growth(wacc, year) for year in range(1, self.years + 1))
 
     def terminal_multiple(self, wacc: str, terminal_growth: str) -> str:
@@ -52,14 +56,14 @@ DEFAULT_DCF = DcfAssumptions()
 
 
 def base_cash_flows(lines: DataFrame) -> DataFrame:
-    """The KPIs of each company that has an EBITDA, and `base_cash_flow`: that less capex and tax."""
+    """Each company's KPIs and `base_cash_flow`: its trailing EBITDA, if it has one, less capex and tax."""
     outflows = " + ".join(f"coalesce({line_total(line)}, 0)" for line in OUTFLOW_LINES)
     totals = current_values(lines).groupBy("cik").agg(*kpi_totals(), F.expr(f"{outflows} AS outflows"))
-    return totals.filter("ttm_ebitda IS NOT NULL").selectExpr("*", "ttm_ebitda - outflows AS base_cash_flow")
+    return totals.selectExpr("*", "ttm_ebitda - outflows AS base_cash_flow")
 
 
 def dcf_valuation(cash_flows: DataFrame, assumptions: DcfAssumptions = DEFAULT_DCF) -> DataFrame:
-    """Add the present values, their sum `dcf_ev`, and the `equity_value` left after net debt."""
+    """For rows with a cash flow: the present values, their sum `dcf_ev`, and the `equity_value` after net debt."""
     return _discounted(cash_flows, assumptions, f"{assumptions.wacc}D", f"{assumptions.terminal_growth}D")
 
 
@@ -88,7 +92,7 @@ def implied_discount_rate(cash_flows: DataFrame, assumptions: DcfAssumptions = D
     last = first * (first / (1 + assumptions.terminal_growth)) ** (assumptions.years - 1)
     low, high = (f"{floor} + {flow}D * base_cash_flow / ev" for flow in sorted((first, last)))
     middle = "(rates[0] + rates[1]) / 2"
-    multiple = f"{assumptions.flows_multiple(middle)} + {assumptions.terminal_multiple(middle, floor)}"
+    multiple = assumptions.value_multiple(middle)
     return cash_flows.filter("base_cash_flow > 0 AND ev > 0").selectExpr(
         "*",
         f"""aggregate(
@@ -103,7 +107,7 @@ def implied_discount_rate(cash_flows: DataFrame, assumptions: DcfAssumptions = D
 
 
 def _discounted(cash_flows: DataFrame, assumptions: DcfAssumptions, wacc: str, terminal_growth: str) -> DataFrame:
-    valued = cash_flows.selectExpr(
+    valued = cash_flows.filter("base_cash_flow IS NOT NULL").selectExpr(
         "*",
         f"base_cash_flow * ({assumptions.flows_multiple(wacc)}) AS pv_flows",
         f"base_cash_flow * {assumptions.terminal_multiple(wacc, terminal_growth)} AS pv_terminal",

@@ -26,9 +26,9 @@ def unseen_facts(observations: DataFrame, stored: DataFrame, key: Sequence[str]
     return first_per_key(contest, key, ["_is_new", *FIRST_DELIVERED]).filter("_is_new").drop("_is_new")
 
 
-def with_fact_ids(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new facts unique ids above all stored ones. The ids have gaps, so tasks need not coordinate."""
-    highest = stored.agg(F.coalesce(F.max("fact_id"), F.lit(0))).scalar()
+def with_fact_ids(new_facts: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Give new facts unique ids above those of `numbered`. The ids have gaps, so tasks need not coordinate."""
+    highest = numbered.agg(F.coalesce(F.max("fact_id"), F.lit(0))).scalar()
     return new_facts.withColumn("fact_id", highest + 1 + F.monotonically_increasing_id())
 
 
@@ -88,7 +88,7 @@ def fact_key_collisions(facts: DataFrame) -> DataFrame:
         .groupBy(*(column for column in NATURAL_KEY if column != "period_start"))
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT days) + max(IF(days IS NULL, 1, 0)) AS n_starts"),
+            F.expr("size(collect_set(days)) + max(IF(days IS NULL, 1L, 0L)) AS n_starts"),
             F.expr("min(days) AS shortest_days"),
             F.expr("max(days) AS longest_days"),
         )

@@ -5,8 +5,10 @@ or joined through `lookup`, so a node with a third of all edges is no bottleneck
 """
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,31 +23,47 @@ TOLERANCE = 4e-10
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for every node with a link; the nodes of a component share one of their ids.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour with the least hash, which shrinks any graph by a constant factor in expectation,
-    so that even a long chain takes logarithmically many passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the node
+    with the least hash that it is seen to be connected to. That shrinks any graph by a constant
+    factor in expectation, so even a long chain takes logarithmically many passes.
     """
     folder = new_folder(links.sparkSession, "components")
     mergers = []
     for level in itertools.count():
-        pairs = links.filter("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        hashed = links.selectExpr("src", "dst", f"xxhash64(src, {level})", f"xxhash64(dst, {level})")
+        choices = _choices_per_batch(hashed).groupBy("node").agg(F.expr("min_by(choice, hash) AS component"))
+        merger = write_and_read(choices, f"{folder}/mergers-{level}")
+        mergers.append(merger)
+        merged = _relabel(_relabel(links, "src", merger), "dst", merger).filter("src != dst")
+        pairs = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         links = write_and_read(pairs.distinct(), f"{folder}/links-{level}")
-        if mergers and links.isEmpty():
+        if links.isEmpty():
             break
-        choices = (
-            links.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
-            .selectExpr("node", f"IF(xxhash64(src, {level}) < xxhash64(dst, {level}), src, dst) AS choice")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(choice, xxhash64(choice, {level})) AS component"))
-        )
-        mergers.append(write_and_read(choices, f"{folder}/mergers-{level}"))
-        links = _relabel(_relabel(links, "src", mergers[-1]), "dst", mergers[-1])
     components = mergers.pop()
     for merger in reversed(mergers):
         components = _relabel(merger, "component", components)
     return components
 
 
+def _choices_per_batch(hashed_links: DataFrame) -> DataFrame:
+    """Within each batch of links: every node's `choice`, the connected node with the least `hash`."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst, src_hash, dst_hash = (column.to_numpy() for column in batch.columns)
+            ends = np.column_stack([np.concatenate([src_hash, dst_hash]), np.concatenate([src, dst])])
+            nodes, positions = np.unique(ends, axis=0, return_inverse=True)
+            left, right = positions.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes[:, 1], "choice": nodes[root, 1], "hash": nodes[root, 0]})
+
+    return hashed_links.mapInArrow(choose, "node bigint, choice bigint, hash bigint")
+
+
 def _relabel(rows: DataFrame, column: str, merger: DataFrame) -> DataFrame:
     joined = lookup(rows, merger.selectExpr(f"node AS {column}", "component AS _merged"), [column])
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")

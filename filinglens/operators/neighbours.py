@@ -41,11 +41,9 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
 def _search_radii(eligible: DataFrame, n_needed: int) -> DataFrame:
     """Per place, a radius that is sure to hold `n_needed` points, or all points if there are fewer."""
     placed = _in_cells(eligible, list(range(FINEST_LEVEL, COARSEST_LEVEL + 1)))
-    boxes = (
-        placed.groupBy(*_CELL)
-        .agg(F.count("*").alias("n"), *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"))
-        .filter(f"n >= {n_needed} OR level = {COARSEST_LEVEL}")
-    )
+    extent = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"]
+    cells = placed.groupBy(*_CELL).agg(F.count("*").alias("n"), *extent)
+    boxes = cells.filter(f"n >= {n_needed} OR level = {COARSEST_LEVEL}")
     farthest_corner = "hypot(greatest(x - min_x, max_x - x), greatest(y - min_y, max_y - y))"
     return (
         lookup(placed.filter("turn = 1"), boxes, _CELL, "inner")

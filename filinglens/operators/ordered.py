@@ -4,8 +4,6 @@ A window function sends a whole group through one task. That is fine where the c
 group's size, but not for a ticker's quotes or a fact's copies. The functions here first count the
 groups. Crowded ones are cut into consecutive slices, each slice is scanned by a task of its own,
 and one summary row per slice hands the running result on to the next. The result is exact.
-
-The count reads the input an extra time, so materialize an input that is costly to compute.
 """
 
 from collections.abc import Sequence
@@ -46,7 +44,10 @@ _SUM = _Fold(
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
-    """Add `previous_<column>`: the last non-null value in the group's earlier rows, by ascending `order`."""
+    """Add `previous_<column>`: the last non-null value in the group's earlier rows, by ascending `order`.
+
+    The rows are read more than once, so materialize them first if they are costly to compute.
+    """
     return _fold_earlier_rows(rows, key, order, columns, _LAST_KNOWN)
 
 
@@ -60,7 +61,7 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: str, at: str) -> DataFra
     payload = [column for column in events.columns if column not in (key, "since", "event_id")]
     # The hash tells simultaneous rows apart, so that even they can be divided among slices.
     asking = rows.selectExpr("*", f"{at} AS since", "true AS _asks", "xxhash64(*) AS event_id")
-    timeline = asking.unionByName(events.selectExpr("*", "false AS _asks"), allowMissingColumns=True)
+    timeline = materialize(asking.unionByName(events.selectExpr("*", "false AS _asks"), allowMissingColumns=True))
     answered = with_previous(timeline, [key], ["since", "_asks", "event_id"], *payload).filter("_asks")
     return answered.selectExpr(*rows.columns, *(f"previous_{column} AS {column}" for column in payload))
 
@@ -100,7 +101,8 @@ def _fold_earlier_rows(
         .selectExpr(*key, "_slice", continues, *running("_handed_", key, ["_slice"]))
         .filter("_continues")
     )
-    within = slices.selectExpr("*", *running("_within_", [*key, "_slice"], order))
+    one_per_task = slices.repartitionById(slices.rdd.getNumPartitions(), F.col("_slice"))
+    within = one_per_task.selectExpr("*", *running("_within_", [*key, "_slice"], order))
     combined = [
         f"{fold.combined.format(within=f'_within_{name}', handed_on=f'_handed_{name}')} AS previous_{name}"
         for name in columns

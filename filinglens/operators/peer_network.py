@@ -29,7 +29,10 @@ def peer_groups(edges: DataFrame, companies: DataFrame) -> DataFrame:
         companies.join(lookup(components, groups, ["component"]).withColumnRenamed("node", "cik"), "cik", "left")
         .join(degrees, "cik", "left")
         .selectExpr(
-            "cik", "coalesce(smallest, cik) AS group_id", "coalesce(size, 1) AS group_size", "coalesce(count, 0) AS n_links"
+            "cik",
+            "coalesce(smallest, cik) AS group_id",
+            "coalesce(size, 1) AS group_size",
+            "coalesce(count, 0) AS n_links",
         )
     )
 

@@ -23,7 +23,6 @@ from filinglens.operators.statements import (
     periodic_facts,
 )
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import materialize
 
 _PER_LINE = f"PARTITION BY {', '.join(LINE_KEY)}"
 _QUOTE = "struct(quote_id, price, market_cap, ttm_revenue, ttm_ebitda)"
@@ -62,7 +61,7 @@ def kpi_history(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> Dat
     """
     quarterly = forms_of("Q")
     calendars = (
-        line_candidates(facts.filter("filed IS NOT NULL"), mapping, quarterly)
+        line_candidates(facts.filter("cik IS NOT NULL AND filed IS NOT NULL"), mapping, quarterly)
         .groupBy("cik")
         .agg(F.collect_set("filed").alias("days"))
     )
@@ -89,8 +88,7 @@ def _with_displacement(versions: DataFrame) -> DataFrame:
     of them is known together with n - 1 that are later still. That is one running minimum per n.
     """
     later_periods = (
-        "OVER (PARTITION BY cik, line_name ORDER BY unix_date(period_end) DESC "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        "OVER (PARTITION BY cik, line_name ORDER BY period_end DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     rows = versions.selectExpr("*", f"min(valid_from) {later_periods} AS later_1")
     for n in range(2, TRAILING_QUARTERS + 1):
@@ -105,7 +103,7 @@ def multiples_history(quotes: DataFrame, companies: DataFrame, history: DataFram
     """The multiples at every quote of a listed company, from the `kpi_history` known on that day."""
     listed = lookup(distinct_quotes(quotes), ticker_owners(companies).select("ticker", "cik"), ["ticker"], "inner")
     rows = listed.selectExpr("quote_id", "cik", "fetched_at", f"{_QUOTE} AS quote")
-    known = as_of_join(rows, materialize(_kpi_events(history)), "cik", "fetched_at")
+    known = as_of_join(rows, _kpi_events(history), "cik", "fetched_at")
     return with_multiples(known).select("*", "kpis.known_on")
 
 
@@ -114,7 +112,7 @@ def comps_as_requested(
 ) -> DataFrame:
     """Each request's comps from the quotes and the `kpi_history` known when it was made."""
     owners = ticker_owners(companies).select("cik", "ticker")
-    filings = materialize(_kpi_events(history).join(owners, "cik").drop("cik"))
+    filings = _kpi_events(history).join(owners, "cik").drop("cik")
     events = _quote_events(quotes).unionByName(filings, allowMissingColumns=True)
     known = as_of_join(peer_sets(requests), events, "ticker", "requested_at")
     return with_multiples(known).select("*", "quote.quote_id", "kpis.known_on")
@@ -124,7 +122,7 @@ def stale_packs(requests: DataFrame, companies: DataFrame, facts: DataFrame, quo
     """Per request: how many of its distinct members have filed a report, or changed price, since."""
     last_filings = periodic_facts(facts).groupBy("cik").agg(F.max("filed").alias("last_filed"))
     today = ticker_owners(companies).join(last_filings, "cik").join(latest_quotes(quotes), "ticker", "full")
-    members = materialize(peer_sets(requests).drop("peer_pos").distinct())
+    members = peer_sets(requests).drop("peer_pos").distinct()
     back_then = as_of_join(members, _quote_events(quotes), "ticker", "requested_at")
     return (
         lookup(back_then, today.select("ticker", "last_filed", "price"), ["ticker"])

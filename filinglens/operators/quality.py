@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.comps import latest_quotes
+from filinglens.operators.keyed import first_per_key
 from filinglens.operators.kpis import SUMMED_LINES, TRAILING_QUARTERS, kpi_lineage, last_n_observations
-from filinglens.operators.quarters import LONGEST_QUARTER
+from filinglens.operators.quarters import DAYS_PER_QUARTER, LONGEST_QUARTER
+from filinglens.operators.statements import forms_of, line_candidates, statement_lines, usable_facts
+from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 # A value is out of scale if it is this many times off the median of a series of at least this length.
 SCALE_FACTOR = 100
 MIN_SERIES_LENGTH = 4
 
+# Lines that can truly be negative. All other standard lines are filed as positive amounts.
+SIGNED_LINES = ("operating_income", "net_income", "income_tax")
 
-def ttm_quality(lines: DataFrame) -> DataFrame:
+
+def ttm_quality(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """Per company with KPIs: whether they rest on too few, cumulative, mismatched or outdated values."""
 
     def dates(line: str) -> str:
@@ -22,7 +28,8 @@ def ttm_quality(lines: DataFrame) -> DataFrame:
         return f"max(period_end) FILTER (WHERE line_name = '{line}')"
 
     is_summed = f"line_name IN {SUMMED_LINES}"
-    quarterly = last_n_observations(lines).groupBy("cik").agg(
+    recent = last_n_observations(statement_lines(facts, mapping, forms_of("Q")))
+    quarterly = recent.groupBy("cik").agg(
         F.expr(f"count_if({is_summed}) < {len(SUMMED_LINES) * TRAILING_QUARTERS} AS too_few"),
         F.expr(
             f"count_if({is_summed} AND datediff(period_end, period_start) > {LONGEST_QUARTER}) > 0"
@@ -32,7 +39,7 @@ def ttm_quality(lines: DataFrame) -> DataFrame:
         F.expr(f"{dates('revenue')} AS revenue_dates"),
         F.expr("max(period_end) AS last_quarter"),
     )
-    annual = lines.filter("period_type = 'FY'").groupBy("cik").agg(F.max("period_end").alias("last_year"))
+    annual = line_candidates(facts, mapping, forms_of("FY")).groupBy("cik").agg(F.max("period_end").alias("last_year"))
     return quarterly.join(annual, "cik", "left").selectExpr(
         "* EXCEPT (revenue_dates, last_quarter, last_year)",
         "(last_year > last_quarter) IS TRUE AS annual_is_newer",
@@ -84,3 +91,56 @@ def scale_outliers(lines: DataFrame) -> DataFrame:
         .filter(f"abs(val) > median_abs * {SCALE_FACTOR} OR abs(val) < median_abs / {SCALE_FACTOR}")
         .selectExpr("* EXCEPT (n)", "abs(val) / median_abs AS times_median")
     )
+
+
+def sign_outliers(lines: DataFrame) -> DataFrame:
+    """Negative values on lines that should be positive, where the company mostly files them so.
+
+    A company that always files a line as negative follows another convention and is not listed.
+    """
+    series = "OVER (PARTITION BY cik, period_type, line_name)"
+    return (
+        lines.filter(~F.col("line_name").isin(*SIGNED_LINES))
+        .selectExpr("*", f"count_if(val > 0) {series} AS n_positive", f"count_if(val < 0) {series} AS n_negative")
+        .filter("val < 0 AND n_positive > n_negative")
+    )
+
+
+def missing_quarters(candidates: DataFrame) -> DataFrame:
+    """The holes in the statements of companies that report quarterly, which stretch their trailing sums."""
+    company = "PARTITION BY cik"
+    return (
+        candidates.groupBy("cik", "period_end")
+        .agg(F.expr("any(period_type = 'Q') AS is_quarter"))
+        .selectExpr(
+            "cik",
+            f"lag(period_end) OVER ({company} ORDER BY period_end) AS last_before",
+            "period_end AS first_after",
+            f"any(is_quarter) OVER ({company}) AS reports_quarterly",
+        )
+        .selectExpr("*", f"int(round(datediff(first_after, last_before) / {DAYS_PER_QUARTER}D)) - 1 AS n_missing")
+        .filter("reports_quarterly AND n_missing > 0")
+        .drop("reports_quarterly")
+    )
+
+
+def market_cap_check(companies: DataFrame, facts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The vendor's market value beside price times the share count on the company's latest cover page.
+
+    A wide gap points to a second share class, a stock split or a stale count, and every multiple inherits it.
+    """
+    cover_pages = usable_facts(facts).filter("taxonomy = 'dei' AND unit = 'shares' AND val > 0")
+    counts = first_per_key(cover_pages, ["cik"], ["period_end DESC", "filed DESC", "fact_id"])
+    return (
+        companies.join(counts.selectExpr("cik", "period_end AS shares_date", "val AS shares"), "cik")
+        .join(latest_quotes(quotes).filter("price > 0"), "ticker")
+        .selectExpr(
+            "cik",
+            "ticker",
+            "shares_date",
+            "shares",
+            "price * shares AS own_market_cap",
+            "market_cap AS vendor_market_cap",
+            "market_cap / own_market_cap - 1 AS relative_gap",
+        )
+    )

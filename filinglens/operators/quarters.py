@@ -11,6 +11,10 @@ from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 # How many days pass for a quarter; wide enough for fiscal quarters of twelve to fourteen weeks.
 SHORTEST_QUARTER = 80
 LONGEST_QUARTER = 100
+DAYS_PER_QUARTER = 365.25 / 4
+
+# Figures are filed in thousands or millions, so two ways to one quarter may differ by this share.
+ROUNDING_TOLERANCE = 0.01
 
 _IS_A_QUARTER = f"BETWEEN {SHORTEST_QUARTER} AND {LONGEST_QUARTER}"
 
@@ -21,22 +25,45 @@ def discrete_quarters(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING,
     A quarter is 'reported' as such or else 'derived': the difference between two cumulative
     figures with the same start that end a quarter apart.
     """
+    return _quarters_both_ways(facts, mapping, unit).selectExpr(
+        "* EXCEPT (reported, derived)",
+        "coalesce(reported, derived) AS val",
+        "IF(reported IS NULL, 'derived', 'reported') AS basis",
+    )
+
+
+def quarter_mismatches(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING, unit: str = "USD") -> DataFrame:
+    """The reported quarters that the cumulative figures contradict: one was restated alone, or misfiled."""
+    return (
+        _quarters_both_ways(facts, mapping, unit)
+        .filter(f"abs(reported - derived) > {ROUNDING_TOLERANCE}D * greatest(abs(reported), abs(derived))")
+        .selectExpr("*", "reported - derived AS difference")
+    )
+
+
+def _quarters_both_ways(facts: DataFrame, mapping: LineMapping, unit: str) -> DataFrame:
+    """Per line and period end, the quarter's `reported` and `derived` values, of which one may be null."""
     flows = mapping.only(line for line in mapping.line_names if line not in BALANCE_LINES)
     candidates = line_candidates(facts.filter((F.col("unit") == unit) & F.col("period_start").isNotNull()), flows)
     a_quarter_earlier = (
-        "OVER (PARTITION BY cik, line_name, period_start ORDER BY unix_date(period_end) "
+        "OVER (PARTITION BY cik, line_name, period_start ORDER BY period_end "
         f"RANGE BETWEEN {LONGEST_QUARTER} PRECEDING AND {SHORTEST_QUARTER} PRECEDING)"
     )
-    quarters = (
+    return (
         first_per_key(candidates, ["cik", "period_end", "period_start", "line_name"], BEST_CANDIDATE)
         .repartition("cik", "line_name")
-        .selectExpr("*", f"datediff(period_end, period_start) {_IS_A_QUARTER} AS is_reported")
-        .withColumn("val", F.expr(f"IF(is_reported, val, val - last(val) {a_quarter_earlier})"))
-        .filter("val IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"IF(datediff(period_end, period_start) {_IS_A_QUARTER}, val, NULL) AS reported",
+            f"val - last(val) {a_quarter_earlier} AS derived",
+        )
+        .filter("coalesce(reported, derived) IS NOT NULL")
+        .groupBy("cik", "line_name", "period_end")
+        .agg(
+            F.expr("max_by(reported, period_start) FILTER (WHERE reported IS NOT NULL) AS reported"),
+            F.expr("max_by(derived, period_start) FILTER (WHERE derived IS NOT NULL) AS derived"),
+        )
     )
-    key = ["cik", "line_name", "period_end"]
-    best = first_per_key(quarters, key, ["is_reported DESC", "period_start DESC"])
-    return best.selectExpr(*key, "val", "IF(is_reported, 'reported', 'derived') AS basis")
 
 
 def calendar_ttm(quarters: DataFrame) -> DataFrame:

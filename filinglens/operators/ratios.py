@@ -65,7 +65,7 @@ def annual_ratios(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> D
     """The standard annual statements with their `ebitda` and `RATIOS`."""
     lines = statement_lines(facts, mapping, forms_of("FY")).repartition("cik")
     a_year_earlier = (
-        "OVER (PARTITION BY cik ORDER BY unix_date(period_end) "
+        "OVER (PARTITION BY cik ORDER BY period_end "
         f"RANGE BETWEEN {LONGEST_YEAR} PRECEDING AND {SHORTEST_YEAR} PRECEDING)"
     )
     return (

@@ -7,6 +7,7 @@ calendar day, however much it has filed, which is what makes per-company windows
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ LATEST_VERSION = (
 # Among candidates for a line the better tag wins, even over a newer filing.
 BEST_CANDIDATE = ("tag_rank", *LATEST_VERSION)
 
+_FED_LINES = "array<struct<line_name: string, tag_rank: int>>"
+
 
 def forms_of(period_type: str) -> Forms:
     """The forms of just one period type, 'FY' or 'Q'."""
@@ -54,10 +57,9 @@ def with_amendments(forms: Forms = PERIOD_FORMS) -> Forms:
 
 def periodic_facts(facts: DataFrame, forms: Forms = PERIOD_FORMS) -> DataFrame:
     """The facts filed on one of the forms, with `period_type`."""
-    period_by_form = {form: period for period, names in forms.items() for form in names}
     form = F.col("form")
-    period_type = _constant(period_by_form, "map<string, string>")[form]
-    return facts.filter(form.isin(*period_by_form)).withColumn("period_type", period_type)
+    period_type = F.coalesce(*(F.when(form.isin(*names), period) for period, names in forms.items()))
+    return facts.filter(form.isin(*chain(*forms.values()))).withColumn("period_type", period_type)
 
 
 def usable_facts(facts: DataFrame) -> DataFrame:
@@ -76,8 +78,13 @@ def mapped_lines(mapping: LineMapping) -> Column:
     for line, tags in mapping.tags_by_line.items():
         for rank, (taxonomy, tag) in enumerate(tags):
             feeds.setdefault(taxonomy, {}).setdefault(tag, []).append({"line_name": line, "tag_rank": rank})
-    table = _constant(feeds, "map<string, map<string, array<struct<line_name: string, tag_rank: int>>>>")
-    return table[F.col("taxonomy")][F.col("tag")]
+    # Parallel arrays rather than a map: Spark cannot reuse a shuffle whose plan holds a map literal.
+    lines = F.lit(None).cast(_FED_LINES)
+    for taxonomy, by_tag in feeds.items():
+        position = F.array_position(_constant(list(by_tag), "array<string>"), F.col("tag")).cast("int")
+        found = F.get(_constant(list(by_tag.values()), f"array<{_FED_LINES}>"), position - 1)
+        lines = F.when(F.col("taxonomy") == taxonomy, found).otherwise(lines)
+    return lines
 
 
 def map_facts_to_lines(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

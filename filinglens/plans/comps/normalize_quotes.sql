@@ -13,7 +13,8 @@ WITH aliases AS (
 ), chosen AS (
     SELECT *, [coalesce(
                [text FOR text IN field
-                IF text <> '' AND (regexp_full_match(text, number_shape) AND try_cast(text AS DOUBLE) = 0) IS NOT TRUE][1],
+                IF text <> ''
+                   AND (regexp_full_match(text, number_shape) AND try_cast(text AS DOUBLE) = 0) IS NOT TRUE][1],
                field[-1]
            ) FOR field IN fields] AS texts
     FROM aliases

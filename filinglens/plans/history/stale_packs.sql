@@ -1,7 +1,8 @@
 -- uses: current_requests, served_members, comps_table, comps_as_requested, periodic_facts
 WITH members AS (
     SELECT DISTINCT r.target, request_id, m.ticker,
-           EXISTS (FROM periodic_facts f WHERE f.cik = m.cik AND NOT amends AND filed > m.requested_at::DATE) AS refiled,
+           EXISTS (FROM periodic_facts f
+                   WHERE f.cik = m.cik AND NOT amends AND filed > m.requested_at::DATE) AS refiled,
            today.price IS DISTINCT FROM back_then.price AS repriced
     FROM current_requests r
     JOIN served_members m USING (request_id)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglens.operators import kpis, quality, statements
+from filinglens.operators import kpis, quality, quarters, statements
 from filinglens.plans.shared import listed_figures
 from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
@@ -10,7 +10,7 @@ from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 def ttm_quality(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """Flags for KPIs that rest on too few, cumulative, mismatched or outdated values."""
-    return quality.ttm_quality(statements.statement_lines(Inputs(spark, data_dir).facts, mapping))
+    return quality.ttm_quality(Inputs(spark, data_dir).facts, mapping)
 
 
 def vendor_reconciliation(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -28,3 +28,25 @@ def scale_outliers(spark: SparkSession, data_dir: str, *, mapping: LineMapping =
     """The statement values that look filed in the wrong scale."""
     outliers = quality.scale_outliers(statements.statement_lines(Inputs(spark, data_dir).facts, mapping))
     return outliers.select(*statements.LINE_KEY, "unit", "fact_id", "val", "median_abs", "times_median")
+
+
+def sign_outliers(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """The statement values that look filed with the wrong sign."""
+    outliers = quality.sign_outliers(statements.statement_lines(Inputs(spark, data_dir).facts, mapping))
+    return outliers.select(*statements.LINE_KEY, "fact_id", "val", "n_positive", "n_negative")
+
+
+def missing_quarters(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """The stretches for which a quarterly filer has no statement, to fetch again or to allow for."""
+    return quality.missing_quarters(statements.line_candidates(Inputs(spark, data_dir).facts, mapping))
+
+
+def quarter_mismatches(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """The three-month values that do not fit the year-to-date figures."""
+    return quarters.quarter_mismatches(Inputs(spark, data_dir).facts, mapping)
+
+
+def market_cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's market values against price times the filed share count."""
+    inputs = Inputs(spark, data_dir)
+    return quality.market_cap_check(inputs.companies, inputs.facts, inputs.quotes)

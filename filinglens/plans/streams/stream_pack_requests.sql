@@ -1,2 +1,3 @@
 -- uses: current_requests, comps_table
-SELECT target, peer_pos, c.* EXCLUDE (peer_pos) FROM current_requests r JOIN comps_table c ON c.request_id = r.request_id
+SELECT target, peer_pos, c.* EXCLUDE (peer_pos)
+FROM current_requests r JOIN comps_table c ON c.request_id = r.request_id

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglens.operators import comps, dcf, kpis, lbo, ratios, requests
+from filinglens.operators import comps, dcf, football_field, kpis, lbo, ratios, requests
 from filinglens.operators.keyed import under_each
-from filinglens.plans.shared import comps_of, listed_figures, served_requests
+from filinglens.plans.shared import comps_of, current_requests, listed_figures, served_requests
 from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
@@ -95,10 +95,24 @@ def implied_discount_rate(
     return solved.select("cik", "base_cash_flow", "ev", "implied_wacc")
 
 
+def valuation_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mapping: LineMapping = DEFAULT_MAPPING,
+    assumptions: dcf.DcfAssumptions = dcf.DEFAULT_DCF,
+    buyout: lbo.BuyoutInputs = lbo.DEFAULT_BUYOUT,
+) -> DataFrame:
+    """Each target's value range by peer multiples, discounted cash flows and buyout, against the market."""
+    inputs = Inputs(spark, data_dir)
+    figures = comps.ticker_figures(inputs.companies, _cash_flows(inputs, mapping), inputs.quotes)
+    return football_field.valuation_ranges(comps.comps_table(current_requests(inputs), figures), assumptions, buyout)
+
+
 def _cash_flows(inputs: Inputs, mapping: LineMapping) -> DataFrame:
     return dcf.base_cash_flows(kpis.kpi_lines(inputs.facts, mapping, also=dcf.OUTFLOW_LINES))
 
 
 def _listed_cash_flows(inputs: Inputs, mapping: LineMapping) -> DataFrame:
     figures = comps.company_figures(inputs.companies, _cash_flows(inputs, mapping), inputs.quotes)
-    return figures.filter("kpis IS NOT NULL").select("cik", "kpis.*", "market_cap", "ev")
+    return figures.select("cik", "kpis.*", "market_cap", "ev")

@@ -13,7 +13,8 @@ MAX_LENGTHS = {"taxonomy": 32, "tag": 128, "unit": 32, "fp": 16, "form": 16, "ac
 
 # Where an observation stands in its delivery, and what it says.
 PLACE_COLUMNS = ("delivery_id", "cik", "taxonomy", "tag", "unit", "obs_pos")
-OBSERVATION_COLUMNS = (*PLACE_COLUMNS, "period_start", "period_end", "fy", "fp", "form", "filed", "accn", "frame", "val")
+CONTENT_COLUMNS = ("period_start", "period_end", "fy", "fp", "form", "filed", "accn", "frame", "val")
+OBSERVATION_COLUMNS = (*PLACE_COLUMNS, *CONTENT_COLUMNS)
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:

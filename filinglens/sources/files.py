@@ -36,6 +36,9 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._path, False).close()
@@ -46,7 +49,10 @@ class Location:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are few but costly. A large input is left as it is."""
+    """Give every core a share of rows that are few but costly. A large input is left as it is.
+
+    The rows should come straight from a scan or a checkpoint, whose partitions are known without work.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
@@ -54,13 +60,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: str, keep_going: bool = False) -> DataFrame:
-    """Write each row's `text` in UTF-8 to its `file_name` below the folder.
+    """Write each row's `text` in UTF-8 to its `file_name` below a new or empty folder.
 
     Returns the rows with `error` in place of `text`. A failed write fails its task, for Spark to
     retry, unless `keep_going` asks to record it there instead. Files appear by renaming, so a
     retried or speculative task never exposes half of one.
     """
-    uri = Location(files.sparkSession, folder).uri()
+    destination = Location(files.sparkSession, folder)
+    if destination.names():
+        raise FileExistsError(f"{folder} is not empty")
+    destination.make_folder()
+    uri = destination.uri()
 
     def write(batches: Batches) -> Batches:
         system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -118,9 +128,8 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
 
     A file was fetched when it was last modified, and fetching it again gives it a new id.
     """
-    filled = spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_name", "_metadata.file_modification_time AS modified", "value AS payload"
-    )
+    files = spark.read.format("binaryFile").load(path).filter("length > 0")
+    filled = files.selectExpr("_metadata.file_name", "modificationTime AS modified", "string(content) AS payload")
     return filled.unionByName(_empty_files(spark, path)).selectExpr(
         "xxhash64(file_name, modified) AS download_id",
         "file_name",

@@ -3,7 +3,7 @@
 Every change is a new Parquet folder, and it counts only once an empty marker file of the same name
 exists under `_commits`. A job that stops half-way therefore leaves nothing that readers can see,
 and a table can be rewritten from its own rows. Nothing is overwritten or deleted; `superseded`
-tells a retention policy which folders may go. Each table has one writer at a time.
+tells a retention policy what may go. Each table has one writer at a time.
 """
 
 import uuid
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filinglens.operators.keyed import first_per_key, lookup
+from filinglens.operators.keyed import first_per_key, lookup, prune_to_companies
 from filinglens.sources.files import Location
 from filinglens.sources.scratch import no_rows
 
@@ -46,10 +46,24 @@ class Table:
         """Make the rows the whole table, and return them as written."""
         return self._commit(rows.select(*self.columns), SNAPSHOT)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the most recent commit that has any, or else the whole table."""
+        for name in reversed(self._live_commits()):
+            rows = self._scan([name], self.schema)
+            if not rows.isEmpty():
+                return rows
+        return self.read()
+
     def superseded(self) -> list[str]:
-        """The folders that the table no longer reads, those of interrupted writes included."""
+        """The folders and markers that the table no longer reads, those of interrupted writes included."""
         needed = {"_commits", *self._live_commits()}
-        return [f"{self.path}/{name}" for name in sorted(set(Location(self.spark, self.path).names()) - needed)]
+        folders = (f"{self.path}/_commits", self.path)
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in sorted(Location(self.spark, folder).names())
+            if name not in needed
+        ]
 
     def _commits(self) -> list[str]:
         return sorted(Location(self.spark, f"{self.path}/_commits").names())
@@ -72,8 +86,11 @@ class Table:
     def _scan(self, commits: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
 
+    def _next_version(self) -> int:
+        return max((int(name.split("-")[0]) for name in self._commits()), default=-1) + 1
+
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        name = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}-{kind}"
+        name = f"{self._next_version():010d}-{uuid.uuid4().hex[:12]}-{kind}"
         rows.write.parquet(f"{self.path}/{name}")
         Location(self.spark, f"{self.path}/_commits/{name}").touch()
         return self._scan([name], self.schema)
@@ -112,7 +129,7 @@ class KeyedTable(Table):
         if not self.exists():
             self.replace(rows.filter(~removed))
             return
-        version = F.lit(len(self._commits()))
+        version = F.lit(self._next_version())
         self._commit(rows.select(*self.columns, version.alias("_version"), removed.alias("_removed")), CHANGE)
         if len(self._live_commits()) > MAX_PENDING_CHANGES:
             self.replace(self.read())
@@ -129,4 +146,7 @@ class KeyedTable(Table):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The standing rows whose key occurs in `rows`."""
-        return lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_semi")
+        standing = self.read()
+        if "cik" in self.key and self.exists():
+            standing = prune_to_companies(standing, rows)
+        return lookup(standing, rows.select(*self.key).distinct(), self.key, "left_semi")

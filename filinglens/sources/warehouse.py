@@ -37,6 +37,10 @@ class Warehouse:
         """The whole fact store."""
         return self.facts.read().unionByName(self.streamed_facts.read())
 
+    def newest_facts(self) -> DataFrame:
+        """A part of the store, usually a small one, that holds its greatest `fact_id`."""
+        return self.facts.last_written().unionByName(self.streamed_facts.last_written())
+
     @cached_property
     def facts(self) -> Table:
         """Facts that never change. Those added here name the delivery that they came from."""
@@ -93,10 +97,10 @@ class Warehouse:
         return self._keyed("latest_quotes", schemas.QUOTES, ["ticker"])
 
     @cached_property
-    def priced_quotes(self) -> Table:
+    def priced_quotes(self) -> KeyedTable:
         """Every distinct quote with a price, from which a day is summed up again when a late one arrives."""
         schema = "ticker string, quote_date date, quote_id bigint, fetched_at timestamp_ntz, price double"
-        return Table(self.spark, f"{self.root}/priced_quotes", schema)
+        return self._keyed("priced_quotes", schema, ["quote_date", "quote_id"])
 
     @cached_property
     def daily_prices(self) -> KeyedTable:

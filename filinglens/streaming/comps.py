@@ -33,7 +33,7 @@ def stream_refresh_comps(
 
     def apply(batch: DataFrame) -> None:
         delivered = batch.filter("delivery_id IS NOT NULL")
-        quoted = materialize(latest_quotes(batch.filter("quote_id IS NOT NULL")))
+        quoted = materialize(latest_quotes(typed_quotes(batch.filter("quote_id IS NOT NULL"))))
         # Taken from the batch, not from what it added, so that a repeated batch still refreshes them.
         filers = materialize(delivered.select("cik").distinct())
         has_filings = not filers.isEmpty()
@@ -44,7 +44,7 @@ def stream_refresh_comps(
         warehouse.latest_quotes.merge(quoted, LATEST_QUOTE)
         _refresh_comps(warehouse, requests, filers, quoted)
 
-    arrivals = documents.unionByName(typed_quotes(snapshots), allowMissingColumns=True)
+    arrivals = documents.unionByName(snapshots, allowMissingColumns=True)
     return start(warehouse, "refresh_comps", arrivals, apply, every)
 
 

@@ -20,7 +20,7 @@ def merge_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """Add a batch's valid facts that the store lacks; among deliveries the first fetched stands."""
     observations = accepted(validate_documents(warehouse, documents))
     unseen = unseen_facts(observations, prune_to_companies(warehouse.facts.read(), documents))
-    warehouse.streamed_facts.merge(materialize(with_fact_ids(unseen, warehouse.all_facts())), FIRST_DELIVERED)
+    warehouse.streamed_facts.merge(materialize(with_fact_ids(unseen, warehouse.newest_facts())), FIRST_DELIVERED)
 
 
 def stream_ingest_facts(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:

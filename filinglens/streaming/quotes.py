@@ -25,10 +25,10 @@ def stream_daily_prices(warehouse: Warehouse, snapshots: DataFrame, every: str |
     priced = typed_quotes(snapshots).filter("price > 0").withColumn("quote_date", F.to_date("fetched_at"))
 
     def apply(batch: DataFrame) -> None:
-        day = ["ticker", "quote_date"]
         arrived = materialize(batch.distinct())
-        earlier = lookup(warehouse.priced_quotes.read(), arrived.select(*day).distinct(), day, "left_semi")
-        unseen = warehouse.priced_quotes.append(arrived.join(earlier, "quote_id", "left_anti"))
-        warehouse.daily_prices.upsert(daily_prices(earlier.unionByName(unseen)))
+        warehouse.priced_quotes.upsert(arrived)
+        days = arrived.select(*warehouse.daily_prices.key).distinct()
+        recent = warehouse.priced_quotes.read().filter(F.col("quote_date") >= arrived.agg(F.min("quote_date")).scalar())
+        warehouse.daily_prices.upsert(daily_prices(lookup(recent, days, days.columns, "left_semi")))
 
     return start(warehouse, "daily_prices", priced.select(*warehouse.priced_quotes.columns), apply, every)

@@ -24,7 +24,8 @@ FILED = [None, *map(day, ["1899-05-01", "2022-08-01", "2023-02-01", "2023-06-30"
 ACCNS = [None, "", "a1", "a2", "B3", "é4"]
 VALUES = [None, 0.0, -0.0, -40.0, 1.0, 25.0, 25.0, 60.5, 100.0, 100.0, 130.0, 9e6, math.nan, math.inf]
 MOMENTS = [moment(text) for text in ("2023-06-30", "2023-06-30T23:59", "2024-02-01T12:00", "2024-02-02", "2024-03-01")]
-NUMBER_TEXTS = ["12.5", "900", "4000", "2.5e3", " 7 ", "-3", ".5", "0", "0.0", "-0", "", "n/a", "nan", "1,250", "1e999", None]
+PLAIN_NUMBERS = ["12.5", "900", "4000", "2.5e3"]
+NUMBER_TEXTS = [*PLAIN_NUMBERS, " 7 ", "-3", ".5", "0", "0.0", "-0", "", "n/a", "nan", "1,250", "1e999", None]
 BROKEN_PAYLOADS = [None, "", "null", "[]", "{}", "<html>try again later</html>", '{"facts": {"us-gaap": {"Rev']
 
 
@@ -67,6 +68,7 @@ def _facts(rng: random.Random) -> list[dict]:
                 "val": rng.choice(VALUES),
             }
         )
+    facts += [original | {"taxonomy": "dei", "tag": "Shares", "unit": "shares"} for original in facts[:300]]
     # Near copies that differ in one field at most, so that the last tie-breaks decide.
     for field, pool in (("val", VALUES), ("unit", UNITS), ("accn", ACCNS), ("period_start", [None, ENDS[0]])):
         facts += [original | {field: rng.choice(pool)} for original in rng.sample(facts, 400)]
@@ -114,7 +116,7 @@ def _quotes(rng: random.Random) -> list[tuple]:
     def answer(keys: list[str], pool: list) -> dict:
         return {key: rng.choice(pool) for key in keys if rng.random() < 0.75}
 
-    numbers = NUMBER_TEXTS + NUMBER_TEXTS[:4] * 4
+    numbers = NUMBER_TEXTS + PLAIN_NUMBERS * 4
     quotes = []
     for number in range(110):
         fast = answer(["last_price", "lastPrice", "regular_market_price", "market_cap", "marketCap"], numbers)

@@ -37,7 +37,8 @@ def test_only_one_complete_json_object_is_readable(spark):
     # Corrupted on purpose.
     bad = ['{"a": "x"', '{"a": "x"}}', '{"a": "x"} junk', "{}{}", '[{"a": "x"}]', "{'a': 'x'}", "null", "3", "", None]
     good = {' {"a": "x"}\n': True, "{}": True, '{"a": [1]}': True}
-    check(spark, lambda value: parsing.parse_json_object(value, "struct<a: int>").isNotNull(), good | dict.fromkeys(bad, False))
+    cases = good | dict.fromkeys(bad, False)
+    check(spark, lambda value: parsing.parse_json_object(value, "struct<a: int>").isNotNull(), cases)
 
 
 def test_ticker_lists_keep_order_and_repeats(spark):

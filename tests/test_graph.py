@@ -14,7 +14,10 @@ from tests.compare import rows
 EDGES = "src bigint, dst bigint"
 
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_batch", [8, 10_000])
+def test_components_of_a_chain_a_star_and_a_pair(spark, links_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     chain, star, pair = random.Random(1).sample(range(60), 60), list(range(100, 400)), [-7, 2**62]
     links = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), tuple(pair), tuple(reversed(pair))]
     members: dict[int, list[int]] = {}

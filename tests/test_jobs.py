@@ -4,8 +4,6 @@ import csv
 import json
 from pathlib import Path
 
-import pytest
-
 from filinglens.jobs import ingest, packs, sync
 from filinglens.plans.packs import batch_packs
 from filinglens.sources.inputs import Inputs

@@ -26,8 +26,8 @@ def data_dir(request):
 
 
 def test_tag_usage_is_within_five_percent(spark, data_dir):
-    exact = run_sql(data_dir, "SELECT taxonomy, tag, count(*), count(DISTINCT cik), count(DISTINCT accn) FROM facts GROUP BY ALL")
-    expected = sorted(tuple(row.values()) for row in exact.to_pylist())
+    exact = "SELECT taxonomy, tag, count(*), count(DISTINCT cik), count(DISTINCT accn) FROM facts GROUP BY ALL"
+    expected = sorted(tuple(row.values()) for row in run_sql(data_dir, exact).to_pylist())
     assert rows(approx_tag_usage(spark, data_dir)) == [
         (*row[:3], *(pytest.approx(count, rel=0.05) for count in row[3:])) for row in expected
     ]
@@ -67,7 +67,8 @@ def test_fair_multiples_match_a_direct_fit(spark, sample):
 
 
 def test_similar_companies_and_clusters_rest_on_size_and_margin(spark, sample):
-    kpis = defined("company_kpis", sample).to_pandas().dropna(subset="ttm_ebitda").query("ttm_revenue > 0").sort_values("cik")
+    kpis = defined("company_kpis", sample).to_pandas().sort_values("cik")
+    kpis = kpis.dropna(subset="ttm_ebitda").query("ttm_revenue > 0")
     points = np.column_stack([np.log10(kpis.ttm_revenue), 10 * (kpis.ttm_ebitda / kpis.ttm_revenue).clip(-1, 1)])
 
     nearest = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6]
@@ -98,7 +99,8 @@ def test_the_forecast_beats_repeating_the_last_quarter(spark, sample):
 def test_forecasts_of_erratic_series_are_finite_and_ignore_the_held_out_value(spark):
     def forecasts(held_out: float):
         rng, quarters = random.Random(4), []
-        for cik, (length, gap, spread) in enumerate([(5, 91, 0.1), (6, 91, 0), (20, 91, 0.1), (9, 3, 1), (7, 3000, 200)]):
+        shapes = [(5, 91, 0.1), (6, 91, 0), (20, 91, 0.1), (9, 3, 1), (7, 3000, 200)]
+        for cik, (length, gap, spread) in enumerate(shapes):
             values = [math.exp(rng.gauss(0, spread)) for _ in range(length - 1)] + [held_out, -1.0]
             ends = [day("1950-01-01") + datetime.timedelta(gap * step) for step in range(length + 1)]
             quarters += [(cik, "revenue", end, value) for end, value in zip(ends, values)]
@@ -138,7 +140,8 @@ def test_a_risk_does_not_depend_on_what_is_filed_later(spark):
         fact("2023-04-30", 5, filed="2023-05-02", accn="scored", form="10-K"),
         fact("2020-01-31", 6, filed=None, accn="scored"),
     ]
-    [before], [after] = (restatement_risk(frame(spark, "facts", numbered(facts)), 2023).collect() for facts in (past, past + later))
+    [before] = restatement_risk(frame(spark, "facts", numbered(past)), 2023).collect()
+    [after] = restatement_risk(frame(spark, "facts", numbered(past + later)), 2023).collect()
     assert (before.was_restated, after.was_restated) == (False, True)
     assert after.risk == pytest.approx(before.risk)
 

@@ -45,8 +45,8 @@ def test_every_target_gets_one_strict_document(spark, data_dir, tmp_path):
         assert json.loads(pack.pack_text, parse_constant=pytest.fail) == expected[pack.target]
         assert {kpi: pack[kpi] for kpi in KPI_COLUMNS} == expected[pack.target]["kpis"]
         assert pack.comps_tickers == [member["ticker"] for member in expected[pack.target]["comps"]]
-    files = {unquote_plus(path.stem.removeprefix("pack-")): json.loads(path.read_bytes()) for path in tmp_path.iterdir()}
-    assert files == expected
+    files = {unquote_plus(path.stem.removeprefix("pack-")): path for path in tmp_path.iterdir()}
+    assert {target: json.loads(path.read_bytes()) for target, path in files.items()} == expected
 
 
 def test_every_target_gets_its_report(spark, data_dir):

@@ -42,7 +42,8 @@ def test_a_flawed_observation_gets_its_first_reason_and_spares_its_neighbours(sp
 
 def test_landed_documents_read_back_unchanged(spark, tmp_path):
     payloads = {1: '{"entityName": "Société"}\r\n', 2: "", 3: "<html>\nbusy</html>"}
-    deliveries = [(cik, cik, NOON, payload) for cik, payload in payloads.items()] + [(0, 1, NOON, "{}"), (9, 1, NOON, None)]
+    deliveries = [(cik, cik, NOON, payload) for cik, payload in payloads.items()]
+    deliveries += [(0, 1, NOON, "{}"), (9, 1, NOON, None)]
     folder = tmp_path / "landing zone"
     land_documents(frame(spark, "fact_documents", deliveries), str(folder))
     (folder / "notes.txt").write_text("not a document")
@@ -59,21 +60,28 @@ def test_a_downloaded_directory_is_as_old_as_its_file(spark, tmp_path):
 
 
 def test_a_file_that_cannot_be_written_fails_the_job_or_is_reported(spark, tmp_path):
-    (tmp_path / "taken").write_text("a file, not a folder")
-    files = frame(spark, "file_name string, text string", [("fine/a.txt", "é"), ("taken/b.txt", "b")])
-    with pytest.raises(Exception, match="taken"):
-        write_files(files, str(tmp_path))
-    report = write_files(files, str(tmp_path), keep_going=True)
-    assert rows(report.filter("error IS NULL"), "file_name") == [("fine/a.txt",)]
+    files = frame(spark, "file_name string, text string", [("fine/a.txt", "é"), ("x" * 300, "b")])
+    with pytest.raises(Exception, match="name too long"):
+        write_files(files, str(tmp_path / "strict"))
+    folder = str(tmp_path / "lenient")
+    assert rows(write_files(files, folder, keep_going=True).filter("error IS NULL"), "file_name") == [("fine/a.txt",)]
     names = frame(spark, "file_name string", [("fine/a.txt",), ("fine/gone.txt",), (None,)])
-    assert rows(read_files(names, str(tmp_path))) == [(None, None), ("fine/a.txt", "é"), ("fine/gone.txt", None)]
+    assert rows(read_files(names, folder)) == [(None, None), ("fine/a.txt", "é"), ("fine/gone.txt", None)]
+
+
+def test_existing_files_are_never_overwritten(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("old")
+    with pytest.raises(FileExistsError):
+        write_files(frame(spark, "file_name string, text string", [("a.txt", "new")]), str(tmp_path))
+    assert (tmp_path / "a.txt").read_text() == "old"
 
 
 def test_quotes_from_json_and_csv(spark, tmp_path):
     raw = {"quote_id": 1, "ticker": "aaa", "fetched_at": "2024-06-03T12:00:00", "fast_info": {"lastPrice": 9.5}}
     (tmp_path / "quotes.json").write_text(json.dumps(raw))
     (tmp_path / "quotes.csv").write_text(
-        "quote_id,ticker,fetched_at,price,market_cap,currency,ev,ttm_revenue,ttm_ebitda\n1,aaa,2024-06-03T12:00:00,9.5,,,,,\n"
+        "quote_id,ticker,fetched_at,price,market_cap,currency,ev,ttm_revenue,ttm_ebitda\n"
+        "1,aaa,2024-06-03T12:00:00,9.5,,,,,\n"
     )
     for source in ("json", "csv"):
         quotes = read_quotes(spark, source, str(tmp_path / f"quotes.{source}"))
@@ -100,7 +108,9 @@ def test_a_mapping_file_keeps_its_order(tmp_path):
     assert LineMapping.from_file(path).unit_priority == ()
 
 
-@pytest.mark.parametrize("content", ["", "lines: [a]", "lines: {a: [{tag: B}]}", "{lines: {a: []}, unit_priority: USD}"])
+@pytest.mark.parametrize(
+    "content", ["", "lines: [a]", "lines: {a: [{tag: B}]}", "{lines: {a: []}, unit_priority: USD}"]
+)
 def test_a_malformed_mapping_file_is_refused(tmp_path, content):
     (tmp_path / "mapping.yml").write_text(content)
     with pytest.raises(ValueError, match="mapping.yml"):

@@ -1,5 +1,6 @@
 """Tables change completely or not at all, and never lose a file."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -26,8 +27,9 @@ def test_appends_follow_the_seed_until_a_snapshot_replaces_both(spark, tmp_path,
     table.append(some(("c", 3)))
     assert rows(table.read()) == [("b", 2), ("c", 3)]
     assert rows(before) == [("a", None), ("b", 2)]
-    [superseded] = table.superseded()
-    assert rows(spark.read.parquet(superseded)) == [("b", 2)]
+    marker, folder = table.superseded()
+    assert Path(marker).is_file()
+    assert rows(spark.read.parquet(folder)) == [("b", 2)]
 
 
 def test_a_write_without_its_marker_is_invisible(spark, tmp_path, some, monkeypatch):
@@ -59,4 +61,15 @@ def test_merging_keeps_the_best_row_and_folds_piled_up_changes(spark, tmp_path,
     for amount in (2, 9, 9, 4):
         table.merge(some(("a", amount), ("b", -amount)), ["amount DESC"])
     assert rows(table.read()) == [("a", 9), ("b", -2)]
-    assert len(table.superseded()) == 4
+    assert sum(Path(path).is_dir() for path in table.superseded()) == 4
+
+
+def test_a_table_needs_nothing_that_it_calls_superseded(spark, tmp_path, some):
+    table = KeyedTable(spark, str(tmp_path / "full"), SCHEMA, ["name"])
+    for amount in (1, 2, 3):
+        table.replace(some(("a", amount), ("b", amount)))
+    superseded = {Path(path).name for path in table.superseded()}
+    shutil.copytree(table.path, tmp_path / "lean", ignore=lambda *_: superseded)
+    lean = KeyedTable(spark, str(tmp_path / "lean"), SCHEMA, ["name"])
+    lean.upsert(some(("a", 4)))
+    assert rows(lean.read()) == [("a", 4), ("b", 3)]

@@ -73,7 +73,11 @@ def test_the_vendor_fallback_can_be_turned_off(spark, example):
     inputs = Inputs(spark, example)
     own = kpis.company_kpis(kpis.kpi_lines(inputs.facts))
     figures = comps.company_figures(inputs.companies, own, inputs.quotes, vendor_fallback=False)
-    assert rows(figures, "ticker", "ttm_revenue", "ttm_ebitda") == [("AAA", 465, 50), ("BBB", 0, None), ("CCC", None, None)]
+    assert rows(figures, "ticker", "ttm_revenue", "ttm_ebitda") == [
+        ("AAA", 465, 50),
+        ("BBB", 0, None),
+        ("CCC", None, None),
+    ]
 
 
 def test_buyout(spark, example):
