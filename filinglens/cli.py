@@ -13,10 +13,10 @@ from filinglens.plans.catalog import all_queries
 from filinglens.session import get_session
 from filinglens.sources.directories import read_directory_files
 from filinglens.sources.documents import read_document_files
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.sources.quotes import FILE_SOURCES
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.inputs import Inputs
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming import companies, comps, facts, quotes
 
 Command = Callable[[argparse.Namespace, Inputs, Warehouse], bool]

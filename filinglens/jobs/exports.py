@@ -9,8 +9,8 @@ from filinglens.functions.text import CSV_OPTIONS, document_file_name, path_safe
 from filinglens.operators import packs as render
 from filinglens.operators.comps import COMPS_COLUMNS
 from filinglens.operators.deliveries import latest_documents
+from filinglens.scratch import materialize
 from filinglens.sources.files import write_files
-from filinglens.sources.scratch import materialize
 
 SHEET_NAMES = {"FY": "history_annual", "Q": "history_quarterly"}
 

@@ -9,9 +9,9 @@ from filinglens.operators.companies import resolve_tickers
 from filinglens.operators.facts import NATURAL_KEY, dedup_facts, unseen_facts, with_fact_ids
 from filinglens.operators.keyed import lookup, only_companies, prune_to_companies
 from filinglens.operators.requests import ticker_mentions
+from filinglens.scratch import materialize
 from filinglens.sources.documents import accepted, flatten_documents, rejected
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,5 @@ def compact_facts(warehouse: Warehouse) -> DataFrame:
     Each file comes out ordered by tag and company, so that scans for a few tags skip most of it.
     """
     tag_first = ["tag", *(column for column in NATURAL_KEY if column != "tag")]
-    compacted = materialize(dedup_facts(warehouse.facts.read(), tag_first).sortWithinPartitions("tag", "cik"))
-    warehouse.facts.replace(compacted)
-    return compacted
+    compacted = dedup_facts(warehouse.facts.read(), tag_first).sortWithinPartitions("tag", "cik")
+    return warehouse.facts.replace(compacted, "n_copies")

@@ -1,12 +1,12 @@
 """Build, publish and verify analyst packs.
 
-A run writes its packs into a folder of its own and then publishes them all at once, with a single
-change to the warehouse's `packs` table. That table names each target's current folder, so a rerun
-replaces earlier packs, and a run that stops half-way publishes nothing.
+A pack's folder is named after its target and a digest of its content. A restart therefore completes
+the very folders that a stopped run began, and a rerun writes only the packs that have changed. Packs
+are published together, by one change to the warehouse's `packs` table, which names each target's
+current folder and so replaces its earlier pack.
 """
 
 import logging
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -25,10 +25,10 @@ from filinglens.operators.keyed import only_companies, prune_to_companies
 from filinglens.operators.kpis import company_kpis
 from filinglens.operators.requests import latest_requests, peer_sets, with_targets
 from filinglens.operators.statements import LINE_KEY, pivot_lines, statement_lines
+from filinglens.scratch import materialize
 from filinglens.sources.files import read_files, spread, write_files
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +84,8 @@ def build_packs(
     facts = prune_to_companies(warehouse.all_facts(), members)
     contents = materialize(_pack_contents(requests, companies, facts, quotes, settings))
 
-    run = f"pack_files/{uuid.uuid4().hex}"
-    written = write_files(_pack_files(spread(contents), settings), f"{warehouse.root}/{run}", keep_going=True)
-    headlines = _headlines(contents, added)
-    outcomes = materialize(_outcomes(targets, headlines, written, run).select(*warehouse.packs.columns))
+    written = write_files(_pack_files(spread(contents), settings), warehouse.root, keep_going=True)
+    outcomes = materialize(_outcomes(targets, _headlines(contents, added), written).select(*warehouse.packs.columns))
     warehouse.packs.upsert(outcomes)
     for status, n_targets in outcomes.groupBy("status").count().collect():
         log.log(logging.INFO if status == "built" else logging.WARNING, "%s: %d targets", status, n_targets)
@@ -117,7 +115,7 @@ def _pack_contents(
     deals = lbo.lbo_inputs(packs.selectExpr("*", "comps[0].ttm_ebitda AS ebitda"), settings.buyout)
     line_names = settings.mapping.line_names
     histories = (
-        render.history_rows(pivot_lines(lines.repartition("cik"), line_names), line_names)
+        render.history_rows(pivot_lines(lines, line_names), line_names)
         .groupBy("cik")
         .agg(F.expr("map_from_entries(collect_list(struct(period_type, periods))) AS history"))
     )
@@ -135,9 +133,12 @@ def _pack_files(contents: DataFrame, settings: PackSettings) -> DataFrame:
         "report.txt": text_file(render.report_lines()),
         DOCUMENT_FILE: render.pack_document(),
     }
-    files = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
-    return contents.select("target", pack_name().alias("folder"), F.explode(files).alias("name", "text")).selectExpr(
-        "target", "folder || '/' || name AS file_name", "text"
+    version = F.substring(F.sha2(F.to_json("texts"), 256), 1, 16)
+    return (
+        contents.select("target", F.array(*texts.values()).alias("texts"))
+        .withColumn("folder", F.concat_ws("/", F.lit("pack_files"), pack_name(), version))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(texts)), "texts")).alias("name", "text"))
+        .selectExpr("target", "folder", "folder || '/' || name AS file_name", "text")
     )
 
 
@@ -156,14 +157,13 @@ def _headlines(contents: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(targets: DataFrame, headlines: DataFrame, written: DataFrame, run: str) -> DataFrame:
-    errors = written.filter("error IS NOT NULL").groupBy("target").agg(F.min("error").alias("error"))
+def _outcomes(targets: DataFrame, headlines: DataFrame, written: DataFrame) -> DataFrame:
+    folders = written.groupBy("target").agg(F.min("folder").alias("folder"), F.min("error").alias("error"))
     status = "CASE WHEN NOT is_known THEN 'unknown_ticker' WHEN error IS NULL THEN 'built' ELSE 'failed' END"
     return (
         targets.join(headlines, "target", "left")
-        .join(errors, "target", "left")
-        .withColumn("status", F.expr(status))
-        .withColumn("folder", F.when(F.col("status") == "built", F.concat(F.lit(f"{run}/"), pack_name())))
+        .join(folders, "target", "left")
+        .withColumns({"status": F.expr(status), "folder": F.expr("IF(error IS NULL, folder, NULL)")})
     )
 
 

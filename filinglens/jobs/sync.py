@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 
 from filinglens.operators.companies import upsert_companies
 from filinglens.sources.directories import directory_entries
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 
 
 def sync_tickers(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Apply the pages' valid entries to the companies, and return every company with its `outcome`."""
-    synced = materialize(upsert_companies(warehouse.companies.read(), directory_entries(pages)))
-    warehouse.companies.replace(synced)
-    return synced
+    synced = upsert_companies(warehouse.companies.read(), directory_entries(pages))
+    return warehouse.companies.replace(synced, "outcome")

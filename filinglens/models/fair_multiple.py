@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglens.models.regression import fit_least_squares
 from filinglens.operators.ratios import latest_years
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 
 def fair_multiples(figures: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filinglens.operators.keyed import lookup
 from filinglens.operators.restatements import restatement_log
 from filinglens.operators.statements import PERIOD_FORMS, periodic_facts
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 # The regulator's most lenient deadlines for domestic filers, in days after the period.
 QUARTERLY_DEADLINE = 45

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filinglens.functions.valuation import clamp
 from filinglens.models.regression import fit_least_squares
 from filinglens.operators.quarters import DAYS_PER_QUARTER
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 MIN_QUARTERS = 6
 QUARTERS_REMEMBERED = 16

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filinglens.functions.valuation import clamp
 from filinglens.operators.neighbours import nearest_neighbours
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 # Ten points of margin count as much as a tenfold difference in revenue.
 MARGIN_WEIGHT = 10

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.functions.parsing import finite
 from filinglens.operators.keyed import first_per_key, lookup
-from filinglens.operators.statements import map_facts_to_lines, usable_facts
+from filinglens.operators.statements import map_facts_to_lines
+from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import materialize
 
 # A tag's values, taken together, weigh as much as this many words of its name.
 VALUE_WEIGHT = 2.0
@@ -38,9 +39,10 @@ def suggest_lines(facts: DataFrame, rules: DataFrame, mapping: LineMapping = DEF
     `closest_line` is the likeliest line and `probability` its chance. `suggested_line` repeats it
     if that is more likely than not, and is otherwise null.
     """
-    tags = materialize(facts.groupBy(*_TAG).agg(F.count("*").alias("n_facts")))
+    uses = materialize(_uses(facts))
+    tags = uses.groupBy(*_TAG).agg(F.sum("n_facts").alias("n_facts"))
     labels = _known_lines(tags, rules, mapping)
-    clues = materialize(_name_clues(tags).unionByName(_value_clues(facts)))
+    clues = materialize(_name_clues(tags).unionByName(_value_clues(uses)))
     odds = (
         lookup(clues, _evidence(clues, labels), ["clue"], "inner")
         .groupBy(*_TAG, "line_name")
@@ -66,6 +68,16 @@ def suggest_lines(facts: DataFrame, rules: DataFrame, mapping: LineMapping = DEF
     )
 
 
+def _uses(facts: DataFrame) -> DataFrame:
+    """How each company uses each tag: per kind and sign of value, the typical order of magnitude a year."""
+    days = "coalesce(nullif(abs(datediff(period_end, period_start)), 0), 365)"
+    return (
+        facts.withColumn("val", finite(F.col("val")))
+        .groupBy("cik", *_TAG, "unit", F.expr("period_start IS NULL AS is_balance"), F.expr("val < 0 AS is_negative"))
+        .agg(F.count("*").alias("n_facts"), F.expr(f"avg(log10(abs(val)) + log10(365 / {days})) AS size"))
+    )
+
+
 def _known_lines(tags: DataFrame, rules: DataFrame, mapping: LineMapping) -> DataFrame:
     """One line per mapped tag: that of the mapping in use, else the one that most users chose."""
     official = map_facts_to_lines(tags, mapping).select(*_TAG, "line_name")
@@ -87,19 +99,18 @@ def _name_clues(tags: DataFrame) -> DataFrame:
     )
 
 
-def _value_clues(facts: DataFrame) -> DataFrame:
+def _value_clues(uses: DataFrame) -> DataFrame:
     """How each tag's values divide among kinds, signs and sizes relative to the filer's large numbers."""
-    sized = usable_facts(facts).filter("val != 0").selectExpr(
-        "*", "log10(abs(val) / coalesce(nullif(abs(datediff(period_end, period_start)), 0), 365)) AS size"
-    )
+    sized = uses.filter("size IS NOT NULL")
     scales = sized.groupBy("cik", "unit").agg(F.percentile_approx("size", 0.9).alias("scale"))
     clue = """concat_ws(' ',
-        IF(period_start IS NULL, 'balance', 'flow'),
+        IF(is_balance, 'balance', 'flow'),
         CASE WHEN unit = 'shares' THEN 'count' WHEN unit LIKE '%/%' THEN 'rate' ELSE 'money' END,
-        IF(val < 0, 'negative', 'positive'),
+        IF(is_negative, 'negative', 'positive'),
         int(round(2 * (size - scale))))"""
-    counts = lookup(sized, scales, ["cik", "unit"], "inner").groupBy(*_TAG, F.expr(clue).alias("clue")).count()
-    share = "count / sum(count) OVER (PARTITION BY taxonomy, tag)"
+    scaled = lookup(sized, scales, ["cik", "unit"], "inner")
+    counts = scaled.groupBy(*_TAG, F.expr(clue).alias("clue")).agg(F.sum("n_facts").alias("n"))
+    share = "n / sum(n) OVER (PARTITION BY taxonomy, tag)"
     return counts.selectExpr(*_TAG, "clue", f"{VALUE_WEIGHT}D * {share} AS weight")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import first_per_key, lookup
 from filinglens.operators.ordered import with_previous
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 CLAIM_POSITION = ("fetched_at", "directory_id", "entry_pos")
 LATEST_CLAIM = tuple(f"{column} DESC" for column in CLAIM_POSITION)
@@ -53,7 +53,7 @@ def ticker_conflicts(companies: DataFrame, entries: DataFrame) -> DataFrame:
     return (
         pairs.groupBy("ticker")
         .agg(F.count("*").alias("n_ciks"), F.sort_array(F.collect_list("cik")).alias("ciks"))
-        .filter("n_ciks > 1")
+        .filter("ticker IS NOT NULL AND n_ciks > 1")
         .join(holders.selectExpr("ticker", "cik AS holder_cik"), "ticker", "left")
     )
 

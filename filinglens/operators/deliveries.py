@@ -7,8 +7,8 @@ from filinglens.functions.text import document_file_name
 from filinglens.operators.facts import NATURAL_KEY
 from filinglens.operators.keyed import first_per_key, lookup
 from filinglens.operators.ordered import with_previous
+from filinglens.scratch import materialize
 from filinglens.sources.documents import accepted, flatten_documents
-from filinglens.sources.scratch import materialize
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filinglens.functions.valuation import compounded
 from filinglens.operators import dcf, lbo
 from filinglens.operators.comps import peer_valuation
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 # The yearly returns that a buyout fund may ask for, and the step by which the discount rate is varied.
 HURDLE_RATES = {"low_ev": 0.25, "mid_ev": 0.20, "high_ev": 0.15}

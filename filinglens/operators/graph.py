@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import lookup
-from filinglens.sources.scratch import materialize, new_folder, write_and_read
+from filinglens.scratch import materialize, new_folder, write_and_read
 
 # PageRank takes this many steps between two checkpoints and stops at this relative error.
 STEPS_PER_CHECKPOINT = 10

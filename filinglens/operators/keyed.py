@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many wanted companies become a filter of the scan itself.
-MAX_LISTED_COMPANIES = 5_000
+# Up to so many wanted companies become a filter of the scan itself, or else are broadcast as bare numbers.
+MAX_LISTED_COMPANIES = 1_000
+MAX_BROADCAST_COMPANIES = 4_000_000
 # Up to this many rows of a settings table, such as mapping rules or scenarios, are broadcast.
 MAX_BROADCAST_SETTINGS = 10_000
 
@@ -41,23 +42,27 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 def only_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose `cik` occurs in `wanted`."""
-    listed = _company_filter(wanted)
-    if listed is None:
-        return lookup(rows, wanted.select("cik").distinct(), ["cik"], "left_semi")
-    return rows.filter(listed)
+    ciks = wanted.select("cik").dropna().distinct()
+    narrowed = _narrow_in_place(rows, ciks)
+    return lookup(rows, ciks, ["cik"], "left_semi") if narrowed is None else narrowed
 
 
 def prune_to_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows whose `cik` occurs in `wanted`: others are skipped if that needs no shuffle."""
-    listed = _company_filter(wanted)
-    return rows if listed is None else rows.filter(listed)
-
-
-def _company_filter(wanted: DataFrame) -> Column | None:
-    ciks = wanted.select("cik").dropna().distinct().limit(MAX_LISTED_COMPANIES + 1).collect()
-    if len(ciks) > MAX_LISTED_COMPANIES:
-        return None
-    return F.expr(f"cik IN ({', '.join(f'{row.cik}L' for row in ciks)})") if ciks else F.lit(False)
+    narrowed = _narrow_in_place(rows, wanted.select("cik").dropna().distinct())
+    return rows if narrowed is None else narrowed
+
+
+def _narrow_in_place(rows: DataFrame, ciks: DataFrame) -> DataFrame | None:
+    """The rows of the companies, found without shuffling the rows; None if there are too many for that."""
+    listed = [f"{row.cik}L" for row in ciks.take(MAX_LISTED_COMPANIES + 1)]
+    if not listed:
+        return rows.limit(0)
+    if len(listed) <= MAX_LISTED_COMPANIES:
+        return rows.filter(f"cik IN ({', '.join(listed)})")
+    if ciks.count() <= MAX_BROADCAST_COMPANIES:
+        return rows.join(F.broadcast(ciks), "cik", "left_semi").select(*rows.columns)
+    return None
 
 
 def under_each(rows: DataFrame, settings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import lookup, top_per_key
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 # Cell sides are powers of two. The one coarsest cell spans coordinates from -512 to 512.
 FINEST_LEVEL = -34

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import lookup
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 # Groups are counted in hash buckets, which bounds the count's result. A bucket is crowded if it has
 # more than CROWDED_ROWS rows and more than CROWDED_FACTOR times its even share.

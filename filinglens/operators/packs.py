@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.functions.parsing import finite, parse_json_object
-from filinglens.functions.text import csv_file, display_number
+from filinglens.functions.text import csv_file, display_number, quoted
 from filinglens.operators import lbo
 from filinglens.operators.comps import FIGURES
 from filinglens.operators.dcf import DEFAULT_DCF
 from filinglens.operators.kpis import KPI_COLUMNS
-from filinglens.sources.scratch import quoted
 
 # What readers see as the names of the comps columns, and the assumptions that every pack states.
 FIGURE_LABELS = {figure: figure for figure in FIGURES} | {"ev_revenue": "EV/Revenue", "ev_ebitda": "EV/EBITDA"}

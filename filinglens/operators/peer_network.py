@@ -7,7 +7,7 @@ from filinglens.operators.companies import ticker_owners
 from filinglens.operators.graph import connected_components, page_rank
 from filinglens.operators.keyed import lookup
 from filinglens.operators.requests import peer_sets
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 
 def peer_edges(requests: DataFrame, companies: DataFrame) -> DataFrame:

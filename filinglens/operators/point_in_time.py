@@ -60,6 +60,7 @@ def kpi_history(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> Dat
     repeated for just the filing days in between, so a day adds up at most four values per line.
     """
     quarterly = forms_of("Q")
+    # The join below implies that `cik` is not null. Saying so here lets both uses share one scan.
     calendars = (
         line_candidates(facts.filter("cik IS NOT NULL AND filed IS NOT NULL"), mapping, quarterly)
         .groupBy("cik")
@@ -69,6 +70,7 @@ def kpi_history(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> Dat
     counted = (
         _with_displacement(versions.repartition("cik"))
         .selectExpr("cik", "line_name", "val", "valid_from", "least(valid_to, displaced_on) AS valid_to")
+        .filter("(valid_from < valid_to) IS NOT FALSE")
         .join(calendars, "cik")
         .selectExpr(
             "cik",

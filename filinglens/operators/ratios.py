@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglens.functions.valuation import clamp, or_zero
 from filinglens.operators.keyed import first_per_key
-from filinglens.operators.statements import (
-    forms_of,
-    latest_per_end,
-    map_facts_to_lines,
-    pivot_lines,
-    statement_lines,
-)
+from filinglens.operators.statements import forms_of, latest_per_end, map_facts_to_lines, pivot_lines, statement_lines
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 # How many days lie between two fiscal year ends; wide enough for years of 52 and 53 weeks.
@@ -63,7 +57,7 @@ def summed_debt(facts: DataFrame) -> DataFrame:
 
 def annual_ratios(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """The standard annual statements with their `ebitda` and `RATIOS`."""
-    lines = statement_lines(facts, mapping, forms_of("FY")).repartition("cik")
+    lines = statement_lines(facts, mapping, forms_of("FY"))
     a_year_earlier = (
         "OVER (PARTITION BY cik ORDER BY period_end "
         f"RANGE BETWEEN {LONGEST_YEAR} PRECEDING AND {SHORTEST_YEAR} PRECEDING)"

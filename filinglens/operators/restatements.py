@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import first_per_key
 from filinglens.operators.ordered import with_previous
-from filinglens.operators.statements import (
-    BEST_CANDIDATE,
-    LINE_KEY,
-    line_candidates,
-    usable_facts,
-    with_amendments,
-)
+from filinglens.operators.statements import BEST_CANDIDATE, LINE_KEY, line_candidates, usable_facts, with_amendments
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 # A series is all that any filing has said about one number.

@@ -114,10 +114,10 @@ def statement_lines(
 
 
 def pivot_lines(lines: DataFrame, line_names: Sequence[str]) -> DataFrame:
-    """One row per company and period with a column per line. Gaps stay null."""
+    """One row per company and period with a column per line, partitioned by company. Gaps stay null."""
     line, val = F.col("line_name"), F.col("val")
     cells = [F.max(F.when(line == name, val)).alias(name) for name in line_names]
-    return lines.groupBy("cik", "period_type", "period_end").agg(*cells)
+    return lines.repartition("cik").groupBy("cik", "period_type", "period_end").agg(*cells)
 
 
 def statement_history(
@@ -127,6 +127,11 @@ def statement_history(
     return pivot_lines(statement_lines(facts, mapping, forms), mapping.line_names)
 
 
+def sort_history(history: DataFrame) -> DataFrame:
+    """Order a `statement_history` for writing: each company's statements together, oldest first."""
+    return history.sortWithinPartitions("period_type", "cik", "period_end")
+
+
 def latest_per_end(
     facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS, forms: Forms = PERIOD_FORMS
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import sync
 from filinglens.operators import companies, requests
+from filinglens.scratch import new_folder, write_and_read
 from filinglens.sources.directories import directory_entries
-from filinglens.sources.inputs import Inputs
-from filinglens.sources.scratch import new_folder, write_and_read
+from filinglens.storage.inputs import Inputs
 
 
 def read_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:

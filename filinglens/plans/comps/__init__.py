@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.jobs import exports
 from filinglens.operators import comps
 from filinglens.plans.shared import comps_of, listed_figures, served_requests
-from filinglens.sources.inputs import Inputs
+from filinglens.scratch import new_folder
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import new_folder
+from filinglens.storage.inputs import Inputs
 
 
 def normalize_quotes(spark: SparkSession, data_dir: str, *, quote_source: str = "parquet") -> DataFrame:

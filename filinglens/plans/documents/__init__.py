@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import exports, ingest
 from filinglens.operators import deliveries
+from filinglens.scratch import new_folder
 from filinglens.sources.documents import OBSERVATION_COLUMNS, flatten_documents, read_document_files, rejected
-from filinglens.sources.inputs import Inputs
-from filinglens.sources.scratch import new_folder
+from filinglens.storage.inputs import Inputs
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import ingest
 from filinglens.operators import benchmarks, facts, requests, statements
-from filinglens.sources.inputs import Inputs
+from filinglens.storage.inputs import Inputs
 
 
 def dedup_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

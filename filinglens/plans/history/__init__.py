@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.operators import point_in_time, restatements, statements
 from filinglens.operators.comps import COMPS_COLUMNS, FIGURES
 from filinglens.plans.shared import current_requests, served_requests
-from filinglens.sources.inputs import Inputs
+from filinglens.scratch import new_folder, write_and_read
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import new_folder, write_and_read
+from filinglens.storage.inputs import Inputs
 
 
 def restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:

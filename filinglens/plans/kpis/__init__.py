@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import kpis, quarters, statements
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
+from filinglens.storage.inputs import Inputs
 
 
 def company_kpis(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

@@ -7,8 +7,8 @@ from filinglens.models import restatement_risk as risk
 from filinglens.models import revenue_forecast as forecast
 from filinglens.operators import kpis, quarters, ratios
 from filinglens.plans.shared import listed_figures
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_rules
+from filinglens.storage.inputs import Inputs
 
 
 def similar_companies(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

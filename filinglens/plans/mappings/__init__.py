@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import mapping_audit
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_rules
+from filinglens.storage.inputs import Inputs
 
 
 def mapping_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import peer_network
 from filinglens.operators.requests import with_targets
-from filinglens.sources.inputs import Inputs
+from filinglens.storage.inputs import Inputs
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

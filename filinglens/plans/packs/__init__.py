@@ -9,10 +9,10 @@ from filinglens.operators import packs, requests, statements
 from filinglens.operators.keyed import prune_to_companies
 from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.plans.shared import comps_of, current_requests
+from filinglens.scratch import materialize, new_folder
 from filinglens.sources.files import read_files
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import materialize, new_folder
+from filinglens.storage.inputs import Inputs
 
 
 def build_pack(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import kpis, quality, quarters, statements
 from filinglens.plans.shared import listed_figures
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
+from filinglens.storage.inputs import Inputs
 
 
 def ttm_quality(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

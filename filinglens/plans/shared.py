@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from filinglens.operators import comps, kpis, requests
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import LineMapping
+from filinglens.storage.inputs import Inputs
 
 
 def served_requests(inputs: Inputs) -> DataFrame:

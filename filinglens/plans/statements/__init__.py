@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import benchmarks, quarters, ratios, statements
-from filinglens.sources.inputs import Inputs
+from filinglens.scratch import new_folder, write_and_read
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import new_folder, write_and_read
+from filinglens.storage.inputs import Inputs
 
 
 def line_candidates(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -23,7 +23,7 @@ def statement_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mapping: LineMapping = DEFAULT_MAPPING
 ) -> DataFrame:
     """Write every company's annual and quarterly statements, one column per line."""
-    history = statements.statement_history(Inputs(spark, data_dir).facts, mapping)
+    history = statements.sort_history(statements.statement_history(Inputs(spark, data_dir).facts, mapping))
     return write_and_read(history, out_dir or new_folder(spark, "statement_history"), partition_by="period_type")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.operators.comps import FIGURES
 from filinglens.operators.statements import LINE_COLUMNS
 from filinglens.sources.documents import OBSERVATION_COLUMNS
-from filinglens.sources.inputs import Inputs
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.inputs import Inputs
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming import companies, comps, facts, quotes
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.operators import comps, dcf, football_field, kpis, lbo, ratios, requests
 from filinglens.operators.keyed import under_each
 from filinglens.plans.shared import comps_of, current_requests, listed_figures, served_requests
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
+from filinglens.storage.inputs import Inputs
 
 
 def lbo_model(

@@ -1,5 +1,7 @@
 """Schemas of the input tables and of the JSON they carry, as Spark DDL."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 FACTS = (
     "fact_id bigint, cik bigint, taxonomy string, tag string, unit string, period_start date, "
     "period_end date, fy int, fp string, form string, filed date, accn string, frame string, val double"
@@ -47,3 +49,8 @@ OBSERVATION_JSON = (
 DOCUMENT_JSON = (
     f"struct<facts: map<string, map<string, struct<units: map<string, array<{OBSERVATION_JSON}>>>>>>"
 )
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

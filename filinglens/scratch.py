@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglens.functions.text import quoted
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's folder for checkpoints. Only a single-machine session may do without the setting."""
@@ -38,13 +40,3 @@ def write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None
     """Write the rows to a new Parquet folder and continue from what was written."""
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
-
-
-def quoted(column: str) -> str:
-    """A column name that Spark takes literally, even with dots or backticks in it."""
-    return "`" + column.replace("`", "``") + "`"
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)

@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, raw payloads, mappings, files and the warehouse."""
+"""Readers for what arrives from outside: directory pages, company documents, quotes, mappings and files."""

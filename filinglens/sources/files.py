@@ -15,7 +15,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglens.sources.scratch import materialize
+from filinglens.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -54,40 +54,40 @@ def spread(rows: DataFrame) -> DataFrame:
     The rows should come straight from a scan or a checkpoint, whose partitions are known without work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def write_files(files: DataFrame, folder: str, keep_going: bool = False) -> DataFrame:
-    """Write each row's `text` in UTF-8 to its `file_name` below a new or empty folder.
+    """Write each row's `text` in UTF-8 to its `file_name` below the folder; return the rows without `text`.
 
-    Returns the rows with `error` in place of `text`. A failed write fails its task, for Spark to
-    retry, unless `keep_going` asks to record it there instead. Files appear by renaming, so a
-    retried or speculative task never exposes half of one.
+    Files appear by renaming, so a retried task never exposes half of one. A file that is already
+    there is left alone, and is an error unless it has the same content. An error fails the task,
+    for Spark to retry, unless `keep_going` asks to record it in the row's `error` instead.
     """
     destination = Location(files.sparkSession, folder)
-    if destination.names():
-        raise FileExistsError(f"{folder} is not empty")
     destination.make_folder()
     uri = destination.uri()
 
     def write(batches: Batches) -> Batches:
         system, root = arrow_fs.FileSystem.from_uri(uri)
-        prepared = None
+
+        def put(path: str, content: pa.Buffer) -> None:
+            if system.get_file_info(path).is_file:
+                with system.open_input_file(path) as existing:
+                    if existing.read_buffer() != content:
+                        raise FileExistsError(f"{path} exists with other content")
+                return
+            system.create_dir(posixpath.dirname(path))
+            draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+            with system.open_output_stream(draft) as stream:
+                stream.write(content)
+            system.move(draft, path)
+
         for batch in batches:
             errors = []
             for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
-                path = posixpath.join(root, name)
-                parent = posixpath.dirname(path)
-                draft = posixpath.join(parent, f".{uuid.uuid4().hex}.part")
                 try:
-                    if parent != prepared:
-                        system.create_dir(parent)
-                        prepared = parent
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(text.as_buffer())
-                    system.move(draft, path)
+                    put(posixpath.join(root, name), text.as_buffer())
                     errors.append(None)
                 except OSError as error:
                     if not keep_going:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from filinglens import schemas
 from filinglens.functions.parsing import first_given, parse_number
-from filinglens.sources.scratch import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +29,7 @@ def read_quotes(spark: SparkSession, source: str, path: str | None = None) -> Da
     """
     source = source.strip().lower()
     if source in DISABLED_SOURCES:
-        return no_rows(spark, schemas.QUOTES)
+        return schemas.empty_table(spark, schemas.QUOTES)
     if source not in FILE_SOURCES:
         raise ValueError(f"unknown quote source {source!r}; choose from {', '.join(FILE_SOURCES)} or off")
     reader = spark.read.format(source).option("ignoreCorruptFiles", True)
@@ -41,7 +40,7 @@ def read_quotes(spark: SparkSession, source: str, path: str | None = None) -> Da
         snapshots = reader.load(path, schema=schemas.QUOTE_SNAPSHOTS)
     except AnalysisException as error:
         log.warning("continuing without quotes: %s", error.getMessage())
-        return no_rows(spark, schemas.QUOTES)
+        return schemas.empty_table(spark, schemas.QUOTES)
     return typed_quotes(snapshots)
 
 

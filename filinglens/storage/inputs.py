@@ -6,10 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens import schemas
+from filinglens.scratch import new_folder
 from filinglens.sources.files import Location
 from filinglens.sources.quotes import read_quotes
-from filinglens.sources.scratch import new_folder
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ tells a retention policy what may go. Each table has one writer at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filinglens.operators.keyed import first_per_key, lookup, prune_to_companies
+from filinglens.schemas import empty_table
+from filinglens.scratch import write_and_read
 from filinglens.sources.files import Location
-from filinglens.sources.scratch import no_rows
 
 SNAPSHOT, CHANGE = "snapshot", "change"
 
@@ -23,8 +25,8 @@ SNAPSHOT, CHANGE = "snapshot", "change"
 MAX_PENDING_CHANGES = 16
 
 
-class Table:
-    """The latest snapshot and the rows appended since. Until a first snapshot, `seed` stands in for it."""
+class Table(ABC):
+    """The latest snapshot and the changes since. Until a first snapshot, `seed` stands in for it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, seed: DataFrame | None = None):
         self.spark, self.path, self.schema, self.seed = spark, path, schema, seed
@@ -35,16 +37,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
-        base, changes = self._current()
-        return base.unionByName(self._scan(changes, self.schema)) if changes else base
+        commits = self._live_commits()
+        if commits and commits[0].endswith(SNAPSHOT):
+            base = self._scan([commits.pop(0)], self.schema)
+        elif self.seed is not None:
+            base = empty_table(self.spark, self.schema).unionByName(self.seed, allowMissingColumns=True)
+        else:
+            base = empty_table(self.spark, self.schema)
+        return self._with_changes(base, commits) if commits else base
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
-        return self._commit(rows.select(*self.columns), CHANGE)
+    def replace(self, rows: DataFrame, *remarks: str) -> DataFrame:
+        """Make the rows the whole table, and return them as written.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as written."""
-        return self._commit(rows.select(*self.columns), SNAPSHOT)
+        `remarks` are further columns to write and return, which are no part of the table.
+        """
+        return self._commit(rows.select(*self.columns, *remarks), SNAPSHOT)
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent commit that has any, or else the whole table."""
@@ -73,15 +80,9 @@ class Table:
         snapshots = [position for position, name in enumerate(commits) if name.endswith(SNAPSHOT)]
         return commits[max(snapshots, default=0) :]
 
-    def _current(self) -> tuple[DataFrame, list[str]]:
-        """The rows that the table starts from, and the commits that change them."""
-        commits = self._live_commits()
-        if commits and commits[0].endswith(SNAPSHOT):
-            return self._scan(commits[:1], self.schema), commits[1:]
-        base = no_rows(self.spark, self.schema)
-        if self.seed is not None:
-            base = base.unionByName(self.seed, allowMissingColumns=True)
-        return base, commits
+    @abstractmethod
+    def _with_changes(self, base: DataFrame, commits: Sequence[str]) -> DataFrame:
+        """The rows of `base` after the changes in these commits."""
 
     def _scan(self, commits: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
@@ -91,9 +92,20 @@ class Table:
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         name = f"{self._next_version():010d}-{uuid.uuid4().hex[:12]}-{kind}"
-        rows.write.parquet(f"{self.path}/{name}")
+        written = write_and_read(rows, f"{self.path}/{name}")
         Location(self.spark, f"{self.path}/_commits/{name}").touch()
-        return self._scan([name], self.schema)
+        return written
+
+
+class AppendOnlyTable(Table):
+    """A table whose changes only add rows."""
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written."""
+        return self._commit(rows.select(*self.columns), CHANGE)
+
+    def _with_changes(self, base: DataFrame, commits: Sequence[str]) -> DataFrame:
+        return base.unionByName(self._scan(commits, self.schema))
 
 
 class KeyedTable(Table):
@@ -103,26 +115,10 @@ class KeyedTable(Table):
     which needs no shuffle of the snapshot while the changes are small.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], seed: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], seed: DataFrame | None = None):
         super().__init__(spark, path, schema, seed)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        base, commits = self._current()
-        if not commits:
-            return base
-        changes = self._scan(commits, f"{self.schema}, _version int, _removed boolean")
-        newest = changes.selectExpr(
-            "*", f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
-        ).filter("_age = 1 AND NOT _removed")
-        untouched = lookup(base, changes.select(*self.key).distinct(), self.key, "left_anti")
-        return untouched.unionByName(newest.select(*self.columns))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        raise TypeError("a keyed table is changed with upsert, merge or replace")
-
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
         """Replace the rows of every key in `rows`. A row that meets `remove_if` deletes its key instead."""
         removed = F.lit(False) if remove_if is None else remove_if
@@ -150,3 +146,10 @@ class KeyedTable(Table):
         if "cik" in self.key and self.exists():
             standing = prune_to_companies(standing, rows)
         return lookup(standing, rows.select(*self.key).distinct(), self.key, "left_semi")
+
+    def _with_changes(self, base: DataFrame, commits: Sequence[str]) -> DataFrame:
+        changes = self._scan(commits, f"{self.schema}, _version int, _removed boolean")
+        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _age"
+        newest = changes.selectExpr("*", age).filter("_age = 1 AND NOT _removed")
+        untouched = lookup(base, changes.select(*self.key).distinct(), self.key, "left_anti")
+        return untouched.unionByName(newest.select(*self.columns))

@@ -13,7 +13,7 @@ from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.operators.restatements import SERIES_KEY
 from filinglens.operators.statements import LINE_KEY
 from filinglens.sources.files import Location
-from filinglens.sources.tables import KeyedTable, Table
+from filinglens.storage.tables import AppendOnlyTable, KeyedTable
 
 _STORED_FACTS = f"{schemas.FACTS}, delivery_id bigint, fetched_at timestamp_ntz, obs_pos int"
 _KPIS = ", ".join(f"{kpi} double" for kpi in KPI_COLUMNS)
@@ -42,9 +42,9 @@ class Warehouse:
         return self.facts.last_written().unionByName(self.streamed_facts.last_written())
 
     @cached_property
-    def facts(self) -> Table:
+    def facts(self) -> AppendOnlyTable:
         """Facts that never change. Those added here name the delivery that they came from."""
-        return Table(self.spark, f"{self.root}/facts", _STORED_FACTS, self._seed("facts"))
+        return AppendOnlyTable(self.spark, f"{self.root}/facts", _STORED_FACTS, self._seed("facts"))
 
     @cached_property
     def streamed_facts(self) -> KeyedTable:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglens.operators.companies import LATEST_CLAIM, settle_tickers, ticker_claims, with_outcome
 from filinglens.sources.directories import directory_entries
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
 

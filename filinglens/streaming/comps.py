@@ -8,10 +8,10 @@ from filinglens.operators.comps import LATEST_QUOTE, comps_table, latest_quotes,
 from filinglens.operators.keyed import lookup, prune_to_companies
 from filinglens.operators.kpis import company_kpis, kpi_lines
 from filinglens.operators.requests import known_targets, unknown_targets, with_targets
+from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.sources.quotes import typed_quotes
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.facts import merge_documents
 from filinglens.streaming.runner import start
 

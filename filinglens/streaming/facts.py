@@ -9,10 +9,10 @@ from filinglens.operators.facts import FIRST_DELIVERED, unseen_facts, with_fact_
 from filinglens.operators.keyed import prune_to_companies
 from filinglens.operators.restatements import SERIES_KEY, dated_versions, merge_series_ends
 from filinglens.operators.statements import BEST_CANDIDATE, line_candidates
+from filinglens.scratch import materialize
 from filinglens.sources.documents import accepted
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglens.operators.comps import daily_prices
 from filinglens.operators.keyed import lookup
+from filinglens.scratch import materialize
 from filinglens.sources.quotes import typed_quotes
-from filinglens.sources.scratch import materialize
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.warehouse import Warehouse
 
 
 def start(

@@ -6,8 +6,8 @@ from pathlib import Path
 
 from filinglens.jobs import ingest, packs, sync
 from filinglens.plans.packs import batch_packs
-from filinglens.sources.inputs import Inputs
-from filinglens.sources.warehouse import Warehouse
+from filinglens.storage.inputs import Inputs
+from filinglens.storage.warehouse import Warehouse
 from tests.build import directory, document, frame, moment, observation
 from tests.compare import assert_same, defined, rows
 from tests.interruption import stopped_before_commit
@@ -113,10 +113,12 @@ def test_a_target_whose_files_cannot_be_written_does_not_stop_the_others(spark,
     assert list(published(warehouse)) == ["AAA"]
 
 
-def test_a_stopped_batch_publishes_nothing_and_its_restart_everything(spark, example, tmp_path):
+def test_a_stopped_batch_publishes_nothing_and_its_restart_leaves_each_pack_once(spark, example, tmp_path):
     warehouse = Inputs(spark, example).warehouse(str(tmp_path))
     with stopped_before_commit("packs"):
         batch_packs(spark, example, warehouse.root)
     assert published(warehouse) == {}
     assert_same(batch_packs(spark, example, warehouse.root), defined("batch_packs", example))
-    assert [len(list(folder.iterdir())) for folder in published(warehouse).values()] == [7]
+    [folder] = tmp_path.glob("pack_files/*/*")
+    assert published(warehouse) == {"AAA": folder}
+    assert len(list(folder.iterdir())) == 7

@@ -14,8 +14,8 @@ from filinglens.models.tag_classifier import suggest_lines
 from filinglens.plans import learning
 from filinglens.plans.facts import approx_tag_usage
 from filinglens.plans.statements import approx_line_quantiles
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_rules
+from filinglens.storage.inputs import Inputs
 from tests.build import day, fact, frame, numbered
 from tests.compare import defined, rows, run_sql
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglens.operators import keyed, ordered
 from filinglens.plans.catalog import all_queries
+from filinglens.storage.inputs import Inputs
 from tests.compare import assert_same, defined
 
 QUERIES = all_queries()
@@ -53,6 +54,7 @@ def results_beyond_all_limits(large, odd):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(ordered, "CROWDED_ROWS", 3)
         patch.setattr(keyed, "MAX_LISTED_COMPANIES", 2)
+        patch.setattr(keyed, "MAX_BROADCAST_COMPANIES", 2)
         patch.setattr(keyed, "MAX_BROADCAST_SETTINGS", 2)
         return {name: pool.submit(lambda query: query(large, odd).toArrow(), QUERIES[name]) for name in SIZE_DEPENDENT}
 
@@ -62,6 +64,16 @@ def test_the_path_for_large_tables_gives_the_same_result(results_beyond_all_limi
     assert_same(results_beyond_all_limits[name].result(), defined(name, odd))
 
 
+@pytest.mark.parametrize(("n_wanted", "means"), [(2, "In(cik"), (4, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_wanted_companies_are_found_by_the_cheapest_safe_means(large, odd, monkeypatch, n_wanted, means):
+    monkeypatch.setattr(keyed, "MAX_LISTED_COMPANIES", 2)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_COMPANIES", 4)
+    facts = Inputs(large, odd).facts
+    found = keyed.only_companies(facts, large.range(1, n_wanted + 1).toDF("cik"))
+    assert means in physical_plan(found)
+    assert_same(found, facts.filter(f"cik <= {n_wanted}"))
+
+
 def skewed(session) -> DataFrame:
     """Rows of which a third share the key 0."""
     numbers = session.range(0, 450_000, 1, 8)

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from filinglens.jobs.exports import land_documents
+from filinglens.scratch import new_folder, scratch_root
 from filinglens.sources.directories import directory_entries, read_directory_files
 from filinglens.sources.documents import flatten_documents, read_document_files
 from filinglens.sources.files import read_files, write_files
 from filinglens.sources.mappings import LineMapping
 from filinglens.sources.quotes import read_quotes
-from filinglens.sources.scratch import new_folder, scratch_root
 from tests.build import directory, document, frame, moment, observation
 from tests.compare import rows
 
@@ -70,10 +70,12 @@ def test_a_file_that_cannot_be_written_fails_the_job_or_is_reported(spark, tmp_p
 
 
 def test_existing_files_are_never_overwritten(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("old")
-    with pytest.raises(FileExistsError):
-        write_files(frame(spark, "file_name string, text string", [("a.txt", "new")]), str(tmp_path))
-    assert (tmp_path / "a.txt").read_text() == "old"
+    for name in ("same.txt", "other.txt"):
+        (tmp_path / name).write_text("old")
+    files = frame(spark, "file_name string, text string", [("same.txt", "old"), ("other.txt", "new")])
+    report = write_files(files, str(tmp_path), keep_going=True)
+    assert rows(report.filter("error LIKE '%other content'"), "file_name") == [("other.txt",)]
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["old", "old"]
 
 
 def test_quotes_from_json_and_csv(spark, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 
 from filinglens.plans import streams
 from filinglens.sources.files import Location
-from filinglens.sources.inputs import Inputs
+from filinglens.storage.inputs import Inputs
 from filinglens.streaming.facts import stream_statement_lines
 from tests.build import arrow, directory, fact, moment, write_inputs
 from tests.compare import assert_same, defined, rows

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from filinglens.sources import tables
-from filinglens.sources.tables import KeyedTable, Table
+from filinglens.storage import tables
+from filinglens.storage.tables import AppendOnlyTable, KeyedTable
 from tests.build import frame
 from tests.compare import rows
 
@@ -20,7 +20,7 @@ def some(spark):
 
 
 def test_appends_follow_the_seed_until_a_snapshot_replaces_both(spark, tmp_path, some):
-    table = Table(spark, str(tmp_path), SCHEMA, seed=some(("a", 1)).select("name"))
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA, seed=some(("a", 1)).select("name"))
     table.append(some(("b", 2)))
     before = table.read()
     table.replace(before.filter("name = 'b'"))
@@ -36,7 +36,7 @@ def test_a_write_without_its_marker_is_invisible(spark, tmp_path, some, monkeypa
     def stop(_):
         raise InterruptedError
 
-    table = Table(spark, str(tmp_path), SCHEMA)
+    table = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables.Location, "touch", stop)
         table.append(some(("lost", 1)))

@@ -12,8 +12,8 @@ from filinglens.plans.kpis import company_kpis
 from filinglens.plans.packs import pack_json, pack_report_lines
 from filinglens.plans.statements import statement_history
 from filinglens.plans.valuation import lbo_model
-from filinglens.sources.inputs import Inputs
 from filinglens.sources.mappings import LineMapping
+from filinglens.storage.inputs import Inputs
 from tests.build import day
 from tests.compare import rows
 
