@@ -4,11 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.jobs import ingest, packs, sync
+from filinglens.operators.lbo import DEFAULT_BUYOUT, INPUT_COLUMNS, BuyoutInputs
+from filinglens.operators.packs import DEFAULT_ASSUMPTIONS
 from filinglens.plans.catalog import all_queries
 from filinglens.session import get_session
 from filinglens.sources.directories import read_directory_files
@@ -63,16 +66,16 @@ def _ingest(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> b
 
 
 def _compact(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
-    """Rewrite the fact store without repeats, and name the folders that it no longer needs."""
+    """Rewrite the fact store without repeats, and name the paths that it no longer needs."""
     _show(ingest.compact_facts(warehouse).selectExpr("sum(n_copies) AS before", "count(*) AS after"), args)
-    for folder in warehouse.facts.superseded():
-        print(f"superseded: {folder}")
+    for path in warehouse.facts.superseded():
+        print(f"superseded: {path}")
     return True
 
 
 def _build_pack(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Refresh the targets' facts and publish their packs. Fails unless every pack was built."""
-    settings = packs.PackSettings(args.mapping)
+    settings = _pack_settings(args)
     outcomes = packs.build_packs(warehouse, _requests(args, inputs), _documents(args, inputs), inputs.quotes, settings)
     _show_outcomes(outcomes, warehouse, args)
     return outcomes.filter("status != 'built'").isEmpty()
@@ -86,7 +89,7 @@ def _batch(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bo
         _requests(args, inputs),
         _documents(args, inputs),
         inputs.quotes,
-        packs.PackSettings(args.mapping),
+        _pack_settings(args),
     )
     _show_outcomes(outcomes, warehouse, args)
     return True
@@ -107,6 +110,10 @@ def _stream(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> b
     """Take in newly arrived input files, once or at an interval."""
 
     def arriving(table: str) -> DataFrame:
+        if table == "fact_documents" and args.landing:
+            return read_document_files(inputs.spark, args.landing, as_stream=True)
+        if table == "ticker_directories" and args.pages:
+            return read_directory_files(inputs.spark, args.pages, as_stream=True)
         return inputs.stream(table, args.files_per_batch)
 
     match args.name:
@@ -135,9 +142,12 @@ def _stream(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> b
 def _query(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Show or save the result of a ready-made query."""
     query = all_queries()[args.name]
-    accepted = inspect.signature(query).parameters
-    options = {"mapping": args.mapping, "quote_source": args.quotes}
-    result = query(inputs.spark, inputs.folder, **{name: value for name, value in options.items() if name in accepted})
+    options = {"mapping": args.mapping, "quote_source": args.quotes, "warehouse_dir": args.warehouse}
+    usual = {"mapping": DEFAULT_MAPPING, "quote_source": "parquet", "warehouse_dir": None}
+    chosen = {name: value for name, value in options.items() if value != usual[name]}
+    if unsupported := chosen.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} has no choice of {', '.join(sorted(unsupported))}")
+    result = query(inputs.spark, inputs.folder, **chosen)
     if args.out:
         result.write.save(args.out, format=args.format, header=True)
     else:
@@ -161,6 +171,12 @@ def _requests(args: argparse.Namespace, inputs: Inputs) -> DataFrame:
     return requests.withColumn("requested_at", F.localtimestamp())
 
 
+def _pack_settings(args: argparse.Namespace) -> packs.PackSettings:
+    buyout = BuyoutInputs(**{name: getattr(args, name) for name in INPUT_COLUMNS})
+    assumptions = {name: getattr(args, name.lower()) for name in DEFAULT_ASSUMPTIONS}
+    return packs.PackSettings(args.mapping, buyout, assumptions, args.vendor_fallback)
+
+
 def _show(result: DataFrame, args: argparse.Namespace) -> None:
     result.show(args.show, truncate=False)
 
@@ -197,6 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     for building in (command("build-pack", _build_pack), command("batch", _batch)):
         building.add_argument("targets", nargs="*", help="target tickers (default: those in pack_requests)")
         building.add_argument("--peers", default="", help="comma-separated peers of the given targets")
+        building.add_argument("--vendor-fallback", action=argparse.BooleanOptionalAction, default=True)
+        for name, default in (asdict(DEFAULT_BUYOUT) | DEFAULT_ASSUMPTIONS).items():
+            option = "--" + name.lower().replace("_", "-")
+            building.add_argument(option, type=type(default), default=default, help="default: %(default)s")
     command("verify", _verify)
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)

@@ -7,6 +7,9 @@ from filinglens.functions.parsing import finite
 
 SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
+# File systems allow 255 bytes per name, which must also hold a prefix and an extension.
+LONGEST_NAME_PART = 200
+
 # Spreadsheet programs expect doubled quotes, and white space in a ticker is part of it.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -34,8 +37,9 @@ def document_file_cik(file_name: Column) -> Column:
 
 
 def path_safe(text: Column) -> Column:
-    """The text, percent-encoded so that any ticker can be part of a file name."""
-    return F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
+    """The text, percent-encoded so that any ticker can be part of a file name; its digest if that is too long."""
+    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
+    return F.when(F.length(encoded) <= LONGEST_NAME_PART, encoded).otherwise(F.sha2(text, 256))
 
 
 def display_number(number: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import lookup
 from filinglens.operators.ordered import with_count_above
+from filinglens.scratch import materialize
 
 # Sketches of 2^14 registers err by about 0.8%, which puts 5% six standard errors away.
 SKETCH_SIZE_LOG2 = 14
@@ -14,13 +15,13 @@ QUANTILE_ACCURACY = 1_000
 
 def annual_rankings(lines: DataFrame, unit: str = "USD") -> DataFrame:
     """Companies ranked by annual revenue within each calendar year, with their share and their move."""
-    revenues = (
+    revenues = materialize(
         lines.filter(F.expr("period_type = 'FY' AND line_name = 'revenue' AND val > 0") & (F.col("unit") == unit))
         .groupBy(F.year("period_end").alias("end_year"), "cik")
         .agg(F.max_by("val", "period_end").alias("revenue"))
     )
     ranked = with_count_above(revenues, ["end_year"], "revenue")
-    totals = ranked.groupBy("end_year").agg(F.count("*").alias("n"), F.sum("revenue").alias("total"))
+    totals = revenues.groupBy("end_year").agg(F.count("*").alias("n"), F.sum("revenue").alias("total"))
     year_before = "OVER (PARTITION BY cik ORDER BY end_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     # There is one total per calendar year.
     return lookup(ranked, F.broadcast(totals), ["end_year"]).selectExpr(

@@ -90,7 +90,7 @@ def implied_discount_rate(cash_flows: DataFrame, assumptions: DcfAssumptions = D
     floor = f"{assumptions.terminal_growth}D"
     first = 1 + assumptions.growth
     last = first * (first / (1 + assumptions.terminal_growth)) ** (assumptions.years - 1)
-    low, high = (f"{floor} + {flow}D * base_cash_flow / ev" for flow in sorted((first, last)))
+    low, high = (f"{floor} + {flow}D * (base_cash_flow / ev)" for flow in sorted((first, last)))
     middle = "(rates[0] + rates[1]) / 2"
     multiple = assumptions.value_multiple(middle)
     return cash_flows.filter("base_cash_flow > 0 AND ev > 0").selectExpr(

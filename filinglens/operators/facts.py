@@ -27,9 +27,13 @@ def unseen_facts(observations: DataFrame, stored: DataFrame, key: Sequence[str]
 
 
 def with_fact_ids(new_facts: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Give new facts unique ids above those of `numbered`. The ids have gaps, so tasks need not coordinate."""
+    """Give new facts unique ids above those of `numbered`. The ids have gaps, so tasks need not coordinate.
+
+    A store whose ids leave no room above them, as hashed ones do, gets hashed ids for its new facts too.
+    """
     highest = numbered.agg(F.coalesce(F.max("fact_id"), F.lit(0))).scalar()
-    return new_facts.withColumn("fact_id", highest + 1 + F.monotonically_increasing_id())
+    next_id = F.try_add(highest, F.monotonically_increasing_id() + 1)
+    return new_facts.withColumn("fact_id", F.coalesce(next_id, F.xxhash64(*NATURAL_KEY)))
 
 
 def dedup_facts(facts: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:

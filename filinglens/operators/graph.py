@@ -5,6 +5,7 @@ or joined through `lookup`, so a node with a third of all edges is no bottleneck
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from filinglens.scratch import materialize, new_folder, write_and_read
 # PageRank takes this many steps between two checkpoints and stops at this relative error.
 STEPS_PER_CHECKPOINT = 10
 TOLERANCE = 4e-10
+# A change below this share of a value is floating-point noise, which on a large hub never dies down.
+NOISE = 1e-12
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -80,11 +83,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
     # A weightless edge from each node to itself keeps it in the result and carries its earlier guesses.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     flows = write_and_read(lookup(edges, shares, ["src"]).unionByName(loops), new_folder(nodes.sparkSession, "flows"))
-    guess, error = nodes.selectExpr("node", "1D AS x0"), np.inf
-    while error > TOLERANCE:
+    guess = nodes.selectExpr("node", "1D AS x0")
+    enough_for_any_graph = math.ceil(math.log(TOLERANCE / 2**64, damping))
+    for _ in range(0, enough_for_any_graph, STEPS_PER_CHECKPOINT):
         for step in range(STEPS_PER_CHECKPOINT):
             guess = _flow_once(flows, guess, step)
         guess, error = _best_blend(materialize(guess))
+        if error <= TOLERANCE:
+            break
     return guess.select("node", (F.col("x0") / guess.agg(F.sum("x0")).scalar()).alias("score"))
 
 
@@ -107,23 +113,30 @@ def _best_blend(guesses: DataFrame) -> tuple[DataFrame, float]:
     which more than halves the steps needed. The last guess is kept if it is better, so the
     iteration never converges more slowly than the plain one.
     """
-    n = STEPS_PER_CHECKPOINT
-    changes = [f"(x{step + 1} - x{step})" for step in range(n)]
+    later = [f"x{step + 1}" for step in range(STEPS_PER_CHECKPOINT)]
+    changes = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_CHECKPOINT)]
+    options = [np.eye(len(changes))[-1], *_cancelling_weights(guesses, changes)]
+    remaining = [f"abs({_weighted_sum(weights, changes)})" for weights in options]
+    total_and_greatest = guesses.selectExpr(
+        *(f"array(coalesce(sum({left}), 0), coalesce(max({left} - {NOISE}D * {later[-1]}), 0))" for left in remaining)
+    ).first()
+    (_, error), best = min(zip(total_and_greatest, options), key=lambda option: option[0])
+    return guesses.selectExpr("node", f"{_weighted_sum(best, later)} AS x0"), error
+
+
+def _cancelling_weights(rows: DataFrame, terms: list[str]) -> list[np.ndarray]:
+    """The weights, summing to one, that make the terms' weighted sum least in squares; none if a term is all zero."""
+    n = len(terms)
     upper = np.triu_indices(n)
     products = np.zeros((n, n))
-    products[upper] = products.T[upper] = guesses.selectExpr(
-        *(f"coalesce(sum({changes[i]} * {changes[j]}), 0)" for i, j in zip(*upper))
-    ).first()
-    options = [np.eye(n)[-1]]
-    if products.diagonal().all():
-        scale = products.diagonal() ** -0.5
-        weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(n), scale)
-        options.append(weights / weights.sum())
-
-    def blend(weights: np.ndarray, terms: list[str]) -> str:
-        return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))
-
-    remaining = [f"abs({blend(weights, changes)})" for weights in options]
-    sizes = guesses.selectExpr(*(f"array(coalesce(sum({r}), 0), coalesce(max({r}), 0))" for r in remaining)).first()
-    (_, error), best = min(zip(sizes, options), key=lambda option: option[0])
-    return guesses.selectExpr("node", f"{blend(best, [f'x{step + 1}' for step in range(n)])} AS x0"), error
+    sums = [f"coalesce(sum({terms[i]} * {terms[j]}), 0)" for i, j in zip(*upper)]
+    products[upper] = products.T[upper] = rows.selectExpr(*sums).first()
+    if not products.diagonal().all():
+        return []
+    scale = products.diagonal() ** -0.5
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + NOISE * np.eye(n), scale)
+    return [weights / weights.sum()]
+
+
+def _weighted_sum(weights: np.ndarray, terms: list[str]) -> str:
+    return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))

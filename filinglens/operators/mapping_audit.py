@@ -18,6 +18,7 @@ from filinglens.operators.statements import (
     usable_facts,
     with_unit_rank,
 )
+from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 
@@ -113,7 +114,7 @@ def unmapped_tags(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> D
         .groupBy("taxonomy", "tag", "cik")
         .agg(F.expr("count(DISTINCT period_type, period_end) AS n"), F.expr("max(period_end) AS period_end"))
     )
-    usage = (
+    usage = materialize(
         lookup(per_company, with_revenue.distinct(), ["cik"])
         .groupBy("taxonomy", "tag")
         .agg(

@@ -67,8 +67,10 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: str, at: str) -> DataFra
 
 
 def with_count_above(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Add `n_above`: how many rows of the group have a greater value. One more is the row's rank."""
-    rows = materialize(rows)
+    """Add `n_above`: how many rows of the group have a greater value. One more is the row's rank.
+
+    The rows are read more than once, so materialize them first if they are costly to compute.
+    """
     levels = rows.groupBy(*key, value).count().selectExpr("*", "0 AS _all", f"-{value} AS _descending")
     counted = _fold_earlier_rows(levels, key or ["_all"], ["_descending"], ["count"], _SUM)
     return lookup(rows, counted.selectExpr(*key, value, "coalesce(previous_count, 0) AS n_above"), [*key, value])

@@ -12,9 +12,9 @@ MAX_TICKER_LENGTH = 16
 MAX_NAME_LENGTH = 256
 
 
-def read_directory_files(spark: SparkSession, path: str) -> DataFrame:
+def read_directory_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """Downloaded directory pages, one per file, in the shape of the `ticker_directories` table."""
-    return read_downloads(spark, path).selectExpr("download_id AS directory_id", "fetched_at", "payload")
+    return read_downloads(spark, path, as_stream).selectExpr("download_id AS directory_id", "fetched_at", "payload")
 
 
 def directory_entries(pages: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ CONTENT_COLUMNS = ("period_start", "period_end", "fy", "fp", "form", "filed", "a
 OBSERVATION_COLUMNS = (*PLACE_COLUMNS, *CONTENT_COLUMNS)
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_document_files(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """A landing folder in the shape of the `fact_documents` table, plus `file_name`.
 
     The company is the one in the file name, whatever the body says. Files not named like a
     company's document are ignored.
     """
     return (
-        read_downloads(spark, folder)
+        read_downloads(spark, folder, as_stream)
         .withColumn("cik", document_file_cik(F.col("file_name")))
         .filter("cik IS NOT NULL")
         .selectExpr("download_id AS delivery_id", "cik", "fetched_at", "payload", "file_name")

@@ -19,6 +19,8 @@ from filinglens.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Location:
     """A path on whichever file system Spark is configured to use for it."""
@@ -36,6 +38,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -123,14 +129,21 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(read, files.withColumn("text", F.lit(None).cast("string")).schema)
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Each file at the path as one row: `download_id`, `file_name`, `fetched_at` and `payload`.
+def read_downloads(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    """Each file at or below the path as one row: `download_id`, `file_name`, `fetched_at` and `payload`.
 
-    A file was fetched when it was last modified, and fetching it again gives it a new id.
+    A file was fetched when it was last modified, and fetching it again gives it a new id. A stream
+    skips empty files and sees each path only once, so a new download needs a new subfolder there.
     """
-    files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    filled = files.selectExpr("_metadata.file_name", "modificationTime AS modified", "string(content) AS payload")
-    return filled.unionByName(_empty_files(spark, path)).selectExpr(
+    reader = spark.readStream if as_stream else spark.read
+    files = (
+        reader.load(path, "binaryFile", BINARY_FILES, recursiveFileLookup=True)
+        .filter("length > 0")
+        .selectExpr("_metadata.file_name", "modificationTime AS modified", "string(content) AS payload")
+    )
+    if not as_stream:
+        files = files.unionByName(_empty_files(spark, path))
+    return files.selectExpr(
         "xxhash64(file_name, modified) AS download_id",
         "file_name",
         "timestampadd(MICROSECOND, unix_micros(modified), TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
@@ -146,7 +159,8 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
         system, root = arrow_fs.FileSystem.from_uri(uri)
         if system.get_file_info(root).type != arrow_fs.FileType.Directory:
             return
-        empty = [file for file in system.get_file_info(arrow_fs.FileSelector(root)) if file.size == 0]
+        listing = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        empty = [file for file in listing if file.is_file and file.size == 0]
         names = pa.array([file.base_name for file in empty], pa.string())
         millis = pa.array([file.mtime_ns // 1_000_000 for file in empty], pa.int64())
         yield pa.record_batch({"file_name": names, "millis": millis})

@@ -21,8 +21,10 @@ from filinglens.sources.files import Location
 
 SNAPSHOT, CHANGE = "snapshot", "change"
 
-# A keyed table folds its changes into a new snapshot when this many have piled up.
-MAX_PENDING_CHANGES = 16
+# After every so many changes, a keyed table folds them into a new snapshot if they make up this share
+# of its bytes. Rewriting then costs a fixed multiple of what has changed, however large the table is.
+CHANGES_BETWEEN_CHECKS = 16
+SHARE_WORTH_FOLDING = 0.1
 
 
 class Table(ABC):
@@ -127,7 +129,7 @@ class KeyedTable(Table):
             return
         version = F.lit(self._next_version())
         self._commit(rows.select(*self.columns, version.alias("_version"), removed.alias("_removed")), CHANGE)
-        if len(self._live_commits()) > MAX_PENDING_CHANGES:
+        if self._is_worth_folding():
             self.replace(self.read())
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -153,3 +155,10 @@ class KeyedTable(Table):
         newest = changes.selectExpr("*", age).filter("_age = 1 AND NOT _removed")
         untouched = lookup(base, changes.select(*self.key).distinct(), self.key, "left_anti")
         return untouched.unionByName(newest.select(*self.columns))
+
+    def _is_worth_folding(self) -> bool:
+        oldest, *changes = self._live_commits()
+        if not changes or len(changes) % CHANGES_BETWEEN_CHECKS:
+            return False
+        sizes = [Location(self.spark, f"{self.path}/{name}").size() for name in (oldest, *changes)]
+        return sum(sizes[1:]) >= SHARE_WORTH_FOLDING * sum(sizes)

@@ -1,10 +1,12 @@
 """The command line, from downloaded files to a verified pack."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from filinglens.cli import main
+from filinglens.plans.catalog import all_queries
 from tests import worked_example
 from tests.build import directory, document, observation
 from tests.compare import rows
@@ -19,14 +21,16 @@ def test_from_downloads_alone_to_a_pack(spark, tmp_path, capsys):
 
     def run(*command: str) -> int:
         files = {"data": "data", "pages": "tickers.json", "landing": "landing", "mapping": "mapping.yml"}
-        return main([*command, "--quotes=off", *(f"--{option}={tmp_path / name}" for option, name in files.items())])
+        return main([*command, *(f"--{option}={tmp_path / name}" for option, name in files.items())])
 
     assert run("sync-tickers") == 0
     assert run("ingest", "bbb,zzz") == 0
     assert "unknown_ticker" in capsys.readouterr().out
-    assert run("build-pack", "aaa", "nope", "--peers=BBB") == 1
+    assert run("build-pack", "aaa", "nope", "--peers=BBB", "--quotes=off", "--hold-years=3", "--wacc=0.09") == 1
     [pack] = (tmp_path / "data" / "warehouse").rglob("data.json")
     assert [member["ttm_revenue"] for member in json.loads(pack.read_text())["comps"]] == [100, 200]
+    assert "hold_years,3.0" in pack.with_name("buyout.csv").read_text()
+    assert "WACC,0.09" in pack.with_name("assumptions.csv").read_text()
 
     # Nothing supplies an EBITDA.
     assert run("verify") == 1
@@ -39,11 +43,23 @@ def test_from_downloads_alone_to_a_pack(spark, tmp_path, capsys):
 
 def test_queries_see_what_a_stream_has_added(spark, tmp_path, capsys):
     data = f"--data={worked_example.write(tmp_path)}"
-    assert main(["stream", "ingest-facts", data]) == 0
+    (tmp_path / "landing" / "monday").mkdir(parents=True)
+    (tmp_path / "landing" / "monday" / "CIK0000000001.json").write_text(worked_example.DOCUMENTS[0][-1])
+    assert main(["stream", "ingest-facts", data, f"--landing={tmp_path / 'landing'}"]) == 0
     assert main(["query", "company_kpis", data]) == 0
     assert "|500.0 " in capsys.readouterr().out
 
 
+def test_an_option_that_a_query_would_ignore_is_refused(spark, example):
+    with pytest.raises(SystemExit, match="quote_source"):
+        main(["query", "best_unit", f"--data={example}", "--quotes=off"])
+
+
+def test_every_query_is_documented():
+    documented = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "company_kips", "--data=anywhere"])

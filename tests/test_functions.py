@@ -1,5 +1,6 @@
 """Column expressions on the values at the edges of their rules."""
 
+import hashlib
 import math
 
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def test_document_names_are_padded_but_never_cut(spark):
     check(spark, text.document_file_cik, {"CIK0000000042.json": 42, "notes.json": None, "CIK42.json.bak": None})
 
 
+def test_any_ticker_fits_into_a_file_name(spark):
+    long = "É" * 50
+    cases = {"BRK.B": "BRK.B", "../A B*": "..%2FA+B%2A", "A+B": "A%2BB"}
+    check(spark, text.path_safe, cases | {long: hashlib.sha256(long.encode()).hexdigest()})
+
+
 def test_displayed_numbers(spark):
     cases = {
         465.0: "465.0",

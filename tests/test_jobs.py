@@ -105,11 +105,11 @@ def test_a_pack_is_written_whole_and_a_rerun_replaces_or_withdraws_it(spark, exa
 def test_a_target_whose_files_cannot_be_written_does_not_stop_the_others(spark, example, tmp_path):
     inputs = Inputs(spark, example)
     warehouse = inputs.warehouse(str(tmp_path))
-    too_long_for_a_file = "X" * 300
-    warehouse.companies.upsert(frame(spark, "companies", [(8, too_long_for_a_file, "Long")]))
-    requests = frame(spark, "pack_requests", [(1, NOON, "AAA", None), (2, NOON, too_long_for_a_file, None)])
+    (tmp_path / "pack_files").mkdir()
+    (tmp_path / "pack_files" / "pack-BBB").write_text("a file where the folder should go")
+    requests = frame(spark, "pack_requests", [(1, NOON, "AAA", None), (2, NOON, "BBB", None)])
     outcomes = packs.build_packs(warehouse, requests, inputs.documents, inputs.quotes)
-    assert rows(outcomes, "target", "status") == [("AAA", "built"), (too_long_for_a_file, "failed")]
+    assert rows(outcomes, "target", "status") == [("AAA", "built"), ("BBB", "failed")]
     assert list(published(warehouse)) == ["AAA"]
 
 

@@ -56,7 +56,7 @@ def test_an_upsert_replaces_or_removes_all_rows_of_a_key(spark, tmp_path, some):
 
 
 def test_merging_keeps_the_best_row_and_folds_piled_up_changes(spark, tmp_path, some, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 3)
+    monkeypatch.setattr(tables, "CHANGES_BETWEEN_CHECKS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     for amount in (2, 9, 9, 4):
         table.merge(some(("a", amount), ("b", -amount)), ["amount DESC"])
@@ -64,6 +64,14 @@ def test_merging_keeps_the_best_row_and_folds_piled_up_changes(spark, tmp_path,
     assert sum(Path(path).is_dir() for path in table.superseded()) == 4
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path, some, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_BETWEEN_CHECKS", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "hash(id) AS amount"))
+    table.upsert(some(("a", 1)))
+    assert table.superseded() == []
+
+
 def test_a_table_needs_nothing_that_it_calls_superseded(spark, tmp_path, some):
     table = KeyedTable(spark, str(tmp_path / "full"), SCHEMA, ["name"])
     for amount in (1, 2, 3):
