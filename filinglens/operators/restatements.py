@@ -20,18 +20,21 @@ def dated_versions(facts: DataFrame) -> DataFrame:
 
 def restatement_log(facts: DataFrame) -> DataFrame:
     """The facts whose value differs from the one filed just before, with that one and the change."""
-    versions = dated_versions(facts).withColumn("version", F.struct(*FILING_ORDER, "val"))
+    # Wrapped, so that a null accession number is handed on as such rather than skipped.
+    versions = dated_versions(facts).withColumn("filing", F.struct("accn"))
     return (
-        with_previous(versions, SERIES_KEY, FILING_ORDER, "version")
-        .filter("val != previous_version.val")
+        with_previous(versions, SERIES_KEY, FILING_ORDER, "fact_id", "filing", "filed", "val")
+        .filter("val != previous_val")
         .selectExpr(
-            "* EXCEPT (version, previous_version)",
-            "previous_version.fact_id AS prior_fact_id",
-            "previous_version.accn AS prior_accn",
-            "previous_version.val AS prior_val",
+            *SERIES_KEY,
+            *FILING_ORDER,
+            "val",
+            "previous_fact_id AS prior_fact_id",
+            "previous_filing.accn AS prior_accn",
+            "previous_val AS prior_val",
             "val - prior_val AS val_change",
             "try_divide(val_change, abs(prior_val)) AS relative_change",
-            "datediff(filed, previous_version.filed) AS days_between",
+            "datediff(filed, previous_filed) AS days_between",
         )
     )
 

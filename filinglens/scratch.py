@@ -3,7 +3,6 @@
 Intermediate results go there, not to executors' disks, so that they outlive a lost executor.
 """
 
-import re
 import tempfile
 import uuid
 
@@ -18,7 +17,7 @@ def scratch_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="filinglens-")
         context.setCheckpointDir(folder)

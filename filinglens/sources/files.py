@@ -50,8 +50,9 @@ class Location:
         self._files.create(self._path, False).close()
 
     def uri(self) -> str:
-        """The full address as Arrow spells it, so that a bare path never means an executor's own disk."""
-        return re.sub(r"\As3[an]:", "s3:", self._files.makeQualified(self._path).toUri().toASCIIString())
+        """The real address as Arrow spells it, which knows neither Spark's default file system nor its mounts."""
+        address = self._files.resolvePath(self._path) if self.exists() else self._files.makeQualified(self._path)
+        return re.sub(r"\As3[an]:", "s3:", address.toUri().toASCIIString())
 
 
 def spread(rows: DataFrame) -> DataFrame:

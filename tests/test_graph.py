@@ -8,8 +8,9 @@ import pytest
 from filinglens.operators.graph import connected_components
 from filinglens.operators.neighbours import nearest_neighbours
 from filinglens.operators.peer_network import peer_centrality
+from filinglens.plans import network
 from tests.build import frame
-from tests.compare import rows
+from tests.compare import defined, rows
 
 EDGES = "src bigint, dst bigint"
 
@@ -26,20 +27,30 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, links_per_batch):
     assert sorted(members.values()) == [pair, sorted(chain), star]
 
 
+def assert_solves_page_rank(result, edges: list[tuple[int, int]]) -> None:
+    ciks, n_named_by, n_names, scores = zip(*rows(result))
+    n = len(ciks)
+    src, dst = np.array([[ciks.index(end) for end in edge] for edge in edges]).T
+    out_degrees = np.bincount(src, minlength=n)
+    moves = np.tile((out_degrees == 0) / n, (n, 1))
+    moves[dst, src] = 1 / out_degrees[src]
+    assert list(n_named_by) == np.bincount(dst, minlength=n).tolist()
+    assert list(n_names) == out_degrees.tolist()
+    assert scores == pytest.approx(np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n)), rel=1e-9, abs=0)
+
+
 def test_centrality_solves_its_equation_despite_a_hub_cycles_and_dead_ends(spark):
-    n, rng = 60, random.Random(2)
+    rng = random.Random(2)
     edges = {(rng.randrange(40), rng.choice([0, rng.randrange(50)])) for _ in range(150)}
     edges = sorted({(src, dst) for src, dst in edges if src != dst} | {(1, 50), (50, 51), (51, 52), (52, 50)})
-    src, dst = np.array(edges).T
-    n_names = np.bincount(src, minlength=n)
-    moves = np.tile((n_names == 0) / n, (n, 1))
-    moves[dst, src] = 1 / n_names[src]
-    exact = np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n))
-
-    result = np.array(rows(peer_centrality(frame(spark, EDGES, edges), spark.range(n).toDF("cik"))))
-    assert result[:, 1].tolist() == np.bincount(dst, minlength=n).tolist()
-    assert result[:, 2].tolist() == n_names.tolist()
-    assert result[:, 3] == pytest.approx(exact, rel=1e-9, abs=0)
+    result = peer_centrality(frame(spark, EDGES, edges), spark.range(60).toDF("cik"))
+    assert result.count() == 60
+    assert_solves_page_rank(result, edges)
+
+
+def test_centrality_from_awkward_requests(spark, odd):
+    edges = [(edge["src"], edge["dst"]) for edge in defined("peer_edges", odd).to_pylist()]
+    assert_solves_page_rank(network.peer_centrality(spark, odd), edges)
 
 
 def test_without_edges_all_companies_are_equally_central(spark):

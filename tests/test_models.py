@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from filinglens.models import revenue_forecast, similarity
+from filinglens.models.fair_multiple import fair_multiples
 from filinglens.models.regression import fit_least_squares
 from filinglens.models.restatement_risk import restatement_risk
 from filinglens.models.tag_classifier import suggest_lines
@@ -16,7 +17,7 @@ from filinglens.plans.facts import approx_tag_usage
 from filinglens.plans.statements import approx_line_quantiles
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_rules
 from filinglens.storage.inputs import Inputs
-from tests.build import day, fact, frame, numbered
+from tests.build import day, fact, frame, numbered, write_inputs
 from tests.compare import defined, rows, run_sql
 
 
@@ -56,7 +57,8 @@ def test_least_squares_fits_like_numpy(spark, second):
 
 
 def test_fair_multiples_match_a_direct_fit(spark, sample):
-    ratios = defined("annual_ratios", sample).to_pandas().sort_values("period_end").drop_duplicates("cik", keep="last")
+    ratios = defined("annual_ratios", sample).to_pandas()
+    ratios = ratios.sort_values("period_end").drop_duplicates("cik", keep="last")
     data = defined("universe_multiples", sample).to_pandas().merge(ratios).eval("margin = ttm_ebitda / ttm_revenue")
     data = data.query("ttm_revenue > 0 and ev_revenue > 0 and -1 <= margin <= 1 and -1 <= revenue_growth <= 1")
     expected = data.sort_values("cik")[["cik", "margin", "revenue_growth", "ev_revenue"]].to_numpy()
@@ -66,6 +68,17 @@ def test_fair_multiples_match_a_direct_fit(spark, sample):
     assert result == pytest.approx(np.column_stack([expected, fair, expected[:, 3] / fair]), rel=1e-9)
 
 
+def test_fair_multiples_recover_an_exact_rule_and_leave_out_implausible_companies(spark):
+    plausible = [(100, 100, 1.0), (100, -100, 0.0), (50, 10, -1.0), (80, 0, 0.25), (80, 0, 0.25)]
+    companies = [(*row, math.exp(0.5 + 2 * row[1] / row[0] - row[2])) for row in plausible]
+    companies += [(100, 101, 0, 9), (100, 5, 1.01, 9), (100, None, 0, 9), (100, 5, None, 9), (0, 0, 0, 9), (9, 1, 0, 0)]
+    schema = "cik bigint, ttm_revenue double, ttm_ebitda double, revenue_growth double, ev_revenue double"
+    table = frame(spark, schema, [(cik, *row) for cik, row in enumerate(companies)])
+    ratios = table.selectExpr("cik", "revenue_growth", "DATE '2023-12-31' AS period_end")
+    result = fair_multiples(table.drop("revenue_growth"), ratios)
+    assert rows(result, "cik", "market_to_fair") == [(cik, pytest.approx(1)) for cik in range(len(plausible))]
+
+
 def test_similar_companies_and_clusters_rest_on_size_and_margin(spark, sample):
     kpis = defined("company_kpis", sample).to_pandas().sort_values("cik")
     kpis = kpis.dropna(subset="ttm_ebitda").query("ttm_revenue > 0")
@@ -165,3 +178,17 @@ def test_the_classifier_judges_just_the_tags_outside_all_mappings(spark, odd):
     result = learning.tag_line_classifier(spark, odd).toPandas()
     assert list(result.query("taxonomy == 'us-gaap'").tag) == ["revenues"]
     assert result.probability.between(0, 1).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.similar_companies,
+        learning.company_clusters,
+        learning.fair_multiple_model,
+        learning.revenue_forecast,
+        learning.restatement_risk,
+    ],
+)
+def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, query):
+    assert query(spark, write_inputs(tmp_path)).isEmpty()
