@@ -25,7 +25,7 @@ from filinglens.operators.keyed import only_companies, prune_to_companies
 from filinglens.operators.kpis import company_kpis
 from filinglens.operators.requests import latest_requests, peer_sets, with_targets
 from filinglens.operators.statements import LINE_KEY, pivot_lines, statement_lines
-from filinglens.scratch import materialize
+from filinglens.scratch import materialize, new_folder, write_and_read
 from filinglens.sources.files import read_files, spread, write_files
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.warehouse import Warehouse
@@ -82,7 +82,8 @@ def build_packs(
     added = ingest_documents(warehouse, only_companies(documents, targets)).added
     members = resolve_tickers(peer_sets(requests).select("ticker").distinct(), companies)
     facts = prune_to_companies(warehouse.all_facts(), members)
-    contents = materialize(_pack_contents(requests, companies, facts, quotes, settings))
+    staging = new_folder(warehouse.spark, "pack_contents")
+    contents = write_and_read(_pack_contents(requests, companies, facts, quotes, settings), staging)
 
     written = write_files(_pack_files(spread(contents), settings), warehouse.root, keep_going=True)
     outcomes = materialize(_outcomes(targets, _headlines(contents, added), written).select(*warehouse.packs.columns))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.scratch import materialize
+
 # Up to so many wanted companies become a filter of the scan itself, or else are broadcast as bare numbers.
 MAX_LISTED_COMPANIES = 1_000
 MAX_BROADCAST_COMPANIES = 4_000_000
@@ -42,17 +44,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 def only_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose `cik` occurs in `wanted`."""
-    ciks = wanted.select("cik").dropna().distinct()
+    ciks = _distinct_ciks(wanted)
     narrowed = _narrow_in_place(rows, ciks)
     return lookup(rows, ciks, ["cik"], "left_semi") if narrowed is None else narrowed
 
 
 def prune_to_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows whose `cik` occurs in `wanted`: others are skipped if that needs no shuffle."""
-    narrowed = _narrow_in_place(rows, wanted.select("cik").dropna().distinct())
+    narrowed = _narrow_in_place(rows, _distinct_ciks(wanted))
     return rows if narrowed is None else narrowed
 
 
+def _distinct_ciks(wanted: DataFrame) -> DataFrame:
+    return materialize(wanted.select("cik").dropna().distinct())
+
+
 def _narrow_in_place(rows: DataFrame, ciks: DataFrame) -> DataFrame | None:
     """The rows of the companies, found without shuffling the rows; None if there are too many for that."""
     listed = [f"{row.cik}L" for row in ciks.take(MAX_LISTED_COMPANIES + 1)]

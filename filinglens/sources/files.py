@@ -19,6 +19,9 @@ from filinglens.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+# By default Spark gives a scan task at least this many bytes.
+SMALLEST_SCAN_SPLIT = 4 * 2**20
+
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -56,12 +59,13 @@ class Location:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are few but costly. A large input is left as it is.
-
-    The rows should come straight from a scan or a checkpoint, whose partitions are known without work.
-    """
+    """Give every core a share of rows that are small on disk but costly. A large input is left as it is."""
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    # The optimizer's estimate is free, whereas counting partitions would run any shuffle in the plan.
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * SMALLEST_SCAN_SPLIT else rows
 
 
 def write_files(files: DataFrame, folder: str, keep_going: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.compare import rows
 
 def test_from_downloads_alone_to_a_pack(spark, tmp_path, capsys):
     (tmp_path / "tickers.json").write_text(directory((1, "AAA", "Alpha Inc"), (2, "BBB", "Beta Corp")))
-    (tmp_path / "mapping.yml").write_text("lines: {revenue: [{taxonomy: us-gaap, tag: Sales}]}")
+    (tmp_path / "mapping.yml").write_text("lines: {revenue: [{taxonomy: us-gaap, tag: Sales}], 'misc., net': []}")
     (tmp_path / "landing").mkdir()
     for cik in (1, 2):
         (tmp_path / "landing" / f"CIK{cik:010d}.json").write_text(document(observation(val=100 * cik), tag="Sales"))
@@ -29,6 +29,7 @@ def test_from_downloads_alone_to_a_pack(spark, tmp_path, capsys):
     assert run("build-pack", "aaa", "nope", "--peers=BBB", "--quotes=off", "--hold-years=3", "--wacc=0.09") == 1
     [pack] = (tmp_path / "data" / "warehouse").rglob("data.json")
     assert [member["ttm_revenue"] for member in json.loads(pack.read_text())["comps"]] == [100, 200]
+    assert 'revenue,"misc., net"\n2024-03-31,100.0,\n' in pack.with_name("history_quarterly.csv").read_text()
     assert "hold_years,3.0" in pack.with_name("buyout.csv").read_text()
     assert "WACC,0.09" in pack.with_name("assumptions.csv").read_text()
 

@@ -44,7 +44,7 @@ def test_only_one_complete_json_object_is_readable(spark):
 
 def test_ticker_lists_keep_order_and_repeats(spark):
     cases = {
-        " msft, ,Goog,msft": ["MSFT", "GOOG", "MSFT"],
+        " bbb, ,Aaa,bbb": ["BBB", "AAA", "BBB"],
         "\ta b\n,\N{NO-BREAK SPACE}straße\N{IDEOGRAPHIC SPACE}": ["A B", "STRASSE"],
         ",,": [],
         None: [],
@@ -59,7 +59,7 @@ def test_document_names_are_padded_but_never_cut(spark):
 
 def test_any_ticker_fits_into_a_file_name(spark):
     long = "É" * 50
-    cases = {"BRK.B": "BRK.B", "../A B*": "..%2FA+B%2A", "A+B": "A%2BB"}
+    cases = {"AAA.B": "AAA.B", "../A B*": "..%2FA+B%2A", "A+B": "A%2BB"}
     check(spark, text.path_safe, cases | {long: hashlib.sha256(long.encode()).hexdigest()})
 
 

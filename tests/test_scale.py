@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglens.operators import keyed, ordered
 from filinglens.plans.catalog import all_queries
+from filinglens.sources.files import spread
 from filinglens.storage.inputs import Inputs
 from tests.compare import assert_same, defined
 
@@ -74,6 +75,11 @@ def test_wanted_companies_are_found_by_the_cheapest_safe_means(large, odd, monke
     assert_same(found, facts.filter(f"cik <= {n_wanted}"))
 
 
+def test_only_a_small_input_is_spread_over_the_cores(large):
+    assert spread(large.range(0, 100, 1, 1)).rdd.getNumPartitions() == large.sparkContext.defaultParallelism
+    assert "Exchange" not in physical_plan(spread(large.range(10**12)))
+
+
 def skewed(session) -> DataFrame:
     """Rows of which a third share the key 0."""
     numbers = session.range(0, 450_000, 1, 8)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -110,6 +111,11 @@ def test_a_mapping_file_keeps_its_order(tmp_path):
     assert LineMapping.from_file(path).unit_priority == ()
 
 
+def test_the_example_mapping_loads():
+    mapping = LineMapping.from_file(Path(__file__).parents[1] / "examples" / "mapping.yml")
+    assert mapping.tags_by_line["revenue"][0] == ("ifrs-full", "Revenue")
+
+
 @pytest.mark.parametrize(
     "content", ["", "lines: [a]", "lines: {a: [{tag: B}]}", "{lines: {a: []}, unit_priority: USD}"]
 )
