@@ -27,6 +27,13 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return first_per_key(quotes, ["ticker"], LATEST_QUOTE)
 
 
+def with_fundamentals_from(quotes: DataFrame, other_quotes: DataFrame) -> DataFrame:
+    """The latest quotes, with the revenue and EBITDA that comps fall back on taken from another source."""
+    fundamentals = ["ttm_revenue", "ttm_ebitda"]
+    other = latest_quotes(other_quotes).select("ticker", *fundamentals)
+    return latest_quotes(quotes).drop(*fundamentals).join(other, "ticker", "full")
+
+
 def daily_prices(priced_quotes: DataFrame) -> DataFrame:
     """Each ticker's opening, highest, lowest and closing price per day, from distinct quotes."""
     return (

@@ -110,6 +110,20 @@ def test_a_company_regains_its_ticker_when_the_other_claimant_moves_on(spark, ex
     assert tickers_after(2, "NEW") == ["AAA", "NEW", "CCC"]
 
 
+def test_a_newer_request_replaces_all_comps_and_unknown_targets_are_listed(spark, example, tmp_path):
+    feed = Feed(spark, "stream_pack_requests", example, tmp_path)
+
+    def members_after(*requests: tuple):
+        dated = [(number, moment(f"2024-01-0{number}"), *request) for number, *request in requests]
+        feed.deliver("pack_requests", arrow("pack_requests", dated))
+        return [ticker for _, ticker in rows(feed.run(), "peer_pos", "ticker")]
+
+    assert members_after((2, "AAA", "BBB,CCC"), (3, "nope", "AAA")) == ["AAA", "BBB", "CCC"]
+    assert members_after((4, "aaa", "CCC"), (1, "AAA", "X,Y,Z")) == ["AAA", "CCC"]
+    warehouse = Inputs(spark, example).warehouse(str(tmp_path / "state"))
+    assert rows(warehouse.unknown_targets.read()) == [("NOPE", 3)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     feed = Feed(spark, "stream_statement_lines", write_inputs(tmp_path / "empty"), tmp_path)
     inputs = Inputs(spark, str(tmp_path / "data"))

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from filinglens import schemas
 from filinglens.operators import comps, kpis, statements
 from filinglens.operators.companies import company_by_ticker
 from filinglens.plans.comps import comps_table
@@ -14,7 +15,7 @@ from filinglens.plans.statements import statement_history
 from filinglens.plans.valuation import lbo_model
 from filinglens.sources.mappings import LineMapping
 from filinglens.storage.inputs import Inputs
-from tests.build import day
+from tests.build import day, frame
 from tests.compare import rows
 
 
@@ -80,6 +81,18 @@ def test_the_vendor_fallback_can_be_turned_off(spark, example):
     ]
 
 
+def test_the_fallback_can_come_from_another_source_than_the_prices(spark, example):
+    inputs = Inputs(spark, example)
+    other = frame(spark, schemas.QUOTES, [{"ticker": "BBB", "price": 99, "ttm_revenue": 7, "ttm_ebitda": 8}])
+    quotes = comps.with_fundamentals_from(inputs.quotes, other)
+    figures = comps.company_figures(inputs.companies, kpis.company_kpis(kpis.kpi_lines(inputs.facts)), quotes)
+    assert rows(figures, "ticker", "price", "ttm_revenue", "ttm_ebitda") == [
+        ("AAA", 12, 465, 50),
+        ("BBB", 5, 0, 8),
+        ("CCC", 7, None, None),
+    ]
+
+
 def test_buyout(spark, example):
     [(request_id, target, *results)] = rows(lbo_model(spark, example))
     assert (request_id, target) == (1, "AAA")
