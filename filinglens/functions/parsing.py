@@ -1,5 +1,7 @@
 """Strict conversions from delivered text. Text that breaks the rule gives null, never an error."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,19 +39,38 @@ def parse_cik(text: Column) -> Column:
     return F.when(text.rlike(CIK), text.try_cast("bigint"))
 
 
-def parse_json_object(text: Column, schema: str) -> Column:
+def parse_json_object(text: Column, schema: str, salvage: Callable[[Column], Column] | None = None) -> Column:
     """The parsed text if it is exactly one complete JSON object.
 
     `from_json` alone cannot tell a cut-off document from an empty one and overlooks trailing
-    garbage. So the text is parsed inside an envelope whose last member is reached only if the
-    text ends where it should.
+    garbage. So the text is parsed as the only element of a list, in an envelope of two members. The
+    second is named by the text's hash, so the text can neither extend the envelope nor close it.
+
+    An object whose parts do not all fit the schema is parsed again by `salvage`, by default `from_json`.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        f"struct<body: {schema}, complete: boolean>",
-        {"allowSingleQuotes": "false"},
-    )
-    return F.transform(F.array(envelope), lambda parsed: F.when(parsed["complete"], parsed["body"]))[0]
+    seal = F.xxhash64(text).cast("string")
+
+    def unsealed(envelope: Column, body_schema: str) -> Column:
+        def body(parsed: Column) -> Column:
+            lists = parsed["sealed"]
+            is_whole = parsed["flawed"].isNull() & (F.map_keys(lists) == F.array(F.lit("body"), seal))
+            return F.when(is_whole & (F.size(lists["body"]) == 1), lists["body"][0])
+
+        layout = f"struct<sealed: map<string, array<{body_schema}>>, flawed: string>"
+        options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+        return once(F.from_json(envelope, layout, options), body)
+
+    def salvaged(body: Column) -> Column:
+        is_object = body.isNotNull() & text.rlike(r"\A\s*+\{")
+        return F.when(is_object, salvage(body) if salvage else F.from_json(body, schema))
+
+    sealed = F.concat(F.lit('{"sealed":{"body":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    return once(sealed, lambda whole: F.coalesce(unsealed(whole, schema), once(unsealed(whole, "string"), salvaged)))
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once per row, however often and wherever the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def first_given(*texts: Column) -> Column:

@@ -27,6 +27,7 @@ LBO_SCENARIOS = (
     "scenario string, entry_multiple double, leverage double, interest_rate double, hold_years int, "
     "exit_multiple double, ebitda_cagr double, paydown double"
 )
+TAG_REVIEWS = "review_id bigint, taxonomy string, tag string, reviewer string, verdict string"
 
 INPUT_TABLES = {
     "facts": FACTS,
@@ -38,6 +39,7 @@ INPUT_TABLES = {
     "ingest_requests": INGEST_REQUESTS,
     "mapping_files": MAPPING_FILES,
     "lbo_scenarios": LBO_SCENARIOS,
+    "tag_reviews": TAG_REVIEWS,
 }
 
 # JSON leaves are read as text and typed afterwards, so that a bad value spoils only its own row.
