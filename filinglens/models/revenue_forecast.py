@@ -12,8 +12,8 @@ from filinglens.models.regression import fit_least_squares
 from filinglens.operators.quarters import DAYS_PER_QUARTER
 from filinglens.scratch import materialize
 
+# A company needs so many quarters to get a forecast. The model learns from the shorter series too.
 MIN_QUARTERS = 6
-QUARTERS_REMEMBERED = 16
 
 # In logarithms: a value this far from the company's median is a filing error and no guide to
 # anything, and a step this large from one quarter to the next is neither learned nor predicted.
@@ -35,11 +35,11 @@ def revenue_forecast(quarters: DataFrame) -> DataFrame:
         f"row_number() OVER ({company}) >= {MIN_QUARTERS} AS has_history",
         f"int(round(datediff(period_end, min(period_end) OVER ({company})) / {DAYS_PER_QUARTER}D)) AS quarter",
     )
-    examples = materialize(_with_features(_with_levels(revenues)).filter("has_history"))
+    examples = materialize(_with_features(_with_levels(revenues)))
     training = examples.filter(f"abs(level - last_level) < {LARGEST_STEP}")
     step = fit_least_squares(training, FEATURES, "level - last_level")
     predicted = F.coalesce(F.exp(F.col("last_level") + clamp(step, LARGEST_STEP)), "previous_revenue")
-    return examples.filter("is_held_out").select(
+    return examples.filter("is_held_out AND has_history").select(
         "cik", "period_end", "actual_revenue", "previous_revenue", predicted.alias("predicted_revenue")
     )
 
@@ -54,14 +54,14 @@ def _with_levels(revenues: DataFrame) -> DataFrame:
 def _with_features(levels: DataFrame) -> DataFrame:
     """Add `last_level` and the `FEATURES`, all from earlier quarters. What is not known counts as zero."""
 
-    def past(n_quarters: int, group: str = "cik") -> str:
+    def past(n_quarters: int | str, group: str = "cik") -> str:
         return f"OVER (PARTITION BY {group} ORDER BY quarter RANGE BETWEEN {n_quarters} PRECEDING AND 1 PRECEDING)"
 
     def projected(window: str) -> str:
         """The window's mean level, carried forward to this quarter at the company's growth."""
         return f"avg(level) {window} + growth * (quarter - avg(seen_in) {window})"
 
-    remembered, same_season = past(QUARTERS_REMEMBERED), "cik, pmod(quarter, 4)"
+    remembered, same_season = past("UNBOUNDED"), "cik, pmod(quarter, 4)"
     return (
         levels.selectExpr(
             "*",
@@ -73,7 +73,7 @@ def _with_features(levels: DataFrame) -> DataFrame:
             "*",
             f"{projected(past(4))} AS year_level",
             f"{projected(remembered)} AS trend_level",
-            f"{projected(past(QUARTERS_REMEMBERED, same_season))} AS season_level",
+            f"{projected(past('UNBOUNDED', same_season))} AS season_level",
         )
         .selectExpr(
             "*",

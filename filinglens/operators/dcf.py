@@ -44,9 +44,9 @@ class DcfAssumptions:
         return " + ".join(self._discounted_growth(wacc, year) for year in range(1, self.years + 1))
 
     def terminal_multiple(self, wacc: str, terminal_growth: str) -> str:
-        """SQL for today's value of all later years per unit of cash flow."""
+        """SQL for today's value of all later years per unit of cash flow; null unless the rate exceeds the growth."""
         last_year = self._discounted_growth(wacc, self.years)
-        return f"try_divide({last_year} * (1 + {terminal_growth}), ({wacc}) - ({terminal_growth}))"
+        return f"try_divide({last_year} * (1 + {terminal_growth}), greatest(({wacc}) - ({terminal_growth}), 0))"
 
     def _discounted_growth(self, wacc: str, year: int) -> str:
         return f"pow({1 + self.growth}D / (1 + {wacc}), {year})"

@@ -24,6 +24,8 @@ def valuation_ranges(
 
     The comps' `kpis` must be `dcf.base_cash_flows`. Peer multiples range over their quartiles, discounted
     cash flows over discount rates, and a buyout over the prices at which it earns each hurdle rate.
+    A value is null at a rate that does not exceed terminal growth, and a buyout that leaves no equity
+    does not apply, so the values of a row always ascend.
     """
     comps = materialize(comps)
     targets = comps.filter("peer_pos = 0")
@@ -55,7 +57,7 @@ def _by_peers(comps: DataFrame) -> DataFrame:
 
 def _by_cash_flows(targets: DataFrame, assumptions: dcf.DcfAssumptions) -> DataFrame:
     values = [
-        f"kpis.base_cash_flow * {assumptions.value_multiple(f'{assumptions.wacc + shift}D')} AS {name}"
+        f"kpis.base_cash_flow * {assumptions.value_multiple(f'{round(assumptions.wacc + shift, 12)}D')} AS {name}"
         for name, shift in WACC_SHIFTS.items()
     ]
     return targets.filter("kpis.base_cash_flow > 0").selectExpr("request_id", "'dcf' AS method", *values)
@@ -67,4 +69,5 @@ def _by_buyout(targets: DataFrame, buyout: lbo.BuyoutInputs) -> DataFrame:
         (F.col("entry_debt") + compounded(F.col("exit_equity"), F.lit(rate), -F.col("hold_years"))).alias(name)
         for name, rate in HURDLE_RATES.items()
     ]
-    return deals.select("request_id", F.lit("buyout").alias("method"), *prices)
+    viable = deals.filter("exit_equity >= 0 AND hold_years >= 0")
+    return viable.select("request_id", F.lit("buyout").alias("method"), *prices)

@@ -1,5 +1,7 @@
 """Checks that say how far a company's figures can be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ MIN_SERIES_LENGTH = 4
 # Lines that can truly be negative. All other standard lines are filed as positive amounts.
 SIGNED_LINES = ("operating_income", "net_income", "income_tax")
 
+# The cover-page tags, in the dei taxonomy, that state how many shares a company has outstanding.
+SHARE_COUNT_TAGS = ("EntityCommonStockSharesOutstanding", "EntitySharesInIssue")
+
 
 def ttm_quality(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """Per company with KPIs: whether they rest on too few, cumulative, mismatched or outdated values."""
@@ -124,12 +129,15 @@ def missing_quarters(candidates: DataFrame) -> DataFrame:
     )
 
 
-def market_cap_check(companies: DataFrame, facts: DataFrame, quotes: DataFrame) -> DataFrame:
+def market_cap_check(
+    companies: DataFrame, facts: DataFrame, quotes: DataFrame, share_tags: Sequence[str] = SHARE_COUNT_TAGS
+) -> DataFrame:
     """The vendor's market value beside price times the share count on the company's latest cover page.
 
     A wide gap points to a second share class, a stock split or a stale count, and every multiple inherits it.
     """
-    cover_pages = usable_facts(facts).filter("taxonomy = 'dei' AND unit = 'shares' AND val > 0")
+    tagged = usable_facts(facts).filter(F.col("tag").isin(*share_tags))
+    cover_pages = tagged.filter("taxonomy = 'dei' AND unit = 'shares' AND val > 0")
     counts = first_per_key(cover_pages, ["cik"], ["period_end DESC", "filed DESC", "fact_id"])
     return (
         companies.join(counts.selectExpr("cik", "period_end AS shares_date", "val AS shares"), "cik")

@@ -46,6 +46,7 @@ def write(folder: Path, seed: int = 7) -> str:
         ingest_requests=[(number, rng.choice(MOMENTS), _ticker_list(rng)) for number in range(5)],
         mapping_files=_mappings(),
         lbo_scenarios=_scenarios(),
+        tag_reviews=_reviews(rng),
     )
 
 
@@ -68,7 +69,8 @@ def _facts(rng: random.Random) -> list[dict]:
                 "val": rng.choice(VALUES),
             }
         )
-    facts += [original | {"taxonomy": "dei", "tag": "Shares", "unit": "shares"} for original in facts[:300]]
+    share_tags = ["EntityCommonStockSharesOutstanding", "PreferredSharesAuthorized"] * 150
+    facts += [original | {"taxonomy": "dei", "tag": tag, "unit": "shares"} for original, tag in zip(facts, share_tags)]
     # Near copies that differ in one field at most, so that the last tie-breaks decide.
     for field, pool in (("val", VALUES), ("unit", UNITS), ("accn", ACCNS), ("period_start", [None, ENDS[0]])):
         facts += [original | {field: rng.choice(pool)} for original in rng.sample(facts, 400)]
@@ -158,3 +160,8 @@ def _scenarios() -> list[tuple]:
         ("blanks", None, 4.0, None, 2, 9.0, 0.05, None),
         ("no term", 9.0, 4.0, 0.1, None, 9.0, 0.05, 0.1),
     ]
+
+
+def _reviews(rng: random.Random) -> list[tuple]:
+    verdicts = ["revenue", "REVENUE ", "revenue", "none", " None", "cash", "", "ask the filer", None]
+    return [(number, "us-gaap", rng.choice(TAGS), rng.choice("abc"), rng.choice(verdicts)) for number in range(70)]
