@@ -1,70 +1,90 @@
 """Suggesting a statement line for tags that no mapping names.
 
-A tag is described by clues: the words of its name, and the kind, sign and relative size of its
-values. The classifier is naive Bayes over these clues. Nobody labels the tags that belong to no
-line, so that class is modelled by all tags together: a line is suggested only if it explains a
-tag's clues much better than the average tag does.
+A tag is compared with each line's known tags in five ways: by the head word of its name, its other
+main words, its qualifying words, the kind, sign and size of its values, and how often its filers have
+no other tag for that line. A mapped tag is compared as if no mapping named it. From these held-out
+comparisons the classifier learns how much each way counts, and how high a score has to be: halfway
+between what held-out tags score for their own line and for the best wrong one.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.functions.parsing import finite
+from filinglens.models.regression import fit_least_squares
 from filinglens.operators.keyed import first_per_key, lookup
 from filinglens.operators.statements import map_facts_to_lines
 from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
-# A tag's values, taken together, weigh as much as this many words of its name.
-VALUE_WEIGHT = 2.0
-# The share of a line's clues expected to come from its known tags rather than from tags at large.
-LINE_SHARE = 0.7
-# The odds that an unmapped tag belongs to one given line, before looking at it.
-PRIOR_ODDS = 0.01
-# Keeps overwhelming odds within the range of a double.
-LARGEST_EXPONENT = 600
+# Words after a preposition only qualify a name, and the one before it is the head: a cost of sales is a cost.
+PREPOSITIONS = ("at", "for", "from", "in", "including", "of", "to", "within")
+ROLES = ("head", "main", "qualifier", "value")
+FEATURES = (*ROLES, "fills_gap")
 
-# Words after a preposition only qualify a name: a cost of sales is a cost, not a sale.
-PREPOSITIONS = ("at", "for", "from", "in", "of", "to")
-QUALIFIER_WEIGHT = 0.5
+# Imagined comparisons that join the held-out ones, and are all there is if no line has two tags:
+# whether the line is the tag's own, and the features. A tag must resemble its line in name and in values.
+BELIEFS = (
+    (True, 3.0, 3.0, 0.0, 1.5, 0.5),
+    (True, 0.0, 2.0, 0.0, 1.5, 1.0),
+    (False, 1.5, 0.5, 0.0, 0.0, 0.0),
+    (False, 0.0, 0.0, 2.0, 0.5, 0.0),
+    (False, 0.0, 0.0, 0.0, 1.5, 0.0),
+    (False, 0.0, 0.0, 0.0, 1.5, 0.5),
+    (False, 0.0, 0.0, 0.0, 0.0, 0.0),
+)
+# A few held-out tags cannot show scores to scatter less than this, on their scale from about 0 to 1.
+LEAST_VARIANCE = 0.01
 
-_TAG = ("taxonomy", "tag")
+_TAG = ["taxonomy", "tag"]
 
 
 def suggest_lines(facts: DataFrame, rules: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """One row per filed tag that neither the mapping nor the users' rules name.
 
-    `closest_line` is the likeliest line and `probability` its chance. `suggested_line` repeats it
-    if that is more likely than not, and is otherwise null.
+    `closest_line` is the best-scoring line and `probability` the chance that such a score marks a
+    tag's own line. `suggested_line` repeats it if that is more likely than not, and is otherwise null.
+    """
+    return _classified(facts, rules, mapping).filter("known_line IS NULL").drop("known_line", "n_siblings")
+
+
+def held_out_lines(facts: DataFrame, rules: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """`suggest_lines` for each mapped tag as if it alone were unmapped, and whether that `is_right`.
+
+    A tag without `n_siblings`, other tags of its `known_line`, should then get no suggestion.
     """
+    known = _classified(facts, rules, mapping).filter("known_line IS NOT NULL")
+    return known.selectExpr("*", "suggested_line <=> IF(n_siblings > 0, known_line, NULL) AS is_right")
+
+
+def _classified(facts: DataFrame, rules: DataFrame, mapping: LineMapping) -> DataFrame:
     uses = materialize(_uses(facts))
-    tags = uses.groupBy(*_TAG).agg(F.sum("n_facts").alias("n_facts"))
-    labels = _known_lines(tags, rules, mapping)
-    clues = materialize(_name_clues(tags).unionByName(_value_clues(uses)))
-    odds = (
-        lookup(clues, _evidence(clues, labels), ["clue"], "inner")
-        .groupBy(*_TAG, "line_name")
-        .agg(F.expr("sum(weight * evidence) AS evidence"))
-        .join(clues.groupBy(*_TAG).agg(F.sum("weight").alias("total_weight")), list(_TAG))
-        .selectExpr("*", f"evidence + total_weight * {math.log(1 - LINE_SHARE)}D AS log_likelihood_ratio")
-        .selectExpr("*", f"{PRIOR_ODDS}D * exp(least(log_likelihood_ratio, {LARGEST_EXPONENT})) AS odds")
+    tags = materialize(_with_known_lines(uses.groupBy(*_TAG).agg(F.sum("n_facts").alias("n_facts")), rules, mapping))
+    labels = tags.select(*_TAG, "known_line")
+    clues = materialize(_name_clues(tags).unionByName(_value_clues(uses)).join(labels, _TAG))
+    pairs = materialize(_with_gaps(_likeness(clues, labels), uses, labels))
+
+    held_out = pairs.filter("known_line IS NOT NULL").selectExpr(
+        "xxhash64(taxonomy, tag) AS example", "line_name = known_line AS is_own", *FEATURES
     )
-    best = odds.groupBy(*_TAG).agg(
-        F.expr("max(struct(odds, line_name)).line_name AS closest_line"),
-        F.expr("max(odds) / (1 + sum(odds)) AS chance"),
+    imagined = F.array(*(F.struct(*map(F.lit, (number, *belief))) for number, belief in enumerate(BELIEFS)))
+    examples = held_out.union(facts.sparkSession.range(1).select(F.inline(imagined)))
+    score = fit_least_squares(examples, FEATURES, "double(is_own)")
+    rivals = examples.groupBy("example", "is_own").agg(F.max(score).alias("score"))
+    moments = rivals.groupBy("is_own").agg(F.avg("score"), F.var_pop("score"))
+    (_, wrong, wrong_variance), (_, own, own_variance) = sorted(moments.collect())
+    slope = max(own - wrong, 0) / max((own_variance + wrong_variance) / 2, LEAST_VARIANCE)
+
+    best = first_per_key(pairs.withColumn("score", score), _TAG, ["score DESC", "line_name"]).select(
+        *_TAG,
+        F.col("line_name").alias("closest_line"),
+        (1 / (1 + F.exp(slope * ((own + wrong) / 2 - F.col("score"))))).alias("chance"),
     )
-    return (
-        tags.join(labels, list(_TAG), "left_anti")
-        .join(best, list(_TAG), "left")
-        .selectExpr(
-            *_TAG,
-            "n_facts",
-            "IF(chance > 0.5, closest_line, NULL) AS suggested_line",
-            "closest_line",
-            "coalesce(chance, 0) AS probability",
-        )
+    return tags.join(best, _TAG, "left").selectExpr(
+        *tags.columns,
+        "IF(chance > 0.5, closest_line, NULL) AS suggested_line",
+        "closest_line",
+        "coalesce(chance, 0) AS probability",
     )
 
 
@@ -78,24 +98,34 @@ def _uses(facts: DataFrame) -> DataFrame:
     )
 
 
-def _known_lines(tags: DataFrame, rules: DataFrame, mapping: LineMapping) -> DataFrame:
-    """One line per mapped tag: that of the mapping in use, else the one that most users chose."""
+def _with_known_lines(tags: DataFrame, rules: DataFrame, mapping: LineMapping) -> DataFrame:
+    """Add a mapped tag's `known_line`, that of the mapping in use or else most users' choice, and `n_siblings`."""
     official = map_facts_to_lines(tags, mapping).select(*_TAG, "line_name")
     votes = rules.groupBy(*_TAG, "line_name").agg(F.count_distinct("mapping_name").alias("votes"))
-    choices = official.unionByName(votes, allowMissingColumns=True)
-    return first_per_key(choices, _TAG, ["votes DESC NULLS FIRST", "line_name"]).drop("votes")
+    choices = official.unionByName(votes.join(tags, _TAG, "left_semi"), allowMissingColumns=True)
+    known = first_per_key(choices, _TAG, ["votes DESC NULLS FIRST", "line_name"]).selectExpr(
+        *_TAG, "line_name AS known_line", "count(*) OVER (PARTITION BY line_name) - 1 AS n_siblings"
+    )
+    return tags.join(known, _TAG, "left")
 
 
 def _name_clues(tags: DataFrame) -> DataFrame:
-    """The distinct words of each camel-case name, in the singular."""
+    """The words of each camel-case name, in the singular, by their `role`. The head word is a main word too."""
     words = F.regexp_extract_all("tag", F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"), 0)
     stems = F.transform(words, lambda word: F.regexp_replace(F.lower(word), r"(?<=[^s])s\z", ""))
-    qualifies = f"arrays_overlap(slice(stems, 1, position), array{PREPOSITIONS})"
+    precedes_preposition = f"(word, place) -> NOT arrays_overlap(slice(stems, 1, place + 1), array{PREPOSITIONS})"
     return (
-        tags.withColumn("stems", F.array_distinct(stems))
-        .selectExpr("*", "posexplode(stems) AS (position, clue)")
-        .filter(~F.col("clue").isin("and", *PREPOSITIONS))
-        .selectExpr(*_TAG, "clue", f"IF({qualifies}, {QUALIFIER_WEIGHT}D, 1) AS weight")
+        tags.withColumn("stems", F.array_remove(stems, "and"))
+        .selectExpr("*", f"filter(stems, {precedes_preposition}) AS main")
+        .selectExpr(
+            *_TAG,
+            f"""stack(3,
+                'head', slice(main, -1, 1),
+                'main', array_distinct(main),
+                'qualifier', array_except(stems, main || array{PREPOSITIONS})
+            ) AS (role, words)""",
+        )
+        .selectExpr(*_TAG, "role", "explode(words) AS clue", "1 / size(words) AS weight", "1D AS presence")
     )
 
 
@@ -111,15 +141,43 @@ def _value_clues(uses: DataFrame) -> DataFrame:
     scaled = lookup(sized, scales, ["cik", "unit"], "inner")
     counts = scaled.groupBy(*_TAG, F.expr(clue).alias("clue")).agg(F.sum("n_facts").alias("n"))
     share = "n / sum(n) OVER (PARTITION BY taxonomy, tag)"
-    return counts.selectExpr(*_TAG, "clue", f"{VALUE_WEIGHT}D * {share} AS weight")
+    return counts.selectExpr(*_TAG, "'value' AS role", "clue", f"{share} AS weight", f"{share} AS presence")
+
+
+def _likeness(clues: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per tag, line and role: how much more common its clues are among the line's other tags than among all."""
+    n_tags = labels.agg(F.count("*")).scalar()
+    overall = clues.groupBy("role", "clue").agg((F.sum("presence") / n_tags).alias("overall"))
+    line_sizes = labels.groupBy("known_line").agg(F.count("*").alias("n_in_line"))
+    by_line = (
+        clues.filter("known_line IS NOT NULL")
+        .groupBy("known_line", "role", "clue")
+        .agg(F.sum("presence").alias("in_line"))
+        .join(line_sizes, "known_line")
+        .join(overall, ["role", "clue"])
+        .withColumnRenamed("known_line", "line_name")
+    )
+    return (
+        lookup(clues, by_line, ["role", "clue"], "inner")
+        .selectExpr("*", "int(line_name <=> known_line) AS own")
+        .filter("n_in_line > own")
+        .selectExpr("*", "weight * log1p((in_line - own * presence) / (n_in_line - own) / overall) AS evidence")
+        .groupBy(*_TAG, "known_line", "line_name")
+        .agg(*(F.expr(f"sum(IF(role = '{role}', evidence, 0)) AS {role}") for role in ROLES))
+    )
 
 
-def _evidence(clues: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per line and clue seen with it: by how much, in log odds, the clue beats one never seen with it."""
-    overall = clues.groupBy("clue").agg(F.sum("weight").alias("overall"))
-    overall = overall.withColumn("overall", F.col("overall") / clues.agg(F.sum("weight")).scalar())
-    by_line = clues.join(labels, list(_TAG)).groupBy("line_name", "clue").agg(F.sum("weight").alias("weight"))
-    share = "weight / sum(weight) OVER (PARTITION BY line_name)"
-    return by_line.join(overall, "clue").selectExpr(
-        "line_name", "clue", f"log1p({LINE_SHARE / (1 - LINE_SHARE)}D * {share} / overall) AS evidence"
+def _with_gaps(pairs: DataFrame, uses: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `fills_gap`: the likeness of the values, times the share of the tag's filers that otherwise lack the line."""
+    filed = materialize(lookup(uses.select("cik", *_TAG).distinct(), labels, _TAG))
+    held = filed.filter("known_line IS NOT NULL").groupBy("cik", F.col("known_line").alias("line_name")).count()
+    covered = (
+        lookup(filed, held, ["cik"], "inner")
+        .groupBy(*_TAG, "line_name")
+        .agg(F.expr("count_if(count > int(line_name <=> known_line)) AS n_covered"))
+    )
+    return (
+        pairs.join(covered, [*_TAG, "line_name"], "left")
+        .join(filed.groupBy(*_TAG).count(), _TAG)
+        .selectExpr(*pairs.columns, "value * (1 - coalesce(n_covered, 0) / count) AS fills_gap")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.models import fair_multiple, similarity, tag_classifier
 from filinglens.models import restatement_risk as risk
 from filinglens.models import revenue_forecast as forecast
-from filinglens.operators import kpis, quarters, ratios
+from filinglens.operators import kpis, quarters, ratios, reviews
 from filinglens.plans.shared import listed_figures
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_rules
 from filinglens.storage.inputs import Inputs
@@ -44,6 +44,17 @@ def tag_line_classifier(spark: SparkSession, data_dir: str, *, mapping: LineMapp
     return tag_classifier.suggest_lines(inputs.facts, mapping_rules(inputs.mapping_files), mapping)
 
 
+def tag_classifier_holdout(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """What the classifier makes of each mapped tag while that tag is hidden from it: how far to trust it."""
+    inputs = Inputs(spark, data_dir)
+    return tag_classifier.held_out_lines(inputs.facts, mapping_rules(inputs.mapping_files), mapping)
+
+
+def tag_review_consensus(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """The line, or none, that most analysts gave each reviewed tag, and whether the mapping agrees."""
+    return reviews.review_consensus(Inputs(spark, data_dir).read("tag_reviews"), mapping)
+
+
 def _points(spark: SparkSession, data_dir: str, mapping: LineMapping) -> DataFrame:
     lines = kpis.kpi_lines(Inputs(spark, data_dir).facts, mapping.only(kpis.SUMMED_LINES))
     return similarity.company_points(kpis.company_kpis(lines))

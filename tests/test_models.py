@@ -19,6 +19,7 @@ from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping, mapping_ru
 from filinglens.storage.inputs import Inputs
 from tests.build import day, fact, frame, numbered, write_inputs
 from tests.compare import defined, rows, run_sql
+from tests.conftest import sample_folder
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -126,6 +127,17 @@ def test_forecasts_of_erratic_series_are_finite_and_ignore_the_held_out_value(sp
     assert forecasts(1e9) == pytest.approx(predicted, rel=1e-12)
 
 
+def test_a_forecast_remembers_growth_across_a_gap_of_many_years(spark):
+    steps = [*range(12), 32]
+    ends = [day("2000-03-31") + datetime.timedelta(round(91.3125 * step)) for step in steps]
+    quarters = [
+        (cik, "revenue", end, math.exp(0.005 * cik * step)) for cik in range(1, 5) for end, step in zip(ends, steps)
+    ]
+    table = frame(spark, "cik bigint, line_name string, period_end date, val double", quarters)
+    for row in revenue_forecast.revenue_forecast(table).collect():
+        assert abs(row.predicted_revenue - row.actual_revenue) < abs(row.previous_revenue - row.actual_revenue)
+
+
 def test_restated_filings_get_higher_risks(spark, sample):
     result = learning.restatement_risk(spark, sample).toPandas()
     priors = {row["prior_fact_id"] for row in defined("restatement_log", sample).to_pylist() if row["days_between"] > 0}
@@ -174,6 +186,23 @@ def test_the_classifier_recovers_tags_hidden_from_it_and_passes_over_unrelated_o
     assert np.mean([row.suggested_line is None for tag, row in tags.items() if tag not in hidden]) >= 0.95
 
 
+def test_the_classifier_is_right_about_most_held_out_tags(spark, sample):
+    held_out = learning.tag_classifier_holdout(spark, sample).toPandas()
+    assert len(held_out) >= 25
+    assert held_out.is_right.mean() >= 0.8
+
+
+def test_the_classifier_agrees_with_analysts_whose_reviews_it_never_saw(spark):
+    data_dir = sample_folder("sf0.1")
+    agreed = learning.tag_review_consensus(spark, data_dir).filter("consensus IS NOT NULL AND n_votes >= 2")
+    tags = learning.tag_line_classifier(spark, data_dir).join(agreed, ["taxonomy", "tag"]).toPandas()
+    on_a_line = tags.query("consensus != 'none'")
+    assert (on_a_line.suggested_line == on_a_line.consensus).mean() >= 0.7
+    assert tags.query("consensus == 'none'").suggested_line.isna().mean() >= 0.97
+    suggested = dict(zip(tags.tag, tags.suggested_line))
+    assert (suggested["RevenueFromGoodsDelivered"], suggested["TaxCharge"]) == ("revenue", "income_tax")
+
+
 def test_the_classifier_judges_just_the_tags_outside_all_mappings(spark, odd):
     result = learning.tag_line_classifier(spark, odd).toPandas()
     assert list(result.query("taxonomy == 'us-gaap'").tag) == ["revenues"]
