@@ -17,7 +17,7 @@ from filinglens.session import get_session
 from filinglens.sources.directories import read_directory_files
 from filinglens.sources.documents import read_document_files
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
-from filinglens.sources.quotes import FILE_SOURCES
+from filinglens.sources.quotes import FILE_SOURCES, OVERRIDE_SETTING
 from filinglens.storage.inputs import Inputs
 from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming import companies, comps, facts, quotes
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("filinglens").setLevel(logging.INFO)
-    inputs = Inputs(get_session(), args.data, args.quotes)
+    inputs = Inputs(get_session(), args.data, args.quotes, args.fallback)
     succeeded = args.run(args, inputs, inputs.warehouse(args.warehouse or inputs.own_warehouse))
     return 0 if succeeded else 1
 
@@ -75,8 +75,8 @@ def _compact(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) ->
 
 def _build_pack(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Refresh the targets' facts and publish their packs. Fails unless every pack was built."""
-    settings = _pack_settings(args)
-    outcomes = packs.build_packs(warehouse, _requests(args, inputs), _documents(args, inputs), inputs.quotes, settings)
+    requests, documents = _requests(args, inputs), _documents(args, inputs)
+    outcomes = packs.build_packs(warehouse, requests, documents, inputs.current_quotes(), _pack_settings(args))
     _show_outcomes(outcomes, warehouse, args)
     return outcomes.filter("status != 'built'").isEmpty()
 
@@ -88,13 +88,23 @@ def _batch(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bo
         _pages(args, inputs),
         _requests(args, inputs),
         _documents(args, inputs),
-        inputs.quotes,
+        inputs.current_quotes(),
         _pack_settings(args),
     )
     _show_outcomes(outcomes, warehouse, args)
     return True
 
 
+def _refresh(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
+    """Republish all requested packs from the stored facts, and show what moved. Fails if a pack was not written."""
+    tables = inputs.pack_requests, warehouse.companies.read(), warehouse.all_facts(), inputs.current_quotes()
+    destination = Warehouse(inputs.spark, args.out) if args.out else warehouse
+    changes = packs.republish_packs(destination, *tables, _pack_settings(args))
+    moved = "NOT (old_price <=> new_price AND old_ttm_ebitda <=> new_ttm_ebitda AND old_ev_ebitda <=> new_ev_ebitda)"
+    _show(changes.filter(f"membership != 'kept' OR {moved}"), args)
+    return destination.packs.read().filter("status = 'failed'").isEmpty()
+
+
 def _verify(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Check that every published pack has a document whose comps all have revenue and EBITDA."""
     result = packs.verify_packs(packs.published_documents(warehouse), warehouse.root)
@@ -134,7 +144,7 @@ def _stream(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> b
             query = comps.stream_refresh_comps(warehouse, *arrivals, inputs.pack_requests, args.mapping, args.every)
         case "pack-requests":
             requests = arriving("pack_requests")
-            query = comps.stream_pack_requests(warehouse, requests, inputs.quotes, args.mapping, args.every)
+            query = comps.stream_pack_requests(warehouse, requests, inputs.current_quotes(), args.mapping, args.every)
     query.awaitTermination()
     return True
 
@@ -142,9 +152,13 @@ def _stream(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> b
 def _query(args: argparse.Namespace, inputs: Inputs, warehouse: Warehouse) -> bool:
     """Show or save the result of a ready-made query."""
     query = all_queries()[args.name]
-    options = {"mapping": args.mapping, "quote_source": args.quotes, "warehouse_dir": args.warehouse}
-    usual = {"mapping": DEFAULT_MAPPING, "quote_source": "parquet", "warehouse_dir": None}
-    chosen = {name: value for name, value in options.items() if value != usual[name]}
+    options = {
+        "mapping": (args.mapping, DEFAULT_MAPPING),
+        "quote_source": (args.quotes, "on"),
+        "fallback_source": (args.fallback, None),
+        "warehouse_dir": (args.warehouse, None),
+    }
+    chosen = {name: value for name, (value, usual) in options.items() if value != usual}
     if unsupported := chosen.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} has no choice of {', '.join(sorted(unsupported))}")
     result = query(inputs.spark, inputs.folder, **chosen)
@@ -194,7 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--landing", help="folder of CIK##########.json files, in place of fact_documents")
     common.add_argument("--pages", help="ticker directory JSON files, in place of ticker_directories")
     common.add_argument("--mapping", type=LineMapping.from_file, default=DEFAULT_MAPPING, help="YAML mapping file")
-    common.add_argument("--quotes", choices=(*FILE_SOURCES, "off"), default="parquet", help="source of quotes")
+    source = {"type": lambda name: name.strip().lower(), "choices": ("on", *FILE_SOURCES, "off")}
+    common.add_argument("--quotes", **source, default="on", help=f"source of quotes, unless {OVERRIDE_SETTING} is set")
+    common.add_argument("--fallback", **source, help="source of missing revenue and EBITDA (default: that of quotes)")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="filinglens", description=__doc__)
@@ -210,9 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("tickers", nargs="*", help="tickers or comma-separated lists of them")
     loading.add_argument("--requested", action="store_true", help="take the tickers from ingest_requests")
     command("compact", _compact)
-    for building in (command("build-pack", _build_pack), command("batch", _batch)):
+    builders = command("build-pack", _build_pack), command("batch", _batch)
+    for building in builders:
         building.add_argument("targets", nargs="*", help="target tickers (default: those in pack_requests)")
         building.add_argument("--peers", default="", help="comma-separated peers of the given targets")
+    refreshing = command("refresh", _refresh)
+    refreshing.add_argument("--out", help="where the packs are published (default: the warehouse)")
+    for building in (*builders, refreshing):
         building.add_argument("--vendor-fallback", action=argparse.BooleanOptionalAction, default=True)
         for name, default in (asdict(DEFAULT_BUYOUT) | DEFAULT_ASSUMPTIONS).items():
             option = "--" + name.lower().replace("_", "-")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from filinglens.operators.companies import resolve_tickers
 from filinglens.operators.facts import NATURAL_KEY, dedup_facts, unseen_facts, with_fact_ids
-from filinglens.operators.keyed import lookup, only_companies, prune_to_companies
+from filinglens.operators.keyed import Wanted, lookup
 from filinglens.operators.requests import ticker_mentions
-from filinglens.scratch import materialize
+from filinglens.scratch import materialize, new_folder, write_and_read
 from filinglens.sources.documents import accepted, flatten_documents, rejected
 from filinglens.storage.warehouse import Warehouse
 
@@ -24,28 +24,33 @@ class Ingested:
 
 def validate_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Parse the documents once, quarantine the flawed observations, and return all of them."""
-    observations = materialize(flatten_documents(documents.select("delivery_id", "cik", "fetched_at", "payload")))
+    flat = flatten_documents(documents.select("delivery_id", "cik", "fetched_at", "payload"))
+    observations = write_and_read(flat, new_folder(warehouse.spark, "observations"))
     warehouse.quarantine.upsert(rejected(observations))
     return observations
 
 
-def ingest_documents(warehouse: Warehouse, documents: DataFrame) -> Ingested:
-    """Append the documents' valid facts that the store lacks. Stored facts never change."""
-    observations = validate_documents(warehouse, documents)
-    unseen = unseen_facts(accepted(observations), prune_to_companies(warehouse.all_facts(), documents))
-    return Ingested(observations, warehouse.facts.append(with_fact_ids(unseen, warehouse.newest_facts())))
+def ingest_documents(warehouse: Warehouse, documents: DataFrame, companies: Wanted | None = None) -> Ingested:
+    """Append the valid facts that the store lacks, from all documents or those of some companies.
+
+    Stored facts never change.
+    """
+    observations = validate_documents(warehouse, companies.only(documents) if companies else documents)
+    stored = (companies or Wanted.among(documents)).prune(warehouse.all_facts())
+    numbered = with_fact_ids(unseen_facts(accepted(observations), stored), warehouse.highest_fact_id())
+    return Ingested(observations, warehouse.facts.append(numbered, approve=warehouse.reserve_fact_ids))
 
 
 def ingest_universe(warehouse: Warehouse, ticker_lists: DataFrame, documents: DataFrame) -> DataFrame:
     """Ingest the documents of the companies in comma-separated `tickers` lists; report on each ticker."""
     tickers = materialize(resolve_tickers(ticker_mentions(ticker_lists), warehouse.companies.read()))
-    wanted = only_companies(documents, tickers)
-    ingested = ingest_documents(warehouse, wanted)
+    wanted = Wanted(tickers)
+    ingested = ingest_documents(warehouse, documents, wanted)
     read = ingested.observations.groupBy("cik").agg(
         F.expr("count(*) AS n_observations"), F.expr("count(reason) AS n_rejected")
     )
     added = ingested.added.groupBy("cik").agg(F.expr("count(*) AS n_added"))
-    delivered = wanted.selectExpr("cik", "true AS is_delivered").distinct()
+    delivered = wanted.prune(documents).selectExpr("cik", "true AS is_delivered").distinct()
     return lookup(tickers, delivered.join(read, "cik", "left").join(added, "cik", "left"), ["cik"]).selectExpr(
         "ticker",
         "n_mentions",

@@ -1,9 +1,9 @@
 """Build, publish and verify analyst packs.
 
 A pack's folder is named after its target and a digest of its content. A restart therefore completes
-the very folders that a stopped run began, and a rerun writes only the packs that have changed. Packs
-are published together, by one change to the warehouse's `packs` table, which names each target's
-current folder and so replaces its earlier pack.
+the very folders that a stopped run began, and a rerun writes only the packs that have changed or were
+damaged. Packs are published together, by one change to the warehouse's `packs` table, which names each
+target's current folder and so replaces its earlier pack.
 """
 
 import logging
@@ -19,14 +19,13 @@ from filinglens.jobs.ingest import ingest_documents
 from filinglens.jobs.sync import sync_tickers
 from filinglens.operators import lbo
 from filinglens.operators import packs as render
-from filinglens.operators.companies import resolve_tickers
-from filinglens.operators.comps import comps_table, incomplete_comps, ticker_figures
-from filinglens.operators.keyed import only_companies, prune_to_companies
-from filinglens.operators.kpis import company_kpis
-from filinglens.operators.requests import latest_requests, peer_sets, with_targets
-from filinglens.operators.statements import LINE_KEY, pivot_lines, statement_lines
+from filinglens.operators.comps import incomplete_comps, member_figures
+from filinglens.operators.keyed import Wanted, first_per_key, lookup
+from filinglens.operators.kpis import KPI_LINES, company_kpis
+from filinglens.operators.requests import latest_requests, resolved_members, with_targets
+from filinglens.operators.statements import BEST_CANDIDATE, LINE_KEY, line_candidates, pivot_lines
 from filinglens.scratch import materialize, new_folder, write_and_read
-from filinglens.sources.files import read_files, spread, write_files
+from filinglens.sources.files import read_files, spread, write_folders
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.warehouse import Warehouse
 
@@ -72,25 +71,14 @@ def build_packs(
     """Refresh each target's facts and publish the pack of its latest request. Peers keep their stored facts.
 
     Returns the targets' rows of the `packs` table. `status` is 'built', 'unknown_ticker', or 'failed'
-    if the target's files could not be written. One target's trouble never stops the others.
+    if the target's files could not be written, in which case `folder` stays its last good one. One
+    target's trouble never stops the others.
     """
-    companies = warehouse.companies.read()
-    latest = latest_requests(with_targets(pack_requests))
-    targets = materialize(resolve_tickers(latest.selectExpr("*", "target AS ticker"), companies))
-    requests = targets.filter("is_known").select(*latest.columns)
-
-    added = ingest_documents(warehouse, only_companies(documents, targets)).added
-    members = resolve_tickers(peer_sets(requests).select("ticker").distinct(), companies)
-    facts = prune_to_companies(warehouse.all_facts(), members)
-    staging = new_folder(warehouse.spark, "pack_contents")
-    contents = write_and_read(_pack_contents(requests, companies, facts, quotes, settings), staging)
-
-    written = write_files(_pack_files(spread(contents), settings), warehouse.root, keep_going=True)
-    outcomes = materialize(_outcomes(targets, _headlines(contents, added), written).select(*warehouse.packs.columns))
-    warehouse.packs.upsert(outcomes)
-    for status, n_targets in outcomes.groupBy("status").count().collect():
-        log.log(logging.INFO if status == "built" else logging.WARNING, "%s: %d targets", status, n_targets)
-    return outcomes
+    members, targets = _members_and_targets(pack_requests, warehouse.companies.read())
+    added = ingest_documents(warehouse, documents, targets).added.groupBy("cik").count()
+    outcomes = _write_packs(warehouse, members, targets, warehouse.all_facts(), quotes, settings)
+    n_added = F.when(F.col("cik").isNotNull(), F.zeroifnull("count"))
+    return _reported(warehouse.packs.upsert(lookup(outcomes, added, ["cik"]).withColumn("n_added", n_added)))
 
 
 def batch_packs(
@@ -106,24 +94,75 @@ def batch_packs(
     return build_packs(warehouse, pack_requests, documents, quotes, settings)
 
 
+def republish_packs(
+    destination: Warehouse,
+    pack_requests: DataFrame,
+    companies: DataFrame,
+    facts: DataFrame,
+    quotes: DataFrame,
+    settings: PackSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The scheduled refresh: make the destination's packs those of exactly these requests and figures.
+
+    Nothing is ingested. Returns `render.pack_changes` between the documents read back before and after.
+    """
+    before = read_documents(published_documents(destination), destination.root) if destination.packs.exists() else None
+    outcomes = _write_packs(destination, *_members_and_targets(pack_requests, companies), facts, quotes, settings)
+    _reported(destination.packs.replace(outcomes.withColumn("n_added", F.lit(None).cast("bigint"))))
+    after = read_documents(published_documents(destination), destination.root)
+    return render.pack_changes(after.limit(0) if before is None else before, after)
+
+
+def _members_and_targets(pack_requests: DataFrame, companies: DataFrame) -> tuple[DataFrame, Wanted]:
+    members = resolved_members(latest_requests(with_targets(pack_requests)), companies)
+    return members, Wanted(members.filter("peer_pos = 0"))
+
+
+def _write_packs(
+    warehouse: Warehouse,
+    members: DataFrame,
+    targets: Wanted,
+    facts: DataFrame,
+    quotes: DataFrame,
+    settings: PackSettings,
+) -> DataFrame:
+    """The rows for the `packs` table, but for `n_added`. The files are written as these rows are."""
+    staging = new_folder(warehouse.spark, "pack_contents")
+    contents = write_and_read(_pack_contents(members, targets, facts, quotes, settings), staging)
+    written = write_folders(_bundles(spread(contents), settings), warehouse.root)
+    last_good = warehouse.packs.read().selectExpr("target", "folder AS last_good")
+    known = written.join(last_good, "target", "left").selectExpr(
+        "* EXCEPT (folder, last_good)",
+        "coalesce(folder, last_good) AS folder",
+        "IF(error IS NULL, 'built', 'failed') AS status",
+    )
+    unknown = members.filter("peer_pos = 0 AND cik IS NULL").select("target", "request_id")
+    return known.unionByName(unknown.withColumn("status", F.lit("unknown_ticker")), allowMissingColumns=True)
+
+
 def _pack_contents(
-    requests: DataFrame, companies: DataFrame, facts: DataFrame, quotes: DataFrame, settings: PackSettings
+    members: DataFrame, targets: Wanted, facts: DataFrame, quotes: DataFrame, settings: PackSettings
 ) -> DataFrame:
-    """One row per target with its KPIs, comps, buyout and histories."""
-    lines = materialize(statement_lines(facts, settings.mapping).select(*LINE_KEY, "val"))
-    figures = ticker_figures(companies, company_kpis(lines), quotes, settings.vendor_fallback)
-    packs = render.assemble_packs(comps_table(requests, figures))
+    """One row per known target with its KPIs, comps, buyout and histories. Mere peers get only their KPI lines."""
+    candidates = line_candidates(Wanted(members.select("cik").distinct()).prune(facts), settings.mapping)
+    feeds_kpis = (F.col("period_type") == "Q") & F.col("line_name").isin(*KPI_LINES)
+    winners = first_per_key(targets.prune(candidates, keep=feeds_kpis), LINE_KEY, BEST_CANDIDATE)
+    lines = materialize(winners.select(*LINE_KEY, "val"))
+
+    comps = member_figures(members, company_kpis(lines.filter(feeds_kpis)), quotes, settings.vendor_fallback)
+    packs = render.assemble_packs(comps).filter("cik IS NOT NULL")
     deals = lbo.lbo_inputs(packs.selectExpr("*", "comps[0].ttm_ebitda AS ebitda"), settings.buyout)
     line_names = settings.mapping.line_names
     histories = (
-        render.history_rows(pivot_lines(lines, line_names), line_names)
+        render.history_rows(pivot_lines(targets.prune(lines), line_names), line_names)
         .groupBy("cik")
         .agg(F.expr("map_from_entries(collect_list(struct(period_type, periods))) AS history"))
     )
     return lbo.lbo_model(deals).join(histories, "cik", "left")
 
 
-def _pack_files(contents: DataFrame, settings: PackSettings) -> DataFrame:
+def _bundles(contents: DataFrame, settings: PackSettings) -> DataFrame:
+    """Each pack's headline figures, its `files`, and the `folder` named after their content."""
     texts = {
         f"{name}.csv": render.history_sheet(F.col("history")[period_type], settings.mapping.line_names)
         for period_type, name in SHEET_NAMES.items()
@@ -134,38 +173,25 @@ def _pack_files(contents: DataFrame, settings: PackSettings) -> DataFrame:
         "report.txt": text_file(render.report_lines()),
         DOCUMENT_FILE: render.pack_document(),
     }
-    version = F.substring(F.sha2(F.to_json("texts"), 256), 1, 16)
-    return (
-        contents.select("target", F.array(*texts.values()).alias("texts"))
-        .withColumn("folder", F.concat_ws("/", F.lit("pack_files"), pack_name(), version))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(texts)), "texts")).alias("name", "text"))
-        .selectExpr("target", "folder", "folder || '/' || name AS file_name", "text")
-    )
-
-
-def _headlines(contents: DataFrame, added: DataFrame) -> DataFrame:
-    return contents.join(added.groupBy("cik").count(), "cik", "left").selectExpr(
-        "target",
-        "coalesce(count, 0) AS n_added",
+    headlines = [
         "bigint(coalesce(array_size(history['FY']), 0)) AS n_annual",
         "bigint(coalesce(array_size(history['Q']), 0)) AS n_quarterly",
-        "kpis.*",
         "bigint(size(comps)) AS n_comps",
         "bigint(size(filter(comps, row -> row.ttm_revenue IS NULL OR row.ttm_ebitda IS NULL))) AS n_incomplete",
         *(f"comps[0].`{render.FIGURE_LABELS[name]}` AS {name}" for name in ("ev", "ev_revenue", "ev_ebitda")),
-        "exit_equity",
-        "irr",
+    ]
+    files = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values())).alias("files")
+    version = F.substring(F.sha2(F.to_json("files"), 256), 1, 16)
+    described = contents.select(
+        "target", "request_id", "cik", "kpis.*", "exit_equity", "irr", *map(F.expr, headlines), files
     )
+    return described.withColumn("folder", F.concat_ws("/", F.lit("pack_files"), pack_name(), version))
 
 
-def _outcomes(targets: DataFrame, headlines: DataFrame, written: DataFrame) -> DataFrame:
-    folders = written.groupBy("target").agg(F.min("folder").alias("folder"), F.min("error").alias("error"))
-    status = "CASE WHEN NOT is_known THEN 'unknown_ticker' WHEN error IS NULL THEN 'built' ELSE 'failed' END"
-    return (
-        targets.join(headlines, "target", "left")
-        .join(folders, "target", "left")
-        .withColumns({"status": F.expr(status), "folder": F.expr("IF(error IS NULL, folder, NULL)")})
-    )
+def _reported(outcomes: DataFrame) -> DataFrame:
+    for status, n_targets in outcomes.groupBy("status").count().collect():
+        log.log(logging.INFO if status == "built" else logging.WARNING, "%s: %d targets", status, n_targets)
+    return outcomes
 
 
 def published_documents(warehouse: Warehouse) -> DataFrame:
@@ -174,12 +200,16 @@ def published_documents(warehouse: Warehouse) -> DataFrame:
     return known.selectExpr("target", f"folder || '/{DOCUMENT_FILE}' AS file_name")
 
 
+def read_documents(expected: DataFrame, folder: str) -> DataFrame:
+    """The `comps` in the document at each `target`'s `file_name`; null if it is missing, damaged or another's."""
+    document = render.parse_pack_document(F.col("text")).alias("document")
+    parsed = materialize(read_files(expected, folder).select("target", document))
+    return parsed.selectExpr("target", "IF(document.ticker = target, document.comps, NULL) AS comps")
+
+
 def verify_packs(expected: DataFrame, folder: str) -> Verification:
     """Read back the document that each `target` should have at its `file_name`, and check it."""
-    document = render.parse_pack_document(F.col("text")).alias("document")
-    checked = materialize(read_files(expected, folder).select("target", document)).selectExpr(
-        "target", "IF(document.ticker = target, document.comps, NULL) AS comps"
-    )
+    checked = read_documents(expected, folder)
     missing = checked.filter("comps IS NULL").select("target")
     members = checked.selectExpr("target", "posexplode(comps) AS (peer_pos, member)").select("*", "member.*")
     incomplete = incomplete_comps(members).select("target", "peer_pos", "ticker", "missing_revenue", "missing_ebitda")

@@ -8,6 +8,13 @@ from filinglens.storage.warehouse import Warehouse
 
 
 def sync_tickers(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Apply the pages' valid entries to the companies, and return every company with its `outcome`."""
+    """Apply the pages' valid entries to the companies, and return every company with its `outcome`.
+
+    The entries, and the claims that lose to them, replace those in `ticker_claims`, so that a stream
+    that runs later carries on from this sync.
+    """
     synced = upsert_companies(warehouse.companies.read(), directory_entries(pages))
-    return warehouse.companies.replace(synced, "outcome")
+    written = warehouse.companies.replace(synced, "outcome", "claim")
+    contested = written.filter("claim.entry_pos IS NOT NULL OR NOT claim.ticker <=> ticker")
+    warehouse.ticker_claims.upsert(contested.select("claim.*"))
+    return written.drop("claim")

@@ -22,9 +22,10 @@ def ticker_claims(companies: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def settle_tickers(last_claims: DataFrame) -> DataFrame:
-    """Companies from each filer's last claim. The latest claimant gets a ticker; the others get null."""
+    """Companies from each filer's last `claim`. The latest claimant gets a ticker; the others get null."""
     holders = first_per_key(last_claims, ["ticker"], [*LATEST_CLAIM, "cik"]).select("cik", "ticker")
-    return last_claims.drop("ticker").join(holders, "cik", "left").select("cik", "ticker", "company_name")
+    claims = last_claims.selectExpr("cik", "company_name", "struct(*) AS claim")
+    return claims.join(holders, "cik", "left").select("cik", "ticker", "company_name", "claim")
 
 
 def with_outcome(synced: DataFrame, stored: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def with_outcome(synced: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_companies(companies: DataFrame, entries: DataFrame) -> DataFrame:
-    """The company table after applying directory entries, with each row's `outcome`. No one is deleted."""
+    """The company table after applying directory entries, with each `claim` and `outcome`. No one is deleted."""
     last_claims = first_per_key(ticker_claims(companies, entries), ["cik"], LATEST_CLAIM)
     return with_outcome(settle_tickers(last_claims), companies)
 

@@ -1,9 +1,11 @@
 """Trading comparables: market values against trailing figures.
 
-Figures are worked out once per ticker and then looked up by the members of all requests, so a
-ticker that everyone names costs no more than any other.
+KPIs and quotes are worked out once per ticker and then looked up by the members of all requests, so
+a ticker that everyone names costs no more than any other.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,10 +82,22 @@ def company_figures(
     return with_multiples(_with_inputs(companies, kpis, quotes, "left"), vendor_fallback)
 
 
+def member_figures(members: DataFrame, kpis: DataFrame, quotes: DataFrame, vendor_fallback: bool = True) -> DataFrame:
+    """Add the current figures to rows that already have a `ticker` and its `cik`, however often they repeat one."""
+    with_kpis = lookup(members, _as_kpis(kpis), ["cik"])
+    return with_multiples(lookup(with_kpis, _as_quote(quotes), ["ticker"]), vendor_fallback)
+
+
 def _with_inputs(companies: DataFrame, kpis: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
-    own = kpis.selectExpr("cik", "struct(* EXCEPT (cik)) AS kpis")
-    vendor = latest_quotes(quotes).selectExpr("ticker", "struct(* EXCEPT (ticker)) AS quote")
-    return companies.select("cik", "ticker").join(own, "cik", "left").join(vendor, "ticker", how)
+    return companies.select("cik", "ticker").join(_as_kpis(kpis), "cik", "left").join(_as_quote(quotes), "ticker", how)
+
+
+def _as_kpis(kpis: DataFrame) -> DataFrame:
+    return kpis.selectExpr("cik", "struct(* EXCEPT (cik)) AS kpis")
+
+
+def _as_quote(quotes: DataFrame) -> DataFrame:
+    return latest_quotes(quotes).selectExpr("ticker", "struct(* EXCEPT (ticker)) AS quote")
 
 
 def comps_table(requests: DataFrame, figures: DataFrame) -> DataFrame:
@@ -91,6 +105,24 @@ def comps_table(requests: DataFrame, figures: DataFrame) -> DataFrame:
     return lookup(peer_sets(requests), figures, ["ticker"])
 
 
+def figures_by_source(members: DataFrame, kpis: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """`member_figures` under every pair of a `quote_source` and a `fallback_source` among the named quotes.
+
+    `revenue_origin` and `ebitda_origin` say whether the 'filings' or the 'vendor' gave a figure, or it is 'missing'.
+    """
+    rows, options = lookup(members, _as_kpis(kpis), ["cik"]), []
+    for number, (name, quotes) in enumerate(sources.items()):
+        rows = lookup(rows, _as_quote(quotes).withColumnRenamed("quote", f"quote_{number}"), ["ticker"])
+        options.append(F.struct(F.lit(name).alias("name"), F.col(f"quote_{number}").alias("quote")))
+    paired = (
+        rows.select("*", F.inline(F.array(*options)).alias("quote_source", "market"))
+        .select("*", F.inline(F.array(*options)).alias("fallback_source", "fallback"))
+        .selectExpr("*", "struct(market.price, market.market_cap, fallback.ttm_revenue, fallback.ttm_ebitda) AS quote")
+    )
+    origin = "nvl2(kpis.ttm_{0}, 'filings', nvl2(ttm_{0}, 'vendor', 'missing')) AS {0}_origin"
+    return with_multiples(paired).selectExpr("*", origin.format("revenue"), origin.format("ebitda"))
+
+
 def incomplete_comps(comps: DataFrame) -> DataFrame:
     """The rows for which neither the filings nor the vendor gave a revenue or an EBITDA."""
     flagged = comps.selectExpr("*", "ttm_revenue IS NULL AS missing_revenue", "ttm_ebitda IS NULL AS missing_ebitda")

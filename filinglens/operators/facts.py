@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglens.operators.keyed import first_per_key, lookup
+from filinglens.operators.keyed import Wanted, first_per_key
 from filinglens.operators.statements import PERIOD_FORMS, Forms, periodic_facts
+from filinglens.scratch import materialize
 from filinglens.sources.mappings import STANDARD_UNITS
 
 # The period start is part of the key, or a filing's three-month and year-to-date figures would collide.
@@ -26,14 +27,11 @@ def unseen_facts(observations: DataFrame, stored: DataFrame, key: Sequence[str]
     return first_per_key(contest, key, ["_is_new", *FIRST_DELIVERED]).filter("_is_new").drop("_is_new")
 
 
-def with_fact_ids(new_facts: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Give new facts unique ids above those of `numbered`. The ids have gaps, so tasks need not coordinate.
-
-    A store whose ids leave no room above them, as hashed ones do, gets hashed ids for its new facts too.
-    """
-    highest = numbered.agg(F.coalesce(F.max("fact_id"), F.lit(0))).scalar()
-    next_id = F.try_add(highest, F.monotonically_increasing_id() + 1)
-    return new_facts.withColumn("fact_id", F.coalesce(next_id, F.xxhash64(*NATURAL_KEY)))
+def with_fact_ids(new_facts: DataFrame, highest: int) -> DataFrame:
+    """Give new facts unique ids above `highest`. The ids have gaps, so tasks need not coordinate."""
+    next_id = F.try_add(F.lit(highest), F.monotonically_increasing_id() + 1)
+    exhausted = F.raise_error(f"no fact ids are left above {highest}; renumber the store")
+    return new_facts.withColumn("fact_id", F.coalesce(next_id, exhausted))
 
 
 def dedup_facts(facts: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:
@@ -49,7 +47,8 @@ def dedup_facts(facts: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame
 def facts_for_tag(facts: DataFrame, companies: DataFrame, taxonomy: str, tag: str) -> DataFrame:
     """Every stored version of one tag for the given companies, with those companies' columns."""
     tagged = facts.filter((F.col("taxonomy") == taxonomy) & (F.col("tag") == tag))
-    return lookup(tagged, companies, ["cik"], "inner")
+    companies = materialize(companies)
+    return Wanted(companies).attach(tagged, companies)
 
 
 def latest_fact_for_period(facts: DataFrame, forms: Forms = PERIOD_FORMS) -> DataFrame:
@@ -102,24 +101,28 @@ def fact_key_collisions(facts: DataFrame) -> DataFrame:
 
 def filing_summary(facts: DataFrame) -> DataFrame:
     """One row per filing: its form, dates and delay, and how many facts, tags and comparatives it holds."""
-    numbered = facts.filter("accn IS NOT NULL")
-    # The form is first a key, not an aggregate, which keeps the pass over all facts a hash aggregation.
-    contents = (
-        numbered.groupBy("cik", "accn", "period_end", "form")
-        .agg(F.expr("min(filed) AS filed"), F.expr("count(*) AS n"))
-        .repartition("cik", "accn")
-        .groupBy("cik", "accn", "period_end")
-        .agg(F.expr("min(form) AS form"), F.expr("min(filed) AS filed"), F.expr("sum(n) AS n"))
-        .groupBy("cik", "accn")
+    filing, by_period, by_tag = ["cik", "accn"], ["period_end", "form"], ["taxonomy", "tag"]
+    # The form is first a key, not an aggregate, which keeps the one pass over all facts a hash aggregation.
+    return (
+        facts.filter("accn IS NOT NULL")
+        .groupingSets([filing + by_period, filing + by_tag], *filing, *by_period, *by_tag)
+        .agg(F.expr("min(filed) AS filed"), F.expr("count(*) AS n"), F.expr("grouping(tag) = 0 AS is_tag"))
+        .repartition(*filing)
+        .groupBy(*filing, "period_end")
+        .agg(
+            F.expr("min(form) AS form"),
+            F.expr("min(filed) AS filed"),
+            F.expr("sum(IF(is_tag, 0, n)) AS n"),
+            F.expr("count_if(is_tag) AS n_tags"),
+        )
+        .groupBy(*filing)
         .agg(
             F.expr("min(form) AS form"),
             F.expr("min(filed) AS filed"),
             F.expr("max(period_end) AS period_end"),
             F.expr("datediff(min(filed), max(period_end)) AS lag_days"),
             F.expr("sum(n) AS n_facts"),
-            F.expr("max_by(n, period_end) AS n_current"),
+            F.expr("sum(n_tags) AS n_tags"),
+            F.expr("sum(n) - max_by(n, period_end) AS n_comparatives"),
         )
     )
-    tags = numbered.groupBy("cik", "accn").agg(F.expr("count(DISTINCT taxonomy, tag) AS n_tags"))
-    joined = contents.join(tags, ["cik", "accn"], "left")
-    return joined.selectExpr("* EXCEPT (n_current)", "n_facts - n_current AS n_comparatives")

@@ -3,14 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.functions.text import quoted
 from filinglens.scratch import materialize
 
 # Up to so many wanted companies become a filter of the scan itself, or else are broadcast as bare numbers.
 MAX_LISTED_COMPANIES = 1_000
 MAX_BROADCAST_COMPANIES = 4_000_000
+# The same holds for wanted tickers, as long as none is longer than this.
+MAX_WANTED_LENGTH = 32
 # Up to this many rows of a settings table, such as mapping rules or scenarios, are broadcast.
 MAX_BROADCAST_SETTINGS = 10_000
 
@@ -42,33 +45,58 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def only_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows whose `cik` occurs in `wanted`."""
-    ciks = _distinct_ciks(wanted)
-    narrowed = _narrow_in_place(rows, ciks)
-    return lookup(rows, ciks, ["cik"], "left_semi") if narrowed is None else narrowed
+class Wanted:
+    """The values of one column, sized up once, to which any number of tables can then be narrowed.
 
+    `rows` is read again by every join, so it should be cheap to compute, and hold each value once.
+    """
 
-def prune_to_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the rows whose `cik` occurs in `wanted`: others are skipped if that needs no shuffle."""
-    narrowed = _narrow_in_place(rows, _distinct_ciks(wanted))
-    return rows if narrowed is None else narrowed
+    def __init__(self, rows: DataFrame, column: str = "cik"):
+        self.column, self.values = column, rows.select(column).dropna()
+        bounded = self.values.selectExpr(f"IF(length({column}) <= {MAX_WANTED_LENGTH}, {column}, NULL)")
+        fetched = bounded.limit(MAX_BROADCAST_COMPANIES + 1).toArrow()[0]
+        self.is_empty = len(fetched) == 0
+        self._fits = len(fetched) <= MAX_BROADCAST_COMPANIES and not fetched.null_count
+        self._listed = fetched.to_pylist() if self._fits and len(fetched) <= MAX_LISTED_COMPANIES else None
+
+    @classmethod
+    def among(cls, rows: DataFrame, column: str = "cik") -> "Wanted":
+        """The values of rows that may repeat them or be costly to compute."""
+        return cls(materialize(rows.select(column).distinct()), column)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a wanted value."""
+        return self.prune(rows) if self._fits else lookup(rows, self.values, [self.column], "left_semi")
+
+    def prune(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+        """At least the rows with a wanted value, or that meet `keep`: others go if that needs no shuffle."""
+        keep = F.lit(False) if keep is None else keep
+        if self._listed is not None:
+            return rows.filter(self._is_listed() | keep)
+        if not self._fits:
+            return rows
+        marked = rows.join(F.broadcast(self.values.withColumn("_is_wanted", F.lit(True))), self.column, "left")
+        return marked.filter(F.col("_is_wanted") | keep).select(*map(quoted, rows.columns))
+
+    def attach(self, rows: DataFrame, details: DataFrame) -> DataFrame:
+        """The rows with a wanted value, joined to `details`, which has one narrow row for each such value."""
+        return lookup(self.prune(rows), F.broadcast(details) if self._fits else details, [self.column], "inner")
+
+    def _is_listed(self) -> Column:
+        # Numbers go to Spark as one string, which is much quicker than one call for each.
+        if self._listed and isinstance(self._listed[0], int):
+            return F.expr(f"{self.column} IN ({', '.join(f'{number}L' for number in self._listed)})")
+        return F.col(self.column).isin(self._listed)
 
 
-def _distinct_ciks(wanted: DataFrame) -> DataFrame:
-    return materialize(wanted.select("cik").dropna().distinct())
+def only_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose `cik` occurs in `wanted`."""
+    return Wanted.among(wanted).only(rows)
 
 
-def _narrow_in_place(rows: DataFrame, ciks: DataFrame) -> DataFrame | None:
-    """The rows of the companies, found without shuffling the rows; None if there are too many for that."""
-    listed = [f"{row.cik}L" for row in ciks.take(MAX_LISTED_COMPANIES + 1)]
-    if not listed:
-        return rows.limit(0)
-    if len(listed) <= MAX_LISTED_COMPANIES:
-        return rows.filter(f"cik IN ({', '.join(listed)})")
-    if ciks.count() <= MAX_BROADCAST_COMPANIES:
-        return rows.join(F.broadcast(ciks), "cik", "left_semi").select(*rows.columns)
-    return None
+def prune_to_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose `cik` occurs in `wanted`: others are skipped if that needs no shuffle."""
+    return Wanted.among(wanted).prune(rows)
 
 
 def under_each(rows: DataFrame, settings: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 TRAILING_QUARTERS = 4
 
 KPI_COLUMNS = ("ttm_revenue", "ttm_ebitda", "cash", "total_debt")
-SUMMED_LINES = ("revenue", "operating_income", "da")
+EBITDA_LINES = ("operating_income", "da")
+SUMMED_LINES = ("revenue", *EBITDA_LINES)
 KPI_LINES = (*SUMMED_LINES, *BALANCE_LINES)
 
 

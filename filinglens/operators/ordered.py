@@ -76,6 +76,15 @@ def with_count_above(rows: DataFrame, key: Sequence[str], value: str) -> DataFra
     return lookup(rows, counted.selectExpr(*key, value, "coalesce(previous_count, 0) AS n_above"), [*key, value])
 
 
+def with_position(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `position`: the row's place in its group from 0, by an ascending `order` that has no ties.
+
+    The rows are read more than once, so materialize them first if they are costly to compute.
+    """
+    counted = _fold_earlier_rows(rows.selectExpr("*", "1L AS _one"), key, order, ["_one"], _SUM)
+    return counted.selectExpr(*rows.columns, "coalesce(previous__one, 0) AS position")
+
+
 def _fold_earlier_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], fold: _Fold
 ) -> DataFrame:

@@ -56,6 +56,23 @@ def parse_pack_document(text: Column) -> Column:
     return parse_json_object(text, PACK_JSON)
 
 
+def pack_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per `target` and ticker in either side's `comps`: whether it was added, dropped or kept, and what moved."""
+
+    def members(documents: DataFrame, side: str) -> DataFrame:
+        # Repeats of a ticker within a document have equal figures.
+        return documents.selectExpr("target", f"explode(array_distinct(comps)) AS {side}").select("*", f"{side}.ticker")
+
+    moved = [
+        f"{side}.`{FIGURE_LABELS[figure]}` AS {side}_{figure}"
+        for figure in ("price", "ttm_ebitda", "ev_ebitda")
+        for side in ("old", "new")
+    ]
+    membership = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' ELSE 'kept' END AS membership"
+    both = members(before, "old").join(members(after, "new"), ["target", "ticker"], "full")
+    return both.selectExpr("target", "ticker", membership, *moved)
+
+
 def report_lines() -> Column:
     """A pack's report as an array of lines: title, known KPIs and the comps table."""
     kpis = F.expr(f"map_entries(map({', '.join(f'{kpi!r}, kpis.{kpi}' for kpi in KPI_COLUMNS)}))")

@@ -1,17 +1,20 @@
-"""True three-month figures, and trailing years that follow the calendar."""
+"""True three-month figures, and years that follow the calendar."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import first_per_key
 from filinglens.operators.kpis import SUMMED_LINES, TRAILING_QUARTERS, kpi_totals
-from filinglens.operators.statements import BALANCE_LINES, BEST_CANDIDATE, line_candidates
+from filinglens.operators.statements import BALANCE_LINES, BEST_CANDIDATE, forms_of, line_candidates, statement_lines
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
 # How many days pass for a quarter; wide enough for fiscal quarters of twelve to fourteen weeks.
 SHORTEST_QUARTER = 80
 LONGEST_QUARTER = 100
 DAYS_PER_QUARTER = 365.25 / 4
+# Likewise for a year, which may have 52 or 53 weeks.
+SHORTEST_YEAR = 350
+LONGEST_YEAR = 380
 
 # Figures are filed in thousands or millions, so two ways to one quarter may differ by this share.
 ROUNDING_TOLERANCE = 0.01
@@ -43,8 +46,8 @@ def quarter_mismatches(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING,
 
 def _quarters_both_ways(facts: DataFrame, mapping: LineMapping, unit: str) -> DataFrame:
     """Per line and period end, the quarter's `reported` and `derived` values, of which one may be null."""
-    flows = mapping.only(line for line in mapping.line_names if line not in BALANCE_LINES)
-    candidates = line_candidates(facts.filter((F.col("unit") == unit) & F.col("period_start").isNotNull()), flows)
+    spans = facts.filter((F.col("unit") == unit) & F.col("period_start").isNotNull())
+    candidates = line_candidates(spans, _flows(mapping))
     a_quarter_earlier = (
         "OVER (PARTITION BY cik, line_name, period_start ORDER BY period_end "
         f"RANGE BETWEEN {LONGEST_QUARTER} PRECEDING AND {SHORTEST_QUARTER} PRECEDING)"
@@ -85,3 +88,32 @@ def calendar_ttm(quarters: DataFrame) -> DataFrame:
         .agg(*kpi_totals())
         .drop(*BALANCE_LINES)
     )
+
+
+def calendarized_statements(facts: DataFrame, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Each annual flow spread evenly over its days and summed by calendar year, in its own unit.
+
+    A day that several fiscal years cover counts for the one that ends last, so each is cut short
+    where a later one begins. Gaps stay: `n_days` and `is_complete` say how much of a year is covered.
+    """
+    later_years = (
+        "OVER (PARTITION BY cik, line_name, unit ORDER BY period_end DESC "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    first_day, last_day = "make_date(calendar_year, 1, 1)", "make_date(calendar_year, 12, 31)"
+    return (
+        statement_lines(facts, _flows(mapping), forms_of("FY"))
+        .selectExpr("*", "datediff(period_end, period_start) AS span")
+        .filter(f"span BETWEEN {SHORTEST_YEAR} AND {LONGEST_YEAR}")
+        .selectExpr("*", f"least(period_end, min(period_start) {later_years} - 1) AS counts_until")
+        .filter("counts_until >= period_start")
+        .selectExpr("*", "explode(sequence(year(period_start), year(counts_until))) AS calendar_year")
+        .selectExpr("*", f"datediff(least(counts_until, {last_day}), greatest(period_start, {first_day})) + 1 AS days")
+        .groupBy("cik", "line_name", "unit", "calendar_year")
+        .agg(F.expr("sum(val * (days / (span + 1))) AS val"), F.expr("int(sum(days)) AS n_days"))
+        .selectExpr("*", f"n_days = dayofyear({last_day}) AS is_complete")
+    )
+
+
+def _flows(mapping: LineMapping) -> LineMapping:
+    return mapping.only(line for line in mapping.line_names if line not in BALANCE_LINES)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.functions.text import parse_ticker_list
-from filinglens.operators.companies import ticker_owners
+from filinglens.operators.companies import resolve_tickers, ticker_owners
 from filinglens.operators.keyed import first_per_key, lookup
+from filinglens.scratch import materialize
 
 LATEST_REQUEST = ("requested_at DESC", "request_id DESC")
 
@@ -42,6 +43,12 @@ def peer_sets(requests: DataFrame) -> DataFrame:
     return requests.select("*", F.posexplode(members).alias("peer_pos", "ticker")).drop("peers")
 
 
+def resolved_members(requests: DataFrame, companies: DataFrame) -> DataFrame:
+    """The `peer_sets` with each member's `cik`, computed once, since both facts and comps are looked up by them."""
+    members = resolve_tickers(peer_sets(requests), companies.select("cik", "ticker"))
+    return materialize(members.drop("is_known"))
+
+
 def ticker_mentions(ingest_requests: DataFrame) -> DataFrame:
     """Every ticker in the `tickers` lists, with how often it is named."""
     tickers = ingest_requests.select(F.explode(parse_ticker_list(F.col("tickers"))).alias("ticker"))

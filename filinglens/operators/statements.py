@@ -40,6 +40,7 @@ LATEST_VERSION = (
 # Among candidates for a line the better tag wins, even over a newer filing.
 BEST_CANDIDATE = ("tag_rank", *LATEST_VERSION)
 
+_TAG_KEY = ("cik", "period_end", "period_type", "taxonomy", "tag")
 _FED_LINES = "array<struct<line_name: string, tag_rank: int>>"
 
 
@@ -135,14 +136,40 @@ def sort_history(history: DataFrame) -> DataFrame:
 def latest_per_end(
     facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS, forms: Forms = PERIOD_FORMS
 ) -> DataFrame:
-    """The latest version of every tag and period end, mapped or not, and its `n_versions`.
+    """The latest version of every tag and period end, mapped or not."""
+    return first_per_key(_ranked_versions(facts, unit_priority, forms), _TAG_KEY, LATEST_VERSION)
 
-    The count is a join that Spark leaves out unless `n_versions` is used.
+
+def counted_latest_per_end(
+    facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS, forms: Forms = PERIOD_FORMS
+) -> DataFrame:
+    """`latest_per_end` with each winner's `n_versions`, from the same single scan.
+
+    An aggregate counts the versions in each unit and finds their latest, as the greatest of a struct
+    that sorts like `LATEST_VERSION` reversed. Only those, one per unit, go into the window.
     """
-    key = ["cik", "period_end", "period_type", "taxonomy", "tag"]
-    versions = periodic_facts(usable_facts(facts), forms)
-    latest = first_per_key(with_unit_rank(versions, _constant(unit_priority, "array<string>")), key, LATEST_VERSION)
-    return latest.join(versions.groupBy(*key).agg(F.count("*").alias("n_versions")), key, "left")
+    newest = """max(struct(
+        coalesce(filed, DATE '1900-01-01'), accn, period_start, -val, ~fact_id, val, fact_id, form, filed
+    )) AS newest"""
+    carried = ("accn", "period_start", "val", "fact_id", "form", "filed")
+    window = f"PARTITION BY {', '.join(_TAG_KEY)} ORDER BY {', '.join(LATEST_VERSION)}"
+    return (
+        _ranked_versions(facts, unit_priority, forms)
+        .groupBy(*_TAG_KEY, "unit", "unit_rank")
+        .agg(F.expr(newest), F.count("*").alias("n"))
+        .select(*_TAG_KEY, "unit", "unit_rank", "n", *(f"newest.{column}" for column in carried))
+        .selectExpr(
+            "* EXCEPT (n)",
+            f"sum(n) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_versions",
+            f"row_number() OVER ({window}) AS place",
+        )
+        .filter("place = 1")
+        .drop("place")
+    )
+
+
+def _ranked_versions(facts: DataFrame, unit_priority: Sequence[str], forms: Forms) -> DataFrame:
+    return with_unit_rank(periodic_facts(usable_facts(facts), forms), _constant(unit_priority, "array<string>"))
 
 
 def _constant(value: object, schema: str) -> Column:

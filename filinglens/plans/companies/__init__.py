@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import sync
 from filinglens.operators import companies, requests
-from filinglens.scratch import new_folder, write_and_read
+from filinglens.scratch import write_and_read
 from filinglens.sources.directories import directory_entries
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
 
 
 def read_ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def ticker_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the versioned table of each company's tickers and names, which a sync would overwrite."""
     history = companies.ticker_history(read_ticker_directory(spark, data_dir))
-    return write_and_read(history, out_dir or new_folder(spark, "ticker_history"))
+    with new_version(spark, out_dir, "ticker_history") as folder:
+        return write_and_read(history, folder)
 
 
 def resolve_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Quotes and trading comparables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import exports
 from filinglens.operators import comps
-from filinglens.plans.shared import comps_of, listed_figures, served_requests
-from filinglens.scratch import new_folder
+from filinglens.operators.requests import resolved_members
+from filinglens.plans.shared import comps_of, kpis_of, listed_figures, served_requests
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
 
 
-def normalize_quotes(spark: SparkSession, data_dir: str, *, quote_source: str = "parquet") -> DataFrame:
+def normalize_quotes(spark: SparkSession, data_dir: str, *, quote_source: str = "on") -> DataFrame:
     """One typed quote per fetch from the vendor's raw answers."""
     return comps.distinct_quotes(Inputs(spark, data_dir, quote_source).quotes)
 
@@ -21,12 +24,28 @@ def comps_table(
     out_dir: str | None = None,
     *,
     mapping: LineMapping = DEFAULT_MAPPING,
-    quote_source: str = "parquet",
+    quote_source: str = "on",
+    fallback_source: str | None = None,
 ) -> DataFrame:
     """Write the comps of every request: price, enterprise value and multiples of the target and its peers."""
-    inputs = Inputs(spark, data_dir, quote_source)
-    table = comps_of(served_requests(inputs), inputs, mapping)
-    return exports.export_comps(table, out_dir or new_folder(spark, "comps"))
+    inputs = Inputs(spark, data_dir, quote_source, fallback_source)
+    with new_version(spark, out_dir, "comps") as folder:
+        return exports.export_comps(comps_of(served_requests(inputs), inputs, mapping), folder)
+
+
+def comps_by_source(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mapping: LineMapping = DEFAULT_MAPPING,
+    sources: Sequence[str] = ("on", "off"),
+) -> DataFrame:
+    """The comps under every pair of a quote source and a fallback source, with where each figure came from."""
+    inputs = Inputs(spark, data_dir)
+    quotes = {name.strip().lower(): inputs.quotes_from(name, comps.latest_quotes) for name in sources}
+    members = resolved_members(served_requests(inputs), inputs.companies)
+    table = comps.figures_by_source(members, kpis_of(members, inputs, mapping), quotes)
+    return table.select("quote_source", "fallback_source", *comps.COMPS_COLUMNS, "revenue_origin", "ebitda_origin")
 
 
 def comps_display(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

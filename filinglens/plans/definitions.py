@@ -31,8 +31,11 @@ def _steps(name: str) -> dict[str, str]:
         steps |= _steps(used)
     if "with" not in headers:
         return steps | {name: text}
-    substitute, table = headers["with"].split(" as ")
-    return _steps(substitute) | {name: _statement({table: f"FROM {substitute}"} | steps, text)}
+    outer, replaced = {}, {}
+    for substitute, table in re.findall(r"(\w+) as (\w+)", headers["with"]):
+        outer |= _steps(substitute)
+        replaced[table] = f"FROM {substitute}"
+    return outer | {name: _statement(replaced | steps, text)}
 
 
 def _statement(steps: dict[str, str], result: str) -> str:

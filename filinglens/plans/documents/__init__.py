@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.jobs import exports, ingest
 from filinglens.operators import deliveries
-from filinglens.scratch import new_folder
-from filinglens.sources.documents import OBSERVATION_COLUMNS, flatten_documents, read_document_files, rejected
+from filinglens.sources.documents import OBSERVATION_COLUMNS, flatten_documents, read_listed_documents, rejected
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def ingest_universe(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def read_company_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each company's latest document as a file, then say what each file in the folder holds."""
-    folder = out_dir or new_folder(spark, "landing")
-    exports.land_documents(Inputs(spark, data_dir).documents, folder)
-    return deliveries.document_contents(read_document_files(spark, folder))
+    with new_version(spark, out_dir, "landing") as folder:
+        manifest = exports.land_documents(Inputs(spark, data_dir).documents, folder)
+    return deliveries.document_contents(read_listed_documents(manifest, folder))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

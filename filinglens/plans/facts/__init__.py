@@ -27,7 +27,7 @@ def facts_for_tag(
 def latest_per_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest filed value of every tag and period end, with the number of versions it beat or repeats."""
     key = ("cik", "period_type", "taxonomy", "tag", "period_end")
-    latest = statements.latest_per_end(Inputs(spark, data_dir).facts)
+    latest = statements.counted_latest_per_end(Inputs(spark, data_dir).facts)
     return latest.select(*key, "val", "unit", "form", "filed", "accn", "fact_id", "n_versions")
 
 

@@ -4,12 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglens.operators import point_in_time, restatements, statements
+from filinglens.operators import backtest, point_in_time, restatements, statements
 from filinglens.operators.comps import COMPS_COLUMNS, FIGURES
 from filinglens.plans.shared import current_requests, served_requests
-from filinglens.scratch import new_folder, write_and_read
+from filinglens.scratch import write_and_read
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
 
 
 def restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def line_validity_intervals(
 ) -> DataFrame:
     """Write every version of every statement value with the days on which it stood."""
     versions = point_in_time.line_versions(statements.line_candidates(Inputs(spark, data_dir).facts, mapping))
-    return write_and_read(versions, out_dir or new_folder(spark, "line_versions"))
+    with new_version(spark, out_dir, "line_versions") as folder:
+        return write_and_read(versions, folder)
 
 
 def kpi_history(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -57,6 +59,14 @@ def multiples_history(spark: SparkSession, data_dir: str, *, mapping: LineMappin
     return multiples.select("quote_id", "cik", "fetched_at", "known_on", *FIGURES).drop("price")
 
 
+def multiples_backtest(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Each month's companies in fifths by EV/EBITDA as then known, and what each fifth returned a month later."""
+    inputs = Inputs(spark, data_dir)
+    closes = backtest.monthly_closes(inputs.quotes)
+    history = point_in_time.kpi_history(inputs.facts, mapping)
+    return backtest.quintile_returns(point_in_time.multiples_history(closes, inputs.companies, history))
+
+
 def comps_as_requested(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """Each request's comps as they would have looked when it was made."""
     inputs = Inputs(spark, data_dir)

@@ -1,54 +1,100 @@
 """Analyst packs and their single files."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens.jobs import exports
 from filinglens.jobs import packs as jobs
 from filinglens.operators import packs, requests, statements
-from filinglens.operators.keyed import prune_to_companies
+from filinglens.operators.keyed import Wanted
 from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.plans.shared import comps_of, current_requests
 from filinglens.scratch import materialize, new_folder
 from filinglens.sources.files import read_files
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
+from filinglens.storage.warehouse import Warehouse
 
 
 def build_pack(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, mapping: LineMapping = DEFAULT_MAPPING
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    mapping: LineMapping = DEFAULT_MAPPING,
+    quote_source: str = "on",
+    fallback_source: str | None = None,
 ) -> DataFrame:
-    """Refresh every requested target's facts, publish its pack, and return the packs' headline figures."""
-    inputs = Inputs(spark, data_dir)
+    """Refresh every requested target's facts, publish its pack, and return each known target's headline figures."""
+    inputs = Inputs(spark, data_dir, quote_source, fallback_source)
     warehouse, settings = inputs.warehouse(warehouse_dir), jobs.PackSettings(mapping)
-    outcomes = jobs.build_packs(warehouse, inputs.pack_requests, inputs.documents, inputs.quotes, settings)
+    outcomes = jobs.build_packs(warehouse, inputs.pack_requests, inputs.documents, inputs.current_quotes(), settings)
     counts = ("n_added", "n_annual", "n_quarterly")
     valuation = ("n_comps", "ev", "ev_revenue", "ev_ebitda", "exit_equity", "irr")
-    return outcomes.filter("status = 'built'").select("target", "cik", "request_id", *counts, *KPI_COLUMNS, *valuation)
+    return outcomes.filter("cik IS NOT NULL").select("target", "cik", "request_id", *counts, *KPI_COLUMNS, *valuation)
 
 
 def batch_packs(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, mapping: LineMapping = DEFAULT_MAPPING
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    mapping: LineMapping = DEFAULT_MAPPING,
+    quote_source: str = "on",
+    fallback_source: str | None = None,
 ) -> DataFrame:
     """Sync the tickers, publish all packs, and say how each target fared."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, quote_source, fallback_source)
     outcomes = jobs.batch_packs(
         inputs.warehouse(warehouse_dir),
         inputs.directories,
         inputs.pack_requests,
         inputs.documents,
-        inputs.quotes,
+        inputs.current_quotes(),
         jobs.PackSettings(mapping),
     )
     return outcomes.select("target", "request_id", "status", "cik", "n_comps", "n_incomplete", "ev_ebitda")
 
 
+def refresh_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_run_before: datetime.date | None = datetime.date(2025, 1, 1),
+    mapping: LineMapping = DEFAULT_MAPPING,
+    quote_source: str = "on",
+    fallback_source: str | None = None,
+) -> DataFrame:
+    """Publish all packs as they stood before a day, publish today's in the same place, and report what moved.
+
+    Without `first_run_before`, today's packs are compared with whatever the destination holds.
+    """
+    inputs = Inputs(spark, data_dir, quote_source, fallback_source)
+    destination, settings = Warehouse(spark, out_dir or new_folder(spark, "exports")), jobs.PackSettings(mapping)
+
+    def publish(before: datetime.date | None) -> DataFrame:
+        asked, facts = inputs.pack_requests, inputs.facts
+        if before:
+            asked, facts = asked.filter(F.to_date("requested_at") < before), facts.filter(F.col("filed") < before)
+        quotes = inputs.current_quotes(before)
+        return jobs.republish_packs(destination, asked, inputs.companies, facts, quotes, settings)
+
+    if first_run_before:
+        publish(first_run_before)
+    return publish(None)
+
+
 def verify_packs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mapping: LineMapping = DEFAULT_MAPPING
 ) -> DataFrame:
     """Write the pack documents, check one is there for every known target, and list their incomplete comps."""
-    inputs, folder = Inputs(spark, data_dir), out_dir or new_folder(spark, "documents")
-    exports.export_pack_documents(_current_packs(inputs, mapping), folder)
+    inputs = Inputs(spark, data_dir)
+    with new_version(spark, out_dir, "documents") as folder:
+        exports.export_pack_documents(_current_packs(inputs, mapping), folder)
     expected = _targets(inputs).select("target", exports.pack_name(".json").alias("file_name"))
     return jobs.verify_packs(expected, folder).incomplete
 
@@ -58,7 +104,8 @@ def pack_json(
 ) -> DataFrame:
     """Write one JSON document per target with its KPIs and comps."""
     current = materialize(_current_packs(Inputs(spark, data_dir), mapping))
-    exports.export_pack_documents(current, out_dir or new_folder(spark, "documents"))
+    with new_version(spark, out_dir, "documents") as folder:
+        exports.export_pack_documents(current, folder)
     tickers, text = F.col("comps.ticker").alias("comps_tickers"), packs.pack_document().alias("pack_text")
     return current.select("target", "request_id", "kpis.*", tickers, text)
 
@@ -68,7 +115,8 @@ def pack_report_lines(
 ) -> DataFrame:
     """Write one text report per target, and return the reports line by line."""
     current = materialize(_current_packs(Inputs(spark, data_dir), mapping))
-    exports.export_reports(current, out_dir or new_folder(spark, "reports"))
+    with new_version(spark, out_dir, "reports") as folder:
+        exports.export_reports(current, folder)
     return packs.pack_report_lines(current)
 
 
@@ -76,10 +124,11 @@ def export_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mapping: LineMapping = DEFAULT_MAPPING
 ) -> DataFrame:
     """Write each target's annual and quarterly history sheets, and return what the files hold."""
-    inputs, folder = Inputs(spark, data_dir), out_dir or new_folder(spark, "history")
-    targets = _targets(inputs)
-    history = statements.statement_history(prune_to_companies(inputs.facts, targets), mapping)
-    files = exports.export_history(history, targets, mapping.line_names, folder)
+    inputs = Inputs(spark, data_dir)
+    targets = materialize(_targets(inputs))
+    history = statements.statement_history(Wanted(targets).prune(inputs.facts), mapping)
+    with new_version(spark, out_dir, "history") as folder:
+        files = exports.export_history(history, targets, mapping.line_names, folder)
     sheets = read_files(files, folder).select("target", "period_type", "text")
     return packs.parse_history_sheets(sheets, mapping.line_names)
 

@@ -1,5 +1,7 @@
 """Checks on the figures before anyone relies on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import kpis, quality, quarters, statements
@@ -21,7 +23,7 @@ def vendor_reconciliation(spark: SparkSession, data_dir: str, *, mapping: LineMa
 def currency_mismatches(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
     """The companies whose multiples would mix currencies."""
     inputs = Inputs(spark, data_dir)
-    return quality.currency_mismatches(inputs.companies, kpis.kpi_lines(inputs.facts, mapping), inputs.quotes)
+    return quality.currency_mismatches(inputs.companies, kpis.kpi_lines(inputs.facts, mapping), inputs.current_quotes())
 
 
 def scale_outliers(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -46,7 +48,9 @@ def quarter_mismatches(spark: SparkSession, data_dir: str, *, mapping: LineMappi
     return quarters.quarter_mismatches(Inputs(spark, data_dir).facts, mapping)
 
 
-def market_cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_cap_check(
+    spark: SparkSession, data_dir: str, *, share_tags: Sequence[str] = quality.SHARE_COUNT_TAGS
+) -> DataFrame:
     """The vendor's market values against price times the filed share count."""
     inputs = Inputs(spark, data_dir)
-    return quality.market_cap_check(inputs.companies, inputs.facts, inputs.quotes)
+    return quality.market_cap_check(inputs.companies, inputs.facts, inputs.current_quotes(), share_tags)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from filinglens.operators import comps, kpis, requests
+from filinglens.operators.keyed import Wanted
 from filinglens.sources.mappings import LineMapping
 from filinglens.storage.inputs import Inputs
 
@@ -20,14 +21,21 @@ def current_requests(inputs: Inputs) -> DataFrame:
 
 def comps_of(chosen_requests: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:
     """Today's comps for the requests."""
-    figures = comps.ticker_figures(inputs.companies, _current_kpis(inputs, mapping), inputs.quotes)
-    return comps.comps_table(chosen_requests, figures)
+    members = requests.resolved_members(chosen_requests, inputs.companies)
+    return comps.member_figures(members, kpis_of(members, inputs, mapping), inputs.current_quotes())
 
 
-def listed_figures(inputs: Inputs, mapping: LineMapping) -> DataFrame:
-    """Today's figures of every listed company."""
-    return comps.company_figures(inputs.companies, _current_kpis(inputs, mapping), inputs.quotes)
+def kpis_of(members: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:
+    """Today's KPIs of at least the companies of some materialized rows."""
+    return kpis.company_kpis(kpis.kpi_lines(facts_of(members, inputs), mapping))
+
 
+def facts_of(members: DataFrame, inputs: Inputs) -> DataFrame:
+    """The facts of at least the companies of some materialized rows."""
+    return Wanted(members.select("cik").distinct()).prune(inputs.facts)
 
-def _current_kpis(inputs: Inputs, mapping: LineMapping) -> DataFrame:
-    return kpis.company_kpis(kpis.kpi_lines(inputs.facts, mapping))
+
+def listed_figures(inputs: Inputs, mapping: LineMapping) -> DataFrame:
+    """Today's figures of every listed company."""
+    own = kpis.company_kpis(kpis.kpi_lines(inputs.facts, mapping))
+    return comps.company_figures(inputs.companies, own, inputs.current_quotes())

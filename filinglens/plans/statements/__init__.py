@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import benchmarks, quarters, ratios, statements
-from filinglens.scratch import new_folder, write_and_read
+from filinglens.scratch import write_and_read
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.versions import new_version
 
 
 def line_candidates(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
@@ -24,7 +25,13 @@ def statement_history(
 ) -> DataFrame:
     """Write every company's annual and quarterly statements, one column per line."""
     history = statements.sort_history(statements.statement_history(Inputs(spark, data_dir).facts, mapping))
-    return write_and_read(history, out_dir or new_folder(spark, "statement_history"), partition_by="period_type")
+    with new_version(spark, out_dir, "statement_history") as folder:
+        return write_and_read(history, folder, partition_by="period_type")
+
+
+def calendarized_statements(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Annual flows restated to calendar years, so that peers with different fiscal years can be compared."""
+    return quarters.calendarized_statements(Inputs(spark, data_dir).facts, mapping)
 
 
 def discrete_quarters(spark: SparkSession, data_dir: str, *, mapping: LineMapping = DEFAULT_MAPPING) -> DataFrame:

@@ -63,7 +63,7 @@ def stream_refresh_comps(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_pack_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The comps of each target's newest request, maintained from arriving requests."""
     inputs, warehouse = _open(spark, data_dir, warehouse_dir)
-    comps.stream_pack_requests(warehouse, inputs.stream("pack_requests"), inputs.quotes).awaitTermination()
+    comps.stream_pack_requests(warehouse, inputs.stream("pack_requests"), inputs.current_quotes()).awaitTermination()
     return warehouse.target_comps.read().select("target", "peer_pos", "request_id", "ticker", *FIGURES)
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglens.operators import comps, dcf, football_field, kpis, lbo, ratios, requests
+from filinglens.operators.companies import resolve_tickers
 from filinglens.operators.keyed import under_each
-from filinglens.plans.shared import comps_of, current_requests, listed_figures, served_requests
+from filinglens.plans.shared import current_requests, facts_of, kpis_of, listed_figures
+from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
 
@@ -18,7 +20,11 @@ def lbo_model(
 ) -> DataFrame:
     """Entry, exit and returns of a buyout of each request's target."""
     inputs = Inputs(spark, data_dir)
-    targets = lbo.buyout_targets(comps_of(served_requests(inputs), inputs, mapping))
+    asked = requests.with_targets(inputs.pack_requests).selectExpr("request_id", "target", "target AS ticker")
+    known = materialize(resolve_tickers(asked, inputs.companies.select("cik", "ticker")).filter("is_known"))
+    earnings = kpis_of(known, inputs, mapping.only(kpis.EBITDA_LINES))
+    figures = comps.member_figures(known, earnings, inputs.current_quotes())
+    targets = figures.selectExpr("request_id", "target", "ttm_ebitda AS ebitda")
     return lbo.lbo_model(lbo.lbo_inputs(targets, buyout)).select(*targets.columns, *lbo.RESULT_COLUMNS)
 
 
@@ -67,7 +73,7 @@ def dcf_valuation(
     assumptions: dcf.DcfAssumptions = dcf.DEFAULT_DCF,
 ) -> DataFrame:
     """The discounted-cash-flow value of every company with an EBITDA."""
-    valued = dcf.dcf_valuation(_cash_flows(Inputs(spark, data_dir), mapping), assumptions)
+    valued = dcf.dcf_valuation(_cash_flows(Inputs(spark, data_dir).facts, mapping), assumptions)
     return valued.select("cik", "base_cash_flow", "pv_flows", "pv_terminal", "dcf_ev", "equity_value")
 
 
@@ -105,14 +111,15 @@ def valuation_ranges(
 ) -> DataFrame:
     """Each target's value range by peer multiples, discounted cash flows and buyout, against the market."""
     inputs = Inputs(spark, data_dir)
-    figures = comps.ticker_figures(inputs.companies, _cash_flows(inputs, mapping), inputs.quotes)
-    return football_field.valuation_ranges(comps.comps_table(current_requests(inputs), figures), assumptions, buyout)
+    members = requests.resolved_members(current_requests(inputs), inputs.companies)
+    figures = comps.member_figures(members, _cash_flows(facts_of(members, inputs), mapping), inputs.current_quotes())
+    return football_field.valuation_ranges(figures, assumptions, buyout)
 
 
-def _cash_flows(inputs: Inputs, mapping: LineMapping) -> DataFrame:
-    return dcf.base_cash_flows(kpis.kpi_lines(inputs.facts, mapping, also=dcf.OUTFLOW_LINES))
+def _cash_flows(facts: DataFrame, mapping: LineMapping) -> DataFrame:
+    return dcf.base_cash_flows(kpis.kpi_lines(facts, mapping, also=dcf.OUTFLOW_LINES))
 
 
 def _listed_cash_flows(inputs: Inputs, mapping: LineMapping) -> DataFrame:
-    figures = comps.company_figures(inputs.companies, _cash_flows(inputs, mapping), inputs.quotes)
+    figures = comps.company_figures(inputs.companies, _cash_flows(inputs.facts, mapping), inputs.current_quotes())
     return figures.select("cik", "kpis.*", "market_cap", "ev")

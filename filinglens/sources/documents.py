@@ -1,12 +1,14 @@
 """Company facts documents: JSON nested by taxonomy, tag and unit, down to lists of observations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens import schemas
 from filinglens.functions.parsing import parse_date, parse_fiscal_year, parse_json_object, parse_number
 from filinglens.functions.text import document_file_cik
-from filinglens.sources.files import read_downloads, spread
+from filinglens.sources.files import read_downloads, read_files, spread
 
 # The longest text that the fact store accepts in each column.
 MAX_LENGTHS = {"taxonomy": 32, "tag": 128, "unit": 32, "fp": 16, "form": 16, "accn": 32, "frame": 32}
@@ -31,6 +33,12 @@ def read_document_files(spark: SparkSession, folder: str, as_stream: bool = Fals
     )
 
 
+def read_listed_documents(manifest: DataFrame, folder: str) -> DataFrame:
+    """`cik`, `file_name` and `payload` of the landed files that a table names, which spares listing the folder."""
+    files = read_files(spread(manifest.select("file_name")), folder).withColumnRenamed("text", "payload")
+    return files.withColumn("cik", document_file_cik(F.col("file_name")))
+
+
 def flatten_documents(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One typed row per observation in `payload`; the documents' other columns are carried along.
 
@@ -39,7 +47,7 @@ def flatten_documents(documents: DataFrame, keep_empty: bool = False) -> DataFra
     observation, and `is_readable` says whether the payload was JSON at all.
     """
     carried = [column for column in documents.columns if column != "payload"]
-    document = parse_json_object(F.col("payload"), schemas.DOCUMENT_JSON)
+    document = parse_json_object(F.col("payload"), schemas.DOCUMENT_JSON, _part_by_part)
     rows = spread(documents).select(*carried, document.alias("document"))
     if keep_empty:
         rows = rows.selectExpr("*", "document IS NOT NULL AS is_readable")
@@ -80,6 +88,21 @@ def rejected(observations: DataFrame) -> DataFrame:
     return observations.filter("reason IS NOT NULL").select(*PLACE_COLUMNS, "reason", "raw")
 
 
+def _part_by_part(payload: Column) -> Column:
+    """A document parsed one level at a time, so that a part of the wrong shape costs only itself."""
+
+    def members(text: Column, parse: Callable[[Column], Column]) -> Column:
+        return F.transform_values(F.from_json(text, "map<string, string>"), lambda _, member: parse(member))
+
+    def having(name: str, parse: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda text: F.struct(members(F.from_json(text, f"{name} string")[name], parse).alias(name))
+
+    def observations(text: Column) -> Column:
+        return F.transform(F.from_json(text, "array<string>"), lambda one: F.from_json(one, schemas.OBSERVATION_JSON))
+
+    return having("facts", lambda tags: members(tags, having("units", observations)))(payload)
+
+
 def _rejection_reason() -> Column:
     too_long = " OR ".join(f"length({column}) > {limit}" for column, limit in MAX_LENGTHS.items())
     return F.expr(

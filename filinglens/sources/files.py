@@ -5,10 +5,13 @@ per company under a known name. Tasks reach the files through Arrow's file syste
 functions are self-contained, so the executors need no copy of this package.
 """
 
+import itertools
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -22,6 +25,12 @@ Batches = Iterator[pa.RecordBatch]
 # By default Spark gives a scan task at least this many bytes.
 SMALLEST_SCAN_SPLIT = 4 * 2**20
 
+# A task has so many requests to the file system under way at once, and reads so many files per batch.
+PARALLEL_REQUESTS = 8
+FILES_PER_BATCH = 64
+# After an I/O error, a folder is tried again after each of these pauses, in seconds.
+RETRY_PAUSES = (0.1, 1.0)
+
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -75,39 +84,74 @@ def write_files(files: DataFrame, folder: str, keep_going: bool = False) -> Data
     there is left alone, and is an error unless it has the same content. An error fails the task,
     for Spark to retry, unless `keep_going` asks to record it in the row's `error` instead.
     """
-    destination = Location(files.sparkSession, folder)
-    destination.make_folder()
-    uri = destination.uri()
+    connect = _connector(files.sparkSession, folder)
 
     def write(batches: Batches) -> Batches:
-        system, root = arrow_fs.FileSystem.from_uri(uri)
+        store = connect()
 
-        def put(path: str, content: pa.Buffer) -> None:
-            if system.get_file_info(path).is_file:
-                with system.open_input_file(path) as existing:
-                    if existing.read_buffer() != content:
-                        raise FileExistsError(f"{path} exists with other content")
-                return
-            system.create_dir(posixpath.dirname(path))
-            draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
-            with system.open_output_stream(draft) as stream:
-                stream.write(content)
-            system.move(draft, path)
+        def put(name: str, text: pa.Scalar) -> str | None:
+            try:
+                if not store.exists(name):
+                    store.create(name, text.as_buffer())
+                elif store.read(name) != text.as_buffer().to_pybytes():
+                    raise FileExistsError(f"{name} exists with other content")
+            except OSError as error:
+                if not keep_going:
+                    raise
+                return str(error)
+            return None
+
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            for batch in batches:
+                errors = list(pool.map(put, batch["file_name"].to_pylist(), batch["text"]))
+                yield batch.drop_columns("text").append_column("error", pa.array(errors, batch["text"].type))
+
+    report = files.drop("text").withColumn("error", F.lit(None).cast("string"))
+    return materialize(files.mapInArrow(write, report.schema))
 
-        for batch in batches:
-            errors = []
-            for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
+
+def write_folders(bundles: DataFrame, root: str) -> DataFrame:
+    """Write each row's `files`, a map from names to texts, to its `folder` below the root, when the result is read.
+
+    A folder that holds some of the files is completed. One that holds any of them with other content
+    is left alone, and the first fitting one of `folder.1`, `folder.2` and so on is used instead. The
+    result is the rows without `files`, with the `folder` used, or with the `error` if retries failed.
+    """
+    connect = _connector(bundles.sparkSession, root)
+
+    def write(batches: Batches) -> Batches:
+        store = connect()
+
+        def complete(folder: str, files: dict[str, bytes]) -> bool:
+            present = store.names(folder)
+            if any(store.read(f"{folder}/{name}") != files[name] for name in present & files.keys()):
+                return False
+            for name in files.keys() - present:
+                store.create(f"{folder}/{name}", files[name])
+            return True
+
+        def put(wanted: str, texts: pa.Scalar) -> dict[str, str]:
+            files = {name: text.encode() for name, text in texts.as_py()}
+            for pause in (*RETRY_PAUSES, 0):
                 try:
-                    put(posixpath.join(root, name), text.as_buffer())
-                    errors.append(None)
+                    folders = itertools.chain([wanted], (f"{wanted}.{number}" for number in itertools.count(1)))
+                    return {"folder": next(folder for folder in folders if complete(folder, files))}
                 except OSError as error:
-                    if not keep_going:
-                        raise
-                    errors.append(str(error))
-            yield batch.drop_columns("text").append_column("error", pa.array(errors, batch["text"].type))
+                    failure = {"error": str(error)}
+                    time.sleep(pause)
+            return failure
 
-    report = files.drop("text").withColumn("error", F.lit(None).cast("string"))
-    return materialize(files.mapInArrow(write, report.schema))
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            for batch in batches:
+                outcomes = list(pool.map(put, batch["folder"].to_pylist(), batch["files"]))
+                report = batch.drop_columns(["folder", "files"])
+                for name in ("folder", "error"):
+                    column = pa.array([outcome.get(name) for outcome in outcomes], batch["folder"].type)
+                    report = report.append_column(name, column)
+                yield report
+
+    report = bundles.drop("folder", "files").selectExpr("*", "string(NULL) AS folder", "string(NULL) AS error")
+    return bundles.mapInArrow(write, report.schema)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
@@ -115,23 +159,63 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
 
     The names come from a table, so no folder of millions of files has to be listed.
     """
-    uri = Location(files.sparkSession, folder).uri()
+    connect = _connector(files.sparkSession, folder, create=False)
 
     def read(batches: Batches) -> Batches:
-        system, root = arrow_fs.FileSystem.from_uri(uri)
+        store = connect()
+
+        def text(name: str | None) -> str | None:
+            content = store.read(name) if name else None
+            return None if content is None else content.decode("utf-8", errors="replace")
+
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            for batch in batches:
+                for first in range(0, len(batch), FILES_PER_BATCH):
+                    rows = batch.slice(first, FILES_PER_BATCH)
+                    texts = list(pool.map(text, rows["file_name"].to_pylist()))
+                    yield rows.append_column("text", pa.array(texts, rows["file_name"].type))
+
+    return files.mapInArrow(read, files.withColumn("text", F.lit(None).cast("string")).schema)
+
+
+def _connector(spark: SparkSession, folder: str, create: bool = True) -> type:
+    """What a task calls to reach the files below the folder. Being a local class, it travels with the task."""
+    location = Location(spark, folder)
+    if create:
+        location.make_folder()
+    uri = location.uri()
+
+    class Store:
+        def __init__(self):
+            self._system, self._root = arrow_fs.FileSystem.from_uri(uri)
+            self._made = {self._root}
 
-        def content(name: str) -> str | None:
+        def exists(self, name: str) -> bool:
+            return self._system.get_file_info(posixpath.join(self._root, name)).is_file
+
+        def names(self, subfolder: str) -> set[str]:
+            selector = arrow_fs.FileSelector(posixpath.join(self._root, subfolder), allow_not_found=True)
+            return {entry.base_name for entry in self._system.get_file_info(selector)}
+
+        def read(self, name: str) -> bytes | None:
             try:
-                with system.open_input_stream(posixpath.join(root, name)) as stream:
-                    return stream.read().decode("utf-8", errors="replace")
+                with self._system.open_input_stream(posixpath.join(self._root, name), compression=None) as stream:
+                    return stream.read()
             except FileNotFoundError:
                 return None
 
-        for batch in batches:
-            texts = [name and content(name) for name in batch["file_name"].to_pylist()]
-            yield batch.append_column("text", pa.array(texts, batch["file_name"].type))
+        def create(self, name: str, content: bytes | pa.Buffer) -> None:
+            path = posixpath.join(self._root, name)
+            parent = posixpath.dirname(path)
+            if parent not in self._made:
+                self._system.create_dir(parent)
+                self._made.add(parent)
+            draft = posixpath.join(parent, f".{uuid.uuid4().hex}.part")
+            with self._system.open_output_stream(draft) as stream:
+                stream.write(content)
+            self._system.move(draft, path)
 
-    return files.mapInArrow(read, files.withColumn("text", F.lit(None).cast("string")).schema)
+    return Store
 
 
 def read_downloads(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
@@ -157,18 +241,29 @@ def read_downloads(spark: SparkSession, path: str, as_stream: bool = False) -> D
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's readers pass over files of no bytes, but a download that came back empty should show."""
+    """Spark's readers pass over files of no bytes, but a download that came back empty should show.
+
+    The tree is listed level by level, with the folders of each level spread over the tasks.
+    """
     uri = Location(spark, folder).uri()
+    schema = "path string, file_name string, millis bigint, is_folder boolean"
 
-    def find(_: Batches) -> Batches:
+    def list_folders(batches: Batches) -> Batches:
         system, root = arrow_fs.FileSystem.from_uri(uri)
-        if system.get_file_info(root).type != arrow_fs.FileType.Directory:
-            return
-        listing = system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-        empty = [file for file in listing if file.is_file and file.size == 0]
-        names = pa.array([file.base_name for file in empty], pa.string())
-        millis = pa.array([file.mtime_ns // 1_000_000 for file in empty], pa.int64())
-        yield pa.record_batch({"file_name": names, "millis": millis})
-
-    found = spark.range(0, 1, numPartitions=1).mapInArrow(find, "file_name string, millis bigint")
-    return found.selectExpr("file_name", "timestamp_millis(millis) AS modified", "'' AS payload")
+        for path in (path or root for batch in batches for path in batch["path"].to_pylist()):
+            if system.get_file_info(path).is_file:
+                continue
+            found = [
+                (entry.path, entry.base_name, (entry.mtime_ns or 0) // 1_000_000, not entry.is_file)
+                for entry in system.get_file_info(arrow_fs.FileSelector(path))
+                if not (entry.is_file and entry.size) and not entry.base_name.startswith((".", "_"))
+            ]
+            if found:
+                yield pa.record_batch(dict(zip(("path", "file_name", "millis", "is_folder"), zip(*found))))
+
+    entries = level = spark.createDataFrame([(None, None, None, True)], schema)
+    while not (folders := level.filter("is_folder")).isEmpty():
+        level = materialize(folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(list_folders, schema))
+        entries = entries.unionByName(level)
+    empty = entries.filter("NOT is_folder")
+    return empty.selectExpr("file_name", "timestamp_millis(millis) AS modified", "'' AS payload")

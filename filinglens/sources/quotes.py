@@ -1,13 +1,19 @@
 """Market quotes: typed fields from the vendor's loosely keyed answers."""
 
 import logging
+import re
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from filinglens import schemas
 from filinglens.functions.parsing import first_given, parse_number
+from filinglens.functions.text import quoted
+from filinglens.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,29 +25,69 @@ CURRENCY_KEYS = ("currency", "currencySymbol", "currency_code")
 # Source names that switch market data off, and the file formats that supply it.
 DISABLED_SOURCES = ("", "none", "null", "off", "disabled")
 FILE_SOURCES = ("parquet", "json", "csv")
+# A source named in this session setting replaces the quote source and the fallback of every job.
+OVERRIDE_SETTING = "spark.filinglens.quoteSource"
 
+_STRICT = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# The error conditions by which Spark blames a source rather than the job or the cluster.
+_SOURCE_FAILURE = r"\[(?:PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|MALFORMED_RECORD).*"
 
-def read_quotes(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
-    """Typed quotes from raw vendor answers ('parquet', 'json') or from a hand-kept sheet ('csv').
 
-    Market data is optional: a source that is switched off, missing or corrupt yields no quotes,
-    which leaves prices and multiples null. A misspelled source name is an error.
+def source_name(spark: SparkSession, source: str) -> str:
+    """One of `FILE_SOURCES` or 'off', after the session's override. Case and surrounding white space do not matter.
+
+    'on' is Parquet. A misspelled name is an error, even if it is overridden.
+    """
+    known = dict.fromkeys(DISABLED_SOURCES, "off") | {"on": "parquet"} | {name: name for name in FILE_SOURCES}
+    for name in (source, spark.conf.get(OVERRIDE_SETTING, "").strip() or source):
+        if name.strip().lower() not in known:
+            raise ValueError(f"unknown quote source {name!r}; choose from on, {', '.join(FILE_SOURCES)} or off")
+    return known[name.strip().lower()]
+
+
+def read_quotes(
+    spark: SparkSession, source: str, path: str | None = None, pick: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Typed quotes from raw vendor answers ('parquet', 'json') or from a hand-kept sheet with a header ('csv').
+
+    Market data is optional: a source that is off, missing or unreadable yields no quotes, which leaves
+    prices and multiples null. That holds if it is unreadable only in part, since the rest would pass
+    old prices off as current; so the source is read right away. `pick` chooses among the rows by
+    `ticker`, `fetched_at` and `quote_id` before their numbers are converted.
     """
-    source = source.strip().lower()
-    if source in DISABLED_SOURCES:
-        return schemas.empty_table(spark, schemas.QUOTES)
-    if source not in FILE_SOURCES:
-        raise ValueError(f"unknown quote source {source!r}; choose from {', '.join(FILE_SOURCES)} or off")
-    reader = spark.read.format(source).option("ignoreCorruptFiles", True)
+    source, pick = source_name(spark, source), pick or (lambda rows: rows)
     try:
-        if source == "csv":
-            sheet = reader.load(path, schema=schemas.QUOTES, header=True)
-            return sheet.withColumn("ticker", F.upper("ticker"))
-        snapshots = reader.load(path, schema=schemas.QUOTE_SNAPSHOTS)
-    except AnalysisException as error:
-        log.warning("continuing without quotes: %s", error.getMessage())
-        return schemas.empty_table(spark, schemas.QUOTES)
-    return typed_quotes(snapshots)
+        if source != "off" and _has_empty_file(spark, path):
+            log.warning("continuing without quotes: %s holds an empty file", path)
+        elif source == "csv":
+            return materialize(pick(_read_sheet(spark, path)))
+        elif source != "off":
+            snapshots = spark.read.load(path, source, schemas.QUOTE_SNAPSHOTS, **_STRICT)
+            return materialize(typed_quotes(pick(snapshots.withColumn("ticker", F.upper("ticker")))))
+    except (Py4JJavaError, PySparkException) as error:
+        if not (failure := re.search(_SOURCE_FAILURE, str(error))):
+            raise
+        log.warning("continuing without quotes: %s", failure[0])
+    return schemas.empty_table(spark, schemas.QUOTES)
+
+
+def _has_empty_file(spark: SparkSession, path: str) -> bool:
+    """Spark lists a file that was cut off at its very start, but reads past it without a word."""
+    files = spark.read.format("binaryFile").load(path)
+    n_listed = len(files._jdf.inputFiles())
+    return n_listed > 1 and files.filter("length > 0").count() < n_listed
+
+
+def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Columns are found by name. One that the sheet lacks is null, and so is a cell that is no value of its type."""
+    sheet = spark.read.load(path, "csv", header=True, enforceSchema=False, escape='"', **_STRICT)
+    cells = {name.strip().lower(): F.col(quoted(name)) for name in sheet.columns}
+    columns = []
+    for field in StructType.fromDDL(schemas.QUOTES):
+        cell = cells.get(field.name, F.lit(None).cast("string"))
+        value = parse_number(cell) if field.dataType == DoubleType() else cell.try_cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return sheet.select(*columns).withColumn("ticker", F.upper("ticker"))
 
 
 def typed_quotes(snapshots: DataFrame) -> DataFrame:

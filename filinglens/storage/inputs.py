@@ -1,14 +1,18 @@
 """The input tables of a data folder."""
 
+import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglens import schemas
+from filinglens.operators.comps import latest_quotes, with_fundamentals_from
 from filinglens.scratch import new_folder
 from filinglens.sources.files import Location
-from filinglens.sources.quotes import read_quotes
+from filinglens.sources.quotes import read_quotes, source_name
 from filinglens.storage.warehouse import Warehouse
 
 
@@ -17,11 +21,14 @@ class Inputs:
     """A folder that holds each table of `schemas.INPUT_TABLES` as `<name>.parquet`, a file or a folder.
 
     Once jobs maintain a warehouse at `own_warehouse`, `facts` and `companies` come from there.
+    Quotes come from `quote_snapshots.<source>`. The revenue and EBITDA that comps fall back on come
+    from `fallback_source`, by default the `quote_source` as well.
     """
 
     spark: SparkSession
     folder: str
-    quote_source: str = "parquet"
+    quote_source: str = "on"
+    fallback_source: str | None = None
 
     @property
     def own_warehouse(self) -> str:
@@ -35,12 +42,32 @@ class Inputs:
         return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, those that arrive later included."""
-        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[table])
+        """The table's files as a stream, those that arrive later included. Quotes need a source of raw answers."""
+        kind = source_name(self.spark, self.quote_source) if table == "quote_snapshots" else "parquet"
+        if kind not in ("parquet", "json"):
+            raise ValueError(f"a stream of quotes needs the source parquet or json, not {kind}")
+        if table == "quote_snapshots" and self._has_own_fallback():
+            raise ValueError("a stream of quotes cannot have a separate fallback source")
+        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[table]).option("mode", "FAILFAST")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
+        return reader.load(f"{self.folder}/{{{table}}}.{kind}", kind)
+
+    def quotes_from(self, source: str, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The typed quotes of one source; see `read_quotes`."""
+        return read_quotes(self.spark, source, f"{self.folder}/quote_snapshots.{source_name(self.spark, source)}", pick)
+
+    def current_quotes(self, before: datetime.date | None = None) -> DataFrame:
+        """Each ticker's latest quote, or its latest before a day, with the fallback source's revenue and EBITDA."""
+
+        def pick(quotes: DataFrame) -> DataFrame:
+            return latest_quotes(quotes.filter(F.to_date("fetched_at") < before) if before else quotes)
+
+        quotes = self.quotes_from(self.quote_source, pick)
+        if self._has_own_fallback():
+            return with_fundamentals_from(quotes, self.quotes_from(self.fallback_source, pick))
+        return quotes
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -60,8 +87,8 @@ class Inputs:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """Typed quotes from `quote_snapshots.<quote_source>`, one per delivered row; none if that is off."""
-        return read_quotes(self.spark, self.quote_source, f"{self.folder}/quote_snapshots.{self.quote_source}")
+        """All typed quotes of the quote source, one per delivered row."""
+        return self.quotes_from(self.quote_source)
 
     @cached_property
     def pack_requests(self) -> DataFrame:
@@ -82,3 +109,7 @@ class Inputs:
     @cached_property
     def _maintained(self) -> Warehouse | None:
         return self.warehouse(self.own_warehouse) if Location(self.spark, self.own_warehouse).exists() else None
+
+    def _has_own_fallback(self) -> bool:
+        fallback = self.quote_source if self.fallback_source is None else self.fallback_source
+        return source_name(self.spark, fallback) != source_name(self.spark, self.quote_source)

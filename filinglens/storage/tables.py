@@ -8,19 +8,22 @@ tells a retention policy what may go. Each table has one writer at a time.
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filinglens.operators.keyed import first_per_key, lookup, prune_to_companies
+from filinglens.operators.keyed import Wanted, first_per_key, lookup
 from filinglens.schemas import empty_table
 from filinglens.scratch import write_and_read
 from filinglens.sources.files import Location
 
 SNAPSHOT, CHANGE = "snapshot", "change"
 
+# Sees the rows of a change once they are written, and says whether they are to count.
+Approval = Callable[[DataFrame], bool]
+
 # After every so many changes, a keyed table folds them into a new snapshot if they make up this share
 # of its bytes. Rewriting then costs a fixed multiple of what has changed, however large the table is.
 CHANGES_BETWEEN_CHECKS = 16
@@ -55,14 +58,6 @@ class Table(ABC):
         """
         return self._commit(rows.select(*self.columns, *remarks), SNAPSHOT)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the most recent commit that has any, or else the whole table."""
-        for name in reversed(self._live_commits()):
-            rows = self._scan([name], self.schema)
-            if not rows.isEmpty():
-                return rows
-        return self.read()
-
     def superseded(self) -> list[str]:
         """The folders and markers that the table no longer reads, those of interrupted writes included."""
         needed = {"_commits", *self._live_commits()}
@@ -92,19 +87,20 @@ class Table(ABC):
     def _next_version(self) -> int:
         return max((int(name.split("-")[0]) for name in self._commits()), default=-1) + 1
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, approve: Approval | None = None) -> DataFrame:
         name = f"{self._next_version():010d}-{uuid.uuid4().hex[:12]}-{kind}"
         written = write_and_read(rows, f"{self.path}/{name}")
-        Location(self.spark, f"{self.path}/_commits/{name}").touch()
+        if approve is None or approve(written):
+            Location(self.spark, f"{self.path}/_commits/{name}").touch()
         return written
 
 
 class AppendOnlyTable(Table):
     """A table whose changes only add rows."""
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written."""
-        return self._commit(rows.select(*self.columns), CHANGE)
+    def append(self, rows: DataFrame, approve: Approval = lambda written: not written.isEmpty()) -> DataFrame:
+        """Add rows, and return them as written. No rows make no commit."""
+        return self._commit(rows.select(*self.columns), CHANGE, approve)
 
     def _with_changes(self, base: DataFrame, commits: Sequence[str]) -> DataFrame:
         return base.unionByName(self._scan(commits, self.schema))
@@ -121,16 +117,19 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, seed)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
-        """Replace the rows of every key in `rows`. A row that meets `remove_if` deletes its key instead."""
+    def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
+        """Replace the rows of every key in `rows`, and return them as written.
+
+        A row that meets `remove_if` deletes its key instead.
+        """
         removed = F.lit(False) if remove_if is None else remove_if
         if not self.exists():
-            self.replace(rows.filter(~removed))
-            return
+            return self.replace(rows.filter(~removed))
         version = F.lit(self._next_version())
-        self._commit(rows.select(*self.columns, version.alias("_version"), removed.alias("_removed")), CHANGE)
+        change = self._commit(rows.select(*self.columns, version.alias("_version"), removed.alias("_removed")), CHANGE)
         if self._is_worth_folding():
             self.replace(self.read())
+        return change.filter("NOT _removed").select(*self.columns)
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Keep, per key, the first of the standing and the new rows under `order`.
@@ -145,8 +144,8 @@ class KeyedTable(Table):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The standing rows whose key occurs in `rows`."""
         standing = self.read()
-        if "cik" in self.key and self.exists():
-            standing = prune_to_companies(standing, rows)
+        if self.key[0] in ("cik", "ticker", "target") and self.exists():
+            standing = Wanted.among(rows, self.key[0]).prune(standing, keep=F.col(self.key[0]).isNull())
         return lookup(standing, rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def _with_changes(self, base: DataFrame, commits: Sequence[str]) -> DataFrame:

@@ -37,9 +37,21 @@ class Warehouse:
         """The whole fact store."""
         return self.facts.read().unionByName(self.streamed_facts.read())
 
-    def newest_facts(self) -> DataFrame:
-        """A part of the store, usually a small one, that holds its greatest `fact_id`."""
-        return self.facts.last_written().unionByName(self.streamed_facts.last_written())
+    def highest_fact_id(self) -> int:
+        """No stored fact has a greater id. Only the first call on a warehouse has to look at the facts."""
+        marks = Location(self.spark, f"{self.root}/highest_fact_id").names()
+        if marks:
+            return max(map(int, marks))
+        highest = self.all_facts().selectExpr("coalesce(max(fact_id), 0)").first()[0]
+        Location(self.spark, f"{self.root}/highest_fact_id/{highest}").touch()
+        return highest
+
+    def reserve_fact_ids(self, new_facts: DataFrame) -> bool:
+        """Raise `highest_fact_id` over facts that are about to be stored, and say whether there are any."""
+        last = new_facts.select("fact_id").orderBy("fact_id", ascending=False).first()
+        if last:
+            Location(self.spark, f"{self.root}/highest_fact_id/{last.fact_id}").touch()
+        return last is not None
 
     @cached_property
     def facts(self) -> AppendOnlyTable:
@@ -63,7 +75,10 @@ class Warehouse:
 
     @cached_property
     def ticker_claims(self) -> KeyedTable:
-        """Each filer's last claim, kept so that it regains a ticker when a later claimant moves on."""
+        """Filers' last claims, kept so that one regains a ticker when a later claimant moves on.
+
+        A filer without a row here claims what `companies` says. Batch and streamed syncs both write it.
+        """
         schema = f"{schemas.COMPANIES}, fetched_at timestamp_ntz, directory_id bigint, entry_pos int"
         return self._keyed("ticker_claims", schema, ["cik"])
 
@@ -115,6 +130,11 @@ class Warehouse:
         """The comps of every request."""
         return self._keyed("comps", _COMPS, ["request_id", "peer_pos"])
 
+    @cached_property
+    def latest_requests(self) -> KeyedTable:
+        schema = "request_id bigint, requested_at timestamp_ntz, target string, peers string"
+        return self._keyed("latest_requests", schema, ["target"])
+
     @cached_property
     def target_comps(self) -> KeyedTable:
         """The comps of each target's latest request."""
@@ -126,7 +146,7 @@ class Warehouse:
 
     @cached_property
     def packs(self) -> KeyedTable:
-        """Each target's last outcome and, if its pack was built, the `folder` and the headline figures."""
+        """Each target's last outcome and, if it is known, its headline figures and its last good `folder`."""
         schema = (
             "target string, request_id bigint, status string, error string, folder string, cik bigint, "
             f"n_added bigint, n_annual bigint, n_quarterly bigint, {_KPIS}, n_comps bigint, n_incomplete bigint, "

@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglens.operators.companies import LATEST_CLAIM, settle_tickers, ticker_claims, with_outcome
+from filinglens.operators.keyed import Wanted
+from filinglens.scratch import materialize
 from filinglens.sources.directories import directory_entries
 from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
 
 def stream_sync_tickers(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `companies` current. Entries rank by when they were fetched, not by when they arrive."""
+    """Keep `companies` current. Entries rank by when they were fetched, not by when they arrive.
 
-    def apply(entries: DataFrame) -> None:
-        stored = warehouse.companies.read()
-        warehouse.ticker_claims.merge(ticker_claims(stored, entries), LATEST_CLAIM)
-        settled = with_outcome(settle_tickers(warehouse.ticker_claims.read()), stored)
-        warehouse.companies.upsert(settled.filter("outcome != 'unchanged'"))
+    A batch settles only the tickers that it names and those that its filers held before.
+    """
+
+    def apply(batch: DataFrame) -> None:
+        entries, stored = materialize(batch.filter("is_valid")), warehouse.companies.read()
+        filers = Wanted.among(entries).only(stored)
+        tickers = Wanted.among(entries.select("ticker").union(filers.select("ticker")), "ticker")
+        warehouse.ticker_claims.merge(ticker_claims(tickers.only(stored), entries), LATEST_CLAIM)
+        settled = materialize(settle_tickers(tickers.only(warehouse.ticker_claims.read())))
+        changed = with_outcome(settled, Wanted(settled).prune(stored)).filter("outcome != 'unchanged'")
+        warehouse.companies.upsert(changed)
 
     return start(warehouse, "sync_tickers", directory_entries(pages), apply, every)

@@ -1,13 +1,13 @@
 """Comps that follow new filings, new quotes or new requests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglens.operators.comps import LATEST_QUOTE, comps_table, latest_quotes, ticker_figures
-from filinglens.operators.keyed import lookup, prune_to_companies
+from filinglens.operators.companies import resolve_tickers
+from filinglens.operators.comps import LATEST_QUOTE, company_figures, comps_table, latest_quotes, ticker_figures
+from filinglens.operators.keyed import Wanted, lookup
 from filinglens.operators.kpis import company_kpis, kpi_lines
-from filinglens.operators.requests import known_targets, unknown_targets, with_targets
+from filinglens.operators.requests import LATEST_REQUEST, known_targets, latest_requests, unknown_targets, with_targets
 from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.sources.quotes import typed_quotes
@@ -32,39 +32,44 @@ def stream_refresh_comps(
     requests = with_targets(pack_requests)
 
     def apply(batch: DataFrame) -> None:
-        delivered = batch.filter("delivery_id IS NOT NULL")
-        quoted = materialize(latest_quotes(typed_quotes(batch.filter("quote_id IS NOT NULL"))))
-        # Taken from the batch, not from what it added, so that a repeated batch still refreshes them.
-        filers = materialize(delivered.select("cik").distinct())
-        has_filings = not filers.isEmpty()
-        if has_filings:
-            merge_documents(warehouse, delivered)
-        if has_filings or not warehouse.kpis.exists():
+        # These come from the batch, not from what it added, so that a repeated batch still refreshes them.
+        filers = merge_documents(warehouse, batch.filter("delivery_id IS NOT NULL"))
+        if not (filers.is_empty and warehouse.kpis.exists()):
             _refresh_kpis(warehouse, filers, mapping)
+        quoted = materialize(latest_quotes(typed_quotes(batch.filter("quote_id IS NOT NULL"))))
         warehouse.latest_quotes.merge(quoted, LATEST_QUOTE)
-        _refresh_comps(warehouse, requests, filers, quoted)
+        if warehouse.comps.exists():
+            _refresh_comps(warehouse, filers, quoted)
+        else:
+            _build_comps(warehouse, requests)
 
     arrivals = documents.unionByName(snapshots, allowMissingColumns=True)
     return start(warehouse, "refresh_comps", arrivals, apply, every)
 
 
-def _refresh_kpis(warehouse: Warehouse, filers: DataFrame, mapping: LineMapping) -> None:
+def _refresh_kpis(warehouse: Warehouse, filers: Wanted, mapping: LineMapping) -> None:
     facts = warehouse.all_facts()
     if warehouse.kpis.exists():
-        kpis = company_kpis(kpi_lines(prune_to_companies(facts, filers), mapping))
-        warehouse.kpis.upsert(filers.join(kpis, "cik", "left"))
+        kpis = company_kpis(kpi_lines(filers.prune(facts), mapping))
+        warehouse.kpis.upsert(filers.values.join(kpis, "cik", "left"))
     else:
         warehouse.kpis.replace(company_kpis(kpi_lines(facts, mapping)))
 
 
-def _refresh_comps(warehouse: Warehouse, requests: DataFrame, filers: DataFrame, quoted: DataFrame) -> None:
+def _build_comps(warehouse: Warehouse, requests: DataFrame) -> None:
     companies = warehouse.companies.read()
     figures = ticker_figures(companies, warehouse.kpis.read(), warehouse.latest_quotes.read())
-    comps = comps_table(known_targets(requests, companies), figures)
-    if warehouse.comps.exists():
-        touched = companies.join(filers, "cik").select("ticker").union(quoted.select("ticker"))
-        comps = lookup(comps, touched, ["ticker"], "left_semi")
-    warehouse.comps.upsert(comps)
+    warehouse.comps.replace(comps_table(known_targets(requests, companies), figures).sortWithinPartitions("ticker"))
+
+
+def _refresh_comps(warehouse: Warehouse, filers: Wanted, quoted: DataFrame) -> None:
+    """Work out the figures of just the touched tickers, and rewrite the stored rows that name them."""
+    companies = warehouse.companies.read()
+    touched = Wanted.among(filers.only(companies).select("ticker").union(quoted.select("ticker")), "ticker")
+    owners = materialize(resolve_tickers(touched.values, touched.prune(companies)))
+    kpis, quotes = Wanted(owners).prune(warehouse.kpis.read()), touched.prune(warehouse.latest_quotes.read())
+    members = touched.prune(warehouse.comps.read()).select("request_id", "peer_pos", "ticker")
+    warehouse.comps.upsert(lookup(members, company_figures(owners, kpis, quotes), ["ticker"], "inner"))
 
 
 def stream_pack_requests(
@@ -76,17 +81,18 @@ def stream_pack_requests(
 ) -> StreamingQuery:
     """Keep the comps of each target's newest request in `target_comps`, and list `unknown_targets`.
 
-    Figures are worked out once, when the stream starts. Spark's own state holds one request per target.
+    Figures are worked out once, when the stream starts. The newest requests are kept in a table:
+    with state of its own, Spark would not split the join on a peer that most requests name.
     """
     companies = warehouse.companies.read()
     kpis = company_kpis(kpi_lines(warehouse.all_facts(), mapping))
     figures = materialize(ticker_figures(companies, kpis, quotes))
 
     def apply(batch: DataFrame) -> None:
-        requests = materialize(batch)
+        arrived = materialize(latest_requests(batch))
+        warehouse.latest_requests.merge(arrived, LATEST_REQUEST)
+        requests = materialize(warehouse.latest_requests.matching(arrived))
         warehouse.unknown_targets.upsert(unknown_targets(requests, companies))
         warehouse.target_comps.upsert(comps_table(known_targets(requests, companies), figures))
 
-    newest = F.max(F.struct("requested_at", "request_id", "peers")).alias("request")
-    standing = with_targets(pack_requests).groupBy("target").agg(newest).select("target", "request.*")
-    return start(warehouse, "pack_requests", standing, apply, every)
+    return start(warehouse, "pack_requests", with_targets(pack_requests), apply, every)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglens.jobs.ingest import validate_documents
 from filinglens.operators.facts import FIRST_DELIVERED, unseen_facts, with_fact_ids
-from filinglens.operators.keyed import prune_to_companies
+from filinglens.operators.keyed import Wanted
 from filinglens.operators.restatements import SERIES_KEY, dated_versions, merge_series_ends
 from filinglens.operators.statements import BEST_CANDIDATE, line_candidates
 from filinglens.scratch import materialize
@@ -16,11 +16,19 @@ from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
 
-def merge_documents(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Add a batch's valid facts that the store lacks; among deliveries the first fetched stands."""
-    observations = accepted(validate_documents(warehouse, documents))
-    unseen = unseen_facts(observations, prune_to_companies(warehouse.facts.read(), documents))
-    warehouse.streamed_facts.merge(materialize(with_fact_ids(unseen, warehouse.newest_facts())), FIRST_DELIVERED)
+def merge_documents(warehouse: Warehouse, documents: DataFrame) -> Wanted:
+    """Add a batch's valid facts that the store lacks, and return its filers.
+
+    Among deliveries the first fetched stands. Only the filers' part of the store is read.
+    """
+    filers = Wanted.among(documents)
+    if not filers.is_empty:
+        observations = accepted(validate_documents(warehouse, documents))
+        unseen = unseen_facts(observations, filers.prune(warehouse.facts.read()))
+        numbered = materialize(with_fact_ids(unseen, warehouse.highest_fact_id()))
+        if warehouse.reserve_fact_ids(numbered):
+            warehouse.streamed_facts.merge(numbered, FIRST_DELIVERED)
+    return filers
 
 
 def stream_ingest_facts(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -9,7 +9,7 @@ from filinglens.storage.warehouse import Warehouse
 
 
 def start(
-    warehouse: Warehouse, name: str, arrivals: DataFrame, apply: Callable[[DataFrame], None], every: str | None
+    warehouse: Warehouse, name: str, arrivals: DataFrame, apply: Callable[[DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Call `apply` on each batch, resuming from the checkpoint that the warehouse keeps under `name`.
 

@@ -4,11 +4,13 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from filinglens.jobs import ingest, packs, sync
-from filinglens.plans.packs import batch_packs
+from filinglens.plans.packs import batch_packs, build_pack
 from filinglens.storage.inputs import Inputs
 from filinglens.storage.warehouse import Warehouse
-from tests.build import directory, document, frame, moment, observation
+from tests.build import directory, document, fact, frame, moment, observation, write_inputs
 from tests.compare import assert_same, defined, rows
 from tests.interruption import stopped_before_commit
 
@@ -57,6 +59,20 @@ def test_a_stored_fact_outlasts_any_delivery_and_durations_do_not_collide(spark,
     assert rows(warehouse.all_facts(), "val") == [(1,), (3,)]
 
 
+def test_fact_ids_rise_and_an_ingest_that_adds_nothing_commits_nothing(spark, tmp_path):
+    def warehouse_up_to(highest: int) -> Warehouse:
+        seed = write_inputs(tmp_path / str(highest), facts=[fact("2020-03-31", 1, fact_id=highest)])
+        return Warehouse(spark, f"{seed}/warehouse", seed)
+
+    warehouse, documents = warehouse_up_to(500), frame(spark, "fact_documents", [(1, 1, NOON, document(observation()))])
+    [added] = ingest.ingest_documents(warehouse, documents).added.collect()
+    assert 500 < added.fact_id == warehouse.highest_fact_id()
+    ingest.ingest_documents(warehouse, documents)
+    assert len(list(Path(warehouse.facts.path, "_commits").glob("0*"))) == 1
+    with pytest.raises(Exception, match="no fact ids are left"):
+        ingest.ingest_documents(warehouse_up_to(2**63 - 1), documents)
+
+
 def test_compaction_keeps_every_stored_column_and_is_final(spark, small_sample, tmp_path):
     inputs = Inputs(spark, small_sample)
     warehouse = inputs.warehouse(str(tmp_path))
@@ -101,6 +117,9 @@ def test_a_pack_is_written_whole_and_a_rerun_replaces_or_withdraws_it(spark, exa
     assert not check.passed
     assert rows(check.missing) == [("AAA",)]
 
+    assert build(("AAA", "")) == [("AAA", "built", 0)]
+    assert packs.verify_packs(packs.published_documents(warehouse), warehouse.root).passed
+
 
 def test_a_target_whose_files_cannot_be_written_does_not_stop_the_others(spark, example, tmp_path):
     inputs = Inputs(spark, example)
@@ -113,6 +132,17 @@ def test_a_target_whose_files_cannot_be_written_does_not_stop_the_others(spark,
     assert list(published(warehouse)) == ["AAA"]
 
 
+def test_a_failed_write_keeps_the_last_good_pack_and_the_targets_row(spark, example, tmp_path):
+    trial, warehouse = (Warehouse(spark, str(tmp_path / name)) for name in ("trial", "real"))
+    build_pack(spark, example, trial.root, quote_source="off")
+    build_pack(spark, example, warehouse.root)
+    good = published(warehouse)
+    good["AAA"].with_name(published(trial)["AAA"].name).write_text("a file where the next folder should go")
+    assert rows(build_pack(spark, example, warehouse.root, quote_source="off"), "target", "ev") == [("AAA", None)]
+    assert ("AAA", "failed") in rows(warehouse.packs.read(), "target", "status")
+    assert published(warehouse) == good
+
+
 def test_a_stopped_batch_publishes_nothing_and_its_restart_leaves_each_pack_once(spark, example, tmp_path):
     warehouse = Inputs(spark, example).warehouse(str(tmp_path))
     with stopped_before_commit("packs"):

@@ -2,12 +2,14 @@
 
 import json
 from decimal import ROUND_HALF_EVEN, Decimal
+from pathlib import Path
 from urllib.parse import unquote_plus
 
 import pytest
 
 from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.plans.packs import pack_json, pack_report_lines
+from filinglens.storage.versions import current_version
 from tests.compare import defined, rows
 
 HEADER = ["ticker", "price", "market_cap", "ev", "ttm_revenue", "ttm_ebitda", "EV/Revenue", "EV/EBITDA"]
@@ -45,7 +47,8 @@ def test_every_target_gets_one_strict_document(spark, data_dir, tmp_path):
         assert json.loads(pack.pack_text, parse_constant=pytest.fail) == expected[pack.target]
         assert {kpi: pack[kpi] for kpi in KPI_COLUMNS} == expected[pack.target]["kpis"]
         assert pack.comps_tickers == [member["ticker"] for member in expected[pack.target]["comps"]]
-    files = {unquote_plus(path.stem.removeprefix("pack-")): path for path in tmp_path.iterdir()}
+    folder = Path(current_version(spark, str(tmp_path)))
+    files = {unquote_plus(path.stem.removeprefix("pack-")): path for path in folder.iterdir()}
     assert {target: json.loads(path.read_bytes()) for target, path in files.items()} == expected
 
 

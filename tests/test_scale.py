@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from filinglens.operators import keyed, ordered
 from filinglens.plans.catalog import all_queries
 from filinglens.sources.files import spread
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.tables import KeyedTable
+from tests.build import moment, write_inputs
 from tests.compare import assert_same, defined
 
 QUERIES = all_queries()
@@ -27,6 +30,9 @@ SIZE_DEPENDENT = [
     "unmapped_tags",
     "custom_statement_lines",
     "lbo_scenario_grid",
+    "facts_for_tag",
+    "multiples_backtest",
+    "stream_sync_tickers",
 ]
 
 
@@ -116,6 +122,10 @@ def test_statement_lines_filter_the_scan_and_pick_winners_before_their_one_shuff
         ("dcf_sensitivity", 1),
         ("align_tag_candidates", 1),
         ("amendment_impact", 1),
+        ("latest_per_end", 1),
+        ("filing_summary", 1),
+        ("calendarized_statements", 1),
+        ("comps_by_source", 1),
         ("kpi_history", 2),
     ],
 )
@@ -125,6 +135,33 @@ def test_facts_are_scanned_sparingly_and_stay_in_the_jvm(large, small_sample, na
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_a_few_requests_read_only_their_members_facts(large, example):
+    def pushed_filters(name: str) -> str:
+        return re.search(r"/facts.parquet.*PushedFilters: (.*)", physical_plan(QUERIES[name](large, example)))[1]
+
+    assert "In(cik, [1,2,3])" in pushed_filters("comps_display")
+    assert "EqualTo(cik,1)" in pushed_filters("lbo_model")
+    assert "Revenues" not in pushed_filters("lbo_model")
+
+
+def test_the_facts_of_a_tag_are_not_shuffled_to_meet_a_few_targets(large, small_sample):
+    assert "Exchange hashpartitioning" not in physical_plan(QUERIES["facts_for_tag"](large, small_sample))
+
+
+def test_a_streamed_batch_splits_the_peer_that_a_third_of_the_members_name(large, tmp_path, monkeypatch):
+    plans, upsert = {}, KeyedTable.upsert
+
+    def watched_upsert(table: KeyedTable, rows: DataFrame, **options):
+        plans[Path(table.path).name] = physical_plan(rows.select("peer_pos", "price"), after_running=True)
+        return upsert(table, rows, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched_upsert)
+    companies = [(number, f"T{number}", "Some Inc") for number in range(20_000)]
+    requests = [(number, moment("2024-01-01"), ticker, f"HOT,{ticker}") for number, ticker, _ in companies]
+    QUERIES["stream_pack_requests"](large, write_inputs(tmp_path, companies=companies, pack_requests=requests))
+    assert "skew=true" in plans["target_comps"]
+
+
 @pytest.mark.parametrize("name", ["flatten_company_facts", "delivery_audit", "read_ticker_directory"])
 def test_a_payload_is_parsed_once(large, small_sample, name):
-    assert len(re.findall(r"concat\(\{\"body\":", physical_plan(QUERIES[name](large, small_sample)))) == 1
+    assert len(re.findall(r"concat\(\{\"sealed\":", physical_plan(QUERIES[name](large, small_sample)))) == 1

@@ -5,16 +5,18 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from filinglens.jobs.exports import land_documents
+from filinglens.operators.comps import latest_quotes
 from filinglens.scratch import new_folder, scratch_root
 from filinglens.sources.directories import directory_entries, read_directory_files
 from filinglens.sources.documents import flatten_documents, read_document_files
 from filinglens.sources.files import read_files, write_files
 from filinglens.sources.mappings import LineMapping
 from filinglens.sources.quotes import read_quotes
-from tests.build import directory, document, frame, moment, observation
+from tests.build import arrow, directory, document, frame, moment, observation
 from tests.compare import rows
 
 NOON = moment("2024-06-03T12:00")
@@ -41,6 +43,29 @@ def test_a_flawed_observation_gets_its_first_reason_and_spares_its_neighbours(sp
     ]
 
 
+@pytest.mark.parametrize("junk", [',"x":1', ",{}", '],"x":[{}', '],"x":[]}}', "}", "]", " x"])
+def test_a_document_followed_by_anything_is_unreadable(spark, junk):
+    documents = frame(spark, "fact_documents", [(1, 1, NOON, document(observation()) + junk)])
+    assert rows(flatten_documents(documents, keep_empty=True), "is_readable", "obs_pos") == [(False, None)]
+
+
+def test_a_part_of_the_wrong_shape_costs_only_itself(spark):
+    # Corrupted on purpose.
+    units = {"EUR": 7, "USD": [observation(val=1.5), 5, [observation()], None, observation(val=2)]}
+    payload = json.dumps({"facts": {"dei": [], "us-gaap": {"Broken": "text", "Revenues": {"units": units}}}})
+    flat = flatten_documents(frame(spark, "fact_documents", [(1, 1, NOON, payload)]))
+    flawed = [(position, None, "missing_end") for position in (1, 2, 3)]
+    assert rows(flat, "obs_pos", "val", "reason") == [(0, 1.5, None), *flawed, (4, 2, None)]
+
+
+def test_empty_downloads_are_found_in_every_subfolder(spark, tmp_path):
+    for cik, (folder, payload) in enumerate([(".", ""), ("a", ""), ("a/deep", ""), ("b", "{}"), ("b", "")]):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"CIK{cik:010d}.json").write_text(payload)
+    payloads = dict(rows(read_document_files(spark, str(tmp_path)), "cik", "payload"))
+    assert payloads == {0: "", 1: "", 2: "", 3: "{}", 4: ""}
+
+
 def test_landed_documents_read_back_unchanged(spark, tmp_path):
     payloads = {1: '{"entityName": "Société"}\r\n', 2: "", 3: "<html>\nbusy</html>"}
     deliveries = [(cik, cik, NOON, payload) for cik, payload in payloads.items()]
@@ -98,6 +123,35 @@ def test_a_disabled_missing_or_corrupt_quote_source_gives_no_quotes(spark, tmp_p
     assert read_quotes(spark, "parquet", str(tmp_path / "corrupt.parquet")).isEmpty()
 
 
+@pytest.mark.parametrize(("source", "share_left"), [("parquet", 0.8), ("parquet", 0), ("json", 0.8), ("csv", 0.8)])
+def test_a_cut_off_newest_file_gives_no_quotes_rather_than_older_ones(spark, tmp_path, caplog, source, share_left):
+    for number, price in enumerate(("12", "99")):
+        path = tmp_path / f"{number}.{source}"
+        raw = {"quote_id": number, "ticker": "AAA", "fetched_at": NOON, "fast_info": {"lastPrice": price}}
+        if source == "parquet":
+            pq.write_table(arrow("quote_snapshots", [raw]), path)
+        elif source == "json":
+            path.write_text(json.dumps(raw | {"fetched_at": NOON.isoformat()}))
+        else:
+            path.write_text(f"quote_id,ticker,fetched_at,price\n{number},AAA,{NOON},{price}\n")
+    assert rows(read_quotes(spark, source, str(tmp_path), latest_quotes), "price") == [(99,)]
+    # Cut off on purpose.
+    path.write_bytes(path.read_bytes()[: int(share_left * path.stat().st_size)])
+    assert read_quotes(spark, source, str(tmp_path), latest_quotes).isEmpty()
+    assert "continuing without quotes" in caplog.text
+
+
+def test_a_sheet_is_read_by_its_header_and_holds_only_finite_numbers(spark, tmp_path):
+    (tmp_path / "quotes.csv").write_text('Market_Cap,note, price,ticker\n960,x,12,aaa\nNaN,,Inf,b\n"1,250",,1e999,c\n')
+    quotes = read_quotes(spark, " CSV ", str(tmp_path / "quotes.csv"))
+    assert rows(quotes, "ticker", "price", "market_cap") == [("AAA", 12, 960), ("B", None, None), ("C", None, None)]
+
+
+def test_a_failure_that_is_not_the_sources_fault_is_not_swallowed(spark, example):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        read_quotes(spark, "on", f"{example}/quote_snapshots.parquet", lambda rows: rows.filter("quote_id / 0 > 0"))
+
+
 def test_an_unknown_quote_source_is_refused(spark):
     with pytest.raises(ValueError, match="unknown quote source"):
         read_quotes(spark, "parqet", "anywhere")

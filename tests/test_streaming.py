@@ -8,10 +8,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from filinglens import schemas
+from filinglens.jobs.sync import sync_tickers
 from filinglens.plans import streams
 from filinglens.sources.files import Location
 from filinglens.storage.inputs import Inputs
+from filinglens.storage.warehouse import Warehouse
+from filinglens.streaming import companies, comps
 from filinglens.streaming.facts import stream_statement_lines
+from tests import worked_example
 from tests.build import arrow, directory, fact, moment, write_inputs
 from tests.compare import assert_same, defined, rows
 
@@ -110,6 +115,49 @@ def test_a_company_regains_its_ticker_when_the_other_claimant_moves_on(spark, ex
     assert tickers_after(2, "NEW") == ["AAA", "NEW", "CCC"]
 
 
+@pytest.mark.parametrize("batch_day", ["2023-12-31", "2024-01-02"])
+def test_a_stream_carries_on_from_a_batch_sync_and_settles_only_what_a_page_touches(
+    spark, example, tmp_path, monkeypatch, batch_day
+):
+    feed = Feed(spark, "stream_sync_tickers", example, tmp_path)
+
+    def page(number: int, day: str, *entries: tuple):
+        return arrow("ticker_directories", [(number, moment(day), directory(*entries))])
+
+    feed.deliver("ticker_directories", page(1, "2024-01-01", (2, "BBB", "Beta"), (3, "CCC", "Gamma")))
+    feed.run()
+    renames = page(2, batch_day, (2, "NEW", "Beta"), (4, "CCC", "Delta"))
+    sync_tickers(Inputs(spark, example).warehouse(str(tmp_path / "state")), spark.createDataFrame(renames))
+
+    settled, settle = [], companies.settle_tickers
+    monkeypatch.setattr(companies, "settle_tickers", lambda last: settled.extend(rows(last, "cik")) or settle(last))
+    feed.deliver("ticker_directories", page(3, "2023-01-01", (5, "BBB", "Epsilon"), (6, "CCC", "Zeta")))
+    assert dict(rows(feed.run(), "cik", "ticker")) == {1: "AAA", 2: "NEW", 3: None, 4: "CCC", 5: "BBB", 6: None}
+    assert settled == [(3,), (4,), (5,), (6,)]
+
+
+def test_later_batches_read_and_compute_only_what_they_touch(spark, example, tmp_path, monkeypatch):
+    feed = Feed(spark, "stream_refresh_comps", example, tmp_path)
+    # One file per filer, so that a scan without a filter on the filer has to read the damaged one below.
+    seed = tmp_path / "facts_by_filer"
+    pq.write_to_dataset(pq.read_table(f"{example}/facts.parquet"), seed, partition_cols=["cik"])
+    stored, read_seed = spark.read.schema(schemas.FACTS).parquet(str(seed)), Warehouse._seed
+    monkeypatch.setattr(Warehouse, "_seed", lambda own, table: stored if table == "facts" else read_seed(own, table))
+    feed.deliver("fact_documents", arrow("fact_documents", worked_example.DOCUMENTS[:1]))
+    feed.run()
+
+    computed, compute = [], comps.company_figures
+    monkeypatch.setattr(
+        comps, "company_figures", lambda *tables: computed.append([t.count() for t in tables]) or compute(*tables)
+    )
+    next(seed.glob("cik=1/*")).write_text("corrupted on purpose")
+    feed.deliver("fact_documents", arrow("fact_documents", worked_example.DOCUMENTS[1:]))
+    feed.run()
+    feed.deliver("quote_snapshots", arrow("quote_snapshots", worked_example.QUOTES[:1]))
+    assert rows(feed.run(), "peer_pos", "price", "ttm_revenue")[:2] == [(0, 12, 500), (1, None, 55)]
+    assert computed == [[1, 1, 0], [1, 1, 1]]
+
+
 def test_a_newer_request_replaces_all_comps_and_unknown_targets_are_listed(spark, example, tmp_path):
     feed = Feed(spark, "stream_pack_requests", example, tmp_path)
 

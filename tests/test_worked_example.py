@@ -37,7 +37,7 @@ def test_history_under_another_mapping_is_written_apart_by_period_type(spark, ex
     history = statement_history(spark, example, str(tmp_path / "out"), mapping=mapping)
     assert history.columns == ["cik", "period_type", "period_end", "chiffre d'aff.", "unused"]
     assert (1, "Q", day("2023-06-30"), 888, None) in rows(history)
-    assert {path.name for path in (tmp_path / "out").glob("period_type=*")} == {"period_type=FY", "period_type=Q"}
+    assert {path.name for path in (tmp_path / "out").glob("*/period_type=*")} == {"period_type=FY", "period_type=Q"}
 
 
 def test_an_undated_version_wins_the_exact_lookup(spark, example):
