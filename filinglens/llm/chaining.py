@@ -92,7 +92,8 @@ def align_chain(text: list, source: list, chain: Sequence[Match], edit_cost: flo
     for start, end, source_start, source_end, edits in _stretches(blocks, edit_cost):
         before = text[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
         back, source_back, edits_before = _extension(*before, edit_cost)
-        on, source_on, edits_after = _extension(text[end : end + reach], source[source_end : source_end + reach], edit_cost)
+        after = text[end : end + reach], source[source_end : source_end + reach]
+        on, source_on, edits_after = _extension(*after, edit_cost)
         edits += edits_before + edits_after
         yield start - back, end + on, source_start - source_back, source_end + source_on, edits
 

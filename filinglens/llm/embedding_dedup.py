@@ -71,7 +71,7 @@ def embedding_components(embeddings: DataFrame, settings: Settings = Settings())
     one of another length. Rows without an id are left out; rows that repeat an id count as one, the
     one with the greatest label, then embedding.
     """
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector").filter("vec_id IS NOT NULL")
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector").dropna(subset="vec_id")
     rows = first_per_key(rows, ["vec_id"], ["label DESC", "vector DESC"])
     copies = (
         rows.filter(f"label IS NOT NULL AND {_USABLE}")
@@ -114,11 +114,11 @@ def lowest_estimates(factors: np.ndarray, dimensions: int, settings: Settings) -
 
 
 def _cheapest_bits(n_vectors: Column, settings: Settings) -> Column:
-    options = [
-        F.struct((settings.n_tables(bits) * (ESTIMATES_PER_COPY + n_vectors / 2**bits)).alias("cost"), F.lit(bits).alias("bits"))
-        for bits in range(MAX_CELL_BITS + 1)
-    ]
-    return F.least(*options)["bits"]
+    def option(bits: int) -> Column:
+        cost = settings.n_tables(bits) * (ESTIMATES_PER_COPY + n_vectors / 2**bits)
+        return F.struct(cost.alias("cost"), F.lit(bits).alias("bits"))
+
+    return F.least(*map(option, range(MAX_CELL_BITS + 1)))["bits"]
 
 
 def _encode(distinct: DataFrame, settings: Settings) -> DataFrame:

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.functions.parsing import once
 from filinglens.llm.arrays import padded, portions, to_lists
 from filinglens.llm.literals import double_array
-from filinglens.llm.spans import let
 from filinglens.llm.staging import stage
 from filinglens.operators.keyed import lookup, top_per_key
 
@@ -51,7 +51,8 @@ _DECLARATIONS = (
     r"""(?i)<meta\b(?=[^<>]*?(?:content-language|og:locale))[^<>]*?\scontent\s*+=\s*+["']?([a-z]{2,3})(?![a-z])""",
 )
 _NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*+>|\z)|[!/?a-z][^<>]*+>)|&#?\w{1,8};"
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*+>|\z)|[!/?a-z][^<>]*+>)"
+    r"|&#?\w{1,8};"
 )
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 _PORTION_BYTES = 2**18
@@ -79,7 +80,8 @@ def train_text_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_
 
     Rows with a null `lang` or `text` are ignored.
     """
-    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text", "xxhash64(doc_id, text) AS draw").dropna()
+    drawn = labelled.selectExpr("string(lang) AS lang", "string(text) AS text", "xxhash64(doc_id, text) AS draw")
+    rows = drawn.dropna()
     sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -112,7 +114,8 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
     """
     html = F.col("html").cast("string")
     host = F.nullif(F.rtrim(F.regexp_extract(F.lower(F.col("url").cast("string")), _HOST, 1), F.lit(".")), F.lit(""))
-    declared = F.coalesce(*(F.nullif(F.lower(F.regexp_extract(html, pattern, 1)), F.lit("")) for pattern in _DECLARATIONS))
+    declarations = [F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
+    declared = F.lower(F.coalesce(*declarations))
     facts = ["page_id", host.alias("host"), declared.alias("declared_lang")]
     if not model.languages:
         unknown = ["string(NULL) AS text_lang", "string(NULL) AS lang", "double(NULL) AS confidence"]
@@ -131,7 +134,8 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
 
     languages = F.lit(model.languages)
     declared_index = F.coalesce(F.array_position(languages, F.col("declared_lang")), F.lit(0)).cast("int")
-    overall, declaration = _corpus_factors(evidence.withColumn("declared", declared_index), len(model.languages), beliefs)
+    declaring = evidence.withColumn("declared", declared_index)
+    overall, declaration = _corpus_factors(declaring, len(model.languages), beliefs)
     with_priors = _with_host_priors(evidence, model.languages, overall, beliefs)
     outside = F.zip_with("prior", double_array(declaration)[declared_index], lambda prior, fit: F.log(prior * fit))
     fused = with_priors.withColumn("posterior", _softmax(F.zip_with("scores", outside, lambda text, rest: text + rest)))
@@ -163,7 +167,8 @@ def _corpus_factors(evidence: DataFrame, n: int, beliefs: Beliefs) -> tuple[np.n
 def _with_host_priors(evidence: DataFrame, languages: list[str], overall: np.ndarray, beliefs: Beliefs) -> DataFrame:
     """Add each page's `prior`. Pages are summed by host before any shuffle, and joined to the sums once."""
     n = len(languages)
-    sums = evidence.filter("host IS NOT NULL").groupBy("suffix", "domain", "host").agg(_vector_sum("own", n).alias("in_host"))
+    by_host = evidence.filter("host IS NOT NULL").groupBy("suffix", "domain", "host")
+    sums = by_host.agg(_vector_sum("own", n).alias("in_host"))
     hosts = levels = stage(sums, "host-languages")
     for level in ("domain", "suffix"):
         levels = lookup(levels, hosts.groupBy(level).agg(_vector_sum("in_host", n).alias(f"in_{level}")), [level])
@@ -212,13 +217,13 @@ def _vector_sum(column: str, n: int) -> Column:
 def _normalized(weights: Column) -> Column:
     def scale(items: Column) -> Column:
         total = F.aggregate(items, F.lit(0.0), lambda seen, item: seen + item)
-        return let(total, lambda whole: F.transform(items, lambda item: item / whole))
+        return once(total, lambda whole: F.transform(items, lambda item: item / whole))
 
-    return let(weights, scale)
+    return once(weights, scale)
 
 
 def _softmax(logs: Column) -> Column:
     def exponentiate(items: Column) -> Column:
-        return let(F.array_max(items), lambda top: F.transform(items, lambda item: F.exp(item - top)))
+        return once(F.array_max(items), lambda top: F.transform(items, lambda item: F.exp(item - top)))
 
-    return _normalized(let(logs, exponentiate))
+    return _normalized(once(logs, exponentiate))

@@ -48,7 +48,9 @@ class PassageRules:
             raise ValueError("min_identity must lie between 0 and 1, and a passage must hold a window of seeds")
 
 
-def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules(), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, rules: PassageRules = PassageRules(), chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The passages of each document that repeat one of a document with a smaller id.
 
     Gives `doc_id`, `source_doc_id`, the words from `start` to before `end`, likewise `source_start`
@@ -63,18 +65,13 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules(), chu
     chained = chunks.map(lambda chunk, *known: _Seeds(chunk, rules).chains(*known), _CHAINS, levels, origins)
     chains = stage(chained, "chains")
 
-    involved = stage(chains.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct(), "chained-ids")
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").join(
-        broadcast_if_small(involved, involved.count()), "doc_id", "left_semi"
-    )
-    coded = first_per_key(texts, ["doc_id"], ["text DESC"]).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(_word_codes, "binary")("text").alias("source_codes")
-    )
-    coded = stage(coded, "word-codes")
-    excerpts = lookup(chains, coded.selectExpr("doc_id AS source_doc_id", "source_codes"), ["source_doc_id"]).withColumn(
-        "source_codes", F.expr("substring(source_codes, int(4 * source_first + 1), int(4 * source_words))")
+    coded = _coded_documents(docs, chains.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id"))
+    with_sources = lookup(chains, coded.selectExpr("doc_id AS source_doc_id", "codes AS whole"), ["source_doc_id"])
+    excerpts = with_sources.selectExpr(
+        "* EXCEPT (whole)", "substring(whole, int(4 * source_first + 1), int(4 * source_words)) AS source_codes"
     )
-    aligned = excerpts.mapInArrow(lambda batches: _align(batches, rules), ", ".join(f"{name} bigint" for name in _PASSAGE))
+    schema = ", ".join(f"{name} bigint" for name in _PASSAGE)
+    aligned = excerpts.mapInArrow(lambda batches: _align(batches, rules), schema)
     return stage(lookup(aligned.distinct(), coded.select("doc_id", "text_hash"), ["doc_id"]), "passages")
 
 
@@ -90,12 +87,14 @@ def remove_passages(
     entry = F.struct("start", "end", "source_doc_id", "source_start", "source_end", "n_edits")
     listed = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(entry)).alias("found"))
     rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(broadcast_if_small(listed, passages.count()), F.expr("row.doc_id = doc_id"), "left")
+    listed = broadcast_if_small(listed, passages.count() * len(_PASSAGE))
+    joined = rows.join(listed, F.expr("row.doc_id = doc_id"), "left")
     applies = F.expr("found IS NOT NULL AND xxhash64(row.text) = text_hash")
     found = F.when(applies, F.col("found")).otherwise(F.array())
     # Declared nondeterministic only to keep the filter below from running it a second time.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()
-    result = joined.select("row", found.alias("found"), cut(F.when(applies, F.expr("string(row.text)")), found).alias("rest"))
+    rest = cut(F.when(applies, F.expr("string(row.text)")), found)
+    result = joined.select("row", found.alias("found"), rest.alias("rest"))
     if drop_emptied:
         result = result.filter((F.size("found") == 0) | F.col("rest").rlike(r"\S"))
     columns = {name: F.col("row")[name] for name in docs.columns}
@@ -172,7 +171,8 @@ class _Seeds:
         long = np.flatnonzero(self._remaining >= rules.min_words)
         long = long[unshared_before[long + n_windows] == unshared_before[long]]
         keys = np.concatenate([self._keys[short], self._fingerprints.of(long, rules.min_words)])
-        return keys, np.concatenate([short, long]), np.repeat([rules.seed_words, rules.min_words], [len(short), len(long)])
+        lengths = np.repeat([rules.seed_words, rules.min_words], [len(short), len(long)])
+        return keys, np.concatenate([short, long]), lengths
 
     def _matches(self, levels: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """The longest exact matches that the seeds show, by pair of document and source, then by start."""
@@ -229,6 +229,15 @@ def _columns(names: tuple[str, ...], rows: list[tuple]) -> dict[str, np.ndarray]
     return dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T))
 
 
+def _coded_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `text_hash` of each wanted document, and its words as `codes` of four bytes."""
+    ids = stage(wanted.distinct(), "chained-ids")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = first_per_key(texts.join(broadcast_if_small(ids, ids.count()), "doc_id", "semi"), ["doc_id"], ["text DESC"])
+    codes = F.arrow_udf(_word_codes, "binary")("text")
+    return stage(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), codes.alias("codes")), "word-codes")
+
+
 def _word_codes(texts: pa.Array) -> pa.Array:
     batches = (Words(texts[rows], fold_case=True) for rows in portions(texts, CHUNK_BYTES))
     return pa.concat_arrays([to_binary(words.hashes().astype(np.uint32), words.offsets) for words in batches])
@@ -243,7 +252,8 @@ def _align(batches: Batches, rules: PassageRules) -> Batches:
         for row, (doc_id, source_doc_id, first, source_first, _) in enumerate(numbers):
             text, source, matches = (values[offsets[row] : offsets[row + 1]] for values, offsets in blobs)
             chain = matches.view(np.int64).reshape(-1, 3).tolist()
-            for start, end, *in_source, edits in align_chain(text.tolist(), source.tolist(), chain, edit_cost, rules.max_gap):
+            aligned = align_chain(text.tolist(), source.tolist(), chain, edit_cost, rules.max_gap)
+            for start, end, *in_source, edits in aligned:
                 if end - start >= rules.min_words:
                     in_source = [source_first + word for word in in_source]
                     found.append((doc_id, source_doc_id, first + start, first + end, *in_source, edits))

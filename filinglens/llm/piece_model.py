@@ -91,7 +91,7 @@ def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nda
             used[child], parents[child] = 1, state
             pending.append((child, depth + 1, below))
 
-    arrays = np.zeros(len(used) + 256, np.int32), np.full(len(used) + 256, -1, np.int32), np.full(len(used) + 256, -1, np.int32)
+    arrays = tuple(np.full(len(used) + 256, empty, np.int32) for empty in (0, -1, -1))
     for array, entries in zip(arrays, (bases, parents, values)):
         array[list(entries)] = list(entries.values())
     return arrays

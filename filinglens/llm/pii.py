@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.functions.parsing import once
 from filinglens.llm.literals import double_array
 from filinglens.llm.pii_labelers import CLUES, FINDERS, LABELERS, Finder
 from filinglens.llm.pii_model import SpanModel, fit_span_model
-from filinglens.llm.spans import let, locate, mask_spans, search, sweep
+from filinglens.llm.spans import locate, mask_spans, search, sweep
 
 # What the classifier sees besides the votes: a part of the match, and the patterns that make it 1 or else -1.
 FEATURES = (
@@ -57,7 +58,7 @@ class PiiDetector:
 
     def mask(self, docs: DataFrame) -> DataFrame:
         """The rows with each span of their `text` replaced by its kind, as in '[EMAIL]'."""
-        return docs.withColumn("text", let(self._spans(), lambda spans: mask_spans(F.col("text"), spans)))
+        return docs.withColumn("text", once(self._spans(), lambda spans: mask_spans(F.col("text"), spans)))
 
     def _spans(self) -> Column:
         weights = double_array([model.weights for model in self.models])
@@ -82,7 +83,7 @@ class PiiDetector:
 
         ordered = F.sort_array(F.transform(self._candidates, classify))["span"]
         accepted = F.filter(ordered, lambda span: span["base"] | (span["probability"] > 0.5))
-        return let(accepted, lambda spans: F.filter(sweep(spans, unless_covered), lambda span: span.isNotNull()))
+        return once(accepted, lambda spans: F.filter(sweep(spans, unless_covered), lambda span: span.isNotNull()))
 
 
 def _candidates(text: Column, finders: Sequence[Finder]) -> Column:
@@ -108,4 +109,4 @@ def _candidates(text: Column, finders: Sequence[Finder]) -> Column:
         return F.when(found.isNotNull(), F.transform(locate(found), candidate)).otherwise(F.array())
 
     clues = F.struct(*(test(text).alias(name) for name, test in CLUES.items()))
-    return F.flatten(F.transform(let(clues, searches), describe))
+    return F.flatten(F.transform(once(clues, searches), describe))

@@ -95,7 +95,8 @@ def _any_of(words: str) -> str:
 
 def _after(cues: str) -> str:
     """A cue, then at most two short words and some punctuation, up to the end."""
-    return rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?:[ _](?:number|no|is|was|me|us|to|at|on)){{0,2}}[^\p{{L}}\p{{N}}]{{0,6}}\z"
+    fillers = _any_of("number no is was me us to at on")
+    return rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?:[ _]{fillers}){{0,2}}[^\p{{L}}\p{{N}}]{{0,6}}\z"
 
 
 def _digits(value: Column) -> Column:
@@ -128,7 +129,9 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _CAPITALIZED = r"\p{Lu}\p{Ll}++"
 _MAIL_VOTES = {"gazetteer": Vote(rf"(?i)[@\]) ]{_any_of(MAIL_PROVIDERS)}(?![a-z])"), "context": Vote(_after(MAIL_CUES))}
 _SECRET_VOTES = {
-    "shape": Vote(r"\A(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])|\AAKIA[A-Z0-9]{16}\z", r"\A\p{L}\p{Ll}*+(?:-[\p{L}0-9]++)*+\W?\z"),
+    "shape": Vote(
+        r"\A(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])|\AAKIA[A-Z0-9]{16}\z", r"\A\p{L}\p{Ll}*+(?:-[\p{L}0-9]++)*+\W?\z"
+    ),
     "gazetteer": Vote(rf"\A{_any_of(KEY_PREFIXES)}"),
     "context": Vote(_after(SECRET_CUES), _after(DIGEST_CUES)),
 }

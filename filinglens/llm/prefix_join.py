@@ -227,7 +227,8 @@ def _verify(visitors: DataFrame, shingles: DataFrame, join: "_TileJoin") -> Data
         *("block", "set_id", "group_id", "label", "copies", "n_shingles", "shared"),
     )
     schema = "set_id bigint, label bigint, root bigint, n_links bigint"
-    return stage(tiles.groupBy("first_block", "second_block").applyInArrow(lambda tile: join.run(tile), schema), "links")
+    forest = tiles.groupBy("first_block", "second_block").applyInArrow(lambda tile: join.run(tile), schema)
+    return stage(forest, "links")
 
 
 class _TileJoin:

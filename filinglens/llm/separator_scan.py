@@ -73,7 +73,7 @@ def document_lengths(
 
 
 def _stitch(blocks: DataFrame) -> DataFrame:
-    summaries = blocks.selectExpr("file_name", "block", "n_ends", "last_end", f"block DIV {BLOCKS_PER_STRETCH} AS stretch")
+    summaries = blocks.selectExpr("* EXCEPT (ends, cut_off)", f"block DIV {BLOCKS_PER_STRETCH} AS stretch")
     scanned = scan_before(summaries, ["file_name"], "stretch", "block", n_ends="sum", last_end="max")
     return (
         blocks.join(scanned.drop("n_ends", "last_end"), ["file_name", "block"])

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filinglens.functions.parsing import once
+
 CONTEXT_CHARS = 40
 
 # Appending to an array copies it, and a substring is found by walking its text, so both work on blocks.
@@ -15,27 +17,25 @@ _SCAN_BLOCK = 128
 _TEXT_BLOCK = 2048
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even if the body uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each integer of an array, the combination of 0 and all those before it."""
 
     def scan(items: Column, first: Column) -> Column:
-        grown = F.aggregate(items, F.array(first), lambda seen, item: F.concat(seen, F.array(combine(_last(seen), item))))
+        def extended(seen: Column, item: Column) -> Column:
+            return F.concat(seen, F.array(combine(F.element_at(seen, -1), item)))
+
+        grown = F.aggregate(items, F.array(first), extended)
         return F.slice(grown, 1, F.size(items))
 
     def by_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda seen, item: combine(seen, item)))
-        return F.flatten(F.zip_with(blocks, let(totals, lambda items: scan(items, F.lit(0))), scan))
+        return F.flatten(F.zip_with(blocks, once(totals, lambda items: scan(items, F.lit(0))), scan))
 
     def cut(items: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
         return F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK))
 
-    return let(let(values, cut), by_blocks)
+    return once(once(values, cut), by_blocks)
 
 
 def search(text: Column, pattern: str) -> Column:
@@ -86,8 +86,4 @@ def mask_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(sweep(spans, up_to), ""), F.substr(text, F.array_max(spans["end"]) + 1))
 
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}+"), 0)
-    return F.when(F.size(spans) > 0, let(blocks, rebuild)).otherwise(text)
-
-
-def _last(items: Column) -> Column:
-    return F.element_at(items, -1)
+    return F.when(F.size(spans) > 0, once(blocks, rebuild)).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filinglens.scratch import new_folder
 from filinglens.sources.files import Location
 
-# A table of at most so many ids or spans, some tens of megabytes, is broadcast to spare the texts a shuffle.
+# A table of at most so many ids or short entries, about a hundred megabytes, is broadcast to spare texts a shuffle.
 MAX_BROADCAST_ITEMS = 2_000_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,7 +35,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, n_items: int) -> DataFrame:
-    """Mark a table of `n_items` counted ids or spans for broadcast, or for a shuffle if they are too many."""
+    """Mark a table of `n_items` counted entries for broadcast, or for a shuffle if they are too many."""
     return F.broadcast(table) if n_items <= MAX_BROADCAST_ITEMS else table.hint("merge")
 
 

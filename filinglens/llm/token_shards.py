@@ -62,7 +62,8 @@ def write_shards(
         .mapInArrow(write, "part bigint, number bigint, file_name string, n_docs bigint, n_tokens bigint")
     )
     manifest = scan_before(stage(written, "shard-list"), [], "part", "number", n_tokens="sum")
-    manifest.selectExpr("file_name", "n_docs", "n_tokens", "n_tokens_before AS start").write.parquet(f"{folder}/manifest")
+    manifest = manifest.selectExpr("file_name", "n_docs", "n_tokens", "n_tokens_before AS start")
+    manifest.write.parquet(f"{folder}/manifest")
     return TokenShards(spark, folder)
 
 
@@ -93,7 +94,8 @@ class TokenShards:
         def count(shard: Shard, _: int) -> dict:
             return {"token": tokens, "n": np.array([shard.count(token) for token in tokens], np.int64)}
 
-        return self._map_shards(count, "token bigint, n bigint").groupBy("token").sum("n").toDF("token", "n_occurrences")
+        by_shard = self._map_shards(count, "token bigint, n bigint")
+        return by_shard.groupBy("token").sum("n").toDF("token", "n_occurrences")
 
     def occurrences(self, token: int) -> DataFrame:
         """Every `position` of the token, with the `doc_id` that it is in and its `offset` there."""

@@ -123,7 +123,8 @@ def test_exact_fuzzy_pieced_and_periodic_passages(spark):
 def test_null_and_repeated_ids_and_clashing_columns_with_or_without_broadcasts(spark, monkeypatch, broadcast_items):
     monkeypatch.setattr(staging, "MAX_BROADCAST_ITEMS", broadcast_items)
     text = prose(1, 60)
-    table = [(None, text, 1), (1, text, 2), (2, f"z {text}", 3), (2, f"z {text}", 4), (2, "a", 5), (3, text, 6), (4, "", 7)]
+    table = [(None, text, 1), (1, text, 2), (2, f"z {text}", 3), (2, f"z {text}", 4), (2, "a", 5)]
+    table += [(3, text, 6), (4, "", 7)]
     docs = frame(spark, "doc_id bigint, text string, found int, row int, `text_hash.x` int", table)
     kept = remove_passages(docs, repeated_passages(docs), drop_emptied=True)
     assert kept.columns == docs.columns

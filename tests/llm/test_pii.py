@@ -69,7 +69,7 @@ def test_base_spans_equal_plain_regular_expressions(spark, small_sample, tmp_pat
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
         spans = {
-            kind: [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if ok(match[0])]
+            kind: [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text or "") if ok(hit[0])]
             for kind, (pattern, ok) in BASE.items()
         }
         listed, row = sum(spans.values(), []), found[doc_id]

@@ -20,10 +20,11 @@ def brute_force(texts: list, width: int, threshold: str) -> list[tuple]:
     for text in texts:
         words = words_of(text, fold_case=True)
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words})
-    partners = [
-        [j for j, other in enumerate(sets) if i != j and one and len(one & other) >= Fraction(threshold) * len(one | other)]
-        for i, one in enumerate(sets)
-    ]
+
+    def are_alike(one: set, other: set) -> bool:
+        return bool(one) and len(one & other) >= Fraction(threshold) * len(one | other)
+
+    partners = [[j for j, other in enumerate(sets) if i != j and are_alike(one, other)] for i, one in enumerate(sets)]
     components = {}
     for first in range(len(sets)):
         pending = [first]
