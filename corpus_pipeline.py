@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that a smaller id has too, and drop the rows of which that leaves nothing."""
+    """Cut out passages of 50 words or more that a smaller id has too. A row of which that leaves nothing goes."""
     return _recounted(remove_passages(docs, repeated_passages(docs), drop_emptied=True))
 
 
