@@ -7,7 +7,7 @@ fixed chunks, which show a bad part that a good part would average out.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ REPEAT_WINDOW = 3
 
 _NOT_WORD_CHARACTERS = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _PORTION_BYTES = 2**19
+_RATIO_STEPS = 500
 _REPORT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reason string, ratio double, n_chunks bigint, n_outlying_chunks bigint"
@@ -82,6 +83,28 @@ def assess(text: Column, rules: Rules = Rules()) -> Column:
     return F.arrow_udf(report, _REPORT)(text.cast("string"))
 
 
+def fit_bands(good_docs: DataFrame, rules: Rules = Rules(), tail: float = 0.002, min_docs: int = 30) -> Rules:
+    """The rules with bands that hold all but a `tail` at either end of these texts, for each doubling of size.
+
+    Every text counts, through a histogram of a few thousand cells. Sizes with fewer than `min_docs`
+    texts take their limits from their neighbours; if all have, the bands stay as they are.
+    """
+    cells = (
+        good_docs.filter("text != ''")
+        .select(F.octet_length("text").alias("size"), assess(F.col("text"), rules)["ratio"].alias("ratio"))
+        .groupBy(F.expr("int(round(log2(size)))"), F.floor(F.col("ratio") * _RATIO_STEPS))
+        .count()
+    )
+    histogram = np.array(sorted(cells.collect()), np.int64).reshape(-1, 3)
+    bands = []
+    for power in np.unique(histogram[:, 0]).tolist():
+        _, steps, counts = histogram[histogram[:, 0] == power].T
+        if counts.sum() >= min_docs:
+            low, high = np.quantile(steps, [tail, 1 - tail], weights=counts, method="inverted_cdf").tolist()
+            bands.append((2**power, low / _RATIO_STEPS, (high + 1) / _RATIO_STEPS))
+    return replace(rules, bands=tuple(bands) or rules.bands)
+
+
 def _assess(texts: pa.Array, rules: Rules) -> pa.StructArray:
     contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
     words = Words(texts, fold_case=False)

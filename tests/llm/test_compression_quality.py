@@ -7,11 +7,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from filinglens.llm.compression_quality import Rules, quality_report
-from filinglens.llm.queries import compression_bands
+from filinglens.llm.compression_quality import Rules, assess, fit_bands, quality_report
+from filinglens.llm.queries import compression_bands, read_table
 from tests.build import frame
 from tests.compare import rows
+from tests.conftest import sample_folder
 from tests.llm.corpus import documents, prose, sample_texts, with_odd_texts, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -71,6 +73,21 @@ def test_good_documents_of_the_sample_pass_the_bands(spark, sample):
     assert not report.query("base_failed").kept.any()
 
 
+def test_bands_fitted_to_good_documents_keep_others_and_reject_more_junk(spark):
+    data_dir = sample_folder("sf0.1")
+    docs = read_table(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
+    fitted = fit_bands(docs.filter("quality = 1 AND doc_id % 2 = 0"))
+
+    def shares_kept(rules: Rules) -> dict[int, float]:
+        judged = docs.filter("doc_id % 2 = 1").withColumn("report", assess(docs["text"], rules))
+        by_label = judged.filter("NOT report.base_failed").groupBy("quality")
+        return dict(rows(by_label.agg(F.expr("avg(int(report.kept))"))))
+
+    tight = shares_kept(fitted)
+    assert tight[1] > 0.97 and tight[0] < shares_kept(Rules())[0] - 0.25
+    assert fit_bands(docs.limit(0)) == Rules()
+
+
 def test_null_and_repeated_rows_clashing_columns_and_an_empty_table(spark):
     schema = "doc_id bigint, text string, report string, kept int"
     table = [(None, None, "x", 1), (1, prose(1, 60), None, 0), (1, prose(1, 60), None, 0)]
