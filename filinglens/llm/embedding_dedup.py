@@ -7,9 +7,9 @@ whose bound reaches the threshold are recomputed exactly, so no link is ever bel
 
 Equal vectors are collapsed first. A label's vectors meet in cells, given by the signs of random
 projections in several independent tables. The number of signs and tables is the cheapest that meets
-the wanted recall; for a label of up to some ten thousand vectors that is a single cell, which misses
-nothing. A crowded cell is cut into slices, and every two slices meet in a task of bounded size,
-from which only a spanning forest and counts of links return.
+one recall, the same at every size; for a small label that is a single cell. A crowded cell is cut into
+slices, and every two slices meet in a task of bounded size, from which only a spanning forest and counts
+of links return.
 """
 
 import math
@@ -48,7 +48,7 @@ class Settings:
 
     threshold: float = 0.93
     confidence: float = 6.0
-    recall: float = 0.99
+    recall: float = 0.999
     slice_rows: int = 2048
     seed: int = 0
 

@@ -68,7 +68,7 @@ def test_a_label_that_needs_several_tables_reaches_its_recall_and_counts_no_link
     found = np.array(rows(embedding_components(spark.createDataFrame(table)), "vec_id", "n_links"))[:, 1]
     exact = exact_classes(table).sort_by("vec_id")["n_links"].to_numpy()
     assert (found <= exact).all()
-    assert found.sum() >= 0.985 * exact.sum() > 1000
+    assert found.sum() >= 0.998 * exact.sum() > 1000
 
 
 def test_the_sample_equals_its_sql_definition(spark, sample):
