@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filinglens.functions.text import quoted
 from filinglens.llm.arrays import Batches, offsets_of, owners, ranges, text_batches, to_binary
-from filinglens.llm.staging import stage
+from filinglens.llm.staging import broadcast_if_small, stage
 from filinglens.llm.tokenizing import BATCH_BYTES, SharedTokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -58,8 +58,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     Equal lengths are placed by ascending id, so distinct ids get the same places in any row order.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = stage(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece")), "pieces")
-    n_groups = max(1, math.ceil(numbered.count() / group_pieces))
+    wrapped = pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece"))
+    numbered = stage(wrapped, "pieces")
+    n_pieces = numbered.count()
+    n_groups = max(1, math.ceil(n_pieces / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
@@ -76,6 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
         .applyInArrow(pack, "row bigint, sequence_id bigint, offset bigint")
     )
     carried = [f"piece.{quoted(column)}" for column in pieces.columns]
+    places = broadcast_if_small(stage(places, "places"), n_pieces)
     return numbered.join(places, "row").select(*carried, "sequence_id", "offset")
 
 
