@@ -152,7 +152,7 @@ def test_a_streamed_batch_splits_the_peer_that_a_third_of_the_members_name(large
     plans, upsert = {}, KeyedTable.upsert
 
     def watched_upsert(table: KeyedTable, rows: DataFrame, **options):
-        plans[Path(table.path).name] = physical_plan(rows.select("peer_pos", "price"), after_running=True)
+        plans[Path(table.path).name] = physical_plan(rows, after_running=True)
         return upsert(table, rows, **options)
 
     monkeypatch.setattr(KeyedTable, "upsert", watched_upsert)
