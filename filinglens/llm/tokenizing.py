@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from filinglens.llm.arrays import Ragged, offsets_of, portions, to_lists
+from filinglens.llm.arrays import Ragged, offsets_of, padded, portions, to_binary, to_lists
+from filinglens.llm.words import WHITE_SPACE
 
 # So much text is encoded at a time: enough to outweigh looking through the cache.
 BATCH_BYTES = 8 * 2**20
@@ -21,7 +22,17 @@ LONGEST_CACHED_WORD = 48
 ID_TYPE = np.dtype("<u4")
 
 _PORTION_BYTES = 2**15
-_WHITE_SPACE_PROBE = " One two,\tthree\n\n4  it's\x0b.\x0c. \r"
+_WORDS_PER_LINE = 32
+_DIVIDER = b" \x01 "
+_PROBE = " One two,\tTHREE?!\n\n4  it's\x0b.\x0c. e.g. No: yes; www.example.com! \r"
+_FOLDED = bytes(ord(" ") if byte in WHITE_SPACE else byte for byte in range(256)).lower()
+_SPACE, _LETTER, _PUNCTUATION = 1, 2, 3
+_KINDS = bytes(
+    _SPACE if byte == ord(" ") else _PUNCTUATION if byte in b".,!?:;" else _LETTER * bytes([byte]).isalpha()
+    for byte in range(256)
+)
+# Every combining mark begins with this byte or a greater one.
+_FIRST_ACCENT_BYTE = 0xCC
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,7 +87,11 @@ class SharedTokenizer:
 
 
 def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ragged]:
-    """Encodes word by word if the tokenizer drops white space, and otherwise text by text."""
+    """Encodes in the way that meets the fewest different words, among those that leave the ids as they are.
+
+    That is text by text in general, word by word if the tokenizer drops white space, and by words in
+    lower case and without their punctuation if it also folds case and splits there.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -92,11 +107,37 @@ def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ra
         ids = pa.concat_arrays([encode_each(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
-    cache = WordCache(encode_each)
+    divider = encode_each(pa.array([_DIVIDER])).values.to_numpy()
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so words go in as lines, with a divider after each that is one token."""
+        lines = to_lists(words, [*range(0, len(words), _WORDS_PER_LINE), len(words)])
+        ids = encode_each(pc.binary_join_element_wise(pc.binary_join(lines, _DIVIDER), b"", _DIVIDER)).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return encode_each(words)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    cache = WordCache(encode_words)
+    specials = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
 
     def by_word(texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
         return cache.encode(words.values, words.offsets.to_numpy())
 
-    probe = pa.array([_WHITE_SPACE_PROBE])
-    return by_word if np.array_equal(by_word(probe)[0], by_text(probe)[0]) else by_text
+    def by_plain_word(texts: pa.Array) -> Ragged:
+        data, bounds = padded(texts, b" ", b"")
+        folded = bytearray(data).translate(_FOLDED)
+        if any(special in folded for special in specials):
+            return by_word(texts)
+        folded, kinds = np.frombuffer(folded, np.uint8), np.frombuffer(folded.translate(_KINDS), np.uint8)
+        # A capital may compose with a following accent otherwise than its small letter does.
+        accented = np.flatnonzero(data >= _FIRST_ACCENT_BYTE) - 1
+        folded[accented] = data[accented]
+        is_cut = np.append(kinds == _SPACE, True)
+        is_cut[1:-1] |= (kinds[1:] == _PUNCTUATION) & (kinds[:-1] == _LETTER)
+        cuts = np.flatnonzero(is_cut)
+        return cache.encode(to_binary(folded, cuts), np.searchsorted(cuts, bounds))
+
+    probe = pa.array([_PROBE])
+    return next(way for way in (by_plain_word, by_word, by_text) if np.array_equal(way(probe)[0], by_text(probe)[0]))

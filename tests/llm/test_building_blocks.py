@@ -1,5 +1,6 @@
 """Words, fingerprints, corpus-wide questions, prefix scans and the word cache."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -39,7 +40,8 @@ def test_long_words_differ_wherever_one_letter_does():
 
 def test_portions_cover_every_row_once():
     texts = pa.array(["a" * 9, None, "b" * 30, "", "c", "d" * 10])
-    assert [texts[part].to_pylist() for part in portions(texts, 10)] == [["a" * 9, None, "b" * 30], ["", "c"], ["d" * 10]]
+    parts = [texts[part].to_pylist() for part in portions(texts, 10)]
+    assert parts == [["a" * 9, None, "b" * 30], ["", "c"], ["d" * 10]]
     assert list(portions(texts[:0], 10)) == []
     assert from_binary(pa.chunked_array([], pa.binary()))[1].tolist() == [0]
 
@@ -71,13 +73,20 @@ def test_a_scan_carries_totals_across_stretches_but_not_across_keys(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_shared_tokenizers_give_the_library_ids_whether_or_not_they_drop_white_space(spark, name):
-    texts = [*ODD_TEXTS, prose(1, 300)]
     tokenizer = SharedTokenizer(spark, tokenizer_file(name))
-    for _ in range(2):
+    for texts in ([*ODD_TEXTS, prose(1, 300)], [prose(1, 400), "the divider \x01 of words"]):
         ids, offsets = tokenizer.encode(pa.array(texts), end_id=7)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts, 7, name)
 
 
+@pytest.mark.parametrize("special", ["", "<|endoftext|>", "<|EndOfText|>"])
+def test_shortcuts_over_case_and_punctuation_never_change_an_id(spark, special):
+    rng, bits = random.Random(1), [*"aJIHsT.,!;'1 \n\x1c\xa0ÉΣ\u030c\u0307\u0331\u037e\u2000<=\u0338", "'S", special]
+    texts = ["".join(rng.choices(bits, k=12)) for _ in range(3000)]
+    ids, offsets = SharedTokenizer(spark, tokenizer_file("word_bpe_49k.json")).encode(pa.array(texts), end_id=7)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts, 7)
+
+
 def test_a_full_cache_keeps_the_most_used_words():
     asked = []
 
