@@ -57,7 +57,7 @@ def test_comps_and_their_file(spark, example, tmp_path):
         (1, 3, "ZZZ", None, None, None, None, None, None, None),
         (1, 4, "AAA", 12, 960, 930, 465, 50, 2, 18.6),
     ]
-    lines = max((path.read_text() for path in (tmp_path / "out").glob("*.csv")), key=len).splitlines()
+    lines = max((path.read_text() for path in (tmp_path / "out").glob("*/*.csv")), key=len).splitlines()
     assert lines[0] == ",".join(comps.COMPS_COLUMNS)
     assert lines[3:5] == ["1,2,CCC,7.0,,,310.0,,,", "1,3,ZZZ,,,,,,,"]
 
@@ -102,7 +102,7 @@ def test_buyout(spark, example):
 
 def test_pack_document(spark, example, tmp_path):
     [pack] = pack_json(spark, example, str(tmp_path)).collect()
-    assert (tmp_path / "pack-AAA.json").read_text(encoding="utf-8") == pack.pack_text
+    assert next(tmp_path.glob("*/pack-AAA.json")).read_text(encoding="utf-8") == pack.pack_text
     content = json.loads(pack.pack_text)
     assert content["kpis"] == {"ttm_revenue": 465, "ttm_ebitda": 50, "cash": 40, "total_debt": 10}
     assert content["comps"][1] == {
@@ -133,7 +133,7 @@ def test_report(spark, example, tmp_path):
         "AAA | 12.0 | 960.0 | 930.0 | 465.0 | 50.0 | 2.0 | 18.6",
     ]
     assert rows(pack_report_lines(spark, example, str(tmp_path)), "line_no", "line_text") == list(enumerate(expected))
-    assert (tmp_path / "pack-AAA.txt").read_text().splitlines() == expected
+    assert next(tmp_path.glob("*/pack-AAA.txt")).read_text().splitlines() == expected
 
 
 def test_a_company_is_found_in_any_letter_case(spark, example):
