@@ -10,6 +10,7 @@ from filinglens.operators.facts import NATURAL_KEY, dedup_facts, unseen_facts, w
 from filinglens.operators.keyed import Wanted, lookup
 from filinglens.operators.requests import ticker_mentions
 from filinglens.scratch import materialize, new_folder, write_and_read
+from filinglens.session import side_by_side
 from filinglens.sources.documents import accepted, flatten_documents, rejected
 from filinglens.storage.warehouse import Warehouse
 
@@ -35,9 +36,13 @@ def ingest_documents(warehouse: Warehouse, documents: DataFrame, companies: Want
 
     Stored facts never change.
     """
-    observations = validate_documents(warehouse, companies.only(documents) if companies else documents)
-    stored = (companies or Wanted.among(documents)).prune(warehouse.all_facts())
-    numbered = with_fact_ids(unseen_facts(accepted(observations), stored), warehouse.highest_fact_id())
+    observations, stored, highest_id = side_by_side(
+        warehouse.spark,
+        lambda: validate_documents(warehouse, companies.only(documents) if companies else documents),
+        lambda: (companies or Wanted.among(documents)).prune(warehouse.all_facts()),
+        warehouse.highest_fact_id,
+    )
+    numbered = with_fact_ids(unseen_facts(accepted(observations), stored), highest_id)
     return Ingested(observations, warehouse.facts.append(numbered, approve=warehouse.reserve_fact_ids))
 
 

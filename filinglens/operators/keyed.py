@@ -70,11 +70,12 @@ class Wanted:
 
     def prune(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
         """At least the rows with a wanted value, or that meet `keep`: others go if that needs no shuffle."""
-        keep = F.lit(False) if keep is None else keep
         if self._listed is not None:
-            return rows.filter(self._is_listed() | keep)
+            return rows.filter(self._is_listed() if keep is None else self._is_listed() | keep)
         if not self._fits:
             return rows
+        if keep is None:
+            return rows.join(F.broadcast(self.values), self.column, "left_semi").select(*map(quoted, rows.columns))
         marked = rows.join(F.broadcast(self.values.withColumn("_is_wanted", F.lit(True))), self.column, "left")
         return marked.filter(F.col("_is_wanted") | keep).select(*map(quoted, rows.columns))
 

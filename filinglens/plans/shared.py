@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from filinglens.operators import comps, kpis, requests
 from filinglens.operators.keyed import Wanted
+from filinglens.session import side_by_side
 from filinglens.sources.mappings import LineMapping
 from filinglens.storage.inputs import Inputs
 
@@ -21,8 +22,10 @@ def current_requests(inputs: Inputs) -> DataFrame:
 
 def comps_of(chosen_requests: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:
     """Today's comps for the requests."""
-    members = requests.resolved_members(chosen_requests, inputs.companies)
-    return comps.member_figures(members, kpis_of(members, inputs, mapping), inputs.current_quotes())
+    members, quotes = side_by_side(
+        inputs.spark, lambda: requests.resolved_members(chosen_requests, inputs.companies), inputs.current_quotes
+    )
+    return comps.member_figures(members, kpis_of(members, inputs, mapping), quotes)
 
 
 def kpis_of(members: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:

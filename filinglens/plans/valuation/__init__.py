@@ -7,6 +7,7 @@ from filinglens.operators.companies import resolve_tickers
 from filinglens.operators.keyed import under_each
 from filinglens.plans.shared import current_requests, facts_of, kpis_of, listed_figures
 from filinglens.scratch import materialize
+from filinglens.session import side_by_side
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
 
@@ -21,9 +22,9 @@ def lbo_model(
     """Entry, exit and returns of a buyout of each request's target."""
     inputs = Inputs(spark, data_dir)
     asked = requests.with_targets(inputs.pack_requests).selectExpr("request_id", "target", "target AS ticker")
-    known = materialize(resolve_tickers(asked, inputs.companies.select("cik", "ticker")).filter("is_known"))
-    earnings = kpis_of(known, inputs, mapping.only(kpis.EBITDA_LINES))
-    figures = comps.member_figures(known, earnings, inputs.current_quotes())
+    resolved = resolve_tickers(asked, inputs.companies.select("cik", "ticker"))
+    known, quotes = side_by_side(spark, lambda: materialize(resolved.filter("is_known")), inputs.current_quotes)
+    figures = comps.member_figures(known, kpis_of(known, inputs, mapping.only(kpis.EBITDA_LINES)), quotes)
     targets = figures.selectExpr("request_id", "target", "ttm_ebitda AS ebitda")
     return lbo.lbo_model(lbo.lbo_inputs(targets, buyout)).select(*targets.columns, *lbo.RESULT_COLUMNS)
 

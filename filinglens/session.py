@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,10 @@ SETTINGS = {
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. `settings` add to and override `SETTINGS`."""
     return SparkSession.builder.appName("filinglens").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of steps that do not depend on each other, with their Spark jobs running at the same time."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

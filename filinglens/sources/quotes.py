@@ -57,7 +57,7 @@ def read_quotes(
     """
     source, pick = source_name(spark, source), pick or (lambda rows: rows)
     try:
-        if source != "off" and _has_empty_file(spark, path):
+        if source == "parquet" and _has_empty_file(spark, path):
             log.warning("continuing without quotes: %s holds an empty file", path)
         elif source == "csv":
             return materialize(pick(_read_sheet(spark, path)))
@@ -72,7 +72,7 @@ def read_quotes(
 
 
 def _has_empty_file(spark: SparkSession, path: str) -> bool:
-    """Spark lists a file that was cut off at its very start, but reads past it without a word."""
+    """Spark lists a Parquet file that was cut off at its very start, but reads past it without a word."""
     files = spark.read.format("binaryFile").load(path)
     n_listed = len(files._jdf.inputFiles())
     return n_listed > 1 and files.filter("length > 0").count() < n_listed
