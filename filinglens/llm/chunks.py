@@ -2,8 +2,9 @@
 
 Documents are dealt by id into chunks of a few megabytes, and fingerprints by value into as many
 buckets. A chunk sends each bucket one packet with its distinct fingerprints and gets a packet of
-answers back, in the same order. That moves about five bytes per fingerprint where a join would move
-forty, and a fingerprint that a third of all documents hold reaches its bucket once per chunk.
+answers back, in the same order. A fingerprint that a third of all documents hold thus reaches its
+bucket once per chunk. While packets are long, a fingerprint costs about five bytes of shuffle. They
+shorten as chunks multiply, to one row per fingerprint at worst, so terabytes want larger chunks.
 
 Within a bucket, fingerprints are told apart by 32 bits, so about one in 5,000 shares its answer
 with another. Callers use answers only to order or propose candidates, which they then verify.

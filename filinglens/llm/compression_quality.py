@@ -26,7 +26,8 @@ _PORTION_BYTES = 2**19
 _RATIO_STEPS = 500
 _REPORT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "base_failed boolean, kept boolean, reason string, ratio double, n_chunks bigint, n_outlying_chunks bigint"
+    "base_failed boolean, kept boolean, reason string, in_bands boolean, ratio double, n_chunks bigint, "
+    "n_outlying_chunks bigint"
 )
 
 
@@ -74,6 +75,7 @@ def assess(text: Column, rules: Rules = Rules()) -> Column:
     - `ratio`: compressed over plain bytes; null for an empty text.
     - `n_chunks`, `n_outlying_chunks`: chunks are spread evenly over all of the text, overlapping if
       need be. A text shorter than one chunk has none.
+    - `in_bands`: the verdict of the compression bands alone.
     - `kept`, and otherwise the first `reason` against it.
     """
 
@@ -139,6 +141,7 @@ def _assess(texts: pa.Array, rules: Rules) -> pa.StructArray:
         "base_failed": faults["too_short"] | faults["repeated_words"],
         "kept": reasons == "",
         "reason": pa.array(reasons, pa.string(), mask=reasons == ""),
+        "in_bands": ~(faults["repetitive"] | faults["incompressible"] | faults["outlying_chunks"]),
         "ratio": pa.array(ratios, mask=sizes == 0),
         "n_chunks": n_chunks,
         "n_outlying_chunks": n_outlying,

@@ -34,8 +34,8 @@ FEATURES = (
 class PiiDetector:
     """The finders with one model each, fitted to every `text` of a corpus.
 
-    At most 3 ** 9 counts per finder reach the driver: one for each combination of four votes and
-    five features.
+    At most 3 ** 9 counts per finder are collected: one for each combination of four votes and five
+    features.
     """
 
     def __init__(self, docs: DataFrame, finders: Sequence[Finder] = FINDERS):

@@ -70,7 +70,8 @@ def test_good_documents_of_the_sample_pass_the_bands(spark, sample):
     labels = pq.read_table(f"{sample}/labels.parquet").to_pandas()
     report = compression_bands(spark, sample).toPandas().merge(labels)
     assert report.query("quality == 1 and not base_failed").kept.all()
-    assert not report.query("base_failed").kept.any()
+    assert (report.kept == (report.in_bands & ~report.base_failed)).all()
+    assert not report.query("n_repeat_words > 0.9 * n_words").in_bands.any()
 
 
 def test_bands_fitted_to_good_documents_keep_others_and_reject_more_junk(spark):
