@@ -90,16 +90,6 @@ class Wanted:
         return F.col(self.column).isin(self._listed)
 
 
-def only_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows whose `cik` occurs in `wanted`."""
-    return Wanted.among(wanted).only(rows)
-
-
-def prune_to_companies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the rows whose `cik` occurs in `wanted`: others are skipped if that needs no shuffle."""
-    return Wanted.among(wanted).prune(rows)
-
-
 def under_each(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Repeat each row under every row of a settings table, such as a list of scenarios.
 

@@ -76,7 +76,7 @@ def test_wanted_companies_are_found_by_the_cheapest_safe_means(large, odd, monke
     monkeypatch.setattr(keyed, "MAX_LISTED_COMPANIES", 2)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_COMPANIES", 4)
     facts = Inputs(large, odd).facts
-    found = keyed.only_companies(facts, large.range(1, n_wanted + 1).toDF("cik"))
+    found = keyed.Wanted.among(large.range(1, n_wanted + 1).toDF("cik")).only(facts)
     assert means in physical_plan(found)
     assert_same(found, facts.filter(f"cik <= {n_wanted}"))
 
