@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from filinglens.llm.arrays import from_binary, offsets_of, owners, ranges, to_binary, to_lists
 from filinglens.llm.chunks import CHUNK_BYTES, Chunks, document_counts, postings
 from filinglens.llm.components import join_roots, smallest_reachable
-from filinglens.llm.staging import stage
+from filinglens.llm.staging import broadcast_if_small, stage
 from filinglens.llm.words import Fingerprints, Words
 from filinglens.operators.keyed import lookup
 
@@ -170,9 +170,10 @@ def _label_crowds(members: DataFrame, shingles: DataFrame, join: "_TileJoin", bl
     while True:
         crowded = _with_blocks(active, ["family"], block_sets)
         crowded = crowded.filter("n_blocks > 1") if active is members else crowded
-        if crowded.isEmpty():
+        if not (n_crowded := crowded.count()):
             return members
-        forest = _verify(crowded.withColumn("other", F.col("block")), shingles, join)
+        visitors = broadcast_if_small(crowded.withColumn("other", F.col("block")), n_crowded * len(crowded.columns))
+        forest = _verify(visitors, shingles, join)
         if forest.isEmpty():
             return members
         merged = lookup(members, forest.select("label", "root"), ["label"])
