@@ -33,10 +33,7 @@ MAX_CELL_BITS = 30
 _ROWS_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 2**18
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-_CODES = (
-    "space bigint, vec_id bigint, copies bigint, vector binary, rotated binary, code binary, factor double, "
-    "cells array<int>"
-)
+_CODES = "space bigint, vec_id bigint, copies bigint, vector {}, code binary, factor double, cells array<int>"
 
 
 @dataclass(frozen=True)
@@ -49,7 +46,7 @@ class Settings:
     threshold: float = 0.93
     confidence: float = 6.0
     recall: float = 0.999
-    slice_rows: int = 2048
+    slice_rows: int = 4096
     seed: int = 0
 
     def __post_init__(self):
@@ -72,18 +69,18 @@ def embedding_components(embeddings: DataFrame, settings: Settings = Settings())
     one with the greatest label, then embedding.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector").dropna(subset="vec_id")
-    rows = first_per_key(rows, ["vec_id"], ["label DESC", "vector DESC"])
-    copies = (
-        rows.filter(f"label IS NOT NULL AND {_USABLE}")
-        .groupBy("label", "vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
-    distinct = stage(copies, "distinct-vectors")
+    # Equal vectors are recognized by a 128-bit digest, so that only the distinct ones travel on.
+    hashes = "array(xxhash64(1, label, vector), xxhash64(2, vector, label))"
+    digest = f"IF(label IS NOT NULL AND {_USABLE}, {hashes}, NULL) AS digest"
+    rows = stage(first_per_key(rows, ["vec_id"], ["label DESC", "vector DESC"]).selectExpr("*", digest), "vectors")
+    usable = rows.dropna(subset="digest")
+    copies = usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = usable.join(copies.selectExpr("node AS vec_id", "copies"), "vec_id")
     forest = stage(_links(stage(_encode(distinct, settings), "vector-codes"), settings), "vector-links")
 
     components = smallest_reachable(forest.selectExpr("node AS src", "root AS dst"))
     linked = forest.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
-    return lookup(lookup(rows, distinct, ["label", "vector"]).drop("label", "vector"), linked, ["node"]).selectExpr(
+    return lookup(lookup(rows.select("vec_id", "digest"), copies, ["digest"]), linked, ["node"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(component_id, node, vec_id) AS component_id",
@@ -91,13 +88,15 @@ def embedding_components(embeddings: DataFrame, settings: Settings = Settings())
     )
 
 
-def binary_codes(units: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors after a uniformly random rotation, their packed signs, and their correction factors."""
-    dimensions = units.shape[1]
+def random_rotation(dimensions: int, seed: int) -> np.ndarray:
+    """An orthogonal matrix drawn uniformly."""
     basis, triangle = np.linalg.qr(np.random.default_rng([seed, 0]).standard_normal((dimensions, dimensions)))
-    rotated = units @ (basis * np.sign(triangle.diagonal()))
-    factors = np.abs(rotated).sum(axis=1) / math.sqrt(dimensions)
-    return rotated.astype(np.float32), np.packbits(rotated >= 0, axis=1), factors
+    return basis * np.sign(triangle.diagonal())
+
+
+def binary_codes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed signs of rotated unit vectors, and their correction factors."""
+    return np.packbits(rotated >= 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
 
 
 def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
@@ -123,34 +122,32 @@ def _cheapest_bits(n_vectors: Column, settings: Settings) -> Column:
 
 def _encode(distinct: DataFrame, settings: Settings) -> DataFrame:
     """Each vector's code, factor and `cells`, one per table. A `space` is a label with one length of vectors."""
+    rotate = _Rotation(settings.seed)
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
             for dimensions, bits in set(zip(batch["dimensions"].to_pylist(), batch["bits"].to_pylist())):
                 rows = batch.filter(pc.and_(pc.equal(batch["dimensions"], dimensions), pc.equal(batch["bits"], bits)))
-                vectors = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), dimensions)
-                # Scaling by a power of two changes no cosine and keeps the squares within range.
-                vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-                units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                rotated, codes, factors = binary_codes(units, settings.seed)
+                rotated = rotate(_doubles(rows["vector"]))
+                codes, factors = binary_codes(rotated)
                 planes = np.random.default_rng([settings.seed, 1])
                 cells = [
-                    (units @ planes.standard_normal((dimensions, bits)) > 0) @ (1 << np.arange(bits, dtype=np.int32))
+                    (rotated @ planes.standard_normal((dimensions, bits)) > 0) @ (1 << np.arange(bits, dtype=np.int32))
                     for _ in range(settings.n_tables(bits))
                 ]
                 bounds = np.arange(len(rows) + 1)
-                matrices = {"vector": vectors, "rotated": rotated, "code": codes}
                 yield pa.record_batch(
-                    {"space": rows["space"], "vec_id": rows["node"], "copies": rows["copies"]}
-                    | {name: to_binary(matrix.ravel(), bounds * matrix.shape[1]) for name, matrix in matrices.items()}
-                    | {"factor": factors, "cells": to_lists(np.column_stack(cells).ravel(), bounds * len(cells))}
+                    {name: rows[name] for name in ("space", "vec_id", "copies", "vector")}
+                    | {"code": to_binary(codes.ravel(), bounds * codes.shape[1]), "factor": factors}
+                    | {"cells": to_lists(np.column_stack(cells).ravel(), bounds * len(cells))}
                 )
 
     sized = distinct.withColumn("dimensions", F.size("vector"))
     spaces = sized.groupBy("label", "dimensions").agg(
-        F.min("node").alias("space"), _cheapest_bits(F.count("*"), settings).alias("bits")
+        F.min("vec_id").alias("space"), _cheapest_bits(F.count("*"), settings).alias("bits")
     )
-    return lookup(sized, spaces, ["label", "dimensions"]).drop("label").mapInArrow(encode, _CODES)
+    schema = _CODES.format(distinct.schema["vector"].dataType.simpleString())
+    return lookup(sized, spaces, ["label", "dimensions"]).drop("label", "digest").mapInArrow(encode, schema)
 
 
 def _links(codes: DataFrame, settings: Settings) -> DataFrame:
@@ -164,24 +161,40 @@ def _links(codes: DataFrame, settings: Settings) -> DataFrame:
         .selectExpr("*", "pmod(xxhash64(vec_id), n_slices) AS slice", "explode(sequence(0L, n_slices - 1)) AS other")
         .selectExpr("* EXCEPT (n_slices, other)", "least(slice, other) AS first", "greatest(slice, other) AS second")
     )
-    schema = "node bigint, root bigint, n_links bigint"
-    return tiles.groupBy(*cell, "first", "second").applyInArrow(lambda tile: _join_tile(tile, settings), schema)
+    rotate, schema = _Rotation(settings.seed), "node bigint, root bigint, n_links bigint"
+    return tiles.groupBy(*cell, "first", "second").applyInArrow(lambda tile: _join_tile(tile, rotate, settings), schema)
+
+
+class _Rotation:
+    """Normalizes and rotates vectors. A task draws the matrix for each length once, from the seed."""
 
+    def __init__(self, seed: int):
+        self._seed, self._matrices = seed, {}
 
-def _join_tile(tile: pa.Table, settings: Settings) -> pa.Table:
+    def __call__(self, vectors: np.ndarray) -> np.ndarray:
+        dimensions = vectors.shape[1]
+        if dimensions not in self._matrices:
+            self._matrices[dimensions] = random_rotation(dimensions, self._seed)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self._matrices[dimensions]
+
+
+def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Rows of doubles, each scaled by a power of two, which changes no cosine and keeps the squares in range."""
+    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _join_tile(tile: pa.Table, rotate: _Rotation, settings: Settings) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, copies, factors, slices = (tile[name].to_numpy() for name in ("vec_id", "copies", "factor", "slice"))
-    vectors, rotated, codes = (
-        from_binary(tile[name], dtype)[0].reshape(len(tile), -1)
-        for name, dtype in (("vector", np.float64), ("rotated", np.float32), ("code", np.uint8))
-    )
+    vectors, codes = _doubles(tile["vector"]), from_binary(tile["code"])[0].reshape(len(tile), -1)
     table, first, second = (tile[name][0].as_py() for name in ("table", "first", "second"))
     earlier_cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T[:table]
     norms, lowest = np.linalg.norm(vectors, axis=1), lowest_estimates(factors, vectors.shape[1], settings)
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     coded, others = np.flatnonzero(slices == first), np.flatnonzero(slices == second)
-    partners = rotated[others]
+    partners = rotate(vectors[others]).astype(np.float32)
     for rows in np.split(coded, range(_ROWS_AT_ONCE, len(coded), _ROWS_AT_ONCE)):
         left, right = np.nonzero(estimate_cosines(codes[rows], factors[rows], partners) >= lowest[rows, None])
         left, right = rows[left], others[right]

@@ -14,6 +14,7 @@ from filinglens.llm.embedding_dedup import (
     embedding_components,
     estimate_cosines,
     lowest_estimates,
+    random_rotation,
 )
 from filinglens.llm.queries import embedding_classes, sql_definition
 from tests.build import arrow, frame
@@ -40,7 +41,8 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     pair[0, 0], pair[1, :2] = 1, (0.93, math.sqrt(1 - 0.93**2))
     estimates = []
     for seed in range(1000):
-        rotated, codes, factors = binary_codes(pair, seed)
+        rotated = pair @ random_rotation(64, seed)
+        codes, factors = binary_codes(rotated)
         estimates.append(estimate_cosines(codes[:1], factors[:1], rotated[1:])[0, 0])
         assert estimates[-1] >= lowest_estimates(factors, 64, Settings())[0]
     assert np.mean(estimates) == pytest.approx(0.93, abs=0.004)
@@ -48,7 +50,8 @@ def test_estimates_are_unbiased_and_within_their_bounds():
 
 def test_the_bounds_spare_unrelated_pairs_their_exact_cosine():
     vectors = np.random.default_rng(1).standard_normal((1000, 64))
-    rotated, codes, factors = binary_codes(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0)
+    rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ random_rotation(64, 0)
+    codes, factors = binary_codes(rotated)
     needed = estimate_cosines(codes, factors, rotated) >= lowest_estimates(factors, 64, Settings())[:, None]
     assert needed.diagonal().all() and needed.sum() < 1020
 
