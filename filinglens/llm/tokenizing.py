@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from filinglens.llm.arrays import Ragged, offsets_of, padded, portions, to_binary, to_lists
 from filinglens.llm.words import WHITE_SPACE
@@ -22,15 +23,15 @@ LONGEST_CACHED_WORD = 48
 ID_TYPE = np.dtype("<u4")
 
 _PORTION_BYTES = 2**15
-_WORDS_PER_LINE = 32
-_DIVIDER = b" \x01 "
-_PROBE = " One two,\tTHREE?!\n\n4  it's\x0b.\x0c. e.g. No: yes; www.example.com! \r"
+_WORDS_PER_LINE = 64
+_PROBE = " One two,\tTHREE?!\n\n42nd  it's\x0b.\x0c. e.g. (straße) café-au-lait x1 a_b www.example.com/a&b! \r"
+_PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
 _FOLDED = bytes(ord(" ") if byte in WHITE_SPACE else byte for byte in range(256)).lower()
-_SPACE, _LETTER, _PUNCTUATION = 1, 2, 3
-_KINDS = bytes(
-    _SPACE if byte == ord(" ") else _PUNCTUATION if byte in b".,!?:;" else _LETTER * bytes([byte]).isalpha()
-    for byte in range(256)
-)
+# The kinds of bytes. Apostrophes, which may belong to the next letter, and all beyond ASCII are of none.
+_LETTER, _SIGN, _SPACE = 1, 2, 4
+_KIND_OF = {" ": _SPACE} | dict.fromkeys(string.ascii_letters, _LETTER)
+_KIND_OF |= dict.fromkeys(string.digits + string.punctuation.replace("'", ""), _SIGN)
+_KINDS = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 # Every combining mark begins with this byte or a greater one.
 _FIRST_ACCENT_BYTE = 0xCC
 
@@ -89,43 +90,26 @@ class SharedTokenizer:
 def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ragged]:
     """Encodes in the way that meets the fewest different words, among those that leave the ids as they are.
 
-    That is text by text in general, word by word if the tokenizer drops white space, and by words in
-    lower case and without their punctuation if it also folds case and splits there.
+    That is text by text in general, word by word if the tokenizer drops white space, and by runs of
+    small letters if it also folds case, splits letters from signs and marks the ends of words.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = literal_specials
-
-    def encode_each(texts: pa.Array) -> pa.Array:
-        strings = [content.decode(errors="replace") for content in texts.cast(pa.binary()).to_pylist()]
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return to_lists(np.fromiter(itertools.chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+    specials = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    word_cache, run_cache = WordCache(lambda words: _encode_each(tokenizer, words)), WordCache(_run_encoder(tokenizer))
 
     def by_text(texts: pa.Array) -> Ragged:
-        ids = pa.concat_arrays([encode_each(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
+        ids = pa.concat_arrays([_encode_each(tokenizer, texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
-    divider = encode_each(pa.array([_DIVIDER])).values.to_numpy()
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        """A call costs as much as a word, so words go in as lines, with a divider after each that is one token."""
-        lines = to_lists(words, [*range(0, len(words), _WORDS_PER_LINE), len(words)])
-        ids = encode_each(pc.binary_join_element_wise(pc.binary_join(lines, _DIVIDER), b"", _DIVIDER)).values.to_numpy()
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) != 1 or len(ends) != len(words):
-            return encode_each(words)
-        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    cache = WordCache(encode_words)
-    specials = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-
     def by_word(texts: pa.Array) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
-        return cache.encode(words.values, words.offsets.to_numpy())
+        return word_cache.encode(words.values, words.offsets.to_numpy())
 
-    def by_plain_word(texts: pa.Array) -> Ragged:
+    def by_run(texts: pa.Array) -> Ragged:
         data, bounds = padded(texts, b" ", b"")
         folded = bytearray(data).translate(_FOLDED)
         if any(special in folded for special in specials):
@@ -135,9 +119,38 @@ def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ra
         accented = np.flatnonzero(data >= _FIRST_ACCENT_BYTE) - 1
         folded[accented] = data[accented]
         is_cut = np.append(kinds == _SPACE, True)
-        is_cut[1:-1] |= (kinds[1:] == _PUNCTUATION) & (kinds[:-1] == _LETTER)
+        is_cut[1:-1] |= kinds[1:] + kinds[:-1] == _LETTER + _SIGN
         cuts = np.flatnonzero(is_cut)
-        return cache.encode(to_binary(folded, cuts), np.searchsorted(cuts, bounds))
+        return run_cache.encode(to_binary(folded, cuts), np.searchsorted(cuts, bounds))
 
     probe = pa.array([_PROBE])
-    return next(way for way in (by_plain_word, by_word, by_text) if np.array_equal(way(probe)[0], by_text(probe)[0]))
+    return next(way for way in (by_run, by_word, by_text) if np.array_equal(way(probe)[0], by_text(probe)[0]))
+
+
+def _run_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Like `_encode_each`, but plain small words skip normalization and go to the tokenizer's model many at a time."""
+    bare = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+    last_ids = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)], np.int32)
+
+    def encode(runs: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(runs.view(pa.string()), _PLAIN_WORD)
+        plain = runs.filter(is_plain)
+        lines = pc.binary_join(to_lists(plain, [*range(0, len(plain), _WORDS_PER_LINE), len(plain)]), b" ")
+        ids = _encode_each(bare, lines).values
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), last_ids)) + 1
+        if len(ends) != len(plain):
+            return _encode_each(tokenizer, runs)
+        others = _encode_each(tokenizer, runs.filter(pc.invert(is_plain)))
+        encoded = pa.concat_arrays([others, to_lists(ids, np.append(0, ends))])
+        return encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    return encode
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    strings = [content.decode(errors="replace") for content in texts.cast(pa.binary()).to_pylist()]
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    return to_lists(np.fromiter(itertools.chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))

@@ -81,7 +81,8 @@ def test_shared_tokenizers_give_the_library_ids_whether_or_not_they_drop_white_s
 
 @pytest.mark.parametrize("special", ["", "<|endoftext|>", "<|EndOfText|>"])
 def test_shortcuts_over_case_and_punctuation_never_change_an_id(spark, special):
-    rng, bits = random.Random(1), [*"aJIHsT.,!;'1 \n\x1c\xa0ÉΣ\u030c\u0307\u0331\u037e\u2000<=\u0338", "'S", special]
+    characters = "aJIHsT.,!;'1_- \n\x1c\xa0Ééß×Σ\u030c\u0307\u0331\u037e\u2000<=\u0338"
+    rng, bits = random.Random(1), [*characters, "'S", special]
     texts = ["".join(rng.choices(bits, k=12)) for _ in range(3000)]
     ids, offsets = SharedTokenizer(spark, tokenizer_file("word_bpe_49k.json")).encode(pa.array(texts), end_id=7)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts, 7)
