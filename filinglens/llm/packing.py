@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from filinglens.functions.text import quoted
 from filinglens.llm.arrays import Batches, offsets_of, owners, ranges, text_batches, to_binary
 from filinglens.llm.staging import stage
-from filinglens.llm.tokenizing import BATCH_BYTES, SharedTokenizer
+from filinglens.llm.tokenizing import SharedTokenizer
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 200_000
+# Packing ends a pipeline, when executors' heaps are full, so it tokenizes a little slower in half the memory.
+BATCH_BYTES = 5 * 2**20
+CACHED_WORDS = 300_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -29,11 +32,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     (little-endian unsigned 32-bit). A null or empty text is just the end id. Every row is a
     document, also one whose id is null or repeated.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, cached=CACHED_WORDS)
 
     def cut(batches: Batches) -> Batches:
         for batch in text_batches(batches, BATCH_BYTES):
             ids, offsets = tokenizer.encode(batch["text"], end_id)
+            pa.default_memory_pool().release_unused()
             n_pieces = -(-np.diff(offsets) // capacity)
             doc, piece = owners(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
             cuts = np.append(offsets[doc] + piece * capacity, len(ids))

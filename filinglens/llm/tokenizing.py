@@ -71,23 +71,24 @@ class SharedTokenizer:
     """A `tokenizers` file, read where the job is submitted and broadcast, for use inside tasks.
 
     The strings of special tokens in a text become those tokens, unless `literal_specials` is set.
+    Each worker remembers the ids of `cached` words.
     """
 
-    def __init__(self, spark: SparkSession, path: str, literal_specials: bool = False):
+    def __init__(self, spark: SparkSession, path: str, literal_specials: bool = False, cached: int = CACHED_WORDS):
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
-        self._literal_specials = literal_specials
+        self._literal_specials, self._cached = literal_specials, cached
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, null being empty, followed by `end_id`."""
         # A worker keeps a broadcast value from task to task, and with it the encoder and its cache.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = _encoder(state["definition"], self._literal_specials)
+            state["encoder"] = _encoder(state["definition"], self._literal_specials, self._cached)
         ids, offsets = state["encoder"](texts.fill_null(""))
         return np.insert(ids.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ragged]:
+def _encoder(definition: str, literal_specials: bool, cached: int) -> Callable[[pa.Array], Ragged]:
     """Encodes in the way that meets the fewest different words, among those that leave the ids as they are.
 
     That is text by text in general, word by word if the tokenizer drops white space, and by runs of
@@ -99,7 +100,8 @@ def _encoder(definition: str, literal_specials: bool) -> Callable[[pa.Array], Ra
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = literal_specials
     specials = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    word_cache, run_cache = WordCache(lambda words: _encode_each(tokenizer, words)), WordCache(_run_encoder(tokenizer))
+    word_cache = WordCache(lambda words: _encode_each(tokenizer, words), cached)
+    run_cache = WordCache(_run_encoder(tokenizer), cached)
 
     def by_text(texts: pa.Array) -> Ragged:
         ids = pa.concat_arrays([_encode_each(tokenizer, texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
