@@ -14,18 +14,22 @@ WHITE_SPACE_MARKER = "▁".encode()
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _TYPE = 1, 2, 3
-_MARKER_AS_SUFFIX = 24
+_MODEL_TYPE, _MARKER_AS_SUFFIX = 3, 24
+_BPE = 2
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITE_SPACE = 2, 3, 4
 # An unknown character scores so much less than the worst piece, and the unknown piece decodes to this text.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ ".encode()
+# Derived scores are multiples of this, so that their sums are exact and ties do not depend on rounding.
+_SCORE_STEP = 2**-16
 
 
-def read_piece_model(path: str) -> SimpleNamespace:
+def read_piece_model(path: str, raw_scores: bool = False) -> SimpleNamespace:
     """The model as plain data, fit to be broadcast. In pieces, the white space marker becomes a space.
 
     `base`, `check` and `piece` are the trie of `double_array`; `scores` and `surfaces` go by id.
     `byte_ids` is None without byte fallback. `rules` is the file's content if it normalizes texts.
+    The scores of a BPE file only rank its merges, and become `zipf_log_scores` unless `raw_scores` is set.
     """
     content = Path(path).read_bytes()
     fields = list(_fields(content))
@@ -39,6 +43,9 @@ def read_piece_model(path: str) -> SimpleNamespace:
 
     matchable = {surfaces[number]: number for number, kind in enumerate(kinds) if kind in (_NORMAL, _USER_DEFINED)}
     by_byte = {surfaces[number][0]: number for number, kind in enumerate(kinds) if kind == _BYTE}
+    if trainer.get(_MODEL_TYPE) == _BPE and not raw_scores:
+        is_ranked = np.equal(kinds, _NORMAL)
+        scores[is_ranked] = zipf_log_scores(scores[is_ranked])
     unknown_id = kinds.index(_UNKNOWN)
     scores[unknown_id] = scores.min() - _UNKNOWN_PENALTY
     base, check, piece = double_array(matchable)
@@ -56,6 +63,15 @@ def read_piece_model(path: str) -> SimpleNamespace:
     )
 
 
+def zipf_log_scores(priorities: np.ndarray) -> np.ndarray:
+    """Log probabilities by Zipf's law: the piece with the r-th highest priority has a chance in proportion to 1 / r.
+
+    Equal priorities share a rank. Summing the ranks themselves would cut words into many early, short pieces.
+    """
+    weights = 1 / (np.searchsorted(np.sort(-priorities), -priorities) + 1)
+    return np.rint(np.log(weights / weights.sum()) / _SCORE_STEP) * _SCORE_STEP
+
+
 def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A trie of the keys as `base`, `check` and `value` (Aoe, 1989).
 

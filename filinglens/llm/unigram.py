@@ -5,8 +5,9 @@ from all positions at once gives the lattice of possible pieces, and Viterbi fin
 A character that no piece covers falls back to one piece per byte. Unless some piece spans words,
 words are independent, so each task encodes a frequent word only once.
 
-Scores are taken as the file has them. In a BPE model they rank the merges, so its pieces give a
-valid, reversible encoding, but not the one that merging gives.
+A unigram file holds log scores, and is encoded as the SentencePiece library does. A BPE file only
+ranks its pieces, so log scores are derived from the ranks by Zipf's law. That gives a valid,
+reversible encoding, about as long as the one that merging gives, though some words are cut otherwise.
 """
 
 import array
@@ -30,15 +31,16 @@ _LATTICE_BYTES = 2**15
 _BARRIER = b"\xff"
 
 
-def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, raw_scores: bool = False) -> DataFrame:
     """Each row's `doc_id`, the `ids` of its `text`, `n_tokens`, and `n_byte_tokens` of them from byte fallback.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Of paths with equal
     scores, that with the longer last piece wins. `verify` decodes the ids again and adds `round_trip`,
     whether that gives the text. It always does if the model has byte fallback and does not normalize,
-    even for a text that holds the white space marker itself. There is no shuffle.
+    even for a text that holds the white space marker itself. `raw_scores` takes even a BPE file's
+    scores as they stand. There is no shuffle.
     """
-    model = _share(docs, model_path)
+    model = _share(docs, read_piece_model(model_path, raw_scores))
 
     def encode(batches: Batches) -> Batches:
         codec = _codec(model)
@@ -63,7 +65,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     Markers become spaces, and the space that encoding put first is dropped. Control ids give nothing;
     an id that is null or outside the vocabulary counts as the unknown piece; stray bytes give U+FFFD.
     """
-    model = _share(encoded, model_path)
+    model = _share(encoded, read_piece_model(model_path))
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
@@ -161,8 +163,8 @@ class Codec:
             yield zip(*table.tolist(), model.scores[table[2]].tolist())
 
 
-def _share(rows: DataFrame, model_path: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(read_piece_model(model_path))
+def _share(rows: DataFrame, model: SimpleNamespace) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(model)
 
 
 def _codec(model: Broadcast) -> Codec:

@@ -3,13 +3,14 @@
 import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filinglens.llm.piece_model import double_array, read_piece_model
+from filinglens.llm.piece_model import double_array, read_piece_model, zipf_log_scores
 from filinglens.llm.queries import PIECE_MODEL
 from filinglens.llm.tokenizing import tokenizer_file
 from filinglens.llm.unigram import Codec, decode_documents, encode_documents
@@ -72,16 +73,37 @@ def test_a_unigram_model_encodes_and_decodes_as_the_library_does(tmp_path, byte_
     assert codec.decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
 
 
-def test_word_by_word_paths_are_the_best_paths_through_whole_texts(library, codec, small_sample):
+def test_ranks_become_log_probabilities():
+    chances = np.exp(zipf_log_scores(np.array([-7.0, -2.0, -1e9, -1e9])))
+    assert chances == pytest.approx([3 / 13, 6 / 13, 2 / 13, 2 / 13], rel=1e-4)
+
+
+def test_a_bpe_file_cuts_english_about_as_its_merges_do(library, codec):
+    text = (
+        "The committee published additional information about the government's environmental programme yesterday, "
+        "although several independent researchers questioned whether the measurements were sufficiently reliable "
+        "to support conclusions about temperature, population growth and international development."
+    )
+    assert len(codec.encode(pa.array([text]))[0]) == pytest.approx(len(library.encode(text)), rel=0.05)
+    by_word = zip(codec.encode(pa.array(text.split())).to_pylist(), library.encode(text.split()))
+    assert np.mean([ours == merged for ours, merged in by_word]) > 0.9
+
+
+@pytest.mark.parametrize("raw_scores", [True, False])
+def test_word_by_word_paths_are_the_best_paths_through_whole_texts(library, small_sample, raw_scores):
+    codec = Codec(read_piece_model(tokenizer_file(PIECE_MODEL), raw_scores))
     pieces = {library.id_to_piece(i): i for i in range(3, len(library)) if not library.is_byte(i)}
+    given = np.array([library.get_score(piece) for piece in pieces.values()])
+    scores = dict(zip(pieces.values(), given if raw_scores else zipf_log_scores(given)))
+    unknown_score = min(scores.values()) - 10
 
     def plain_viterbi(text: str) -> list[int]:
         marked, best = "▁" + text.replace(" ", "▁"), [(0.0, [])]
         for end in range(1, len(marked) + 1):
             known = [(at, pieces[marked[at:end]]) for at in range(max(end - 16, 0), end) if marked[at:end] in pieces]
-            options = [(best[at][0] + library.get_score(piece), [*best[at][1], piece]) for at, piece in known]
+            options = [(best[at][0] + scores[piece], [*best[at][1], piece]) for at, piece in known]
             as_bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in marked[end - 1].encode()]
-            options.append((best[-1][0] - 1e9 - 10, best[-1][1] + as_bytes))
+            options.append((best[-1][0] + unknown_score, best[-1][1] + as_bytes))
             best.append(max(options, key=lambda option: option[0]))
         return best[-1][1]
 
