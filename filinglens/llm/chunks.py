@@ -36,12 +36,13 @@ class Chunks:
     """The `doc_id` and `text` of a corpus, in chunks whose number grows with it.
 
     Rows without an id are left out. Rows that repeat an id are one document with the greatest of
-    their texts. All steps of one query share a single shuffle of the texts.
+    their texts; if some id's repeats would fill a chunk, they are collapsed before any shuffle.
+    All steps of one query share a single shuffle of the texts into chunks.
     """
 
     def __init__(self, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES):
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").filter("doc_id IS NOT NULL")
-        size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES}L)").first()[0] or 0
+        docs, size = _without_crowded_ids(docs, chunk_bytes)
         self._count = max(math.ceil(size / chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         self._chunks = docs.selectExpr(f"int(pmod(xxhash64(doc_id), {self._count})) AS chunk", "*").groupBy("chunk")
 
@@ -128,8 +129,20 @@ def _frequency_levels(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.log2(np.add.reduceat(counts, starts, dtype=np.int64))).astype(np.uint8)
 
 
+def _without_crowded_ids(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Rows that each stand for `n_rows`, with at most `chunk_bytes` of repeats per id, and a bound on their bytes."""
+    row_bytes = F.expr(f"coalesce(octet_length(text), 0) + {ROW_BYTES}L")
+    by_id = docs.groupBy("doc_id").agg(F.sum(row_bytes).alias("total"), F.max(row_bytes).alias("largest"))
+    sizes = by_id.selectExpr("sum(total)", "sum(largest)", "max(total - largest)").first()
+    total, collapsed, most_repeated = (size or 0 for size in sizes)
+    if most_repeated <= chunk_bytes:
+        return docs.selectExpr("*", "1L AS n_rows"), total
+    return docs.groupBy("doc_id").agg(F.max("text").alias("text"), F.count("*").alias("n_rows")), collapsed
+
+
 def _documents(rows: pa.Table) -> pa.Table:
     """One row per id, in an order that is the same in every attempt of every task."""
     order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
     firsts = np.flatnonzero(changes(rows["doc_id"].to_numpy()[order]))
-    return rows.take(order[firsts]).append_column("n_rows", pa.array(np.diff(firsts, append=len(order))))
+    n_rows = np.add.reduceat(rows["n_rows"].to_numpy()[order], firsts)
+    return rows.drop_columns("n_rows").take(order[firsts]).append_column("n_rows", pa.array(n_rows))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filinglens.llm import chunks as chunking
 from filinglens.llm import staging
 from filinglens.llm.arrays import from_binary, owners, portions
 from filinglens.llm.chunks import Chunks, document_counts, postings
@@ -17,7 +18,7 @@ from filinglens.llm.tokenizing import SharedTokenizer, WordCache, tokenizer_file
 from filinglens.llm.words import Fingerprints, Words
 from tests.build import frame
 from tests.compare import rows
-from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, rows_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("abAé\x00 \n ", max_size=40), max_size=6)
 
@@ -64,6 +65,15 @@ def test_every_chunk_learns_how_many_documents_of_the_corpus_hold_its_words(spar
     assert rows(chunks.map(total_level, "doc_id bigint, total double", replies)) == list(enumerate(expected))
 
 
+def test_an_id_with_a_third_of_all_rows_does_not_crowd_its_chunk(spark, monkeypatch):
+    crowd = [(0, None), (0, "é"), *((0, f"version {number}") for number in range(998))]
+    chunks = Chunks(rows_of(spark, crowd + [(number, "text") for number in range(1, 2001)]), chunk_bytes=8000)
+    kept = chunks.map(lambda docs: docs.drop_columns("chunk"), "doc_id bigint, text string, n_rows bigint")
+    assert rows(kept) == [(0, "é", 1000), *((number, "text", 1) for number in range(1, 2001))]
+    monkeypatch.setattr(chunking, "_documents", lambda arrived: arrived)
+    assert max(rows(chunks.map(lambda arrived: pa.table({"n": [len(arrived)]}), "n bigint"))) < (200,)
+
+
 def test_a_scan_carries_totals_across_stretches_but_not_across_keys(spark):
     table = [("a", 0, 0, 2, 7), ("a", 0, 1, 3, 0), ("a", 2, 0, 5, 4), ("a", 2, 1, 1, 9), ("b", 2, 0, 8, 1)]
     numbers = frame(spark, "key string, stretch int, place int, n bigint, top bigint", table)
