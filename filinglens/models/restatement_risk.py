@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens.operators.keyed import lookup
-from filinglens.operators.restatements import restatement_log
+from filinglens.operators.restatements import restated_filings
 from filinglens.operators.statements import PERIOD_FORMS, periodic_facts
 from filinglens.scratch import materialize
 
@@ -46,28 +46,32 @@ def restatement_risk(facts: DataFrame, year: int) -> DataFrame:
 
 def _described_filings(facts: DataFrame) -> DataFrame:
     """Annual and quarterly reports with their label `was_restated` and their `FEATURES`."""
+    tallies = materialize(
+        restated_filings(facts)
+        .groupBy("cik", "accn", "filed", "form", "restates")
+        .agg(F.expr("count(*) AS n"), F.expr("min(period_end) AS first_end"), F.expr("max(period_end) AS last_end"))
+    )
     restated = (
-        restatement_log(facts)
-        .filter("days_between > 0 AND prior_accn IS NOT NULL")
-        .groupBy("cik", F.col("prior_accn").alias("accn"))
+        tallies.filter("restates IS NOT NULL")
+        .groupBy("cik", F.col("restates").alias("accn"))
         .agg(F.min("filed").alias("restated_on"))
     )
-    filings = materialize(_filings_as_published(facts).join(restated, ["cik", "accn"], "left"))
+    filings = materialize(_filings_as_published(tallies).join(restated, ["cik", "accn"], "left"))
     return lookup(periodic_facts(filings), _company_records(filings), ["cik", "filed"]).selectExpr(
         "*", "restated_on IS NOT NULL AS was_restated", *(f"{formula} AS {name}" for name, formula in FEATURES.items())
     )
 
 
-def _filings_as_published(facts: DataFrame) -> DataFrame:
+def _filings_as_published(tallies: DataFrame) -> DataFrame:
     """Every dated filing with its form, and what it held on its first day."""
     is_quarterly = F.col("form").isin(*PERIOD_FORMS["Q"]).eqNullSafe(True)
     return (
-        facts.filter("accn IS NOT NULL")
+        tallies.filter("accn IS NOT NULL")
         .groupBy("cik", "accn", "filed", "form")
         .agg(
-            F.expr("count(*) AS n_facts"),
-            F.expr("datediff(filed, max(period_end)) AS lag_days"),
-            F.expr("min(period_end) < max(period_end) AS spans_periods"),
+            F.expr("sum(n) AS n_facts"),
+            F.expr("datediff(filed, max(last_end)) AS lag_days"),
+            F.expr("min(first_end) < max(last_end) AS spans_periods"),
         )
         .withColumn("part", F.struct("n_facts", "lag_days", "spans_periods", is_quarterly.alias("is_quarterly")))
         .groupBy("cik", "accn")

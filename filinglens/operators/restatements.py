@@ -39,6 +39,24 @@ def restatement_log(facts: DataFrame) -> DataFrame:
     )
 
 
+def restated_filings(facts: DataFrame) -> DataFrame:
+    """Every fact's filing and `period_end`, with `restates`: the filing of an earlier day whose value it changes.
+
+    Facts without a value or a date restate nothing but keep their rows, so that one pass can both
+    describe all filings and say which were restated.
+    """
+    versions = facts.selectExpr(
+        *SERIES_KEY,
+        *FILING_ORDER,
+        "form",
+        "IF(abs(val) < double('inf') AND filed IS NOT NULL, struct(accn, filed, val), NULL) AS version",
+    )
+    changes = "version.val != previous_version.val AND filed > previous_version.filed"
+    return with_previous(versions, SERIES_KEY, FILING_ORDER, "version").selectExpr(
+        "cik", "accn", "filed", "form", "period_end", f"IF({changes}, previous_version.accn, NULL) AS restates"
+    )
+
+
 def merge_series_ends(standing: DataFrame, versions: DataFrame) -> DataFrame:
     """Extend each series' `first` and `last` version by new `dated_versions`.
 

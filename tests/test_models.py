@@ -171,6 +171,20 @@ def test_a_risk_does_not_depend_on_what_is_filed_later(spark):
     assert after.risk == pytest.approx(before.risk)
 
 
+def test_a_fact_without_a_value_neither_restates_nor_hides_a_restatement(spark):
+    history = [
+        fact("2023-03-31", 1, filed="2023-05-01", accn="first"),
+        fact("2023-03-31", float("nan"), filed="2023-06-01", accn="not a number"),
+        fact("2023-03-31", None, filed="2023-07-01", accn="null"),
+        fact("2023-03-31", 2, filed="2023-08-01", accn="second"),
+        fact("2023-03-31", 3, filed="2023-08-01", accn="the same day"),
+        fact("2023-03-31", float("inf"), filed="2023-09-01", accn="too large"),
+    ]
+    scored = restatement_risk(frame(spark, "facts", numbered(history)), 2023).collect()
+    assert len(scored) == len(history)
+    assert [row.accn for row in scored if row.was_restated] == ["first"]
+
+
 def test_the_classifier_recovers_tags_hidden_from_it_and_passes_over_unrelated_ones(spark, sample):
     inputs = Inputs(spark, sample)
     first_tags = LineMapping({line: tags[:1] for line, tags in DEFAULT_MAPPING.tags_by_line.items()})
