@@ -19,7 +19,7 @@ from filinglens.jobs.ingest import ingest_documents
 from filinglens.jobs.sync import sync_tickers
 from filinglens.operators import lbo
 from filinglens.operators import packs as render
-from filinglens.operators.comps import incomplete_comps, member_figures
+from filinglens.operators.comps import incomplete_comps, latest_quotes, member_figures
 from filinglens.operators.keyed import Wanted, first_per_key, lookup
 from filinglens.operators.kpis import KPI_LINES, company_kpis
 from filinglens.operators.requests import latest_requests, resolved_members, with_targets
@@ -149,7 +149,8 @@ def _pack_contents(
     winners = first_per_key(targets.prune(candidates, keep=feeds_kpis), LINE_KEY, BEST_CANDIDATE)
     lines = materialize(winners.select(*LINE_KEY, "val"))
 
-    comps = member_figures(members, company_kpis(lines.filter(feeds_kpis)), quotes, settings.vendor_fallback)
+    kpis = company_kpis(lines.filter(feeds_kpis))
+    comps = member_figures(members, kpis, latest_quotes(quotes), settings.vendor_fallback)
     packs = render.assemble_packs(comps).filter("cik IS NOT NULL")
     deals = lbo.lbo_inputs(packs.selectExpr("*", "comps[0].ttm_ebitda AS ebitda"), settings.buyout)
     line_names = settings.mapping.line_names

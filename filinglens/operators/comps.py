@@ -83,13 +83,17 @@ def company_figures(
 
 
 def member_figures(members: DataFrame, kpis: DataFrame, quotes: DataFrame, vendor_fallback: bool = True) -> DataFrame:
-    """Add the current figures to rows that already have a `ticker` and its `cik`, however often they repeat one."""
+    """Add the current figures to rows that already have a `ticker` and its `cik`, however often they repeat one.
+
+    `quotes` has one row per ticker, as from `latest_quotes`.
+    """
     with_kpis = lookup(members, _as_kpis(kpis), ["cik"])
     return with_multiples(lookup(with_kpis, _as_quote(quotes), ["ticker"]), vendor_fallback)
 
 
 def _with_inputs(companies: DataFrame, kpis: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
-    return companies.select("cik", "ticker").join(_as_kpis(kpis), "cik", "left").join(_as_quote(quotes), "ticker", how)
+    with_kpis = companies.select("cik", "ticker").join(_as_kpis(kpis), "cik", "left")
+    return with_kpis.join(_as_quote(latest_quotes(quotes)), "ticker", how)
 
 
 def _as_kpis(kpis: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def _as_kpis(kpis: DataFrame) -> DataFrame:
 
 
 def _as_quote(quotes: DataFrame) -> DataFrame:
-    return latest_quotes(quotes).selectExpr("ticker", "struct(* EXCEPT (ticker)) AS quote")
+    return quotes.selectExpr("ticker", "struct(* EXCEPT (ticker)) AS quote")
 
 
 def comps_table(requests: DataFrame, figures: DataFrame) -> DataFrame:

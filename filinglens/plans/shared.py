@@ -1,5 +1,7 @@
 """Steps from the input tables that queries of several topics begin with."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from filinglens.operators import comps, kpis, requests
@@ -22,10 +24,18 @@ def current_requests(inputs: Inputs) -> DataFrame:
 
 def comps_of(chosen_requests: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:
     """Today's comps for the requests."""
-    members, quotes = side_by_side(
-        inputs.spark, lambda: requests.resolved_members(chosen_requests, inputs.companies), inputs.current_quotes
-    )
-    return comps.member_figures(members, kpis_of(members, inputs, mapping), quotes)
+    return figures_of(lambda: requests.resolved_members(chosen_requests, inputs.companies), inputs, mapping)
+
+
+def figures_of(find_members: Callable[[], DataFrame], inputs: Inputs, mapping: LineMapping) -> DataFrame:
+    """Today's figures for the materialized rows that `find_members` gives. The quotes are read meanwhile."""
+
+    def members_and_kpis() -> tuple[DataFrame, DataFrame]:
+        members = find_members()
+        return members, kpis_of(members, inputs, mapping)
+
+    (members, own), quotes = side_by_side(inputs.spark, members_and_kpis, inputs.current_quotes)
+    return comps.member_figures(members, own, quotes)
 
 
 def kpis_of(members: DataFrame, inputs: Inputs, mapping: LineMapping) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglens.operators import comps, dcf, football_field, kpis, lbo, ratios, requests
 from filinglens.operators.companies import resolve_tickers
 from filinglens.operators.keyed import under_each
-from filinglens.plans.shared import current_requests, facts_of, kpis_of, listed_figures
+from filinglens.plans.shared import current_requests, facts_of, figures_of, listed_figures
 from filinglens.scratch import materialize
-from filinglens.session import side_by_side
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 from filinglens.storage.inputs import Inputs
 
@@ -23,8 +22,7 @@ def lbo_model(
     inputs = Inputs(spark, data_dir)
     asked = requests.with_targets(inputs.pack_requests).selectExpr("request_id", "target", "target AS ticker")
     resolved = resolve_tickers(asked, inputs.companies.select("cik", "ticker"))
-    known, quotes = side_by_side(spark, lambda: materialize(resolved.filter("is_known")), inputs.current_quotes)
-    figures = comps.member_figures(known, kpis_of(known, inputs, mapping.only(kpis.EBITDA_LINES)), quotes)
+    figures = figures_of(lambda: materialize(resolved.filter("is_known")), inputs, mapping.only(kpis.EBITDA_LINES))
     targets = figures.selectExpr("request_id", "target", "ttm_ebitda AS ebitda")
     return lbo.lbo_model(lbo.lbo_inputs(targets, buyout)).select(*targets.columns, *lbo.RESULT_COLUMNS)
 

@@ -66,7 +66,7 @@ class Inputs:
 
         quotes = self.quotes_from(self.quote_source, pick)
         if self._has_own_fallback():
-            return with_fundamentals_from(quotes, self.quotes_from(self.fallback_source, pick))
+            return latest_quotes(with_fundamentals_from(quotes, self.quotes_from(self.fallback_source, pick)))
         return quotes
 
     @cached_property
