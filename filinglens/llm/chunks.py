@@ -3,8 +3,11 @@
 Documents are dealt by id into chunks of a few megabytes, and fingerprints by value into as many
 buckets. A chunk sends each bucket one packet with its distinct fingerprints and gets a packet of
 answers back, in the same order. A fingerprint that a third of all documents hold thus reaches its
-bucket once per chunk. While packets are long, a fingerprint costs about five bytes of shuffle. They
-shorten as chunks multiply, to one row per fingerprint at worst, so terabytes want larger chunks.
+bucket once per chunk, and while packets are long, a fingerprint costs about five bytes of shuffle.
+
+Packets shorten as chunks multiply, so beyond `MAX_FAN_OUT` chunks they travel by way of relays. Of n
+chunks and buckets, a relay serves √n of each and merges what it passes on. At 100 TB a packet then still
+holds about a hundred fingerprints, and the commonest reaches its bucket 5,000 times. The answers are the same.
 
 Within a bucket, fingerprints are told apart by 32 bits, so about one in 5,000 shares its answer
 with another. Callers use answers only to order or propose candidates, which they then verify.
@@ -24,12 +27,16 @@ from filinglens.llm.arrays import changes, from_binary, to_binary
 CHUNK_BYTES = 4 * 2**20
 # What a row counts for besides its text, so that empty texts fill chunks too.
 ROW_BYTES = 64
+# With so many buckets, a chunk's packets are down to about ten fingerprints.
+MAX_FAN_OUT = 2**16
 
-_REQUESTS = "bucket int, chunk int, cells binary, records binary"
-_REPLIES = "chunk int, bucket int, answers binary"
+_REQUESTS = "receiver int, sender int, cells binary, records binary"
+_REPLIES = "receiver int, sender int, answers binary"
 
 # Ascending, distinct fingerprints, and a record of what the chunk knows about each.
 Question = tuple[np.ndarray, np.ndarray]
+# From records in groups, and the place where each group starts, to one record per group.
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Chunks:
@@ -60,55 +67,88 @@ class Chunks:
         questions = range(len(replies))
 
         def with_answers(rows: pa.Table, packets: pa.Table) -> pa.Table:
-            packets = packets.sort_by("bucket")
+            packets = packets.sort_by("sender")
             answers = [packets["answers"].filter(pc.equal(packets["question"], number)) for number in questions]
             return function(_documents(rows), *(from_binary(column)[0] for column in answers))
 
-        return self._chunks.cogroup(numbered.groupBy("chunk")).applyInArrow(with_answers, schema)
+        return self._chunks.cogroup(numbered.groupBy("receiver")).applyInArrow(with_answers, schema)
 
     def ask(
         self,
         question: Callable[..., Question],
         record_type: np.dtype,
-        combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        merge: Merge,
         *replies: DataFrame,
+        finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> DataFrame:
         """The replies to each chunk's `question(docs, *answers)`, for `map` or a further question.
 
-        `combine(records, starts)` gets the records of all chunks, grouped by fingerprint, and gives
-        one answer per group. It must not depend on the order within a group.
+        The records that all chunks have for a fingerprint are merged into one, and `finish` turns those
+        into the answers. `merge` must give the same in any order, and when applied to its own results.
         """
         cell_width = np.uint64(2**32 // self._count + 1)
+        is_relayed, side = self._count > MAX_FAN_OUT, math.isqrt(self._count - 1) + 1
 
         def send(docs: pa.Table, *answers: np.ndarray) -> pa.Table:
             fingerprints, records = question(docs, *answers)
-            cells = fingerprints // cell_width
-            buckets = (cells >> np.uint64(32)).astype(np.int32)
-            cuts = np.append(np.flatnonzero(changes(buckets)), len(cells))
-            return pa.table(
-                {
-                    "bucket": buckets[cuts[:-1]],
-                    "chunk": pa.repeat(docs["chunk"][0], len(cuts) - 1),
-                    "cells": to_binary(cells.astype(np.uint32), cuts),
-                    "records": to_binary(records.astype(record_type, copy=False), cuts),
-                }
-            )
+            chunk, cells = docs["chunk"][0].as_py(), fingerprints // cell_width
+            records = records.astype(record_type, copy=False)
+            if is_relayed:
+                return _packets(chunk, chunk // side * side + _buckets(cells) // side, cells, records)
+            return _to_buckets(chunk, cells, records)
+
+        def pass_on(packets: pa.Table) -> pa.Table:
+            inbox = _Inbox(packets, np.uint64)
+            return _to_buckets(packets["receiver"][0].as_py(), inbox.distinct_cells(), inbox.merged(record_type, merge))
 
         def reply(packets: pa.Table) -> pa.Table:
-            cells, cuts = from_binary(packets["cells"], np.uint32)
-            records, _ = from_binary(packets["records"], record_type)
-            ordered = np.sort(cells.astype(np.uint64) << np.uint64(32) | np.arange(len(cells), dtype=np.uint64))
-            order, is_first = ordered.astype(np.uint32), changes(ordered >> np.uint64(32))
-            group = np.empty(len(cells), np.int64)
-            group[order] = np.cumsum(is_first) - 1
-            answers = combine(records[order], np.flatnonzero(is_first))[group]
-            return packets.select(["chunk", "bucket"]).append_column("answers", to_binary(answers, cuts))
+            inbox = _Inbox(packets, np.uint32)
+            return inbox.replies(finish(inbox.merged(record_type, merge)))
+
+        def pass_back(packets: pa.Table, answered: pa.Table) -> pa.Table:
+            inbox, (answers, _) = _Inbox(packets, np.uint64), from_binary(answered.sort_by("sender")["answers"])
+            return inbox.replies(answers.view((np.void, len(answers) // len(inbox.distinct_cells()))))
 
-        return self.map(send, _REQUESTS, *replies).groupBy("bucket").applyInArrow(reply, _REPLIES)
+        requests = self.map(send, _REQUESTS, *replies).groupBy("receiver")
+        if not is_relayed:
+            return requests.applyInArrow(reply, _REPLIES)
+        answered = requests.applyInArrow(pass_on, _REQUESTS).groupBy("receiver").applyInArrow(reply, _REPLIES)
+        return requests.cogroup(answered.groupBy("receiver")).applyInArrow(pass_back, _REPLIES)
 
     def ask_frequencies(self, question: Callable[[pa.Table], Question]) -> DataFrame:
         """Ask with counts of documents. Each answer is one byte: 4 log2 of the total, so 0 for a single one."""
-        return self.ask(question, np.dtype(np.uint32), _frequency_levels)
+        return self.ask(question, np.dtype(np.uint32), _total_counts, finish=_frequency_levels)
+
+
+class _Inbox:
+    """The packets that one bucket or relay has received, with their entries grouped by cell."""
+
+    def __init__(self, packets: pa.Table, cell_type: type):
+        self._packets = packets
+        self._cells, self._cuts = from_binary(packets["cells"], cell_type)
+        if cell_type is np.uint32:
+            # Sorting each cell with its place attached is several times quicker than an indirect sort.
+            places = np.arange(len(self._cells), dtype=np.uint64)
+            ordered = np.sort(self._cells.astype(np.uint64) << np.uint64(32) | places)
+            self._order, self._is_first = ordered.astype(np.uint32), changes(ordered >> np.uint64(32))
+        else:
+            self._order = np.argsort(self._cells)
+            self._is_first = changes(self._cells[self._order])
+
+    def distinct_cells(self) -> np.ndarray:
+        return self._cells[self._order[self._is_first]]
+
+    def merged(self, record_type: np.dtype, merge: Merge) -> np.ndarray:
+        """One record per distinct cell."""
+        records, _ = from_binary(self._packets["records"], record_type)
+        return merge(records[self._order], np.flatnonzero(self._is_first))
+
+    def replies(self, answers: np.ndarray) -> pa.Table:
+        """Given one answer per distinct cell, a packet for each sender, in the order in which it asked."""
+        group = np.empty(len(self._cells), np.int64)
+        group[self._order] = np.cumsum(self._is_first) - 1
+        route = {"receiver": self._packets["sender"], "sender": self._packets["receiver"]}
+        return pa.table(route | {"answers": to_binary(answers[group], self._cuts)})
 
 
 def postings(fingerprints: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +165,28 @@ def document_counts(fingerprints: np.ndarray, docs: np.ndarray) -> Question:
     return distinct, np.bincount(ranks)
 
 
-def _frequency_levels(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.rint(4 * np.log2(np.add.reduceat(counts, starts, dtype=np.int64))).astype(np.uint8)
+def _total_counts(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.add.reduceat(counts, starts, dtype=np.int64), 2**32 - 1).astype(np.uint32)
+
+
+def _frequency_levels(totals: np.ndarray) -> np.ndarray:
+    return np.rint(4 * np.log2(totals)).astype(np.uint8)
+
+
+def _buckets(cells: np.ndarray) -> np.ndarray:
+    """A cell is the number of a bucket, followed by the 32 bits that tell fingerprints apart there."""
+    return (cells >> np.uint64(32)).astype(np.int32)
+
+
+def _to_buckets(sender: int, cells: np.ndarray, records: np.ndarray) -> pa.Table:
+    return _packets(sender, _buckets(cells), cells.astype(np.uint32), records)
+
+
+def _packets(sender: int, receivers: np.ndarray, cells: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One row for each run of entries with the same receiver."""
+    cuts = np.append(np.flatnonzero(changes(receivers)), len(cells))
+    route = {"receiver": receivers[cuts[:-1]], "sender": np.full(len(cuts) - 1, sender, np.int32)}
+    return pa.table(route | {"cells": to_binary(cells, cuts), "records": to_binary(records, cuts)})
 
 
 def _without_crowded_ids(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:

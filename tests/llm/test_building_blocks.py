@@ -47,7 +47,9 @@ def test_portions_cover_every_row_once():
     assert from_binary(pa.chunked_array([], pa.binary()))[1].tolist() == [0]
 
 
-def test_every_chunk_learns_how_many_documents_of_the_corpus_hold_its_words(spark):
+@pytest.mark.parametrize("max_fan_out", [chunking.MAX_FAN_OUT, 4])
+def test_every_chunk_learns_how_many_documents_of_the_corpus_hold_its_words(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr(chunking, "MAX_FAN_OUT", max_fan_out)
     texts = [f"common {prose(seed, 30)}" for seed in range(60)] + [None, ""]
 
     def hashed(docs: pa.Table):
@@ -65,6 +67,19 @@ def test_every_chunk_learns_how_many_documents_of_the_corpus_hold_its_words(spar
     assert rows(chunks.map(total_level, "doc_id bigint, total double", replies)) == list(enumerate(expected))
 
 
+def test_relays_merge_a_fingerprint_that_every_chunk_holds_before_it_reaches_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr(chunking, "MAX_FAN_OUT", 16)
+    n_docs, n_chunks = 2000, 100
+    chunks = Chunks(documents(spark, [""] * n_docs), chunk_bytes=n_docs * chunking.ROW_BYTES // n_chunks)
+
+    def largest_group(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.maximum(np.maximum.reduceat(sizes, starts), np.diff(starts, append=len(sizes)))
+
+    replies = chunks.ask(lambda _: (np.array([2**63], np.uint64), np.ones(1)), np.dtype(np.int64), largest_group)
+    answers = chunks.map(lambda _, answer: pa.table({"n": answer.view(np.int64)}), "n bigint", replies)
+    assert rows(answers) == [(10,)] * n_chunks
+
+
 def test_an_id_with_a_third_of_all_rows_does_not_crowd_its_chunk(spark, monkeypatch):
     crowd = [(0, None), (0, "é"), *((0, f"version {number}") for number in range(998))]
     chunks = Chunks(rows_of(spark, crowd + [(number, "text") for number in range(1, 2001)]), chunk_bytes=8000)

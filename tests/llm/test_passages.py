@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filinglens.llm import staging
+from filinglens.llm import chunks, staging
 from filinglens.llm.chaining import align_chain, chain_matches
 from filinglens.llm.passages import remove_passages, repeated_passages
 from filinglens.llm.queries import passage_dedup
@@ -75,6 +75,13 @@ def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     assert 0.05 < sum(row.n_passages > 0 for row in results) / len(results) < 0.4
 
 
+def test_relays_change_no_passage(spark, small_sample, monkeypatch):
+    docs = spark.read.parquet(f"{small_sample}/documents.parquet")
+    direct = rows(repeated_passages(docs, chunk_bytes=20_000))
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", 4)
+    assert rows(repeated_passages(docs, chunk_bytes=20_000)) == direct != []
+
+
 def test_exact_fuzzy_pieced_and_periodic_passages(spark):
     passage, pieced, rng = prose(1, 120), invented_words(2, 60), random.Random(1)
     fuzzy = edited(passage, range(10, 120, 17)).split()

@@ -6,7 +6,7 @@ from fractions import Fraction
 import duckdb
 import pytest
 
-from filinglens.llm import prefix_join
+from filinglens.llm import chunks, prefix_join
 from filinglens.llm.prefix_join import jaccard_components
 from filinglens.llm.queries import jaccard_classes, sql_definition
 from tests.build import frame
@@ -55,7 +55,9 @@ def test_components_equal_brute_force(spark, width, threshold, block_sets):
     assert rows(found.drop("n_rows")) == [row[:3] for row in brute_force(texts, width, threshold)]
 
 
-def test_counted_links_equal_brute_force(spark):
+@pytest.mark.parametrize("max_fan_out", [chunks.MAX_FAN_OUT, 4])
+def test_counted_links_equal_brute_force_with_and_without_relays(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr(chunks, "MAX_FAN_OUT", max_fan_out)
     texts = hard_corpus()
     found = jaccard_components(documents(spark, texts), 3, 0.8, count_links=True, block_sets=8, chunk_bytes=30_000)
     assert rows(found.drop("n_rows")) == brute_force(texts, 3, "0.8")
