@@ -33,7 +33,7 @@ def write_shards(
     """Encode each `text`, append `end_id`, and write the ids by ascending `doc_id` to a new or empty folder.
 
     A shard ends with the document that brings it to `shard_tokens`. A null or empty text is just the
-    end id. Every row is a document: null ids come first, and rows with one id go by size, then text.
+    end id. Every row is a document: null ids come first, and rows with one id go by a hash of their text.
     """
     spark = docs.sparkSession
     if Location(spark, folder).names():
@@ -53,12 +53,14 @@ def write_shards(
             entry = {"part": part, "number": number, "file_name": name, "n_docs": len(lengths), "n_tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([entry])
 
-    # The length lets the ranges divide a null or much repeated id.
-    order = ["doc_id", "size"]
+    # The hash lets the ranges divide a null or much repeated id, and the origin a much repeated row.
+    order = ["doc_id", "text_hash", "origin"]
     written = (
-        docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "octet_length(text) AS size")
+        docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+        .selectExpr("*", "xxhash64(text) AS text_hash", "spark_partition_id() AS origin")
         .repartitionByRange(*order)
-        .sortWithinPartitions(*order, "text")
+        .sortWithinPartitions(*order)
+        .select("doc_id", "text")
         .mapInArrow(write, "part bigint, number bigint, file_name string, n_docs bigint, n_tokens bigint")
     )
     manifest = scan_before(stage(written, "shard-list"), [], "part", "number", n_tokens="sum")

@@ -93,5 +93,16 @@ def test_many_shards_of_odd_null_and_repeated_rows_answer_every_kind_of_lookup(s
         write_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
 
 
+def test_a_row_that_makes_up_half_of_the_corpus_is_written_by_several_tasks(spark, tmp_path, request):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    request.addfinalizer(lambda: spark.conf.unset(coalescing))
+    docs = spark.range(0, 4000, numPartitions=32).selectExpr("id % 2 * id AS doc_id", "'the same text' AS text")
+    shards = write_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
+    assert max(rows(shards.manifest, "n_docs")) < (1000,)
+    doc_ids, (ids,) = [0] * 2000 + list(range(1, 4000, 2)), plain_ids(["the same text"], 1)
+    assert rows(shards.documents(), "start", "doc_id") == list(zip(itertools.count(0, len(ids)), doc_ids))
+
+
 def test_no_documents_make_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1).documents().isEmpty()
