@@ -10,6 +10,9 @@ projections in several independent tables. The number of signs and tables is the
 one recall, the same at every size; for a small label that is a single cell. A crowded cell is cut into
 slices, and every two slices meet in a task of bounded size, from which only a spanning forest and counts
 of links return.
+
+Near copies that would fill slices are not paired with each other. Vectors within half the threshold's angle
+of one centre, a crowd, are all linked by the triangle inequality, so they only meet the vectors outside it.
 """
 
 import math
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglens.llm.arrays import Batches, from_binary, to_binary, to_lists
@@ -29,11 +32,19 @@ from filinglens.operators.keyed import first_per_key, lookup
 # Sending a vector to one more table costs about as much as so many estimates.
 ESTIMATES_PER_COPY = 2048
 MAX_CELL_BITS = 30
+# A label's largest crowds are looked for among about so many of its vectors. One that is missed only costs time.
+CROWD_SAMPLE = 2048
+MAX_CROWDS = 16
 
 _ROWS_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 2**18
 _USABLE = "exists(vector, x -> x != 0) AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-_CODES = "space bigint, vec_id bigint, copies bigint, vector {}, code binary, factor double, cells array<int>"
+_DOT = "aggregate(zip_with(vector, {}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
+_CODES = (
+    "space bigint, n_vectors bigint, vec_id bigint, copies bigint, vector {}, "
+    "code binary, factor double, cells array<int>"
+)
+_CELL = ("space", "table", "cell")
 
 
 @dataclass(frozen=True)
@@ -76,7 +87,8 @@ def embedding_components(embeddings: DataFrame, settings: Settings = Settings())
     usable = rows.dropna(subset="digest")
     copies = usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = usable.join(copies.selectExpr("node AS vec_id", "copies"), "vec_id")
-    forest = stage(_links(stage(_encode(distinct, settings), "vector-codes"), settings), "vector-links")
+    codes = _with_crowds(stage(_encode(distinct, settings), "vector-codes"), settings)
+    forest = stage(_tile_links(codes, settings).unionByName(_crowd_links(codes)), "vector-links")
 
     components = smallest_reachable(forest.selectExpr("node AS src", "root AS dst"))
     linked = forest.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -137,32 +149,90 @@ def _encode(distinct: DataFrame, settings: Settings) -> DataFrame:
                 ]
                 bounds = np.arange(len(rows) + 1)
                 yield pa.record_batch(
-                    {name: rows[name] for name in ("space", "vec_id", "copies", "vector")}
+                    {name: rows[name] for name in ("space", "n_vectors", "vec_id", "copies", "vector")}
                     | {"code": to_binary(codes.ravel(), bounds * codes.shape[1]), "factor": factors}
                     | {"cells": to_lists(np.column_stack(cells).ravel(), bounds * len(cells))}
                 )
 
     sized = distinct.withColumn("dimensions", F.size("vector"))
     spaces = sized.groupBy("label", "dimensions").agg(
-        F.min("vec_id").alias("space"), _cheapest_bits(F.count("*"), settings).alias("bits")
+        F.min("vec_id").alias("space"),
+        F.count("*").alias("n_vectors"),
+        _cheapest_bits(F.count("*"), settings).alias("bits"),
     )
     schema = _CODES.format(distinct.schema["vector"].dataType.simpleString())
     return lookup(sized, spaces, ["label", "dimensions"]).drop("label", "digest").mapInArrow(encode, schema)
 
 
-def _links(codes: DataFrame, settings: Settings) -> DataFrame:
+def _with_crowds(codes: DataFrame, settings: Settings) -> DataFrame:
+    """Add each vector's `crowd`: the first centre of its space, from 1, that it lies close to, or else 0."""
+    # The cosine of half the threshold's angle, with a margin for rounding.
+    radius = math.sqrt((1 + settings.threshold) / 2) + 1e-9
+
+    def find_centres(sample: pa.Table) -> pa.Table:
+        vectors = _doubles(sample.sort_by("vec_id")["vector"])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        fills_slice = max(2, settings.slice_rows * len(sample) / sample["n_vectors"][0].as_py())
+        linked, centres = vectors @ vectors.T >= settings.threshold, []
+        for _ in range(MAX_CROWDS):
+            partners = np.flatnonzero(linked[linked.sum(axis=1).argmax()])
+            if len(partners) < fills_slice:
+                break
+            centre = vectors[partners].sum(axis=0)
+            centre /= np.linalg.norm(centre)
+            if np.count_nonzero(vectors[partners] @ centre >= radius) >= fills_slice:
+                centres.append(centre.tolist())
+            linked[:, partners] = False
+        found = pa.array([centres or None], pa.list_(pa.list_(pa.float64())))
+        return pa.table({"space": sample["space"][:1], "centres": found})
+
+    drawn = f"n_vectors > {settings.slice_rows} AND pmod(xxhash64(space, vec_id), n_vectors) < {CROWD_SAMPLE}"
+    samples = codes.filter(drawn).select("space", "n_vectors", "vec_id", "vector").groupBy("space")
+    centres = samples.applyInArrow(find_centres, "space bigint, centres array<array<double>>").dropna()
+    closeness = f"transform(centres, centre -> {_DOT.format('centre')} >= {radius}D * norm)"
+    # A vector whose squares could leave the range of doubles joins no crowd.
+    return (
+        lookup(codes, stage(centres, "crowd-centres"), ["space"])
+        .selectExpr("*", f"IF(centres IS NULL, NULL, sqrt({_DOT.format('vector')})) AS norm")
+        .selectExpr("*", f"IF(norm BETWEEN 1e-100 AND 1e100, array_position({closeness}, true), 0) AS crowd")
+        .drop("n_vectors", "centres", "norm")
+    )
+
+
+def _crowd_links(codes: DataFrame) -> DataFrame:
+    """For each `node` of a crowd: the smallest member as its `root`, and `n_links` to the others."""
+    members = codes.filter("crowd > 0").select("space", "crowd", "vec_id", "copies")
+    crowds = members.groupBy("space", "crowd").agg(F.min("vec_id").alias("root"), F.sum("copies").alias("total"))
+    links = lookup(members, crowds, ["space", "crowd"])
+    return links.selectExpr("vec_id AS node", "root", "total - copies AS n_links").filter("n_links > 0")
+
+
+def _tile_links(codes: DataFrame, settings: Settings) -> DataFrame:
     """For each `node` with a link in a tile: the smallest node `root` that it reaches there, and `n_links`."""
-    cell = ["space", "table", "cell"]
+    rotate, schema = _Rotation(settings.seed), "node bigint, root bigint, n_links bigint"
+    tiles = _tiles(codes, settings).groupBy(*_CELL, "first", "second")
+    return tiles.applyInArrow(lambda tile: _join_tile(tile, rotate, settings), schema)
+
+
+def _tiles(codes: DataFrame, settings: Settings) -> DataFrame:
+    """The vectors, in each of their cells once for every slice that they meet: all but those of their own crowd."""
     entries = codes.selectExpr("*", "posexplode(cells) AS (table, cell)")
-    counts = entries.groupBy(*cell).agg(F.ceil(F.count("*") / settings.slice_rows).alias("n_slices"))
-    tiles = (
-        lookup(entries, counts.filter("n_slices > 1"), cell)
-        .fillna({"n_slices": 1})
-        .selectExpr("*", "pmod(xxhash64(vec_id), n_slices) AS slice", "explode(sequence(0L, n_slices - 1)) AS other")
-        .selectExpr("* EXCEPT (n_slices, other)", "least(slice, other) AS first", "greatest(slice, other) AS second")
+    # Each crowd of a cell, and the rest, has `n_own` slices that are numbered from `low`.
+    in_cell, n_own = Window.partitionBy(*_CELL), F.col("n_own")
+    parts = entries.groupBy(*_CELL, "crowd").agg(F.ceil(F.count("*") / settings.slice_rows).alias("n_own"))
+    parts = parts.withColumns(
+        {"n_slices": F.sum(n_own).over(in_cell), "low": F.sum(n_own).over(in_cell.orderBy("crowd")) - n_own}
+    )
+    return (
+        lookup(entries, parts.filter("n_slices > 1"), [*_CELL, "crowd"])
+        .fillna({"n_slices": 1, "n_own": 1, "low": 0})
+        .selectExpr("*", "low + pmod(xxhash64(vec_id), n_own) AS slice", "IF(crowd > 0, n_own, 0) AS n_skipped")
+        .filter("n_slices > n_skipped")
+        .selectExpr("*", "explode(sequence(0L, n_slices - n_skipped - 1)) AS turn")
+        .selectExpr("*", "IF(turn < low, turn, turn + n_skipped) AS other")
+        .selectExpr(*entries.columns, "slice", "least(slice, other) AS first", "greatest(slice, other) AS second")
+        .drop("crowd")
     )
-    rotate, schema = _Rotation(settings.seed), "node bigint, root bigint, n_links bigint"
-    return tiles.groupBy(*cell, "first", "second").applyInArrow(lambda tile: _join_tile(tile, rotate, settings), schema)
 
 
 class _Rotation:

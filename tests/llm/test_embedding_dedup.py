@@ -36,6 +36,26 @@ def clusters(n_vectors: int, n_centres: int) -> np.ndarray:
     return centres[rng.integers(n_centres, size=n_vectors)] + 0.27 * rng.standard_normal((n_vectors, 48))
 
 
+def near_copies(n_vectors: int, noise: float | np.ndarray, tilt: float = 0.0) -> list:
+    """Vectors scattered around one direction, which `tilt` turns away from the usual one."""
+    centre, aside = np.random.default_rng(2).standard_normal((2, 48))
+    return (centre + tilt * aside + noise * np.random.default_rng(n_vectors).standard_normal((n_vectors, 48))).tolist()
+
+
+@pytest.fixture
+def tiled(monkeypatch):
+    """For each run: how many crowds there were, and how many rows were sent to tiles."""
+    tiles, seen = embedding_dedup._tiles, []
+
+    def counted(codes, settings):
+        crowds, sent = codes.filter("crowd > 0").select("space", "crowd").distinct(), tiles(codes, settings)
+        seen.append((crowds.count(), sent.count()))
+        return sent
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    return seen
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     pair = np.zeros((2, 64))
     pair[0, 0], pair[1, :2] = 1, (0.93, math.sqrt(1 - 0.93**2))
@@ -74,6 +94,36 @@ def test_a_label_that_needs_several_tables_reaches_its_recall_and_counts_no_link
     assert found.sum() >= 0.998 * exact.sum() > 1000
 
 
+def test_crowds_that_touch_each_other_and_their_fringes_equal_the_exact_result(spark, tiled):
+    vectors = near_copies(300, 0.05) + near_copies(200, 0.05, tilt=0.45) + near_copies(150, 0.05, tilt=2)
+    vectors += near_copies(100, np.linspace(0.1, 0.5, 100)[:, None]) + clusters(100, 6).tolist() + vectors[:2] * 20
+    table = arrow(SCHEMA, [(2000 - number, vector, number % 2) for number, vector in enumerate(vectors)])
+    assert_same(embedding_components(spark.createDataFrame(table), Settings(slice_rows=40)), exact_classes(table))
+    assert tiled[0][0] == 6
+
+
+@pytest.mark.parametrize(("estimates_per_copy", "most_sent"), [(2048, 6000), (64, 40_000)])
+def test_a_crowd_of_near_copies_is_counted_without_pairing_its_slices(
+    spark, monkeypatch, tiled, estimates_per_copy, most_sent
+):
+    monkeypatch.setattr(embedding_dedup, "ESTIMATES_PER_COPY", estimates_per_copy)
+    vectors = near_copies(3000, 0.1) + np.eye(48)[:20].tolist()
+    table = frame(spark, SCHEMA, [(number, vector, 0) for number, vector in enumerate(vectors)])
+    found = rows(embedding_components(table, Settings(slice_rows=30)), "vec_id", "n_links", "component_id")
+    assert found == [(number, 2999, 0) if number < 3000 else (number, 0, number) for number in range(len(vectors))]
+    # Pairing the crowd's hundred slices would send 300,000 rows to a single table.
+    assert tiled[0][1] < most_sent
+
+
+def test_vectors_of_extreme_lengths_are_not_mistaken_for_members_of_a_crowd(spark):
+    vectors = near_copies(60, 0.01)
+    member, stranger = np.array(vectors[0]), np.eye(48)[0]
+    vectors += [(scale * vector).tolist() for vector in (member, stranger) for scale in (1e-300, 1e300)]
+    table = frame(spark, "vec_id bigint, embedding array<double>, label int", [(*row, 0) for row in enumerate(vectors)])
+    found = rows(embedding_components(table, Settings(slice_rows=20)), "vec_id", "n_links", "component_id")
+    assert found == [*((number, 61, 0) for number in range(62)), (62, 1, 62), (63, 1, 62)]
+
+
 def test_the_sample_equals_its_sql_definition(spark, sample):
     assert_same(embedding_classes(spark, sample), exact_classes(pq.read_table(f"{sample}/embeddings.parquet")))
 
