@@ -12,14 +12,14 @@ from filinglens.llm.compression_quality import assess
 from filinglens.llm.passages import remove_passages, repeated_passages
 from filinglens.llm.pii import PiiDetector
 from filinglens.llm.prefix_join import jaccard_components
-from filinglens.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_table
+from filinglens.llm.queries import PACKING_END_ID, WORD_TOKENIZER, quality_rules, read_table
 from filinglens.llm.staging import broadcast_if_small, stage
 from filinglens.llm.tokenizing import tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the word rules and the compression bands. Null and empty texts go."""
-    return docs.filter(assess(F.col("text"))["kept"])
+    return docs.filter(assess(F.col("text"), quality_rules(spark, docs, sf_dir))["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from filinglens.llm.words import WHITE_SPACE, Fingerprints, Words
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
+MAX_LABELS = 20_000
 
 _NOT_WORD_CHARACTERS = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _PORTION_BYTES = 2**19
-_RATIO_STEPS = 500
+_SIZES_PER_DOUBLING = 64
 _REPORT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reason string, in_bands boolean, ratio double, n_chunks bigint, "
@@ -85,26 +86,43 @@ def assess(text: Column, rules: Rules = Rules()) -> Column:
     return F.arrow_udf(report, _REPORT)(text.cast("string"))
 
 
-def fit_bands(good_docs: DataFrame, rules: Rules = Rules(), tail: float = 0.002, min_docs: int = 30) -> Rules:
-    """The rules with bands that hold all but a `tail` at either end of these texts, for each doubling of size.
+def fit_bands(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: Rules = Rules(),
+    margin: float = 0.03,
+    min_sizes: int = 24,
+    max_labels: int = MAX_LABELS,
+) -> Rules:
+    """The rules with bands drawn in around the good documents, wherever that shuts out bad ones.
 
-    Every text counts, through a histogram of a few thousand cells. Sizes with fewer than `min_docs`
-    texts take their limits from their neighbours; if all have, the bands stay as they are.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. At most `max_labels` ids are used, chosen by
+    hash, and of their texts those that `rules` keep. Null labels are ignored; an id with both counts as good.
+
+    For each doubling of size, a limit moves to `margin` beyond the most extreme good text if a bad text lies
+    further out still. That needs good texts of `min_sizes` of the doubling's 64 steps of size, so copies of one
+    text cannot set a limit. All other limits stay, and junk that is labelled good only leaves bands wider.
     """
-    cells = (
-        good_docs.filter("text != ''")
-        .select(F.octet_length("text").alias("size"), assess(F.col("text"), rules)["ratio"].alias("ratio"))
-        .groupBy(F.expr("int(round(log2(size)))"), F.floor(F.col("ratio") * _RATIO_STEPS))
-        .count()
-    )
-    histogram = np.array(sorted(cells.collect()), np.int64).reshape(-1, 3)
-    bands = []
-    for power in np.unique(histogram[:, 0]).tolist():
-        _, steps, counts = histogram[histogram[:, 0] == power].T
-        if counts.sum() >= min_docs:
-            low, high = np.quantile(steps, [tail, 1 - tail], weights=counts, method="inverted_cdf").tolist()
-            bands.append((2**power, low / _RATIO_STEPS, (high + 1) / _RATIO_STEPS))
-    return replace(rules, bands=tuple(bands) or rules.bands)
+    verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.expr("max(quality) > 0 AS good"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    power, report = F.log2(F.octet_length("text")).alias("power"), assess(F.col("text"), rules).alias("report")
+    measures = (f"count(DISTINCT floor(power * {_SIZES_PER_DOUBLING}))", "min(report.ratio)", "max(report.ratio)")
+    classes = labelled.select("good", power, report).groupBy(F.expr("int(round(power))"), "good", "report.kept")
+    seen = {(at, good): found for at, good, kept, *found in classes.agg(*map(F.expr, measures)).collect() if kept}
+
+    fitted = {}
+    for (at, good), (n_sizes, least, most) in seen.items():
+        if good and n_sizes >= min_sizes and (at, False) in seen:
+            (_, least_bad, most_bad), (low, high) = seen[at, False], rules.band(2**at)
+            least, most = max(least * (1 - margin), low), min(most * (1 + margin), high)
+            limits = least if least_bad < least else low, most if most_bad > most else high
+            if limits != (low, high):
+                fitted[2**at] = limits
+    # The neighbouring doublings keep their limits, so that nothing is carried over to sizes without evidence.
+    sizes = {size for size, _, _ in rules.bands} | {near for size in fitted for near in (size // 2, size, 2 * size)}
+    bands = ((size, *map(float, fitted.get(size) or rules.band(size))) for size in sorted(sizes))
+    return replace(rules, bands=tuple(bands))
 
 
 def _assess(texts: pa.Array, rules: Rules) -> pa.StructArray:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens.llm import language, packing, passages, unigram
-from filinglens.llm.compression_quality import quality_report
+from filinglens.llm.compression_quality import Rules, fit_bands, quality_report
 from filinglens.llm.embedding_dedup import embedding_components
 from filinglens.llm.pii import PiiDetector
 from filinglens.llm.prefix_join import jaccard_components
 from filinglens.llm.token_shards import write_shards
 from filinglens.llm.tokenizing import tokenizer_file
 from filinglens.scratch import new_folder
+from filinglens.sources.files import Location
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -29,9 +30,17 @@ def sql_definition(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> Rules:
+    """The general rules, with bands fitted to the folder's `labels` of these documents if it has that table."""
+    if not Location(spark, f"{data_dir}/labels.parquet").exists():
+        return Rules()
+    return fit_bands(docs, read_table(spark, data_dir, "labels"))
+
+
 def compression_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether the quality rules keep it."""
-    return quality_report(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return quality_report(docs, quality_rules(spark, docs, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

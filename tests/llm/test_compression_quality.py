@@ -74,19 +74,36 @@ def test_good_documents_of_the_sample_pass_the_bands(spark, sample):
     assert not report.query("n_repeat_words > 0.9 * n_words").in_bands.any()
 
 
-def test_bands_fitted_to_good_documents_keep_others_and_reject_more_junk(spark):
-    data_dir = sample_folder("sf0.1")
-    docs = read_table(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
-    fitted = fit_bands(docs.filter("quality = 1 AND doc_id % 2 = 0"))
+def test_fitted_bands_keep_held_out_good_documents_and_reject_most_of_the_remaining_junk(spark):
+    docs, labels = (read_table(spark, sample_folder("sf0.1"), table) for table in ("documents", "labels"))
+    fitted = fit_bands(docs, labels.filter("doc_id % 2 = 0"))
 
     def shares_kept(rules: Rules) -> dict[int, float]:
-        judged = docs.filter("doc_id % 2 = 1").withColumn("report", assess(docs["text"], rules))
+        judged = docs.join(labels.filter("doc_id % 2 = 1"), "doc_id").withColumn("report", assess(docs["text"], rules))
         by_label = judged.filter("NOT report.base_failed").groupBy("quality")
         return dict(rows(by_label.agg(F.expr("avg(int(report.kept))"))))
 
     tight = shares_kept(fitted)
-    assert tight[1] > 0.97 and tight[0] < shares_kept(Rules())[0] - 0.25
-    assert fit_bands(docs.limit(0)) == Rules()
+    assert tight[1] > 0.999 and tight[0] < shares_kept(Rules())[0] - 0.5
+    assert fit_bands(docs.limit(0), labels) == fit_bands(docs, labels.limit(0)) == Rules()
+
+
+def test_only_limits_with_evidence_from_different_good_texts_and_a_bad_one_move(spark):
+    # The junk is made up for the test: prose with a run of signs after every word.
+    junk = " ".join(f"{word}#####" for word in prose(0, 1000).split())[:4096]
+
+    def fitted(good_texts: list[str], more_labels: list[tuple] = ()) -> Rules:
+        labels = [(0, 0), (0, None), (None, 1), *((number + 1, 1) for number in range(len(good_texts))), *more_labels]
+        return fit_bands(documents(spark, [junk, *good_texts]), frame(spark, "doc_id bigint, quality int", labels * 2))
+
+    good_texts = [None, "", *(prose(seed, 1500)[: 3000 + 60 * seed] for seed in range(1, 41))]
+    rules, general = fitted(good_texts), Rules()
+    assert rules.band(4096)[0] > general.band(4096)[0] and rules.band(4096)[1] == general.band(4096)[1]
+    assert all(rules.band(size) == pytest.approx(general.band(size)) for size in (100, 2048, 8192, 10**6))
+    kept = rows(quality_report(documents(spark, [junk, *good_texts]), rules).filter("kept"), "doc_id")
+    assert kept == [(number,) for number in range(3, 43)]
+    assert fitted([f"{good_texts[20]} copy-{number}" for number in range(200)]) == general
+    assert fitted(good_texts, [(0, 1)]) == general
 
 
 def test_null_and_repeated_rows_clashing_columns_and_an_empty_table(spark):
