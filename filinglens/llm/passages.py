@@ -1,17 +1,17 @@
 """Finding and removing passages that repeat across documents, exactly or with edits, by seed, chain and align.
 
-1. Seeds are the minimizers among a text's runs of `seed_words` words. Where all minimizers of a
-   stretch of `min_words` words occur in other documents too, that whole stretch is a seed as well.
-2. Every seed is joined to its first occurrence in the corpus, and to no other, so a passage that a
-   third of all documents share costs each of them one match.
+1. Every run of `seed_words` words is a seed, and is joined to its first occurrence in the corpus. A passage
+   that a third of all documents share thus costs each of them one match.
+2. A stretch whose seeds first occur in different places, as in frequent lines and templates, is a seed as
+   well, at several lengths up to `min_words`. It leads to the first document that has it in one piece.
 3. The matches between a document and one source are chained with gap costs; see `chaining`.
-4. Each chain is aligned with the words of its source.
+4. Each chain, however short, is aligned with the words of its source.
 
-An exact repeat of `min_words` words is a seed, so it is found wherever it lies. A fuzzy one is found
-if seeds that its source was the first to have span half of `min_words`; any run of
-`seed_words + window - 1` unchanged words holds a seed.
+An exact repeat of `min_words` words is found wherever it lies. A fuzzy one is aligned if its source was
+the first to have any one of its unchanged seeds, of whichever length.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglens.llm.arrays import Batches, changes, from_binary, offsets_of, owners, portions, to_binary
+from filinglens.llm.arrays import Batches, changes, from_binary, offsets_of, owners, portions, ranges, to_binary
 from filinglens.llm.chaining import align_chain, chain_matches
 from filinglens.llm.chunks import CHUNK_BYTES, Chunks, Question, document_counts
 from filinglens.llm.staging import broadcast_if_small, stage
@@ -28,9 +28,12 @@ from filinglens.operators.keyed import first_per_key, lookup
 
 _PLACE = np.dtype([("doc_id", "<i8"), ("word", "<i4")])
 _NUMBERS = ("doc_id", "source_doc_id", "first", "source_first", "source_words")
-_CHAINS = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "matches binary", "codes binary"])
+_CANDIDATES = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "matches binary", "codes binary"])
 _PASSAGE = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
 
+# The distinct fingerprints of some runs of words, and each run's rank among them, start and length.
+_Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -39,13 +42,18 @@ class PassageRules:
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 7
-    window: int = 6
     gap_cost: float = 0.1
     max_gap: int = 64
 
     def __post_init__(self):
-        if not 0 < self.min_identity < 1 or self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("min_identity must lie between 0 and 1, and a passage must hold a window of seeds")
+        if not 0 < self.min_identity < 1 or not 0 < self.seed_words <= self.min_words:
+            raise ValueError("min_identity must lie between 0 and 1, and a passage must hold a seed")
+
+    @property
+    def stretch_words(self) -> list[int]:
+        """The lengths of the longer seeds: `min_words`, halved again and again."""
+        halved = {math.ceil(self.min_words / 2**times) for times in range(self.min_words.bit_length())}
+        return sorted(length for length in halved if length > self.seed_words)
 
 
 def repeated_passages(
@@ -60,13 +68,18 @@ def repeated_passages(
     `text_hash` identifies.
     """
     chunks = Chunks(docs, chunk_bytes)
-    levels = chunks.ask_frequencies(lambda chunk: _Seeds(chunk, rules).minimizer_counts())
-    origins = chunks.ask(lambda chunk, known: _Seeds(chunk, rules).first_places(known), _PLACE, _earliest, levels)
-    chained = chunks.map(lambda chunk, *known: _Seeds(chunk, rules).chains(*known), _CHAINS, levels, origins)
-    chains = stage(chained, "chains")
-
-    coded = _coded_documents(docs, chains.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id"))
-    with_sources = lookup(chains, coded.selectExpr("doc_id AS source_doc_id", "codes AS whole"), ["source_doc_id"])
+    # Each answer is staged, so that the shuffles of only one question are on disk at a time.
+    levels = stage(chunks.ask_frequencies(lambda chunk: _Seeds(chunk, rules).counts()), "seed-levels")
+    replies = [levels]
+    for purpose in ("seed-origins", "stretch-origins"):
+        asked = chunks.ask(lambda chunk, *known: _Seeds(chunk, rules).first_places(*known), _PLACE, _earliest, *replies)
+        replies.append(stage(asked, purpose))
+    matched = chunks.map(lambda chunk, *known: _Seeds(chunk, rules).candidates(*known), _CANDIDATES, *replies)
+    candidates = stage(matched, "candidates")
+
+    coded = _coded_documents(docs, candidates)
+    sources = coded.filter("is_source").selectExpr("doc_id AS source_doc_id", "codes AS whole")
+    with_sources = lookup(candidates, sources, ["source_doc_id"])
     excerpts = with_sources.selectExpr(
         "* EXCEPT (whole)", "substring(whole, int(4 * source_first + 1), int(4 * source_words)) AS source_codes"
     )
@@ -111,74 +124,67 @@ class _Seeds:
         self._rules, self._doc_ids, self._offsets = rules, docs["doc_id"].to_numpy(), words.offsets
         self._doc, self._remaining = owners(words.offsets), words.remaining()
         self._codes, self._fingerprints = hashes.astype(np.uint32), Fingerprints(hashes)
+        self._starts = np.flatnonzero(self._remaining >= rules.seed_words)
+        self._keys = self._fingerprints.of(self._starts, rules.seed_words)
+
+    def counts(self) -> Question:
+        return document_counts(self._keys, self._doc[self._starts])
 
-        firsts = np.flatnonzero(self._remaining >= rules.seed_words)
-        self._keys = np.full(len(hashes) + rules.window - 1, 2**64 - 1, np.uint64)
-        self._keys[firsts] = self._fingerprints.of(firsts, rules.seed_words)
-        self._least = _sliding(np.minimum, self._keys, rules.window)
-        self._least[self._remaining < rules.seed_words + rules.window - 1] = 0
-        # No window's least key is above a key in it, so the greatest of them shows whether one chose it.
-        chosen = _sliding(np.maximum, np.pad(self._least, (rules.window - 1, 0)), rules.window)
-        self._minimizers = np.flatnonzero(chosen == self._keys[: len(hashes)])
-
-    def minimizer_counts(self) -> Question:
-        return document_counts(self._keys[self._minimizers], self._doc[self._minimizers])
-
-    def first_places(self, levels: np.ndarray) -> Question:
-        """The distinct seeds that may be shared, and where the chunk has each first."""
-        keys, starts, _ = self._shared(levels)
-        distinct, rank = np.unique(keys, return_inverse=True)
+    def first_places(self, levels: np.ndarray, origins: np.ndarray | None = None) -> Question:
+        """Where the chunk first has each shared seed or, once their `origins` are known, each pieced stretch."""
+        distinct, rank, starts, _ = self._shared(levels)
+        if origins is not None:
+            distinct, rank, starts, _ = self._pieced(starts, origins.view(_PLACE)[rank])
         firsts = np.full(len(distinct), len(self._doc))
         np.minimum.at(firsts, rank, starts)
         doc = self._doc[firsts]
         return distinct, _places(self._doc_ids[doc], firsts - self._offsets[doc])
 
-    def chains(self, levels: np.ndarray, origins: np.ndarray) -> pa.Table:
-        """The chains worth aligning, each with the `codes` of its words and of `max_gap` more on both sides."""
-        rules, least_span = self._rules, self._rules.min_words // 2
-        pair, source, start, source_start, length = self._matches(levels, origins)
-        end = start + length
-        firsts = np.flatnonzero(changes(pair) | (start - np.roll(end, 1) > rules.max_gap))
-        lasts = np.append(firsts, len(pair))[1:] - 1
-        wide = end[lasts] - start[firsts] >= least_span
-        table = np.column_stack([start, source_start, length])
-
-        numbers, matches, codes = [], [], []
-        for first, last in zip(firsts[wide], lasts[wide]):
-            doc = self._doc[start[first]]
-            doc_start, doc_end = self._offsets[doc : doc + 2].tolist()
-            nearby = table[first : last + 1].tolist()
-            for chain in chain_matches(nearby, rules.gap_cost, rules.max_gap, rules.seed_words - 1):
-                (begin, source_begin, _), (final, source_final, n) = chain[0], chain[-1]
-                if final + n - begin >= least_span:
-                    begin, source_begin = max(begin - rules.max_gap, doc_start), max(source_begin - rules.max_gap, 0)
-                    source_words = source_final + n + rules.max_gap - source_begin
-                    numbers.append((self._doc_ids[doc], source[first], begin - doc_start, source_begin, source_words))
-                    matches.append((np.array(chain, np.int64) - [begin, source_begin, 0]).tobytes())
-                    codes.append(self._codes[begin : min(final + n + rules.max_gap, doc_end)].tobytes())
-        blobs = {"matches": pa.array(matches, pa.binary()), "codes": pa.array(codes, pa.binary())}
-        return pa.table(_columns(_NUMBERS, numbers) | blobs)
-
-    def _shared(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Key, start and length of the minimizers that other documents have, and of the stretches made of those."""
-        rules = self._rules
-        _, rank = np.unique(self._keys[self._minimizers], return_inverse=True)
-        short = self._minimizers[levels[rank] > 0]
-        only_shared = np.full_like(self._keys, 2**64 - 1)
-        only_shared[short] = self._keys[short]
-        unshared_before = offsets_of(_sliding(np.minimum, only_shared, rules.window) != self._least)
-        n_windows = rules.min_words - rules.seed_words - rules.window + 2
-        long = np.flatnonzero(self._remaining >= rules.min_words)
-        long = long[unshared_before[long + n_windows] == unshared_before[long]]
-        keys = np.concatenate([self._keys[short], self._fingerprints.of(long, rules.min_words)])
-        lengths = np.repeat([rules.seed_words, rules.min_words], [len(short), len(long)])
-        return keys, np.concatenate([short, long]), lengths
-
-    def _matches(self, levels: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    def candidates(self, *answers: np.ndarray) -> pa.Table:
+        """Each run of nearby matches with one source, with the `codes` of its words and `max_gap` more around."""
+        max_gap = self._rules.max_gap
+        pair, source, start, source_start, length = self._matches(*answers)
+        firsts = np.flatnonzero(changes(pair) | (start - np.roll(start + length, 1) > max_gap))
+        doc, cuts = self._doc[start[firsts]], np.append(firsts, len(pair))
+        begin = np.maximum(start[firsts] - max_gap, self._offsets[doc])
+        n_words = np.minimum(np.maximum.reduceat(start + length, firsts) + max_gap, self._offsets[doc + 1]) - begin
+        source_begin = np.maximum(np.minimum.reduceat(source_start, firsts) - max_gap, 0)
+        source_words = np.maximum.reduceat(source_start + length, firsts) + max_gap - source_begin
+
+        numbers = self._doc_ids[doc], source[firsts], begin - self._offsets[doc], source_begin, source_words
+        run = owners(cuts)
+        matches = np.column_stack([start - begin[run], source_start - source_begin[run], length])
+        codes = to_binary(self._codes[ranges(begin, n_words)], offsets_of(n_words))
+        return pa.table([*numbers, to_binary(matches.ravel(), 3 * cuts), codes], [*_NUMBERS, "matches", "codes"])
+
+    def _shared(self, levels: np.ndarray) -> _Runs:
+        """The seeds that other documents have too."""
+        distinct, rank = np.unique(self._keys, return_inverse=True)
+        is_shared = levels > 0
+        kept = np.flatnonzero(is_shared[rank])
+        lengths = np.full(len(kept), self._rules.seed_words)
+        return distinct[is_shared], offsets_of(is_shared)[rank[kept]], self._starts[kept], lengths
+
+    def _pieced(self, shared: np.ndarray, origin: np.ndarray) -> _Runs:
+        """The stretches of `shared` seeds whose origins do not follow one another.
+
+        Any other stretch first occurs where its seeds do, so there is no need to ask about it.
+        """
+        piece = np.cumsum(changes(origin["doc_id"], origin["word"] - shared))
+        lengths = np.array(self._rules.stretch_words, np.int64)
+        is_pieced = np.zeros((len(lengths), len(shared)), bool)
+        for row, step in enumerate(lengths - self._rules.seed_words):
+            is_pieced[row, :-step] = (shared[step:] - shared[:-step] == step) & (piece[step:] != piece[:-step])
+        row, first = np.nonzero(is_pieced & (self._remaining[shared] >= lengths[:, None]))
+        distinct, rank = np.unique(self._fingerprints.of(shared[first], lengths[row]), return_inverse=True)
+        return distinct, rank, shared[first], lengths[row]
+
+    def _matches(self, levels: np.ndarray, origins: np.ndarray, stretch_origins: np.ndarray) -> np.ndarray:
         """The longest exact matches that the seeds show, by pair of document and source, then by start."""
-        keys, start, length = self._shared(levels)
-        _, rank = np.unique(keys, return_inverse=True)
-        origin = origins.view(_PLACE)[rank]
+        distinct, rank, start, length = self._shared(levels)
+        _, stretch_rank, *stretches = self._pieced(start, origins.view(_PLACE)[rank])
+        rank, start, length = np.hstack([[rank, start, length], [len(distinct) + stretch_rank, *stretches]])
+        origin = np.concatenate([origins, stretch_origins]).view(_PLACE)[rank]
         seeds = np.stack([self._doc[start], origin["doc_id"], start, origin["word"], length, rank])
         seeds = seeds[:, origin["doc_id"] < self._doc_ids[self._doc[start]]]
 
@@ -200,13 +206,6 @@ class _Seeds:
         return matches[:, start + length > _reached_before(start + length, changes(pair))]
 
 
-def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    result = values[width - 1 :].copy()
-    for shift in range(width - 1):
-        operation(result, values[shift : shift + len(result)], out=result)
-    return result
-
-
 def _reached_before(ends: np.ndarray, is_first: np.ndarray) -> np.ndarray:
     """The greatest end among the earlier rows of each group; -1 for its first row."""
     lift = np.cumsum(is_first) << 32
@@ -229,13 +228,14 @@ def _columns(names: tuple[str, ...], rows: list[tuple]) -> dict[str, np.ndarray]
     return dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T))
 
 
-def _coded_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `text_hash` of each wanted document, and its words as `codes` of four bytes."""
-    ids = stage(wanted.distinct(), "chained-ids")
+def _coded_documents(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `text_hash` of each document among the candidates and, if it `is_source`, its words as four-byte `codes`."""
+    roles = candidates.selectExpr("stack(2, doc_id, false, source_doc_id, true) AS (doc_id, is_source)")
+    ids = stage(roles.groupBy("doc_id").agg(F.max("is_source").alias("is_source")), "candidate-ids")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    texts = first_per_key(texts.join(broadcast_if_small(ids, ids.count()), "doc_id", "semi"), ["doc_id"], ["text DESC"])
-    codes = F.arrow_udf(_word_codes, "binary")("text")
-    return stage(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), codes.alias("codes")), "word-codes")
+    texts = first_per_key(texts.join(broadcast_if_small(ids, ids.count()), "doc_id"), ["doc_id"], ["text DESC"])
+    codes = F.arrow_udf(_word_codes, "binary")(F.expr("IF(is_source, text, '')")).alias("codes")
+    return stage(texts.select("doc_id", "is_source", F.xxhash64("text").alias("text_hash"), codes), "word-codes")
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -251,15 +251,24 @@ def _align(batches: Batches, rules: PassageRules) -> Batches:
         blobs = [from_binary(batch[name], np.uint32) for name in ("codes", "source_codes", "matches")]
         for row, (doc_id, source_doc_id, first, source_first, _) in enumerate(numbers):
             text, source, matches = (values[offsets[row] : offsets[row + 1]] for values, offsets in blobs)
-            chain = matches.view(np.int64).reshape(-1, 3).tolist()
-            aligned = align_chain(text.tolist(), source.tolist(), chain, edit_cost, rules.max_gap)
-            for start, end, *in_source, edits in aligned:
-                if end - start >= rules.min_words:
-                    in_source = [source_first + word for word in in_source]
-                    found.append((doc_id, source_doc_id, first + start, first + end, *in_source, edits))
+            if not _may_share_passage(text, source, rules):
+                continue
+            text, source, matches = text.tolist(), source.tolist(), matches.view(np.int64).reshape(-1, 3).tolist()
+            for chain in chain_matches(matches, rules.gap_cost, rules.max_gap, rules.seed_words - 1):
+                for start, end, *in_source, edits in align_chain(text, source, chain, edit_cost, rules.max_gap):
+                    if end - start >= rules.min_words:
+                        in_source = [source_first + word for word in in_source]
+                        found.append((doc_id, source_doc_id, first + start, first + end, *in_source, edits))
         yield pa.record_batch(_columns(_PASSAGE, found))
 
 
+def _may_share_passage(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> bool:
+    """False only if no alignment can give a passage: an edit spoils at most two pairs of neighbouring words."""
+    pairs, source_pairs = ((3 * codes[:-1] + codes[1:]).tolist() for codes in (text, source))
+    fewest = math.floor(rules.min_words * (2 * rules.min_identity - 1)) - 1
+    return sum(map(set(source_pairs).__contains__, pairs)) >= fewest
+
+
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     """Each text without its passages, which come by ascending start."""
     results = []

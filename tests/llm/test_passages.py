@@ -126,6 +126,20 @@ def test_exact_fuzzy_pieced_and_periodic_passages(spark):
     assert results[1].text == f"{prose(12, 20)}\n{prose(13, 5)}"
 
 
+def test_a_fuzzy_passage_is_found_when_most_of_it_first_occurs_in_a_third_document(spark):
+    line = prose(1, 45)
+    passage = f"{line} {prose(2, 15)}"
+    found = repeated_passages(documents(spark, [line, passage, edited(passage, [30])]))
+    assert rows(found, "doc_id", "source_doc_id", "start", "end", "n_edits") == [(2, 1, 0, 60, 1)]
+
+
+def test_a_fuzzy_passage_is_found_when_all_its_short_seeds_first_occur_elsewhere(spark):
+    words = invented_words(1, 60)
+    pieces, passage = [" ".join(words[at : at + 18]) for at in range(0, 43, 6)], " ".join(words)
+    found = repeated_passages(documents(spark, [*pieces, passage, edited(passage, [30])]))
+    assert rows(found, "doc_id", "source_doc_id", "start", "end", "n_edits") == [(9, 8, 0, 60, 1)]
+
+
 @pytest.mark.parametrize("broadcast_items", [0, 100])
 def test_null_and_repeated_ids_and_clashing_columns_with_or_without_broadcasts(spark, monkeypatch, broadcast_items):
     monkeypatch.setattr(staging, "MAX_BROADCAST_ITEMS", broadcast_items)
