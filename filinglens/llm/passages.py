@@ -8,7 +8,8 @@
 4. Each chain, however short, is aligned with the words of its source.
 
 An exact repeat of `min_words` words is found wherever it lies. A fuzzy one is aligned if its source was
-the first to have any one of its unchanged seeds, of whichever length.
+the first to have any one of its unchanged seeds, of whichever length. Of n words with e edits, at least
+`n + 1 - (e + 1) * seed_words` short seeds are unchanged.
 """
 
 import math
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglens.llm.arrays import Batches, changes, from_binary, offsets_of, owners, portions, ranges, to_binary
+from filinglens.llm.arrays import Batches, Ragged, changes, from_binary, offsets_of, owners, portions, ranges, to_binary
 from filinglens.llm.chaining import align_chain, chain_matches
 from filinglens.llm.chunks import CHUNK_BYTES, Chunks, Question, document_counts
 from filinglens.llm.staging import broadcast_if_small, stage
@@ -30,6 +31,8 @@ _PLACE = np.dtype([("doc_id", "<i8"), ("word", "<i4")])
 _NUMBERS = ("doc_id", "source_doc_id", "first", "source_first", "source_words")
 _CANDIDATES = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "matches binary", "codes binary"])
 _PASSAGE = ("doc_id", "source_doc_id", "start", "end", "source_start", "source_end", "n_edits")
+# Candidates are screened so many at a time, each with a table of so many slots, a power of two, for its word pairs.
+_ALIGNED_ROWS, _PAIR_SLOTS = 256, 4096
 
 # The distinct fingerprints of some runs of words, and each run's rank among them, start and length.
 _Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -41,7 +44,7 @@ class PassageRules:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 7
+    seed_words: int = 5
     gap_cost: float = 0.1
     max_gap: int = 64
 
@@ -79,13 +82,10 @@ def repeated_passages(
 
     coded = _coded_documents(docs, candidates)
     sources = coded.filter("is_source").selectExpr("doc_id AS source_doc_id", "codes AS whole")
-    with_sources = lookup(candidates, sources, ["source_doc_id"])
-    excerpts = with_sources.selectExpr(
-        "* EXCEPT (whole)", "substring(whole, int(4 * source_first + 1), int(4 * source_words)) AS source_codes"
-    )
-    schema = ", ".join(f"{name} bigint" for name in _PASSAGE)
-    aligned = excerpts.mapInArrow(lambda batches: _align(batches, rules), schema)
-    return stage(lookup(aligned.distinct(), coded.select("doc_id", "text_hash"), ["doc_id"]), "passages")
+    # Half of the sources at a time, which halves the largest shuffle on disk.
+    halves = (f"pmod(xxhash64(source_doc_id), 2) = {half}" for half in range(2))
+    one, other = (_aligned(candidates.filter(half), sources.filter(half), rules) for half in halves)
+    return stage(lookup(one.union(other).distinct(), coded.select("doc_id", "text_hash"), ["doc_id"]), "passages")
 
 
 def remove_passages(
@@ -243,16 +243,23 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([to_binary(words.hashes().astype(np.uint32), words.offsets) for words in batches])
 
 
+def _aligned(candidates: DataFrame, sources: DataFrame, rules: PassageRules) -> DataFrame:
+    excerpts = lookup(candidates, sources, ["source_doc_id"]).selectExpr(
+        "* EXCEPT (whole)", "substring(whole, int(4 * source_first + 1), int(4 * source_words)) AS source_codes"
+    )
+    schema = ", ".join(f"{name} bigint" for name in _PASSAGE)
+    return stage(excerpts.mapInArrow(lambda batches: _align(batches, rules), schema), "aligned")
+
+
 def _align(batches: Batches, rules: PassageRules) -> Batches:
     edit_cost = 1 / (1 - rules.min_identity)
-    for batch in batches:
+    for batch in (whole[at : at + _ALIGNED_ROWS] for whole in batches for at in range(0, len(whole), _ALIGNED_ROWS)):
         found = []
-        numbers = zip(*(batch[name].to_pylist() for name in _NUMBERS))
+        numbers = np.column_stack([batch[name].to_numpy() for name in _NUMBERS])
         blobs = [from_binary(batch[name], np.uint32) for name in ("codes", "source_codes", "matches")]
-        for row, (doc_id, source_doc_id, first, source_first, _) in enumerate(numbers):
+        for row in np.flatnonzero(_may_share_passage(*blobs[:2], rules)):
+            doc_id, source_doc_id, first, source_first, _ = numbers[row].tolist()
             text, source, matches = (values[offsets[row] : offsets[row + 1]] for values, offsets in blobs)
-            if not _may_share_passage(text, source, rules):
-                continue
             text, source, matches = text.tolist(), source.tolist(), matches.view(np.int64).reshape(-1, 3).tolist()
             for chain in chain_matches(matches, rules.gap_cost, rules.max_gap, rules.seed_words - 1):
                 for start, end, *in_source, edits in align_chain(text, source, chain, edit_cost, rules.max_gap):
@@ -262,11 +269,21 @@ def _align(batches: Batches, rules: PassageRules) -> Batches:
         yield pa.record_batch(_columns(_PASSAGE, found))
 
 
-def _may_share_passage(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> bool:
-    """False only if no alignment can give a passage: an edit spoils at most two pairs of neighbouring words."""
-    pairs, source_pairs = ((3 * codes[:-1] + codes[1:]).tolist() for codes in (text, source))
+def _may_share_passage(texts: Ragged, sources: Ragged, rules: PassageRules) -> np.ndarray:
+    """False only for rows that no alignment can give a passage: an edit spoils at most two pairs of neighbouring words.
+
+    Pairs that share a slot or straddle two rows can only raise the count.
+    """
+
+    def slots(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint32) * _PAIR_SLOTS, np.diff(offsets))
+        return rows | (3 * codes + np.roll(codes, -1)) & (_PAIR_SLOTS - 1)
+
+    starts = texts[1][:-1]
+    in_source = np.zeros(len(starts) * _PAIR_SLOTS, bool)
+    in_source[slots(*sources)] = True
     fewest = math.floor(rules.min_words * (2 * rules.min_identity - 1)) - 1
-    return sum(map(set(source_pairs).__contains__, pairs)) >= fewest
+    return np.add.reduceat(in_source[slots(*texts)], starts, dtype=np.int32) >= fewest
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:

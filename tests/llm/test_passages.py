@@ -140,6 +140,13 @@ def test_a_fuzzy_passage_is_found_when_all_its_short_seeds_first_occur_elsewhere
     assert rows(found, "doc_id", "source_doc_id", "start", "end", "n_edits") == [(9, 8, 0, 60, 1)]
 
 
+def test_passages_with_every_sixth_seventh_or_eighth_word_changed_are_found(spark):
+    steps = (6, 7, 8)
+    copies = [edited(prose(step, 60), range(5, 55, step)) for step in steps]
+    found = repeated_passages(documents(spark, [*(prose(step, 60) for step in steps), *copies]))
+    assert rows(found, "doc_id", "source_doc_id", "start", "end") == [(3, 0, 0, 60), (4, 1, 0, 60), (5, 2, 0, 60)]
+
+
 @pytest.mark.parametrize("broadcast_items", [0, 100])
 def test_null_and_repeated_ids_and_clashing_columns_with_or_without_broadcasts(spark, monkeypatch, broadcast_items):
     monkeypatch.setattr(staging, "MAX_BROADCAST_ITEMS", broadcast_items)
