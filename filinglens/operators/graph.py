@@ -95,9 +95,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
 
 
 def _flow_once(flows: DataFrame, guesses: DataFrame, step: int) -> DataFrame:
-    """From the guesses `x0` to `x<step>`, the same with one more."""
+    """From the guesses `x0` to `x<step>`, the same with one more.
+
+    The join is always a shuffle. A broadcast would gather all nodes in one process again at each step.
+    """
     return (
-        lookup(flows, guesses.withColumnRenamed("node", "src"), ["src"], "inner")
+        lookup(flows, guesses.withColumnRenamed("node", "src").hint("merge"), ["src"], "inner")
         .groupBy(F.expr("dst AS node"))
         .agg(
             *(F.expr(f"max(IF(src = dst, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step + 1)),

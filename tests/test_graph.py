@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from filinglens.operators import graph
 from filinglens.operators.graph import connected_components
 from filinglens.operators.neighbours import nearest_neighbours
 from filinglens.operators.peer_network import peer_centrality
@@ -58,6 +59,20 @@ def test_without_edges_all_companies_are_equally_central(spark):
     assert rows(result) == [(cik, 0, 0, 0.25) for cik in range(4)]
 
 
+def test_the_steps_of_page_rank_send_nothing_through_a_broadcast(spark, monkeypatch):
+    plans, materialize = [], graph.materialize
+
+    def watched_materialize(guesses):
+        result = materialize(guesses)
+        plans.append(guesses._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(graph, "materialize", watched_materialize)
+    edges = [(0, 1), (0, 2), (1, 2)]
+    assert_solves_page_rank(peer_centrality(frame(spark, EDGES, edges), spark.range(4).toDF("cik")), edges)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def scattered_places() -> list[tuple[float, float]]:
     rng = random.Random(3)
     cloud = [(rng.gauss(8, 1), rng.gauss(1, 2)) for _ in range(300)]
