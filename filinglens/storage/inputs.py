@@ -13,8 +13,12 @@ from filinglens.operators.comps import latest_quotes, with_fundamentals_from
 from filinglens.scratch import new_folder
 from filinglens.sources.files import Location
 from filinglens.sources.quotes import read_quotes, source_name
+from filinglens.storage.sizing import size_tasks_for
 from filinglens.storage.warehouse import Warehouse
 
+# The tables that are far larger in a task's memory than on disk.
+_DENSE_TABLES = ("facts",)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -48,6 +52,7 @@ class Inputs:
             raise ValueError(f"a stream of quotes needs the source parquet or json, not {kind}")
         if table == "quote_snapshots" and self._has_own_fallback():
             raise ValueError("a stream of quotes cannot have a separate fallback source")
+        self._size_tasks(table)
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[table]).option("mode", "FAILFAST")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -110,6 +115,10 @@ class Inputs:
     def _maintained(self) -> Warehouse | None:
         return self.warehouse(self.own_warehouse) if Location(self.spark, self.own_warehouse).exists() else None
 
+    def _size_tasks(self, table: str) -> None:
+        if table in _DENSE_TABLES:
+            size_tasks_for(self.spark, f"{self.folder}/{table}.parquet")
+
     def _has_own_fallback(self) -> bool:
         fallback = self.quote_source if self.fallback_source is None else self.fallback_source
         return source_name(self.spark, fallback) != source_name(self.spark, self.quote_source)
