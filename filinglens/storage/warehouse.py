@@ -13,6 +13,7 @@ from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.operators.restatements import SERIES_KEY
 from filinglens.operators.statements import LINE_KEY
 from filinglens.sources.files import Location
+from filinglens.storage.sizing import size_tasks_for
 from filinglens.storage.tables import AppendOnlyTable, KeyedTable
 
 _STORED_FACTS = f"{schemas.FACTS}, delivery_id bigint, fetched_at timestamp_ntz, obs_pos int"
@@ -56,6 +57,8 @@ class Warehouse:
     @cached_property
     def facts(self) -> AppendOnlyTable:
         """Facts that never change. Those added here name the delivery that they came from."""
+        seeds = [f"{self.seed_dir}/facts.parquet"] if self.seed_dir else []
+        size_tasks_for(self.spark, *seeds, f"{self.root}/facts", self.streamed_facts.path)
         return AppendOnlyTable(self.spark, f"{self.root}/facts", _STORED_FACTS, self._seed("facts"))
 
     @cached_property

@@ -15,6 +15,7 @@ TASK_BYTES = "spark.filinglens.taskBytes"
 # Each query with the table that it sorts or groups.
 HEAVY_QUERIES = [
     ("stream_restatement_alerts", "facts"),
+    ("dedup_facts", "facts"),
 ]
 
 
