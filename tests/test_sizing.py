@@ -16,6 +16,7 @@ TASK_BYTES = "spark.filinglens.taskBytes"
 HEAVY_QUERIES = [
     ("stream_restatement_alerts", "facts"),
     ("dedup_facts", "facts"),
+    ("latest_per_end", "facts"),
 ]
 
 
