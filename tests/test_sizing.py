@@ -17,6 +17,7 @@ HEAVY_QUERIES = [
     ("stream_restatement_alerts", "facts"),
     ("dedup_facts", "facts"),
     ("latest_per_end", "facts"),
+    ("latest_fact_for_period", "facts"),
 ]
 
 
