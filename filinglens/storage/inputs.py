@@ -17,7 +17,7 @@ from filinglens.storage.sizing import size_tasks_for
 from filinglens.storage.warehouse import Warehouse
 
 # The tables that are far larger in a task's memory than on disk.
-_DENSE_TABLES = ("facts",)
+_DENSE_TABLES = ("facts", "fact_documents")
 
 
 @dataclass(frozen=True)

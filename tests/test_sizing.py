@@ -18,6 +18,7 @@ HEAVY_QUERIES = [
     ("dedup_facts", "facts"),
     ("latest_per_end", "facts"),
     ("latest_fact_for_period", "facts"),
+    ("delivery_changes", "fact_documents"),
 ]
 
 
