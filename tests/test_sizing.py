@@ -19,6 +19,7 @@ HEAVY_QUERIES = [
     ("latest_per_end", "facts"),
     ("latest_fact_for_period", "facts"),
     ("delivery_changes", "fact_documents"),
+    ("build_pack", "facts"),
 ]
 
 
