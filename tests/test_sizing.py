@@ -20,6 +20,7 @@ HEAVY_QUERIES = [
     ("latest_fact_for_period", "facts"),
     ("delivery_changes", "fact_documents"),
     ("build_pack", "facts"),
+    ("custom_statement_lines", "facts"),
 ]
 
 
