@@ -21,6 +21,7 @@ HEAVY_QUERIES = [
     ("delivery_changes", "fact_documents"),
     ("build_pack", "facts"),
     ("custom_statement_lines", "facts"),
+    ("statement_lines", "facts"),
 ]
 
 
