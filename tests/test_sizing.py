@@ -22,6 +22,7 @@ HEAVY_QUERIES = [
     ("build_pack", "facts"),
     ("custom_statement_lines", "facts"),
     ("statement_lines", "facts"),
+    ("statements_as_of", "facts"),
 ]
 
 
