@@ -23,6 +23,7 @@ HEAVY_QUERIES = [
     ("custom_statement_lines", "facts"),
     ("statement_lines", "facts"),
     ("statements_as_of", "facts"),
+    ("stream_statement_lines", "facts"),
 ]
 
 
