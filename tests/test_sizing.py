@@ -24,6 +24,7 @@ HEAVY_QUERIES = [
     ("statement_lines", "facts"),
     ("statements_as_of", "facts"),
     ("stream_statement_lines", "facts"),
+    ("align_tag_candidates", "facts"),
 ]
 
 
