@@ -26,6 +26,7 @@ from filinglens.llm.chunks import CHUNK_BYTES, Chunks, Question, document_counts
 from filinglens.llm.staging import broadcast_if_small, stage
 from filinglens.llm.words import Fingerprints, Words
 from filinglens.operators.keyed import first_per_key, lookup
+from filinglens.sources.files import temporary_folder
 
 _PLACE = np.dtype([("doc_id", "<i8"), ("word", "<i4")])
 _NUMBERS = ("doc_id", "source_doc_id", "first", "source_first", "source_words")
@@ -71,21 +72,15 @@ def repeated_passages(
     `text_hash` identifies.
     """
     chunks = Chunks(docs, chunk_bytes)
-    # Each answer is staged, so that the shuffles of only one question are on disk at a time.
-    levels = stage(chunks.ask_frequencies(lambda chunk: _Seeds(chunk, rules).counts()), "seed-levels")
-    replies = [levels]
-    for purpose in ("seed-origins", "stretch-origins"):
-        asked = chunks.ask(lambda chunk, *known: _Seeds(chunk, rules).first_places(*known), _PLACE, _earliest, *replies)
-        replies.append(stage(asked, purpose))
-    matched = chunks.map(lambda chunk, *known: _Seeds(chunk, rules).candidates(*known), _CANDIDATES, *replies)
-    candidates = stage(matched, "candidates")
-
-    coded = _coded_documents(docs, candidates)
-    sources = coded.filter("is_source").selectExpr("doc_id AS source_doc_id", "codes AS whole")
-    # Half of the sources at a time, which halves the largest shuffle on disk.
-    halves = (f"pmod(xxhash64(source_doc_id), 2) = {half}" for half in range(2))
-    one, other = (_aligned(candidates.filter(half), sources.filter(half), rules) for half in halves)
-    return stage(lookup(one.union(other).distinct(), coded.select("doc_id", "text_hash"), ["doc_id"]), "passages")
+    # The tables on the way are larger than the texts, so they go as soon as the passages are written.
+    with temporary_folder(docs.sparkSession) as scratch:
+        candidates = _candidates(chunks, rules, scratch)
+        coded = _coded_documents(docs, candidates, scratch)
+        sources = coded.filter("is_source").selectExpr("doc_id AS source_doc_id", "codes AS whole")
+        # Half of the sources at a time, which halves the largest shuffle on disk.
+        halves = (f"pmod(xxhash64(source_doc_id), 2) = {half}" for half in range(2))
+        one, other = (_aligned(candidates.filter(half), sources.filter(half), rules, scratch) for half in halves)
+        return stage(lookup(one.union(other).distinct(), coded.select("doc_id", "text_hash"), ["doc_id"]), "passages")
 
 
 def remove_passages(
@@ -228,14 +223,26 @@ def _columns(names: tuple[str, ...], rows: list[tuple]) -> dict[str, np.ndarray]
     return dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T))
 
 
-def _coded_documents(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _candidates(chunks: Chunks, rules: PassageRules, scratch: str) -> DataFrame:
+    # Each answer is staged, so that the shuffles of only one question are on disk at a time.
+    levels = stage(chunks.ask_frequencies(lambda chunk: _Seeds(chunk, rules).counts()), "seed-levels", scratch)
+    replies = [levels]
+    for purpose in ("seed-origins", "stretch-origins"):
+        asked = chunks.ask(lambda chunk, *known: _Seeds(chunk, rules).first_places(*known), _PLACE, _earliest, *replies)
+        replies.append(stage(asked, purpose, scratch))
+    matched = chunks.map(lambda chunk, *known: _Seeds(chunk, rules).candidates(*known), _CANDIDATES, *replies)
+    return stage(matched, "candidates", scratch)
+
+
+def _coded_documents(docs: DataFrame, candidates: DataFrame, scratch: str) -> DataFrame:
     """The `text_hash` of each document among the candidates and, if it `is_source`, its words as four-byte `codes`."""
     roles = candidates.selectExpr("stack(2, doc_id, false, source_doc_id, true) AS (doc_id, is_source)")
-    ids = stage(roles.groupBy("doc_id").agg(F.max("is_source").alias("is_source")), "candidate-ids")
+    ids = stage(roles.groupBy("doc_id").agg(F.max("is_source").alias("is_source")), "candidate-ids", scratch)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     texts = first_per_key(texts.join(broadcast_if_small(ids, ids.count()), "doc_id"), ["doc_id"], ["text DESC"])
     codes = F.arrow_udf(_word_codes, "binary")(F.expr("IF(is_source, text, '')")).alias("codes")
-    return stage(texts.select("doc_id", "is_source", F.xxhash64("text").alias("text_hash"), codes), "word-codes")
+    coded = texts.select("doc_id", "is_source", F.xxhash64("text").alias("text_hash"), codes)
+    return stage(coded, "word-codes", scratch)
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -243,12 +250,12 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([to_binary(words.hashes().astype(np.uint32), words.offsets) for words in batches])
 
 
-def _aligned(candidates: DataFrame, sources: DataFrame, rules: PassageRules) -> DataFrame:
+def _aligned(candidates: DataFrame, sources: DataFrame, rules: PassageRules, scratch: str) -> DataFrame:
     excerpts = lookup(candidates, sources, ["source_doc_id"]).selectExpr(
         "* EXCEPT (whole)", "substring(whole, int(4 * source_first + 1), int(4 * source_words)) AS source_codes"
     )
     schema = ", ".join(f"{name} bigint" for name in _PASSAGE)
-    return stage(excerpts.mapInArrow(lambda batches: _align(batches, rules), schema), "aligned")
+    return stage(excerpts.mapInArrow(lambda batches: _align(batches, rules), schema), "aligned", scratch)
 
 
 def _align(batches: Batches, rules: PassageRules) -> Batches:

@@ -18,13 +18,14 @@ MAX_BROADCAST_ITEMS = 2_000_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Compute the rows once, as Parquet below `spark.checkpoint.dir`, and continue from there.
 
     The table outlives any executor, so Spark is told that it may release the shuffles behind it.
+    One that is needed only for a while goes `within` a `temporary_folder`.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = f"{within}/{purpose}-{uuid.uuid4().hex}" if within else new_folder(spark, purpose)
     setting = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

@@ -12,13 +12,14 @@ import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglens.scratch import materialize
+from filinglens.scratch import materialize, new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -67,6 +68,18 @@ class Location:
         return re.sub(r"\As3[an]:", "s3:", address.toUri().toASCIIString())
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared scratch space, and remove it with its content when the block ends."""
+    folder = new_folder(spark, "temporary")
+    made = Location(spark, folder)
+    made.make_folder()
+    try:
+        yield folder
+    finally:
+        made._files.delete(made._path, True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are small on disk but costly. A large input is left as it is."""
     if rows.isStreaming:

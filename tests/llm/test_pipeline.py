@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from filinglens.scratch import scratch_root
+from filinglens.sources.files import Location
 from tests.build import arrow, frame
 from tests.compare import rows
 from tests.llm.corpus import edited, plain_ids, prose
@@ -44,6 +46,21 @@ def test_every_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_p
     assert np.frombuffer(packed, "<u4").tolist() == sum(plain_ids(texts, 0), [])
 
 
+def test_cutting_passages_leaves_only_their_list_on_disk_for_later_stages(spark, tmp_path):
+    passage, own = prose(1, 80), prose(2, 100)
+    scratch = Location(spark, scratch_root(spark))
+
+    def tables() -> set[str]:
+        return {name for name in scratch.names() if not name.startswith("rdd-")}
+
+    before = tables()
+    docs = frame(spark, DOCUMENTS, [(1, passage), (2, f"{passage} {own}")])
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert before <= tables()
+    assert [name.rsplit("-", 1)[0] for name in tables() - before] == ["passages"]
+    assert rows(cleaned, "doc_id", "text") == [(1, passage), (2, own)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(arrow(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
