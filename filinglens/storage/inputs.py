@@ -13,7 +13,7 @@ from filinglens.operators.comps import latest_quotes, with_fundamentals_from
 from filinglens.scratch import new_folder
 from filinglens.sources.files import Location
 from filinglens.sources.quotes import read_quotes, source_name
-from filinglens.storage.sizing import size_tasks_for
+from filinglens.storage.sizing import in_slices, size_tasks_for
 from filinglens.storage.warehouse import Warehouse
 
 # The tables that are far larger in a task's memory than on disk.
@@ -44,7 +44,8 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         self._size_tasks(table)
-        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        scan = self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self._in_slices(scan, table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, those that arrive later included. Quotes need a source of raw answers."""
@@ -120,6 +121,9 @@ class Inputs:
         if table in _DENSE_TABLES:
             size_tasks_for(self.spark, f"{self.folder}/{table}.parquet")
 
+    def _in_slices(self, scan: DataFrame, table: str) -> DataFrame:
+        return in_slices(scan, f"{self.folder}/{table}.parquet") if table in _DENSE_TABLES else scan
+
     def _has_own_fallback(self) -> bool:
         fallback = self.quote_source if self.fallback_source is None else self.fallback_source
         return source_name(self.spark, fallback) != source_name(self.spark, self.quote_source)

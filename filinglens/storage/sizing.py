@@ -5,8 +5,10 @@ partitions. Facts and documents take some forty times their size on disk once a
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglens.sources.files import Location
 
@@ -14,6 +16,8 @@ TASK_BYTES_SETTING = "spark.filinglens.taskBytes"
 DEFAULT_TASK_BYTES = "16m"
 # A shuffle of facts is about so many times as large as their Parquet files.
 SHUFFLE_GROWTH = 4
+# A slice takes about so many runs of neighbouring rows, so that versions stored together still meet before a shuffle.
+RUNS_PER_SLICE = 16
 
 _BYTE_LIMITS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -26,14 +30,53 @@ def size_tasks_for(spark: SparkSession, *paths: str) -> None:
     ever tightened, and not at all for tables that fit one task. Adaptive execution merges the partitions
     of smaller shuffles again.
     """
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    task_bytes = as_bytes(spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
+    task_bytes = _task_bytes(spark)
     tables = (Location(spark, path) for path in paths)
     n_partitions = math.ceil(SHUFFLE_GROWTH * sum(table.size() for table in tables if table.exists()) / task_bytes)
     if n_partitions <= 1:
         return
     for setting in _BYTE_LIMITS:
-        if as_bytes(spark.conf.get(setting)) > task_bytes:
+        if _as_bytes(spark, spark.conf.get(setting)) > task_bytes:
             spark.conf.set(setting, task_bytes)
     if n_partitions > int(spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(_PARTITIONS, n_partitions)
+
+
+def in_slices(scan: DataFrame, path: str) -> DataFrame:
+    """The rows of a plain scan of the Parquet table at `path`, with each large row group shared among tasks.
+
+    Spark gives a whole row group to one task, whatever the split size. Where that comes to two task sizes or
+    more, the large files are scanned once per slice, and each scan keeps its own share of the rows. Unlike a
+    shuffle, whose writer would buffer the row group, this needs neither memory nor disk.
+    """
+    spark = scan.sparkSession
+    table, task_bytes = Location(spark, path), _task_bytes(spark)
+    if not table.exists() or table.size() < 2 * task_bytes:
+        return scan
+    is_large = F.col("_metadata.file_size") >= 2 * task_bytes
+    n_slices, task_rows = (
+        spark.read.schema(scan.schema)
+        .parquet(path)
+        .filter(is_large)
+        .groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+        .count()
+        .groupBy("file_path", "file_size")
+        .agg(F.expr("max(count) AS fullest"), F.expr(f"sum(count) / file_size * {task_bytes} AS task_rows"))
+        .selectExpr("floor(max(fullest / greatest(task_rows, 1)))", "floor(min(task_rows))")
+        .first()
+    )
+    if n_slices is None or n_slices < 2:
+        return scan
+    turn = F.expr(f"_metadata.row_index DIV {max(task_rows // RUNS_PER_SLICE, 1)} % {n_slices}")
+    # Selecting the metadata just once keeps a stream to the one source that its checkpoint knows.
+    marked = scan.withColumns({"_is_large": is_large, "_turn": turn})
+    slices = (marked.filter(f"_is_large AND _turn = {number}") for number in range(n_slices))
+    return reduce(DataFrame.union, slices, marked.filter("NOT _is_large")).drop("_is_large", "_turn")
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _as_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
+
+
+def _as_bytes(spark: SparkSession, size: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
