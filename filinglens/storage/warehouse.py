@@ -13,7 +13,7 @@ from filinglens.operators.kpis import KPI_COLUMNS
 from filinglens.operators.restatements import SERIES_KEY
 from filinglens.operators.statements import LINE_KEY
 from filinglens.sources.files import Location
-from filinglens.storage.sizing import size_tasks_for
+from filinglens.storage.sizing import in_slices, size_tasks_for
 from filinglens.storage.tables import AppendOnlyTable, KeyedTable
 
 _STORED_FACTS = f"{schemas.FACTS}, delivery_id bigint, fetched_at timestamp_ntz, obs_pos int"
@@ -164,4 +164,5 @@ class Warehouse:
         path = f"{self.seed_dir}/{table}.parquet"
         if self.seed_dir is None or not Location(self.spark, path).exists():
             return None
-        return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(path)
+        scan = self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(path)
+        return in_slices(scan, path) if table == "facts" else scan

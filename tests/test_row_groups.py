@@ -24,6 +24,7 @@ FACTS = numbered(
 
 SORTING_QUERIES = [
     "latest_fact_for_period",
+    "build_pack",
 ]
 
 
