@@ -1,5 +1,7 @@
 """Maintaining mappings: running users' own, and finding what a mapping hides or misses."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from filinglens.operators.statements import (
     BEST_CANDIDATE,
     LINE_KEY,
     latest_per_end,
+    latest_per_unit,
     line_candidates,
     map_facts_to_lines,
     periodic_facts,
@@ -21,6 +24,11 @@ from filinglens.operators.statements import (
 from filinglens.scratch import materialize
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
 
+# A scan task has room to sort its facts so many times over, once for each rule that names their tag.
+MAX_RULES_PER_TAG = 3
+
+_PERIOD_KEY = ("cik", "period_type", "period_end")
+
 
 def rule_reach(rules: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `n_facts`, the stored facts with each rule's tag. Zero reveals a tag that nobody files."""
@@ -32,11 +40,19 @@ def custom_statement_lines(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """Statement lines under every mapping in a table of rules, from one pass over the facts.
 
     A modest table of rules is broadcast and its tags filter the scan; a larger one is joined by a shuffle.
+    Where many broadcast rules share a tag, the facts that can still win are first dealt over as many times more
+    tasks, each of which then settles its periods under all mappings without another shuffle.
     """
     tags = [rule.tag for rule in rules.select("tag").take(keyed.MAX_BROADCAST_SETTINGS + 1)]
+    n_repeats = 1
     if len(tags) <= keyed.MAX_BROADCAST_SETTINGS:
         facts, rules = facts.filter(F.col("tag").isin(sorted(set(tags)))), F.broadcast(rules)
-    mapped = lookup(periodic_facts(usable_facts(facts)), rules, ["taxonomy", "tag"], "inner")
+        n_repeats = max(Counter(tags).values(), default=1)
+    if n_repeats > MAX_RULES_PER_TAG:
+        versions = latest_per_unit(facts).repartition(max(facts.rdd.getNumPartitions(), 1) * n_repeats, *_PERIOD_KEY)
+    else:
+        versions = periodic_facts(usable_facts(facts))
+    mapped = lookup(versions, rules, ["taxonomy", "tag"], "inner")
     candidates = with_unit_rank(mapped, F.col("unit_priority"))
     return first_per_key(candidates, [*LINE_KEY, "mapping_name"], ["line_order", *BEST_CANDIDATE])
 

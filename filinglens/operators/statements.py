@@ -140,6 +140,11 @@ def latest_per_end(
     return first_per_key(_ranked_versions(facts, unit_priority, forms), _TAG_KEY, LATEST_VERSION)
 
 
+def latest_per_unit(facts: DataFrame, forms: Forms = PERIOD_FORMS) -> DataFrame:
+    """The latest version of every tag, period end and unit: all that can win a line, whatever the mapping."""
+    return first_per_key(_ranked_versions(facts, (), forms), [*_TAG_KEY, "unit"], LATEST_VERSION).drop("unit_rank")
+
+
 def counted_latest_per_end(
     facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS, forms: Forms = PERIOD_FORMS
 ) -> DataFrame:

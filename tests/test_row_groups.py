@@ -25,6 +25,7 @@ FACTS = numbered(
 SORTING_QUERIES = [
     "latest_fact_for_period",
     "build_pack",
+    "custom_statement_lines",
 ]
 
 
@@ -79,3 +80,14 @@ def test_files_of_mixed_layouts_give_every_row_once_and_keep_their_filters(spark
     assert facts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(FACTS) / 3
     plan = facts.filter("cik = 7").select("val")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("EqualTo(cik,7)") == plan.count("FileScan") and "accn" not in plan
+
+
+def test_more_mappings_make_more_tasks_and_not_larger_ones(spark, tmp_path, sorted_per_task):
+    priorities = [["USD"], ["EUR", "USD"], ["CAD"], []] * 3
+    lines = [("revenue", [("us-gaap", "Revenues")])]
+    # One filing day for all, so that each mapping's own order of units decides.
+    facts = [stored | {"filed": None} for stored in FACTS]
+    mappings = [(f"own{n}", units, lines) for n, units in enumerate(priorities)]
+    folder = write_inputs(tmp_path, facts=facts, mapping_files=mappings)
+    assert_same(QUERIES["custom_statement_lines"](spark, folder), defined("custom_statement_lines", folder))
+    assert max(sorted_per_task) <= len(facts)
