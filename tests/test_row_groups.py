@@ -26,6 +26,7 @@ SORTING_QUERIES = [
     "latest_fact_for_period",
     "build_pack",
     "custom_statement_lines",
+    "statement_lines",
 ]
 
 
