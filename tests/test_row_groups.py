@@ -27,6 +27,7 @@ SORTING_QUERIES = [
     "build_pack",
     "custom_statement_lines",
     "statement_lines",
+    "statements_as_of",
 ]
 
 
