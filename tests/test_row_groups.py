@@ -28,6 +28,7 @@ SORTING_QUERIES = [
     "custom_statement_lines",
     "statement_lines",
     "statements_as_of",
+    "align_tag_candidates",
 ]
 
 
