@@ -14,6 +14,8 @@ from filinglens.sources.files import Location
 
 TASK_BYTES_SETTING = "spark.filinglens.taskBytes"
 DEFAULT_TASK_BYTES = "16m"
+TASK_ROWS_SETTING = "spark.filinglens.taskRows"
+DEFAULT_TASK_ROWS = "2000000"
 # A shuffle of facts is about so many times as large as their Parquet files.
 SHUFFLE_GROWTH = 4
 # A slice takes about so many runs of neighbouring rows, so that versions stored together still meet before a shuffle.
@@ -68,12 +70,25 @@ def in_slices(scan: DataFrame, path: str) -> DataFrame:
     if n_slices is None or n_slices < 2:
         return scan
     turn = F.expr(f"_metadata.row_index DIV {max(task_rows // RUNS_PER_SLICE, 1)} % {n_slices}")
-    # Selecting the metadata just once keeps a stream to the one source that its checkpoint knows.
     marked = scan.withColumns({"_is_large": is_large, "_turn": turn})
     slices = (marked.filter(f"_is_large AND _turn = {number}") for number in range(n_slices))
     return reduce(DataFrame.union, slices, marked.filter("NOT _is_large")).drop("_is_large", "_turn")
 
 
+def batch_in_slices(batch: DataFrame, *key: str) -> DataFrame:
+    """A stream's batch, with any partition of more than `spark.filinglens.taskRows` shared among tasks by key.
+
+    Slicing the stream itself would change its number of sources, which a checkpoint does not allow.
+    """
+    task_rows = int(batch.sparkSession.conf.get(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS))
+    fullest = batch.groupBy(F.spark_partition_id()).count().selectExpr("coalesce(max(count), 0)").first()[0]
+    n_slices = math.ceil(fullest / task_rows)
+    if n_slices < 2:
+        return batch
+    turn = F.pmod(F.xxhash64(*key), F.lit(n_slices))
+    return reduce(DataFrame.union, (batch.filter(turn == number) for number in range(n_slices)))
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, DEFAULT_TASK_BYTES))
 

@@ -12,6 +12,7 @@ from filinglens.operators.statements import BEST_CANDIDATE, line_candidates
 from filinglens.scratch import materialize
 from filinglens.sources.documents import accepted
 from filinglens.sources.mappings import DEFAULT_MAPPING, LineMapping
+from filinglens.storage.sizing import batch_in_slices
 from filinglens.storage.warehouse import Warehouse
 from filinglens.streaming.runner import start
 
@@ -42,7 +43,7 @@ def stream_statement_lines(
     """Keep `statement_lines` current: an arriving fact replaces a line's value only if it is the better one."""
 
     def apply(candidates: DataFrame) -> None:
-        warehouse.statement_lines.merge(candidates, BEST_CANDIDATE)
+        warehouse.statement_lines.merge(batch_in_slices(candidates, "cik", "period_end"), BEST_CANDIDATE)
 
     return start(warehouse, "statement_lines", line_candidates(facts, mapping), apply, every)
 
@@ -51,7 +52,8 @@ def stream_restatement_alerts(warehouse: Warehouse, facts: DataFrame, every: str
     """Keep an alert in `restatement_alerts` for every number whose last version differs from its first."""
 
     def apply(versions: DataFrame) -> None:
-        ends = materialize(merge_series_ends(warehouse.series_ends.matching(versions), versions))
+        standing = warehouse.series_ends.matching(versions)
+        ends = materialize(merge_series_ends(standing, batch_in_slices(versions, "cik", "period_end")))
         alerts = ends.filter("first.val != last.val OR was_restated").selectExpr(
             *SERIES_KEY,
             *(f"{end}.{field} AS {end}_{field}" for end in ("first", "last") for field in ("fact_id", "filed", "val")),

@@ -29,6 +29,7 @@ SORTING_QUERIES = [
     "statement_lines",
     "statements_as_of",
     "align_tag_candidates",
+    "stream_statement_lines",
 ]
 
 
@@ -61,6 +62,7 @@ def quartering(spark: SparkSession, file: Path) -> SparkSession:
     """A session to which the file is four task sizes large."""
     session = spark.newSession()
     session.conf.set(TASK_BYTES_SETTING, file.stat().st_size // 4)
+    session.conf.set("spark.filinglens.taskRows", len(FACTS) // 4)
     return session
 
 
@@ -94,3 +96,14 @@ def test_more_mappings_make_more_tasks_and_not_larger_ones(spark, tmp_path, sort
     folder = write_inputs(tmp_path, facts=facts, mapping_files=mappings)
     assert_same(QUERIES["custom_statement_lines"](spark, folder), defined("custom_statement_lines", folder))
     assert max(sorted_per_task) <= len(facts)
+
+
+def test_a_stream_resumes_when_its_row_groups_come_to_be_shared_or_cease_to(spark, tmp_path, sorted_per_task):
+    inputs, warehouse = str(tmp_path / "inputs"), str(tmp_path / "warehouse")
+    folder, stored = Path(inputs, "facts.parquet"), arrow("facts", FACTS)
+    folder.mkdir(parents=True)
+    for name, part in {"first": stored[:20], "large": stored[20:-20], "last": stored[-20:]}.items():
+        pq.write_table(part, folder / f"{name}.parquet")
+        session = quartering(spark, folder / "large.parquet") if name == "large" else spark
+        assert_same(QUERIES["stream_statement_lines"](session, inputs, warehouse), defined("statement_lines", inputs))
+    assert max(sorted_per_task) < len(FACTS) / 3
