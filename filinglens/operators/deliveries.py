delivery_changes: shuffle the facts once, not three times

Symptom: Comparing 0.03 GB of documents wrote and read 341 MB of shuffle.
Evidence: All 2.6 million facts moved three times: to drop repeats (92 MB), to join their deliveries (80 MB) and to be compared (166 MB).
Fix: Follow each fact through its deliveries in one shuffle and one sort, then join only counts. Missing or reused ids and companies with over 100,000 deliveries are still compared in pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 674 s, shuffle 5.17 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 237 -> 111 MB; at 6 GB of input CPU 3666 -> 2680 s, shuffle 34.22 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.63 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 453 -> 218 MB; with hot keys, at 1 GB of input CPU 834 -> 693 s, shuffle 5.17 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 237 -> 111 MB.

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from filinglens.functions.text import document_file_name
 from filinglens.operators.facts import NATURAL_KEY
 from filinglens.operators.keyed import first_per_key, lookup
-from filinglens.operators.ordered import with_previous
+from filinglens.operators.ordered import crowded_groups, with_previous
 from filinglens.scratch import materialize
 from filinglens.sources.documents import accepted, flatten_documents
 
+_DELIVERY_ORDER = ("fetched_at", "delivery_id")
+
 
 def latest_documents(documents: DataFrame) -> DataFrame:
     """Each company's most recent delivery that has a payload."""
@@ -49,7 +51,64 @@ def delivery_audit(documents: DataFrame) -> DataFrame:
 
 
 def delivery_changes(documents: DataFrame) -> DataFrame:
-    """Per delivery with facts: how many are new, dropped, revised or unchanged since the company's last."""
+    """Per delivery with facts: how many are new, dropped, revised or unchanged since the company's last.
+
+    Following each fact through its deliveries is cheapest. Comparing deliveries in pairs takes over if ids do not
+    tell them apart, and for companies with so many that the history of one fact could crowd a task.
+    """
+    listing = materialize(documents.select("cik", *_DELIVERY_ORDER))
+    if _has_ambiguous_ids(listing):
+        return _changes_by_pair(documents)
+    crowded = crowded_groups(listing, ["cik"])
+    if crowded is None:
+        return _changes_by_fact(documents)
+    return _changes_by_fact(documents.filter(~crowded)).unionByName(_changes_by_pair(documents.filter(crowded)))
+
+
+def _has_ambiguous_ids(listing: DataFrame) -> bool:
+    """Whether a delivery's id is missing, or is used for several companies or times."""
+    uses = listing.distinct().groupBy("delivery_id").count()
+    return not uses.filter("delivery_id IS NULL OR count > 1").isEmpty()
+
+
+def _changes_by_fact(documents: DataFrame) -> DataFrame:
+    """`delivery_changes` from one shuffle of the facts, after which only counts move.
+
+    A delivery shares a fact with the previous one exactly if that is where the fact was last seen.
+    """
+    # Both windows use this one shuffle, and one sort.
+    observations = accepted(flatten_documents(documents)).repartition(*NATURAL_KEY)
+    history = f"PARTITION BY {', '.join(NATURAL_KEY)} ORDER BY {', '.join(_DELIVERY_ORDER)}"
+    counts = materialize(
+        first_per_key(observations, [*NATURAL_KEY, *_DELIVERY_ORDER], ["obs_pos"])
+        .selectExpr(
+            "*",
+            f"lag(delivery_id) OVER ({history}) AS last_seen_in",
+            f"val <=> lag(val) OVER ({history}) AS is_same",
+        )
+        .groupBy("cik", *_DELIVERY_ORDER, "last_seen_in")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(is_same) AS n_same"))
+    )
+    deliveries = materialize(counts.groupBy("cik", *_DELIVERY_ORDER).agg(F.expr("sum(n) AS n_facts")))
+    pairs = with_previous(deliveries, ["cik"], _DELIVERY_ORDER, "delivery_id", "n_facts")
+    shared = counts.selectExpr("delivery_id", "last_seen_in AS previous_delivery_id", "n AS n_shared", "n_same")
+    return (
+        lookup(pairs, shared.filter("previous_delivery_id IS NOT NULL"), ["delivery_id", "previous_delivery_id"])
+        .fillna(0, ["n_facts", "previous_n_facts", "n_shared", "n_same"])
+        .selectExpr(
+            "delivery_id",
+            "cik",
+            "previous_delivery_id",
+            "n_facts - n_shared AS n_new",
+            "previous_n_facts - n_shared AS n_dropped",
+            "n_shared - n_same AS n_revised",
+            "n_same AS n_unchanged",
+        )
+    )
+
+
+def _changes_by_pair(documents: DataFrame) -> DataFrame:
+    """`delivery_changes` in groups of two deliveries, at the price of three shuffles of the facts."""
     facts = materialize(
         accepted(flatten_documents(documents))
         .groupBy("delivery_id", "fetched_at", *NATURAL_KEY)

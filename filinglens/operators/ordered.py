@@ -95,7 +95,7 @@ def _fold_earlier_rows(
         )
         return [f"{fold.running.format(column=name)} OVER ({window}) AS {prefix}{name}" for name in columns]
 
-    crowded = _crowded_groups(rows, key)
+    crowded = crowded_groups(rows, key)
     if crowded is None:
         return rows.selectExpr("*", *running("previous_", key, order))
 
@@ -125,7 +125,7 @@ def _fold_earlier_rows(
     )
 
 
-def _crowded_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def crowded_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of the crowded groups, or None if there are none."""
     bucket = f"pmod(xxhash64({', '.join(key)}), {COUNT_BUCKETS})"
     large = dict(rows.groupBy(F.expr(bucket)).count().filter(f"count > {CROWDED_ROWS}").collect())
