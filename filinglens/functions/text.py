latest_per_end: choose and count versions in one aggregate

Symptom: Resolving restatements in 0.06 GB of facts wrote and read 503 MB of shuffle.
Evidence: An aggregate per unit shuffled 3.8 million rows (253 MB), and a window across units shuffled 3.5 million of them again (249 MB).
Fix: Rank units inside the aggregate, so the window goes. Its rows carry no value twice and are grouped by tag first, which compresses better. Versions are still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 535 s, shuffle 5.65 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3642 -> 2871 s, shuffle 36.09 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 1 GB of input CPU 746 -> 592 s, shuffle 5.09 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -19,6 +19,13 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def reverse_sort_key(text: Column) -> Column:
+    """A key that sorts texts the other way round, nulls last, for use in a struct, whose fields cannot be DESC."""
+    flipped = F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210")
+    # G follows every hex digit, which puts a text after all longer ones that begin with it.
+    return F.coalesce(F.concat(flipped, F.lit("G")), F.lit("H"))
+
+
 def parse_ticker_list(text: Column) -> Column:
     """The upper-cased, stripped items of a comma-separated list. Order and repeats stay; blanks go."""
     items = F.split(F.upper(F.coalesce(text, F.lit(""))), ",")

@@ -12,6 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglens.functions.text import reverse_sort_key
 from filinglens.operators.keyed import first_per_key
 from filinglens.sources.mappings import DEFAULT_MAPPING, STANDARD_UNITS, LineMapping
 
@@ -148,28 +149,41 @@ def latest_per_unit(facts: DataFrame, forms: Forms = PERIOD_FORMS) -> DataFrame:
 def counted_latest_per_end(
     facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS, forms: Forms = PERIOD_FORMS
 ) -> DataFrame:
-    """`latest_per_end` with each winner's `n_versions`, from the same single scan.
+    """`latest_per_end` with each winner's `n_versions`, from one scan and one shuffle.
 
-    An aggregate counts the versions in each unit and finds their latest, as the greatest of a struct
-    that sorts like `LATEST_VERSION` reversed. Only those, one per unit, go into the window.
+    An aggregate counts the versions and finds the latest, as the greatest of a struct that sorts like
+    `LATEST_VERSION` reversed. So a task sends one row per key, however many versions it has read.
     """
-    newest = """max(struct(
-        coalesce(filed, DATE '1900-01-01'), accn, period_start, -val, ~fact_id, val, fact_id, form, filed
-    )) AS newest"""
-    carried = ("accn", "period_start", "val", "fact_id", "form", "filed")
-    window = f"PARTITION BY {', '.join(_TAG_KEY)} ORDER BY {', '.join(LATEST_VERSION)}"
+    newest = F.struct(
+        F.expr("coalesce(filed, DATE '1900-01-01') AS filed"),
+        F.expr("-unit_rank AS minus_unit_rank"),
+        "accn",
+        "period_start",
+        F.when(F.col("unit_rank").isNull(), reverse_sort_key(F.col("unit"))).alias("unranked_unit"),
+        F.expr("-val AS minus_val"),
+        F.expr("~fact_id AS inverted_id"),
+        "form",
+        F.expr("filed IS NOT NULL AS has_filed"),
+        "unit",
+    )
+    # Rows enter the shuffle sorted by these columns, and compress best with the widely shared ones first.
+    key = ("tag", "taxonomy", "period_type", "period_end", "cik")
     return (
         _ranked_versions(facts, unit_priority, forms)
-        .groupBy(*_TAG_KEY, "unit", "unit_rank")
-        .agg(F.expr(newest), F.count("*").alias("n"))
-        .select(*_TAG_KEY, "unit", "unit_rank", "n", *(f"newest.{column}" for column in carried))
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_versions"), F.max(newest).alias("newest"))
         .selectExpr(
-            "* EXCEPT (n)",
-            f"sum(n) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_versions",
-            f"row_number() OVER ({window}) AS place",
+            *_TAG_KEY,
+            "newest.unit",
+            "-newest.minus_unit_rank AS unit_rank",
+            "newest.accn",
+            "newest.period_start",
+            "-newest.minus_val AS val",
+            "~newest.inverted_id AS fact_id",
+            "newest.form",
+            "IF(newest.has_filed, newest.filed, NULL) AS filed",
+            "n_versions",
         )
-        .filter("place = 1")
-        .drop("place")
     )
 
 
