@@ -85,17 +85,26 @@ def best_unit(facts: DataFrame, unit_priority: Sequence[str] = STANDARD_UNITS) -
 
 def fact_key_collisions(facts: DataFrame) -> DataFrame:
     """Facts of one filing that differ at most in their period start, with the range of their durations."""
+    # Most facts collide with nothing, so nearly all cross the shuffle and their size counts. They enter it
+    # sorted by these columns, and compress best with the widely shared ones first.
+    key = ("tag", "taxonomy", "unit", "cik", "period_end", "accn")
     return (
         facts.filter("accn IS NOT NULL")
         .selectExpr("*", "datediff(period_end, period_start) AS days")
-        .groupBy(*(column for column in NATURAL_KEY if column != "period_start"))
+        .groupBy(*key)
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("size(collect_set(days)) + max(IF(days IS NULL, 1L, 0L)) AS n_starts"),
-            F.expr("min(days) AS shortest_days"),
-            F.expr("max(days) AS longest_days"),
+            F.expr("any(days IS NULL) AS has_null_start"),
+            F.expr("collect_set(days) AS durations"),
         )
         .filter("n_rows > 1")
+        .selectExpr(
+            *(column for column in NATURAL_KEY if column != "period_start"),
+            "n_rows",
+            "size(durations) + IF(has_null_start, 1L, 0L) AS n_starts",
+            "array_min(durations) AS shortest_days",
+            "array_max(durations) AS longest_days",
+        )
     )
 
 
